@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.money import round_money
 from quarterbook.operators import summary, validation
 from quarterbook.sinks.merged import MergedTable, later_merge_wins
 from quarterbook.sinks.outputs import Outputs
@@ -27,7 +28,7 @@ def write_summary(ledger: DataFrame, outputs: Outputs) -> DataFrame:
     """Write ``summary`` and its two exports in rank order, and the report ``validation_counts``."""
     outputs.write_json("validation_counts", validation.quality_counts(ledger))
     ranked = materialize(summary.summarize_expenses(ledger).orderBy("rank_no"))
-    outputs.export("summary", ranked, SUMMARY_HEADERS)
+    outputs.export("summary", ranked.withColumn("stddev", round_money("stddev")), SUMMARY_HEADERS)
     return outputs.write_table("summary", ranked)
 
 

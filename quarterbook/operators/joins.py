@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.storage import materialize
@@ -37,39 +37,38 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """Shuffle join that deals the rows of each hot key over all partitions.
+    """Shuffle join that deals the rows of each hot key evenly over all partitions.
 
     One pass of a fixed-size sketch over the key columns finds every key, null included, that would
-    overfill a partition. Only the lookup rows of those keys are copied. A row's salt is its input
-    partition, which also splits identical rows and is the same when a lost task is run again.
+    overfill a partition. Only the lookup rows of those keys are copied. A hot row's salt follows
+    from its input partition, which also splits identical rows and does not depend on row order,
+    so a task that is run again sends its rows to the same places.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*on)
+    # Equal values of different types hash differently, so both sides hash in the types of the rows.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     support = 1 / min(4 * partitions, MAX_HOT_KEYS)
     is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], support).first()[0])
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
-    salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(copies))
-    return equi_join(salted, copied, [*on, "_salt"], how, null_safe).drop("_salt")
+    home = F.pmod(key, partitions).cast("int")
+    salt = F.when(is_hot, (home + F.spark_partition_id()) % partitions).otherwise(home)
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
+    salted = rows.withColumn("_salt", salt).repartitionById(partitions, "_salt")
+    copied = lookup.withColumn("_copy", F.explode(copies)).repartitionById(partitions, "_copy")
+    return _join(salted, copied, on, how, null_safe, F.expr("_salt = _copy")).drop("_salt", "_copy")
 
 
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """A plain join on equally named columns, optionally matching null with null."""
-    if not null_safe:
-        return left.join(right, list(on), how)
-    aliases = {name: f"_right_{name}" for name in on}
-    same = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The estimate by which Spark itself decides to broadcast a join side."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """A plain join on equally named columns, which keep their places among the left columns."""
+    return _join(left, right, on, how, null_safe)
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    """A generous size of the rows in memory: a word for each value, plus the length of its text."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool, also: Column | None = None
+) -> DataFrame:
+    aliases = {name: f"_right_{name}" for name in on}
+    equals = "<=>" if null_safe else "="
+    same = F.expr(" AND ".join(f"`{name}` {equals} `{alias}`" for name, alias in aliases.items()))
+    joined = left.join(right.withColumnsRenamed(aliases), same if also is None else same & also, how)
+    return joined.drop(*aliases.values())

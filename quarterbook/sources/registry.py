@@ -98,7 +98,8 @@ def compare_header_rules(files: DataFrame) -> DataFrame:
         )
         for name in RANKED_HEADERS
     )
-    roles = _open(files).select("file_id", "file_path", F.inline(F.array(*choices)))
+    readable = _open(files).withColumn("names", F.expr("if(text IS NULL, NULL, names)"))
+    roles = readable.select("file_id", "file_path", F.inline(F.array(*choices)))
     return roles.selectExpr("*", "ranked_header <=> token_header AS rules_agree")
 
 
