@@ -20,6 +20,7 @@ DEFAULT_QUARTER = "3T"
 
 
 def year_from_filename(name: Column | str, default: int = DEFAULT_YEAR) -> Column:
+    """The first year from 2000 to 2099 that stands in the name."""
     year = F.regexp_extract(name, "20[0-9]{2}", 0)
     return F.when(year != "", year.cast("int")).otherwise(default)
 
@@ -29,7 +30,8 @@ def quarter_from_filename(
 ) -> Column:
     """The first of the labels, in their order, that the name holds in either case."""
     name = as_column(name)
-    return F.coalesce(*(F.when(name.rlike(f"(?i){label}"), label) for label in labels), F.lit(default))
+    found = (F.when(name.contains(label.upper()) | name.contains(label.lower()), label) for label in labels)
+    return F.coalesce(*found, F.lit(default))
 
 
 def quarter_start_date(

@@ -54,7 +54,7 @@ def fold_name(name: Column | str) -> Column:
 
 def sql_literal(text: Column | str) -> Column:
     """Text as a MySQL string literal; null and empty text are NULL."""
-    escaped = F.regexp_replace(text, r"['\\]", "$0$0")
+    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("''"))
     return F.when(as_column(text) != "", F.concat(F.lit("'"), escaped, F.lit("'"))).otherwise("NULL")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.operators.entities import enrich_with_registry
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import keep_last
-from quarterbook.sinks.outputs import Outputs
+from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import folders, listings, registry, statements
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.delimited import is_text_file
@@ -25,10 +25,9 @@ def consolidate_files(
     Writes ``ledger``, ``ledger_csv``, ``ledger_csv_gz`` and the report ``skipped_files``. Without a
     usable registry all rows are kept, with no tax ID or name.
     """
-    outputs = Outputs(spark, output, "consolidate")
     files = folders.read_files(spark, statements_path).filter(is_text_file())
-    outputs.write_table("skipped_files", statements.screen_statements(files).filter("status != 'ok'"))
-    return _publish(outputs, statements.claims_from_files(files), folders.read_entities(spark, registry_path))
+    entities = folders.read_entities(spark, registry_path)
+    return _write_ledger(Outputs(spark, output, "consolidate"), files, ["file_id"], entities)
 
 
 def consolidate_expenses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,13 +50,14 @@ def crawl_and_consolidate(spark: SparkSession, data_dir: str, output: str | None
     files = members.selectExpr("url AS source", "member", "member AS file_path", "file_bytes").unionByName(
         loose.selectExpr("file_path AS source", "'' AS member", "file_path", "file_bytes")
     )
-    key = ("source", "member")
-    registry_files = read_table(spark, data_dir, "registry_files")
-    outputs.write_table("skipped_archives", skipped_archives)
-    outputs.write_table("skipped_files", statements.screen_statements(files, key).filter("status != 'ok'"))
-    outputs.write_table("skipped_registry_files", registry.unusable_files(registry_files, registry.RANKED_HEADERS))
-    entities = registry.first_listed(registry.read_by_header(registry_files, registry.RANKED_HEADERS))
-    return _publish(outputs, statements.claims_from_files(files, key), entities)
+    downloads = read_table(spark, data_dir, "registry_files")
+    entities = registry.first_listed(registry.read_by_header(downloads, registry.RANKED_HEADERS))
+    ledger, *_ = together(
+        lambda: _write_ledger(outputs, files, ["source", "member"], entities),
+        lambda: outputs.write_table("skipped_archives", skipped_archives),
+        lambda: outputs.write_table("skipped_registry_files", registry.unusable_files(downloads, registry.RANKED_HEADERS)),
+    )
+    return ledger
 
 
 def _unpack_latest(wanted: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,8 +74,18 @@ def _unpack_latest(wanted: DataFrame, archives: DataFrame) -> tuple[DataFrame, D
     return unpacked.filter("member IS NOT NULL"), missing.unionByName(corrupt)
 
 
-def _publish(outputs: Outputs, claims: DataFrame, entities: DataFrame) -> DataFrame:
-    """Store the enriched claims, and export from what is stored so that files are parsed once."""
-    ledger = outputs.write_table("ledger", enrich_with_registry(claims, entities))
-    outputs.export("ledger", ledger, LEDGER_HEADERS)
+def _write_ledger(outputs: Outputs, files: DataFrame, key: list[str], entities: DataFrame) -> DataFrame:
+    """Store the files' enriched claims, export them, and explain the files that added nothing.
+
+    The exports and the report start from the stored ledger, so a useful file is parsed only once.
+    """
+    claims = statements.claims_from_files(files, key)
+    ledger = outputs.write_table("ledger", enrich_with_registry(claims, entities, costly_rows=True))
+
+    def report_skipped() -> None:
+        unused = files.select(*key).join(ledger.select(*key).distinct(), key, "left_anti")
+        skipped = lookup_join(files, unused, key, "left_semi")
+        outputs.write_table("skipped_files", statements.screen_statements(skipped, [*key, "file_path"]))
+
+    together(lambda: outputs.export("ledger", ledger, LEDGER_HEADERS), report_skipped)
     return ledger

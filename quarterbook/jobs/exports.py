@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.operators import regions, reports
 from quarterbook.operators.entities import current_entities
 from quarterbook.operators.facts import as_facts
-from quarterbook.sinks.outputs import Outputs
+from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import folders, handoff
 from quarterbook.sources.tables import read_table
 from quarterbook.storage import materialize
@@ -20,8 +20,10 @@ def write_sql_inserts(entities: DataFrame, facts: DataFrame, outputs: Outputs) -
     """
     entities = reports.with_insert_statement(entities, reports.SQL_ENTITY_TABLE, reports.SQL_ENTITY_COLUMNS)
     facts = reports.with_insert_statement(facts, reports.SQL_EXPENSE_TABLE, reports.SQL_EXPENSE_COLUMNS)
-    outputs.write_lines("sql_1_entities", entities, "statement")
-    outputs.write_lines("sql_2_expenses", facts, "statement")
+    together(
+        lambda: outputs.write_lines("sql_1_entities", entities, "statement"),
+        lambda: outputs.write_lines("sql_2_expenses", facts, "statement"),
+    )
     return entities, facts
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import quarter_start_date
 from quarterbook.operators import audits, facts, summary
-from quarterbook.operators.entities import ENTITY_VALUES
+from quarterbook.operators.entities import ENTITY_VALUES, LEDGER_LABELS
 from quarterbook.operators.joins import lookup_join
-from quarterbook.sinks.outputs import Outputs
+from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sinks.warehouse import Warehouse
 from quarterbook.sources import folders, handoff, registry
 from quarterbook.sources.tables import table_path
+from quarterbook.storage import materialize
 
 
 def entities_from_files(spark: SparkSession, registry_path: str, output: str | None = None) -> DataFrame:
@@ -33,7 +34,9 @@ def conform_registry_by_priority(spark: SparkSession, data_dir: str, output: str
 
 def expenses_from_files(spark: SparkSession, handoff_path: str, output: str | None = None) -> DataFrame:
     """Write the fact table ``expenses`` from hand-off files. The same files always give the same keys."""
-    ledger = handoff.read_by_header(folders.read_files(spark, handoff_path))
+    records = handoff.read_by_header(folders.read_files(spark, handoff_path))
+    # Numbering samples its input before it sorts it, which would parse every file twice.
+    ledger = materialize(records.drop(*LEDGER_LABELS))
     return Outputs(spark, output, "build-expenses").write_table("expenses", facts.build_expenses(ledger))
 
 
@@ -91,15 +94,17 @@ def load_warehouse(
     outputs = Outputs(spark, output, "warehouse")
     ledger = folders.read_ledger(spark, ledger_path)
     warehouse = Warehouse(spark, outputs.path("warehouse"), database)
-    warehouse.load("entities", folders.read_entities(spark, registry_path))
-    warehouse.load("expenses", facts.build_expenses(ledger))
-    warehouse.load("expense_summary", summary.summarize_expenses(ledger))
-
+    together(
+        lambda: warehouse.load("entities", folders.read_entities(spark, registry_path)),
+        lambda: warehouse.load("expenses", facts.build_expenses(ledger)),
+        lambda: warehouse.load("expense_summary", summary.summarize_expenses(ledger)),
+    )
     entities, expenses = warehouse.read("entities"), warehouse.read("expenses")
-    for stored, key in ((entities, "entity_id"), (expenses, "expense_id")):
-        if violation := audits.find_key_violations(stored, key).first():
-            raise ValueError(f"{key} {violation.key_value} is stored in {violation.n_rows} rows")
-    outputs.write_table("orphan_expenses", audits.find_orphans(expenses, entities))
+    together(
+        lambda: _require_primary_key(entities, "entity_id"),
+        lambda: _require_primary_key(expenses, "expense_id"),
+        lambda: outputs.write_table("orphan_expenses", audits.find_orphans(expenses, entities)),
+    )
     joined = lookup_join(expenses, entities.withColumn("is_orphan", F.lit(False)), ["entity_id"], "left")
     return joined.selectExpr("expense_id", *facts.FACT_COLUMNS, *ENTITY_VALUES, "is_orphan IS NULL AS is_orphan")
 
@@ -114,5 +119,13 @@ def _write_first_listed(
 ) -> DataFrame:
     outputs = Outputs(spark, output, name)
     files = folders.read_files(spark, path)
-    outputs.write_table("skipped_registry_files", registry.unusable_files(files, rules))
-    return outputs.write_table(name, registry.first_listed(registry.read_by_header(files, rules)))
+    stored, _ = together(
+        lambda: outputs.write_table(name, registry.first_listed(registry.read_by_header(files, rules))),
+        lambda: outputs.write_table("skipped_registry_files", registry.unusable_files(files, rules)),
+    )
+    return stored
+
+
+def _require_primary_key(stored: DataFrame, key: str) -> None:
+    if violations := audits.find_key_violations(stored, key).count():
+        raise ValueError(f"{violations} stored values of {key} are null or repeated")

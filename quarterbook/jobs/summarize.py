@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.money import round_money
 from quarterbook.operators import summary, validation
 from quarterbook.sinks.merged import MergedTable, later_merge_wins
-from quarterbook.sinks.outputs import Outputs
+from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import folders
 from quarterbook.sources.tables import read_table, table_path
 from quarterbook.storage import materialize
@@ -26,10 +26,14 @@ SUMMARY_HEADERS = {
 
 def write_summary(ledger: DataFrame, outputs: Outputs) -> DataFrame:
     """Write ``summary`` and its two exports in rank order, and the report ``validation_counts``."""
-    outputs.write_json("validation_counts", validation.quality_counts(ledger))
-    ranked = materialize(summary.summarize_expenses(ledger).orderBy("rank_no"))
-    outputs.export("summary", ranked.withColumn("stddev", round_money("stddev")), SUMMARY_HEADERS)
-    return outputs.write_table("summary", ranked)
+    moments, counts = summary.audited_moments(ledger)
+    ranked = summary.rank_by_total(moments)
+    stored, *_ = together(
+        lambda: outputs.write_table("summary", ranked),
+        lambda: outputs.export("summary", ranked.withColumn("stddev", round_money("stddev")), SUMMARY_HEADERS),
+        lambda: outputs.write_json("validation_counts", counts),
+    )
+    return stored
 
 
 def summarize_ledger(spark: SparkSession, ledger_path: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
@@ -23,6 +23,9 @@ SIGNAL_WEIGHTS = {"size_vs_history": 1.0, "mix_vs_history": 1.0, "size_vs_peers"
 MIN_SIZE_SPREAD = 0.15
 MIN_MIX_SPREAD = 0.08
 
+# Account labels are hashed into this many bins.
+LABEL_BINS = 1024
+
 # Turns a median absolute deviation into the standard deviation of normal data.
 _MAD_SCALE = 1.4826
 
@@ -64,30 +67,36 @@ def score_unusual_filings(ledger: DataFrame, entities: DataFrame) -> DataFrame:
 
 def _describe_filings(ledger: DataFrame, entities: DataFrame) -> DataFrame:
     """Each filing's total, size, and distances from its operator's and its category's mean mix."""
-    lines = materialize(
+    label = F.expr(f"pmod(xxhash64(lower(trim(description))), {LABEL_BINS}) AS label")
+    # An operator now has at most one row per quarter and bin, which bounds the windows below.
+    binned = (
         calendar_rows(ledger)
-        .groupBy(*FILING, F.expr("xxhash64(lower(trim(description))) AS label"))
-        .agg(total_of().alias("total"), F.expr("double(coalesce(sum(abs(amount)), 0)) AS volume"))
-    )
-    filings = materialize(
-        lines.groupBy(*FILING)
-        .agg(total_of("total").alias("total"), F.expr("sum(volume) AS filing_volume"))
+        .groupBy(*FILING, label)
+        .agg(total_of().alias("total"), F.expr("coalesce(sum(abs(double(amount))), 0) AS volume"))
+        .repartition("entity_id")
         .join(entities.select("entity_id", "category"), "entity_id", "left")
     )
-    mixes = lookup_join(lines.filter("volume > 0").drop("total"), filings, FILING).selectExpr(
-        *FILING, "category", "label", "volume / filing_volume AS share"
-    )
-    compared = mixes
-    for group, name in (("entity_id", "own_share"), ("category", "peer_share")):
-        sizes = filings.filter("filing_volume > 0").groupBy(group).count()
-        sums = mixes.groupBy(group, "label").agg(F.expr("sum(share) AS shares"))
-        means = lookup_join(sums, sizes, [group], null_safe=True).selectExpr(group, "label", f"shares / count AS {name}")
-        compared = lookup_join(compared, means, [group, "label"], null_safe=True)
-    distances = compared.groupBy(*FILING).agg(
-        F.expr("sqrt(greatest(1 - sum(sqrt(share * own_share)), 0)) AS own_distance"),
-        F.expr("sqrt(greatest(1 - sum(sqrt(share * peer_share)), 0)) AS peer_distance"),
+    shares = binned.withColumn("share", F.try_divide("volume", F.sum("volume").over(Window.partitionBy(*FILING))))
+    mixes = materialize(shares.withColumn("own_share", _mean_share("entity_id")))
+    peers = mixes.groupBy("category", "label").agg(F.expr("sum(share) AS share"))
+    peer_mixes = peers.select("category", "label", _mean_share("category").alias("peer_share"))
+    distance = "if(sum(volume) > 0, sqrt(greatest(1 - sum(sqrt(share * {0}_share)), 0)), NULL) AS {0}_distance"
+    return (
+        lookup_join(mixes, peer_mixes, ["category", "label"], null_safe=True)
+        .groupBy(*FILING, "category")
+        .agg(
+            total_of("total").alias("total"),
+            F.expr("ln(1 + sum(volume)) AS size"),
+            F.expr(distance.format("own")),
+            F.expr(distance.format("peer")),
+        )
     )
-    return filings.join(distances, list(FILING), "left").selectExpr("*", "ln(1 + filing_volume) AS size")
+
+
+def _mean_share(group: str) -> Column:
+    """A label's mean share over a group's filings, each of which has shares that add up to 1."""
+    shares = F.sum("share")
+    return F.try_divide(shares.over(Window.partitionBy(group, "label")), shares.over(Window.partitionBy(group)))
 
 
 def _against_history(filings: DataFrame, measure: str, name: str, min_spread: float) -> DataFrame:

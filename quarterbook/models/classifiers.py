@@ -17,6 +17,9 @@ from quarterbook.storage import materialize
 # How many lines of evidence an account's parent counts for: enough to outvote one mislabelled line.
 PARENT_WEIGHT = 1.5
 
+# The digits of an account code that all operators use alike; further ones are their own sub-accounts.
+CHART_LEVELS = 6
+
 
 def predict_entity_category(entities: DataFrame, ledger: DataFrame, holdout: int = 5) -> DataFrame:
     """Give each operator the category whose expense descriptions are most like its own.
@@ -85,5 +88,6 @@ def classify_claims_lines(lines: DataFrame, holdout: int = 5) -> DataFrame:
 
 
 def _ancestry(codes: DataFrame) -> DataFrame:
-    """Every prefix of each code. The end mark keeps an account apart from those under it."""
-    return codes.selectExpr("*", "explode(sequence(0, length(code))) AS depth").selectExpr("*", "left(code, depth) AS prefix")
+    """Each code's upper levels and the code itself, whose end mark keeps it apart from those under it."""
+    depths = f"explode(array_union(sequence(0, least(length(code), {CHART_LEVELS})), array(length(code)))) AS depth"
+    return codes.selectExpr("*", depths).selectExpr("*", "left(code, depth) AS prefix")

@@ -1,37 +1,48 @@
-"""A market mean without its extreme operators, by repeated sigma clipping."""
+"""A market mean without its extreme operators, by repeated sigma clipping.
+
+What remains of a quarter is always a range of values, so the state between passes over the data is
+two bounds per quarter. Clipping takes dozens of steps, most of which remove few totals. A pass
+therefore fetches a fixed number of values from both ends of each range, and only the moments of
+all those between. Steps are then taken on that digest for as long as they stay within the ends.
+"""
 
 from __future__ import annotations
 
-from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal, localcontext
+import math
+from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import PERIOD, quarter_index
 from quarterbook.operators.facts import quarterly_totals
+from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.rows import top_k, union_all
 from quarterbook.storage import materialize
 
 Bounds = dict[int, tuple[Decimal, Decimal]]
 
-_CENT = Decimal("0.01")
+# How many totals a pass fetches from either end of a quarter.
+END_VALUES = 200
 
 
 def clipped_market_mean(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Each quarter's mean total, before and after removing outliers until none is left.
-
-    What remains of a quarter is always a range of values, so the state between passes is two
-    bounds per quarter. The totals are stored once, and a pass is one aggregation over the quarters
-    that are still changing.
-    """
+    """Each quarter's mean total, before and after removing outliers until none is left."""
+    if deviations < 1:
+        raise ValueError("clipping at less than one deviation could remove every total")
     totals = materialize(quarterly_totals(ledger).select(*PERIOD, quarter_index().alias("index"), "total"))
-    settled: Bounds = {}
+    bounds: Bounds = {}
     remaining = totals
-    while narrowed := _narrow(remaining, deviations):
-        settled.update(narrowed)
-        remaining = totals.filter(_within(narrowed))
-    is_kept = f"coalesce({_within(settled)}, true)" if settled else "true"
+    while remaining is not None:
+        unsettled: Bounds = {}
+        for index, runs in _digests(remaining).items():
+            bounds[index], settled = _clip(runs, deviations)
+            if not settled:
+                unsettled[index] = bounds[index]
+        remaining = totals.filter(_within(unsettled)) if unsettled else None
     return (
-        totals.selectExpr("*", f"if({is_kept}, total, NULL) AS kept")
+        totals.selectExpr("*", f"if({_within(bounds)}, total, NULL) AS kept")
         .groupBy(*PERIOD)
         .agg(
             F.expr("count(*) AS n_entities"),
@@ -43,26 +54,45 @@ def clipped_market_mean(ledger: DataFrame, deviations: float = 3.0) -> DataFrame
 
 
 def _within(bounds: Bounds) -> str:
-    """SQL that tests a total against its quarter's bounds; null for a quarter without any."""
+    """SQL that tests a total against its quarter's bounds; not true for a quarter without any."""
     table = ", ".join(f"{index}, array({low:f}, {high:f})" for index, (low, high) in bounds.items())
-    return f"total BETWEEN map({table})[index][0] AND map({table})[index][1]"
+    return f"total BETWEEN map({table})[index][0] AND map({table})[index][1]" if bounds else "false"
 
 
-def _narrow(totals: DataFrame, deviations: float) -> Bounds:
-    """New bounds for the quarters that still have a total too far from their mean."""
-    measures = (
-        "count(*) AS n, sum(total) AS sum, stddev_samp(total) AS deviation, min(total) AS lowest, max(total) AS highest"
+def _digests(totals: DataFrame) -> dict[int, list[Row]]:
+    """Each quarter as ascending runs of totals: one per value at the ends, and one for all between."""
+    lowest = top_k(totals, [F.asc("total")], END_VALUES, ["index"]).selectExpr("index", "total AS start")
+    highest = top_k(totals, [F.desc("total")], END_VALUES, ["index"]).selectExpr("index", "total AS stop")
+    middles = union_all([lowest, highest]).groupBy("index").agg(F.expr("max(start) AS start"), F.expr("min(stop) AS stop"))
+    runs = (
+        lookup_join(totals, middles, ["index"])
+        .groupBy("index", F.expr("if(total BETWEEN start AND stop, NULL, total)"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(total) AS sum"),
+            F.expr("var_pop(total) AS variance"),
+            F.expr("min(total) AS low"),
+            F.expr("max(total) AS high"),
+        )
     )
-    narrowed = {}
-    for index, quarter in totals.groupBy("index").agg(F.expr(f"struct({measures})")).collect():
-        if quarter.deviation:
-            low, high = _limits(quarter, deviations)
-            if quarter.lowest < low or high < quarter.highest:
-                narrowed[index] = (max(low, quarter.lowest), min(high, quarter.highest))
-    return narrowed
+    digests = defaultdict(list)
+    for run in sorted(runs.collect(), key=lambda run: run.low):
+        digests[run["index"]].append(run)
+    return digests
 
 
-def _limits(quarter: Row, deviations: float) -> tuple[Decimal, Decimal]:
-    with localcontext(Context(prec=60)):
-        mean, reach = quarter.sum / quarter.n, Decimal(quarter.deviation * deviations)
-        return (mean - reach).quantize(_CENT, ROUND_CEILING), (mean + reach).quantize(_CENT, ROUND_FLOOR)
+def _clip(runs: list[Row], deviations: float) -> tuple[tuple[Decimal, Decimal], bool]:
+    """Clip until nothing is removed, or until a limit cuts through a run: the bounds, and which it was."""
+    while True:
+        n = sum(run.n for run in runs)
+        mean = sum(run.sum for run in runs) / n
+        squares = sum(run.n * (run.variance + float(run.sum / run.n - mean) ** 2) for run in runs)
+        reach = Decimal(deviations * math.sqrt(squares / max(n - 1, 1)))
+        low = max(Decimal(math.ceil((mean - reach) * 100)) / 100, runs[0].low)
+        high = min(Decimal(math.floor((mean + reach) * 100)) / 100, runs[-1].high)
+        kept = [run for run in runs if run.high >= low and run.low <= high]
+        if kept[0].low < low or kept[-1].high > high:
+            return (low, high), False
+        if len(kept) == len(runs):
+            return (low, high), True
+        runs = kept

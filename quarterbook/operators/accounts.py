@@ -55,16 +55,17 @@ def check_account_sums(lines: DataFrame) -> DataFrame:
     """The subtotal accounts whose balance is not the sum of the accounts directly under them."""
     distinct = lines.filter(is_postable()).select("line_id", *FILING, "account", "amount").distinct()
     accounts = materialize(distinct.groupBy(*FILING, "account").agg(total_of().alias("balance")))
-    parents = accounts.selectExpr(*FILING, "account AS prefix", "balance AS parent_balance")
-    children = (
-        lookup_join(_prefixes(accounts), parents, [*FILING, "prefix"])
-        .groupBy(*FILING, "account", "balance")
-        .agg(F.expr("max(struct(prefix, parent_balance)) AS parent"))
+    # Accounts with the same stem have the same parent, so they are summed before it is looked for.
+    siblings = _with_stem(accounts).groupBy(*FILING, "stem").agg(F.expr("count(*) AS n"), total_of("balance").alias("sum"))
+    parents = accounts.selectExpr(*FILING, "account AS prefix", "balance")
+    adopted = (
+        lookup_join(_prefixes(siblings), parents, [*FILING, "prefix"])
+        .groupBy(*siblings.columns)
+        .agg(F.expr("max(length(prefix)) AS depth"), F.expr("max_by(balance, length(prefix)) AS balance"))
     )
     return (
-        children.groupBy(*FILING, "parent.prefix", "parent.parent_balance")
-        .agg(F.expr("count(*) AS n_children"), total_of("balance").alias("children_total"))
-        .selectExpr(*FILING, "prefix AS account", "parent_balance AS balance", "n_children", "children_total")
+        adopted.groupBy(*FILING, F.expr("left(stem, depth) AS account"), "balance")
+        .agg(F.expr("sum(n) AS n_children"), total_of("sum").alias("children_total"))
         .selectExpr("*", f"cast(balance - children_total AS {TOTAL}) AS difference")
         .filter("difference != 0")
     )
@@ -79,10 +80,10 @@ def leaf_account_totals(lines: DataFrame) -> DataFrame:
             F.expr("count_if(is_claims) AS n_claims"), total_of(where=F.col("is_claims")).alias("claims")
         )
     )
-    subtotals = _prefixes(accounts).selectExpr(*FILING, "prefix AS account", "true AS is_subtotal").distinct()
+    subtotals = _prefixes(_with_stem(accounts)).selectExpr(*FILING, "prefix AS account", "true AS is_subtotal")
     return (
         accounts.filter("n_claims > 0")
-        .join(subtotals, [*FILING, "account"], "left")
+        .join(subtotals.distinct(), [*FILING, "account"], "left")
         .groupBy(*FILING)
         .agg(
             total_of("claims").alias("keyword_total"),
@@ -118,12 +119,14 @@ def daily_quality(lines: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(accounts: DataFrame) -> DataFrame:
-    """Each account with every proper ``prefix`` of its code that has the length of some code."""
-    lengths = accounts.filter("account != ''").selectExpr("collect_set(length(account))").scalar()
-    return (
-        accounts.withColumn("_lengths", lengths)
-        .selectExpr(*accounts.columns, "explode(_lengths) AS _length")
-        .filter("_length < length(account)")
-        .selectExpr(*accounts.columns, "left(account, _length) AS prefix")
-    )
+def _with_stem(accounts: DataFrame) -> DataFrame:
+    """Add the ``stem`` of each code: its longest proper prefix that is as long as some code."""
+    lengths = accounts.selectExpr("collect_set(length(account))").scalar()
+    stem = "left(account, array_max(filter(_lengths, n -> n < length(account)))) AS stem"
+    return accounts.withColumn("_lengths", lengths).selectExpr(*accounts.columns, stem)
+
+
+def _prefixes(stems: DataFrame) -> DataFrame:
+    """Each row with every non-empty ``prefix`` of its stem."""
+    depths = stems.selectExpr("*", "explode(if(stem != '', sequence(1, length(stem)), NULL)) AS _depth")
+    return depths.selectExpr(*stems.columns, "left(stem, _depth) AS prefix")

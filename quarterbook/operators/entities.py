@@ -36,9 +36,13 @@ def dedup_registry(registry: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_registry(ledger: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add the operator's tax ID, name and state to every row. No row is lost or multiplied."""
-    labelled = lookup_join(ledger, entities.select("entity_id", *LEDGER_LABELS), ["entity_id"], "left")
+def enrich_with_registry(ledger: DataFrame, entities: DataFrame, costly_rows: bool = False) -> DataFrame:
+    """Add the operator's tax ID, name and state to every row. No row is lost or multiplied.
+
+    ``costly_rows`` says that the ledger is parsed from files and should not be computed twice.
+    """
+    labels = entities.select("entity_id", *LEDGER_LABELS)
+    labelled = lookup_join(ledger, labels, ["entity_id"], "left", costly_rows=costly_rows)
     return labelled.select(*ledger.columns, "tax_id", "legal_name", state_or_unknown().alias("state_code"))
 
 
@@ -57,7 +61,8 @@ def attach_state_if_missing(ledger: DataFrame, entities: DataFrame) -> DataFrame
         "state_code": F.expr("if(has_state, state_code, _registered)"),
         "from_registry": F.expr("NOT has_state"),
     }
-    return lookup_join(ledger, states, ["entity_id"], "left").withColumns(resolved).drop("_registered")
+    joined = lookup_join(ledger, states, ["entity_id"], "left", costly_rows=True)
+    return joined.withColumns(resolved).drop("_registered")
 
 
 def refresh_enrichment(ledger: DataFrame, entities: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def entity_growth_series(ledger: DataFrame) -> DataFrame:
 
 def filing_gaps(ledger: DataFrame) -> DataFrame:
     """The quarters without a report between an operator's first and the latest of anyone."""
-    reports = calendar_rows(ledger).select("entity_id", quarter_index().alias("index"))
+    reports = calendar_rows(ledger).select("entity_id", quarter_index().alias("index")).distinct()
     latest = reports.agg(F.max("index")).scalar()
     missing = "explode(array_except(sequence(array_min(reported), latest), reported)) AS index"
     return (

@@ -14,7 +14,12 @@ MAX_HOT_KEYS = 5_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a lookup table that has few rows per key.
 
@@ -23,15 +28,16 @@ def lookup_join(
     splitting is no substitute, as it passes over a join whose lookup side ends in an aggregation.
 
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, a null key matches null.
+    Salting reads the rows twice; ``costly_rows`` has them stored first, should it come to that.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit > 0:
-        if _estimated_bytes(lookup) <= limit:
-            return equi_join(rows, lookup, on, how, null_safe)
+    fits = limit > 0 and _estimated_bytes(lookup) <= limit
+    if limit > 0 and not fits:
         lookup = materialize(lookup)
-        if _measured_bytes(lookup) <= limit:
-            return equi_join(rows, F.broadcast(lookup), on, how, null_safe)
-    return salted_join(rows, lookup, on, how, null_safe)
+        fits = _measured_bytes(lookup) <= limit
+    if fits:
+        return equi_join(rows, F.broadcast(lookup), on, how, null_safe)
+    return salted_join(materialize(rows) if costly_rows else rows, lookup, on, how, null_safe)
 
 
 def salted_join(
@@ -54,7 +60,7 @@ def salted_join(
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
     salted = rows.withColumn("_salt", salt).repartitionById(partitions, "_salt")
     copied = lookup.withColumn("_copy", F.explode(copies)).repartitionById(partitions, "_copy")
-    return _join(salted, copied, on, how, null_safe, F.expr("_salt = _copy")).drop("_salt", "_copy")
+    return _join(salted, copied.hint("merge"), on, how, null_safe, F.expr("_salt = _copy")).drop("_salt", "_copy")
 
 
 def equi_join(
@@ -80,6 +86,7 @@ def _estimated_bytes(table: DataFrame) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """A generous size of the rows in memory: a word for each value, plus the length of its text."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """The size of the rows in memory: a word for each value, plus the text of those that vary in length."""
+    varying = (name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
+    sizes = [str(8 * (len(table.columns) + 1)), *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)]
+    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0

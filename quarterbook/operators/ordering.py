@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.operators.joins import equi_join
+from quarterbook.operators.joins import equi_join, lookup_join
 from quarterbook.storage import materialize
 
 
@@ -29,15 +29,10 @@ def number_rows(
     """
     sliced = _ordered_slices(rows, [*within, *order])
     runs = sliced.groupBy("_slice", *within).agg(F.expr("count(*) AS _n"), F.expr("min(_place) AS _first"))
-    group = Window.partitionBy(*within)
-    rows_before = F.sum("_n").over(group.orderBy("_slice")) - F.col("_n")
-    counts = [F.sum("_n").over(group).alias(count_name)] if count_name else []
-    shifts = runs.select("_slice", *within, (rows_before - F.col("_first")).alias("_shift"), *counts)
-    return (
-        equi_join(sliced, shifts, ["_slice", *within], null_safe=True)
-        .withColumn(name, F.expr("_place + _shift + 1"))
-        .drop("_slice", "_place", "_shift")
-    )
+    shifted = _shift_groups(sliced, runs, within) if within else _shift_slices(sliced, runs)
+    counts = [f"_count AS `{count_name}`"] if count_name else []
+    numbered = shifted.selectExpr("*", f"_place + _shift + 1 AS `{name}`", *counts)
+    return numbered.drop("_slice", "_place", "_shift", "_count")
 
 
 def with_previous(
@@ -45,12 +40,8 @@ def with_previous(
 ) -> DataFrame:
     """Add as ``name`` the last non-null ``value`` among the earlier rows of the group."""
     sliced = _ordered_slices(rows, [*within, *order])
-    closing = (
-        sliced.filter(F.col(value).isNotNull())
-        .groupBy("_slice", *within)
-        .agg(F.max_by(value, "_place").alias("_closing"))
-    )
-    runs = equi_join(sliced.select("_slice", *within).distinct(), closing, ["_slice", *within], "left", True)
+    closing = F.expr(f"max_by(`{value}`, if(`{value}` IS NULL, NULL, _place)) AS _closing")
+    runs = sliced.groupBy("_slice", *within).agg(closing)
     carried = runs.select("_slice", *within, _last_before("_closing", within, "_slice").alias("_carried"))
     nearby = sliced.withColumn(name, _last_before(value, ["_slice", *within], "_place"))
     return (
@@ -60,6 +51,27 @@ def with_previous(
     )
 
 
+def _shift_slices(sliced: DataFrame, runs: DataFrame) -> DataFrame:
+    """Without groups there is one run per partition, few enough to become a constant of the plan.
+
+    The rows are then not shuffled again, and stay in their order.
+    """
+    shifts, count = [], 0
+    for slice_no, n_rows, first_place in sorted(runs.collect()):
+        shifts += [0] * (slice_no - len(shifts)) + [count - first_place]
+        count += n_rows
+    table = ", ".join(f"{shift}L" for shift in shifts or [0])
+    return sliced.selectExpr("*", f"array({table})[_slice] AS _shift", f"{count}L AS _count")
+
+
+def _shift_groups(sliced: DataFrame, runs: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A group has at most one run per slice, so this window is small even for the largest group."""
+    group = Window.partitionBy(*within)
+    shift = F.sum("_n").over(group.orderBy("_slice")) - F.expr("_n + _first")
+    shifts = runs.select("_slice", *within, shift.alias("_shift"), F.sum("_n").over(group).alias("_count"))
+    return lookup_join(sliced, shifts, ["_slice", *within], null_safe=True)
+
+
 def _last_before(value: str, within: Sequence[str], order: str) -> Column:
     earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)

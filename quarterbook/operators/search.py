@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from quarterbook.operators.entities import LEDGER_LABELS
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import number_rows
-from quarterbook.storage import materialize
+from quarterbook.storage import stash
 
 DEFAULT_PAGE_SIZE = 10
 
 # Terms up to this length are looked up whole, longer ones by their rarest piece of this length.
 GRAM_LENGTH = 8
 
+# Any piece of a term finds all its matches, so a very long term need not offer every piece.
+PIECES_PER_TERM = 32
+
 # Pages meet their matches in blocks of this many, so a page reads little more than it returns.
 PAGE_BLOCK = 128
 
@@ -59,7 +62,7 @@ def match_terms(searches: DataFrame, entities: DataFrame) -> DataFrame:
     term is tested only against the operators that hold the rarest of its pieces.
     """
     terms = searches.select("term").distinct().withColumn("width", F.expr(f"least(length(term), {GRAM_LENGTH})"))
-    pieces = materialize(_grams(terms, "term").select("term", "width", "gram").distinct())
+    pieces = stash(_grams(terms, "term", f"int(length(term) div {PIECES_PER_TERM}) + 1").select("term", "width", "gram"))
     fields = entities.select("row_no", _searched_fields().alias("fields"))
     texts = (
         fields.withColumn("widths", pieces.selectExpr("collect_set(width)").scalar())
@@ -67,8 +70,8 @@ def match_terms(searches: DataFrame, entities: DataFrame) -> DataFrame:
         .selectExpr("row_no", "text", "explode(widths) AS width")
         .filter("if(width = 0, text = '', width <= length(text))")
     )
-    wanted = pieces.select("gram").distinct()
-    postings = materialize(lookup_join(_grams(texts, "text").select("gram", "row_no"), wanted, ["gram"], "left_semi").distinct())
+    held = _grams(texts, "text").select("gram", "row_no")
+    postings = stash(lookup_join(held, pieces.select("gram").distinct(), ["gram"], "left_semi").distinct())
     frequencies = postings.groupBy("gram").count()
     rarest = (
         lookup_join(pieces, frequencies, ["gram"], "left")
@@ -112,7 +115,7 @@ def _holds(fields: Column | str, term: Column) -> Column:
     return F.exists(fields, lambda field: field.contains(term))
 
 
-def _grams(rows: DataFrame, text: str) -> DataFrame:
-    """One row per ``gram``: each piece of the text that is ``width`` characters long."""
-    starts = rows.selectExpr("*", f"explode(sequence(1, length({text}) - width + 1)) AS start")
+def _grams(rows: DataFrame, text: str, stride: str = "1") -> DataFrame:
+    """One row per ``gram``: the pieces of the text that are ``width`` characters long."""
+    starts = rows.selectExpr("*", f"explode(sequence(1, length({text}) - width + 1, {stride})) AS start")
     return starts.selectExpr("*", f"substring({text}, start, width) AS gram")

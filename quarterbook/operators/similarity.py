@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import union_all
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, stash
 
 MAX_EDITS = 2
 PARTS = MAX_EDITS + 1
@@ -36,7 +36,7 @@ def similar_pairs(names: DataFrame, bucket_names: int = BUCKET_NAMES) -> DataFra
     )
     found = []
     while True:
-        members = materialize(_split_buckets(members))
+        members = stash(_split_buckets(members))
         # Names with too little left to cut differ in at most two places, so they are true pairs.
         buckets = materialize(
             members.filter("is_stored")

@@ -9,20 +9,29 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.moments import amount_moments, merged_moments, stddev_in_cents, with_scatter
 from quarterbook.functions.money import AMOUNT, rounded_ratio
-from quarterbook.functions.text import state_or_unknown
+from quarterbook.functions.text import UNKNOWN_STATE, state_or_unknown
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import number_rows
-from quarterbook.operators.validation import validate_rows
+from quarterbook.operators.validation import quality_measures, validate_rows
+from quarterbook.storage import materialize
 
 GROUP = ("legal_name", "state_code")
 
 
 def summary_rows(ledger: DataFrame) -> DataFrame:
     """The rows that count for the summary: valid and named, with a missing state filled in."""
-    if "state_code" not in ledger.columns:
-        ledger = ledger.selectExpr("*", "cast(NULL AS string) AS state_code")
-    valid = validate_rows(ledger.filter("legal_name IS NOT NULL AND amount > 0")).filter("is_valid")
-    return valid.withColumn("state_code", state_or_unknown())
+    return validate_rows(_with_state(ledger).filter("legal_name IS NOT NULL AND amount > 0")).filter("is_valid")
+
+
+def audited_moments(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moments of the summary groups and the ledger's quality counts, from a single pass."""
+    rows = validate_rows(_with_state(ledger)).withColumn("amount", F.expr("if(is_valid, amount, NULL)"))
+    groups = materialize(rows.groupBy(*GROUP).agg(*amount_moments(), F.struct(*quality_measures()).alias("quality")))
+    counts = groups.select("quality.*")
+    return (
+        groups.filter("legal_name IS NOT NULL AND n_rows > 0").drop("quality"),
+        counts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns)),
+    )
 
 
 def group_moments(ledger: DataFrame, by: Sequence[Column | str] = (), extra: Sequence[Column] = ()) -> DataFrame:
@@ -48,14 +57,19 @@ def group_statistics(moments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def rank_by_total(moments: DataFrame) -> DataFrame:
+    """The statistics of all groups in the order of ``rank_no``, which counts from the largest total."""
+    ranked = number_rows(moments, "rank_no", [F.desc("total"), *GROUP])
+    return group_statistics(ranked, keep=["rank_no"])
+
+
 def summarize_expenses(ledger: DataFrame) -> DataFrame:
-    """The statistics of all groups, with ``rank_no`` counting from the largest total."""
-    return number_rows(group_statistics(group_moments(ledger)), "rank_no", [F.desc("total"), *GROUP])
+    return rank_by_total(group_moments(ledger))
 
 
 def expense_outliers(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
     """The rows that lie more than so many standard deviations from the mean of their group."""
-    groups = with_scatter(group_moments(ledger)).filter("scatter > 0").select(*GROUP, "total", "n_rows", "scatter")
+    groups = with_scatter(group_moments(ledger)).select(*GROUP, "total", "n_rows", "scatter")
     rows = lookup_join(summary_rows(ledger).select("row_id", *GROUP, "amount"), groups, GROUP)
     # Both sides are squared and free of division, so a row exactly on the limit is not flagged.
     return (
@@ -63,3 +77,7 @@ def expense_outliers(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
         .filter(F.expr("gap * gap * (n_rows - 1)") > F.expr("n_rows * scatter") * deviations**2)
         .selectExpr("row_id", *GROUP, "amount", "gap / sqrt(scatter * n_rows / (n_rows - 1)) AS z_score")
     )
+
+
+def _with_state(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn("state_code", state_or_unknown() if "state_code" in ledger.columns else F.lit(UNKNOWN_STATE))

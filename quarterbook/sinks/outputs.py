@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import storage
 from quarterbook.functions.periods import QUARTERS
 
-BYTE_ORDER_MARK = "﻿"
+T = TypeVar("T")
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Keeps each part of a text export within what a spreadsheet can open.
 RECORDS_PER_FILE = 1_000_000
@@ -79,8 +84,10 @@ class Outputs:
 
     def export(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Write ``<name>_csv`` and its compressed copy ``<name>_csv_gz``."""
-        self.write_delimited(f"{name}_csv", rows, headers)
-        self.write_delimited(f"{name}_csv_gz", rows, headers, compression="gzip")
+        together(
+            lambda: self.write_delimited(f"{name}_csv", rows, headers),
+            lambda: self.write_delimited(f"{name}_csv_gz", rows, headers, compression="gzip"),
+        )
 
     def write_lines(self, name: str, rows: DataFrame, column: str) -> None:
         """Write one text column as UTF-8, each value followed by a line feed."""
@@ -99,6 +106,17 @@ class Outputs:
         return rows.write.mode("overwrite")
 
 
+def together(*writes: Callable[[], T]) -> list[T]:
+    """Run independent writes side by side, so that one's last tasks do not leave the cluster idle.
+
+    All of them end before the first failure, if any, is raised.
+    """
+    in_this_session = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(in_this_session(write)) for write in writes]
+    return [write.result() for write in running]
+
+
 def quarter_key() -> Column:
     """A folder name for ``ref_quarter``. Odd labels are hashed, as they may be empty, long or differ only in case."""
     quarter = F.col("ref_quarter")

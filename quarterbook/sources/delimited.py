@@ -26,6 +26,7 @@ from quarterbook.operators.rows import evaluate_once
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
+SEPARATORS = (";", ",")
 TEXT_FILE_SUFFIXES = (".csv", ".txt")
 
 # A file above this size is cut into blocks of this many records.
@@ -33,16 +34,16 @@ BLOCK_BYTES = 64 * 1024
 BLOCK_RECORDS = 1_000
 
 # Pattern templates: %1$s stands for the separator and %2$s for the number of fields allowed after
-# the first. All loops are possessive, so matching needs no stack and takes linear time.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^%1$s\r\n]++|\r(?!\n))*+'
+# the first. Fields and records are atomic, so matching needs no stack and takes linear time.
+_QUOTED = r'(?:"[^"]*+")++(?!")'
+_FIELD = rf'(?>(?:(?!")|{_QUOTED})[^%1$s\r\n]*(?:\r(?!\n)[^%1$s\r\n]*)*+)'
 _END = r"(?:\r?\n|\z)"
-_ANY_RECORD = rf"{_FIELD}(?:[%1$s]{_FIELD})*+"
-_FITTING_RECORD = rf"{_FIELD}(?:[%1$s]{_FIELD}){{0,%2$s}}+"
+_ANY_RECORD = rf"{_FIELD}(?:%1$s{_FIELD})*+"
+_FITTING_RECORD = rf"{_FIELD}(?:%1$s{_FIELD}){{0,%2$s}}+"
 _SKIPPED = rf"(?:\r?\n|(?!{_FITTING_RECORD}{_END}){_ANY_RECORD}{_END})++"
 _NEXT_RECORD = rf"(?:|{_SKIPPED})(?!{_END})({_FITTING_RECORD}){_END}"
 _FIRST_RECORD = rf"\A(?:\r?\n)*+({_ANY_RECORD})"
-_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<=[^%1$s\n])"|"{_QUOTED_TEXT}")*+\z'
+_QUOTES_CLOSED = rf'\A(?:[^"]+|(?<=[^%1$s\n])"|{_QUOTED})*+\z'
 _FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 _WITHOUT_BYTE_ORDER_MARK = "if(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)"
@@ -79,7 +80,7 @@ def detect_dialect(files: DataFrame) -> DataFrame:
 def declare_dialect(files: DataFrame, encoding: str, sep: str = ";") -> DataFrame:
     """Replace each file's bytes by ``sep`` and ``text``, which is null if invalid in the encoding."""
     decoders = {UTF8: "try_validate_utf8(cast({} AS string))", LATIN1: f"decode({{}}, '{LATIN1}')"}
-    if encoding not in decoders or sep not in (";", ",", "\t"):
+    if encoding not in decoders or sep not in SEPARATORS:
         raise ValueError(f"unsupported dialect: {encoding} with separator {sep!r}")
     text = F.expr(decoders[encoding].format(_WITHOUT_BYTE_ORDER_MARK))
     return evaluate_once(files, text=text).withColumn("sep", F.lit(sep)).drop("file_bytes")
@@ -87,22 +88,21 @@ def declare_dialect(files: DataFrame, encoding: str, sep: str = ";") -> DataFram
 
 def read_headers(decoded: DataFrame) -> DataFrame:
     """Add the array of header ``names`` to decoded files. An unreadable file's text becomes null."""
-    closed = F.expr("""NOT contains(text, '"')""") | F.rlike("text", _pattern(_QUOTES_CLOSED))
-    first = F.call_function("regexp_extract", F.col("text"), _pattern(_FIRST_RECORD))
-    opened = evaluate_once(decoded, _closed=closed, record=first)
-    named = evaluate_once(opened, names=F.transform(_raw_fields(), _field_value))
+    closed = F.expr(f"""NOT contains(text, '"') OR text RLIKE {_pattern(_QUOTES_CLOSED)}""")
+    opened = evaluate_once(decoded, _closed=closed, record=F.expr(f"regexp_extract(text, {_pattern(_FIRST_RECORD)})"))
+    named = evaluate_once(opened, names=_fields())
     return named.withColumn("text", F.expr("if(_closed, text, NULL)")).drop("_closed", "record")
 
 
-def position_of(pattern: str, names: Column | str = "names") -> Column:
+def position_of(pattern: str, names: str = "names") -> Column:
     """Position, from 1, of the leftmost header in which a regular expression is found, else null."""
-    found = F.transform(names, lambda name: name.rlike(pattern))
-    return F.nullif(F.array_position(found, True).cast("int"), F.lit(0))
+    found = f"transform(`{names}`, name -> name RLIKE {_literal(pattern)})"
+    return F.expr(f"int(nullif(array_position({found}, true), 0))")
 
 
 def position_of_name(name: str) -> Column:
     """Position, from 1, of the leftmost header with exactly this name, else null."""
-    return F.nullif(F.array_position("names", name).cast("int"), F.lit(0))
+    return F.expr(f"int(nullif(array_position(names, {_literal(name)}), 0))")
 
 
 def split_records(
@@ -122,9 +122,9 @@ def split_records(
     """
     more_fields = F.lit("") if keep_overlong else F.expr("cast(greatest(size(names), 1) - 1 AS string)")
     kept = [*key, *carry, "sep"]
-    cutter = _pattern(rf"\G(?:{_NEXT_RECORD}){{1,{BLOCK_RECORDS}}}+", "_more")
+    cutter = F.expr(_pattern(rf"\G(?:{_NEXT_RECORD}){{1,{BLOCK_RECORDS}}}+", "_more"))
     blocks = deal_blocks(opened.withColumn("_more", more_fields), key, [*carry, "sep", "_more"], cutter)
-    records = F.regexp_extract_all("block", _pattern(rf"\G{_NEXT_RECORD}", "_more"), 1)
+    records = F.regexp_extract_all("block", F.expr(_pattern(rf"\G{_NEXT_RECORD}", "_more")), 1)
     numbered = blocks.select(*kept, "block_no", F.posexplode_outer(records).alias("_at", "record")).selectExpr(
         *kept, f"coalesce(block_no * {BLOCK_RECORDS}L + _at, 0) AS record_no", "record"
     )
@@ -144,9 +144,8 @@ def deal_blocks(texts: DataFrame, key: Sequence[str], carry: Sequence[str], cutt
 def read_fields(opened: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each record as an array of ``fields`` that is as long as its file's header."""
     records = split_records(opened.withColumn("_width", F.size("names")), key, ["_width"])
-    values = records.select(*key, "record_no", "_width", F.transform(_raw_fields(), _field_value).alias("_v"))
-    padding = "array_repeat(cast(NULL AS string), _width - size(_v))"
-    return values.selectExpr(*key, "record_no", f"concat(_v, {padding}) AS fields")
+    padded = "transform(sequence(1, _width), at -> nullif(try_element_at(_fields, at), '')) AS fields"
+    return evaluate_once(records, _fields=_fields()).selectExpr(*key, "record_no", padded)
 
 
 def read_columns(
@@ -163,23 +162,37 @@ def read_columns(
     """
     bound = {f"_at_{name}": position for name, position in positions.items()}
     records = split_records(opened.withColumns(bound), key, [*carry, *bound], keep_overlong, keep_files)
-    values = (_field_value(F.expr(f"try_element_at(_raw, _at_{name})")).alias(name) for name in positions)
-    return evaluate_once(records, _raw=_raw_fields()).select(*key, *carry, "record_no", *values)
+    values = (f"nullif(try_element_at(_fields, _at_{name}), '') AS {name}" for name in positions)
+    return evaluate_once(records, _fields=_fields()).selectExpr(*key, *carry, "record_no", *values)
 
 
-def _pattern(template: str, *arguments: str) -> Column:
-    return F.format_string(template, "sep", *arguments)
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
 
-def _raw_fields() -> Column:
-    """The fields of ``record`` with their quotes. Most records have none and need no pattern."""
-    head, *rest = rf"\G({_FIELD})[%1$s]".split("%1$s")
-    pattern = F.call_function("concat_ws", F.col("sep"), *map(F.lit, [head, *rest]))
-    quoted = F.regexp_extract_all(F.expr("record || sep"), pattern, 1)
-    return F.when(F.expr("""contains(record, '"')"""), quoted).otherwise(F.expr("split(record, sep)"))
+def _pattern(template: str, *arguments: str) -> str:
+    """SQL that fills a pattern template with the row's separator and further columns."""
+    return f"format_string({', '.join([_literal(template), 'sep', *arguments])})"
 
 
-def _field_value(raw: Column) -> Column:
-    inside = F.regexp_replace(F.regexp_extract(raw, rf'\A"({_QUOTED_TEXT})', 1), '""', '"')
-    unquoted = F.concat(inside, F.regexp_replace(raw, rf'\A"{_QUOTED_TEXT}"', ""))
-    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
+def _fields() -> Column:
+    """The unquoted fields of ``record``.
+
+    Most records have no quotes, or none that hide a separator or a quote, and are simply split.
+    """
+
+    def for_separator(template: str) -> str:
+        choices = (f"WHEN {_literal(sep)} THEN {_literal(template.replace('%1$s', sep))}" for sep in SEPARATORS)
+        return f"CASE sep {' '.join(choices)} END"
+
+    simple = for_separator(r'\A(?:(?:"[^"%1$s]*"|[^"%1$s]*)(?:%1$s|\z))++\z')
+    field = for_separator(rf"\G({_FIELD})%1$s")
+    quoted = _literal(rf"\A{_QUOTED}")
+    inside = f"regexp_extract(raw, {quoted}, 0)"
+    unquoted = f"""replace(substring({inside}, 2, length({inside}) - 2), '""', '"') || regexp_replace(raw, {quoted}, '')"""
+    return F.expr(
+        f"""CASE WHEN NOT contains(record, '"') THEN split(record, sep)
+                 WHEN record RLIKE {simple} THEN split(replace(record, '"'), sep)
+                 ELSE transform(regexp_extract_all(record || sep, {field}),
+                                raw -> if(startswith(raw, '"'), {unquoted}, raw)) END"""
+    )

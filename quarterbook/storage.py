@@ -41,6 +41,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size later plans know.
+
+    Spark takes exploded rows for as small as their source, and might broadcast them.
+    """
+    path = output_folder(rows.sparkSession, None, "stash")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

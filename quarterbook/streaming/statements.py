@@ -81,7 +81,7 @@ def stream_consolidate_archives(
         downloads.merge(batch_name, _newest_downloads(batch.filter("error IS NULL")))
         members = still_counting(batch.filter("member IS NOT NULL"))
         claims = statements.claims_from_files(members, ("archive_id", "url", "member"), path="member")
-        ledger.merge(batch_name, enrich_with_registry(claims, entities))
+        ledger.merge(batch_name, enrich_with_registry(claims, entities, costly_rows=True))
 
     drain(unpacked, outputs, consolidate)
     return ledger.read().drop("archive_id")
