@@ -19,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def spark_literal(text: str) -> str:
+    """A Python string as a string literal of Spark SQL."""
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
+
 def digits_only(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 

@@ -25,7 +25,7 @@ def consolidate_files(
     Writes ``ledger``, ``ledger_csv``, ``ledger_csv_gz`` and the report ``skipped_files``. Without a
     usable registry all rows are kept, with no tax ID or name.
     """
-    files = folders.read_files(spark, statements_path).filter(is_text_file())
+    files = folders.read_files(spark, statements_path, folders.TEXT_FILES).filter(is_text_file())
     entities = folders.read_entities(spark, registry_path)
     return _write_ledger(Outputs(spark, output, "consolidate"), files, ["file_id"], entities)
 

@@ -43,7 +43,7 @@ def export_consolidated(spark: SparkSession, data_dir: str, output: str | None =
     """Export the ledger with semicolons, plain and compressed; return the records as written."""
     outputs = Outputs(spark, output, "export-ledger")
     outputs.export("ledger", read_table(spark, data_dir, "expense_ledger"), handoff.LEDGER_HEADERS)
-    return handoff.read_records(folders.scan_folder(spark, outputs.path("ledger_csv")))
+    return handoff.read_records(folders.read_files(spark, outputs.path("ledger_csv"), sep=handoff.SEPARATOR))
 
 
 def export_json_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

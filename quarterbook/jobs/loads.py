@@ -12,7 +12,7 @@ from quarterbook.operators.joins import lookup_join
 from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sinks.warehouse import Warehouse
 from quarterbook.sources import folders, handoff, registry
-from quarterbook.sources.tables import table_path
+from quarterbook.sources.tables import is_table, table_path
 from quarterbook.storage import materialize
 
 
@@ -34,7 +34,7 @@ def conform_registry_by_priority(spark: SparkSession, data_dir: str, output: str
 
 def expenses_from_files(spark: SparkSession, handoff_path: str, output: str | None = None) -> DataFrame:
     """Write the fact table ``expenses`` from hand-off files. The same files always give the same keys."""
-    records = handoff.read_by_header(folders.read_files(spark, handoff_path))
+    records = handoff.read_by_header(folders.read_files(spark, handoff_path, sep=handoff.SEPARATOR))
     # Numbering samples its input before it sorts it, which would parse every file twice.
     ledger = materialize(records.drop(*LEDGER_LABELS))
     return Outputs(spark, output, "build-expenses").write_table("expenses", facts.build_expenses(ledger))
@@ -53,7 +53,8 @@ def bulk_load_registry(
     Without ``layout``, only the files of a table that are declared as standard are read.
     """
     outputs = Outputs(spark, output, "load-registry")
-    records = registry.read_by_position(folders.read_files(spark, registry_path, layout))
+    files = folders.read_files(spark, registry_path, layout=layout, sep=registry.STANDARD_SEPARATOR)
+    records = registry.read_by_position(files)
     stored = outputs.write_table("operators", records.select("file_id", "record_no", "entity_id", *ENTITY_VALUES))
     outputs.write_table("key_violations", audits.find_key_violations(stored, "entity_id"))
     return stored
@@ -71,9 +72,9 @@ def bulk_load_ledger(
 
     A bulk load knows the labels 1T to 3T exactly and dates everything else in October.
     """
-    if layout is not None and layout not in handoff.LAYOUTS:
-        raise ValueError(f"unknown layout {layout!r}; choose from {', '.join(handoff.LAYOUTS)}")
-    records = handoff.read_by_position(folders.read_files(spark, handoff_path, layout))
+    if layout not in handoff.LAYOUTS and (layout or not is_table(handoff_path)):
+        raise ValueError(f"the layout must be one of {', '.join(handoff.LAYOUTS)}")
+    records = handoff.read_by_position(folders.read_files(spark, handoff_path, layout=layout, sep=handoff.SEPARATOR))
     dated = records.withColumn("period_start", quarter_start_date(default_month=10, exact=True))
     typed = dated.select("file_id", "record_no", *facts.FACT_COLUMNS)
     return Outputs(spark, output, "load-ledger").write_table("expenses", typed)

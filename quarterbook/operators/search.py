@@ -31,7 +31,7 @@ def search_entities(entities: DataFrame, term: str | None, regex: bool = False)
     if regex:
         # In UNIX_LINES mode only a line feed ends a line, so a dot takes any other character.
         return entities.filter(F.exists(_searched_fields(), lambda field: field.rlike(f"(?d){term}")))
-    return entities.filter(_holds(_searched_fields(), F.lower(F.lit(term))))
+    return entities.filter(F.exists(_searched_fields(), lambda field: field.contains(F.lower(F.lit(term)))))
 
 
 def paginate(
@@ -61,25 +61,24 @@ def match_terms(searches: DataFrame, entities: DataFrame) -> DataFrame:
     on short pieces of text instead. A short term is its own piece and needs no further test. A long
     term is tested only against the operators that hold the rarest of its pieces.
     """
-    terms = searches.select("term").distinct().withColumn("width", F.expr(f"least(length(term), {GRAM_LENGTH})"))
-    pieces = stash(_grams(terms, "term", f"int(length(term) div {PIECES_PER_TERM}) + 1").select("term", "width", "gram"))
-    fields = entities.select("row_no", _searched_fields().alias("fields"))
+    terms = searches.selectExpr("term", f"least(length(term), {GRAM_LENGTH}) AS width").distinct()
+    stride = f"int(length(term) div {PIECES_PER_TERM}) + 1"
+    pieces = stash(_grams(terms, "term", stride).select("term", "width", "gram"))
+    # Every operator also gets the empty text, in which the empty term, of width 0, is found once.
     texts = (
-        fields.withColumn("widths", pieces.selectExpr("collect_set(width)").scalar())
-        .selectExpr("row_no", "widths", "explode(array_append(fields, '')) AS text")
+        entities.select("row_no", F.explode(F.array_append(_searched_fields(), "")).alias("text"))
+        .withColumn("widths", pieces.selectExpr("collect_set(width)").scalar())
         .selectExpr("row_no", "text", "explode(widths) AS width")
         .filter("if(width = 0, text = '', width <= length(text))")
     )
-    held = _grams(texts, "text").select("gram", "row_no")
-    postings = stash(lookup_join(held, pieces.select("gram").distinct(), ["gram"], "left_semi").distinct())
-    frequencies = postings.groupBy("gram").count()
+    held = _grams(texts, "text").selectExpr("gram", "row_no", f"if(width = {GRAM_LENGTH}, text, gram) AS text")
+    postings = stash(lookup_join(held, pieces.select("gram").distinct(), ["gram"], "left_semi"))
     rarest = (
-        lookup_join(pieces, frequencies, ["gram"], "left")
+        lookup_join(pieces, postings.groupBy("gram").count(), ["gram"], "left")
         .groupBy("term")
         .agg(F.expr("min(struct(coalesce(count, 0), gram)).gram AS gram"))
     )
-    candidates = lookup_join(lookup_join(postings, rarest, ["gram"]), fields, ["row_no"])
-    return candidates.filter(F.expr("term = gram") | _holds("fields", F.col("term"))).select("term", "row_no")
+    return lookup_join(postings, rarest, ["gram"]).filter("contains(text, term)").select("term", "row_no").distinct()
 
 
 def page_metadata(searches: DataFrame, entities: DataFrame) -> DataFrame:
@@ -97,10 +96,10 @@ def search_pages(searches: DataFrame, entities: DataFrame) -> DataFrame:
     pages = searches.filter("accepted").selectExpr(
         "request_id", "term", "(page_no - 1L) * page_size + 1 AS first_no", "bigint(page_no) * page_size AS last_no"
     )
-    matches = number_rows(match_terms(pages, entities), "match_no", ["row_no"], ["term"], count_name="n_matches")
-    sizes = matches.filter("match_no = 1").select("term", "n_matches")
+    matches = stash(number_rows(match_terms(pages, entities), "match_no", ["row_no"], ["term"], "n_matches"))
+    sized = lookup_join(pages, matches.filter("match_no = 1").select("term", "n_matches"), ["term"])
     spanned = f"sequence(first_no div {PAGE_BLOCK}, least(last_no, n_matches) div {PAGE_BLOCK})"
-    wanted = lookup_join(pages, sizes, ["term"]).filter("first_no <= n_matches").selectExpr("*", f"explode({spanned}) AS block")
+    wanted = sized.filter("first_no <= n_matches").selectExpr("*", f"explode({spanned}) AS block")
     blocks = matches.selectExpr("term", f"match_no div {PAGE_BLOCK} AS block", "match_no", "row_no")
     hits = lookup_join(wanted, blocks, ["term", "block"]).filter("match_no BETWEEN first_no AND last_no")
     shown = entities.select("row_no", "entity_id", *LEDGER_LABELS).fillna("", list(LEDGER_LABELS))
@@ -111,10 +110,6 @@ def _searched_fields() -> Column:
     return F.expr("array(lower(legal_name), tax_id, string(entity_id))")
 
 
-def _holds(fields: Column | str, term: Column) -> Column:
-    return F.exists(fields, lambda field: field.contains(term))
-
-
 def _grams(rows: DataFrame, text: str, stride: str = "1") -> DataFrame:
     """One row per ``gram``: the pieces of the text that are ``width`` characters long."""
     starts = rows.selectExpr("*", f"explode(sequence(1, length({text}) - width + 1, {stride})) AS start")

@@ -37,6 +37,11 @@ def screen_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.screen_archives(archives.unpack_archives(_archives(spark, data_dir)))
 
 
+def scan_files_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw text lines of every statement file in the download tree, unreadable files included."""
+    return folders.scan_files_recursive(spark, table_path(data_dir, "statement_files"))
+
+
 def detect_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding, separator and header line of every statement file."""
     return delimited.detect_dialect(_text_files(spark, data_dir)).select("file_id", "encoding", "sep", "header")

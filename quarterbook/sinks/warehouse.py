@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterbook import storage
 from quarterbook.functions.periods import PERIOD
+from quarterbook.functions.text import spark_literal
 from quarterbook.operators.joins import lookup_join
 from quarterbook.sinks.outputs import PERIOD_PARTITIONS, by_period
 
@@ -37,14 +38,13 @@ class Warehouse:
         self.database = database or f"quarterbook_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"not a valid database name: {self.database}")
-        location = re.sub(r"['\\]", r"\\\g<0>", self.folder)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {spark_literal(self.folder)}")
         had_facts = storage.exists(spark, f"{self.folder}/expenses")
         for name, columns in TABLES.items():
             layout = f"PARTITIONED BY ({', '.join(PERIOD_PARTITIONS)})" if name == "expenses" else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({columns}) USING parquet {layout} "
-                f"OPTIONS (partitionOverwriteMode 'static') LOCATION '{location}/{name}'"
+                f"OPTIONS (partitionOverwriteMode 'static') LOCATION {spark_literal(f'{self.folder}/{name}')}"
             )
         if had_facts:
             self._sync_periods()

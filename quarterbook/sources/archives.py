@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.rows import evaluate_once
-from quarterbook.sources import delimited
-from quarterbook.sources.delimited import TEXT_FILE_SUFFIXES
+from quarterbook.sources.delimited import TEXT_FILE_SUFFIXES, read_lines
 from quarterbook.storage import materialize
 
 # Executors get this module's functions with the task, so the package need not be installed there.
@@ -83,20 +81,7 @@ def screen_archives(unpacked: DataFrame) -> DataFrame:
 
 def member_lines(unpacked: DataFrame) -> DataFrame:
     """The physical lines of all members, blank ones included, numbered from 1 per member."""
-    return text_lines(unpacked.filter("member IS NOT NULL"), ["archive_id", "member"])
-
-
-def text_lines(files: DataFrame, key: list[str]) -> DataFrame:
-    """Split ``file_bytes``, read as UTF-8 or else as Latin-1, into ``line_no`` and ``line``."""
-    utf8 = F.regexp_replace(F.expr("try_validate_utf8(cast(file_bytes AS string))"), r"\A\x{FEFF}", "")
-    texts = evaluate_once(files, text=F.coalesce(utf8, F.decode("file_bytes", delimited.LATIN1)))
-    cutter = F.lit(rf"\G(?:[^\n]*+\n|[^\n]++\z){{1,{delimited.BLOCK_RECORDS}}}+")
-    lines = F.regexp_extract_all("block", F.lit(r"\G(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n)?"), 1)
-    return (
-        delimited.deal_blocks(texts, key, (), cutter)
-        .select(*key, "block_no", F.posexplode(lines).alias("_at", "line"))
-        .selectExpr(*key, f"block_no * {delimited.BLOCK_RECORDS}L + _at + 1 AS line_no", "line")
-    )
+    return read_lines(unpacked.filter("member IS NOT NULL"), ["archive_id", "member"])
 
 
 def _members(content: bytes) -> Iterator[tuple[str | None, bytes | None, str | None]]:

@@ -5,13 +5,12 @@ bytes from a table or an archive. Here the dialect is a column instead, so any m
 through one plan of native expressions. Large files are cut into blocks of whole records, and the
 blocks are dealt over the cluster before they are split and typed.
 
-Record rules: records end at LF or CRLF and empty lines are skipped. A field that starts with a
-double quote runs to its closing quote and may hold separators, line breaks and doubled quotes;
-elsewhere quotes are plain text. An empty field is null and nothing is trimmed. Records shorter
-than the header are padded and longer ones are skipped. A file that is invalid in its encoding or
-ends inside a quoted field is unreadable and has no records.
+The first record is the header. Shorter records are padded with nulls and longer ones are skipped.
+An empty field is null and nothing is trimmed. A file that is invalid in its encoding, or that ends
+inside a quoted field, is unreadable and has no records.
 
-The functions take a table with one row per file and its content in ``file_bytes``.
+The functions take a table with one row per file and its content in ``file_bytes``. A file too large
+for one value may come as several rows, in the form that ``large_files`` gives it.
 """
 
 from __future__ import annotations
@@ -19,35 +18,22 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.functions.text import spark_literal
+from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import evaluate_once
+from quarterbook.sources import record_syntax as syntax
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
-SEPARATORS = (";", ",")
 TEXT_FILE_SUFFIXES = (".csv", ".txt")
 
-# A file above this size is cut into blocks of this many records.
+# A text above this size is cut into blocks of this many records.
 BLOCK_BYTES = 64 * 1024
 BLOCK_RECORDS = 1_000
 
-# Pattern templates: %1$s stands for the separator and %2$s for the number of fields allowed after
-# the first. Fields and records are atomic, so matching needs no stack and takes linear time.
-_QUOTED = r'(?:"[^"]*+")++(?!")'
-_FIELD = rf'(?>(?:(?!")|{_QUOTED})[^%1$s\r\n]*(?:\r(?!\n)[^%1$s\r\n]*)*+)'
-_END = r"(?:\r?\n|\z)"
-_ANY_RECORD = rf"{_FIELD}(?:%1$s{_FIELD})*+"
-_FITTING_RECORD = rf"{_FIELD}(?:%1$s{_FIELD}){{0,%2$s}}+"
-_SKIPPED = rf"(?:\r?\n|(?!{_FITTING_RECORD}{_END}){_ANY_RECORD}{_END})++"
-_NEXT_RECORD = rf"(?:|{_SKIPPED})(?!{_END})({_FITTING_RECORD}){_END}"
-_FIRST_RECORD = rf"\A(?:\r?\n)*+({_ANY_RECORD})"
-_QUOTES_CLOSED = rf'\A(?:[^"]+|(?<=[^%1$s\n])"|{_QUOTED})*+\z'
-_FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
-
-_WITHOUT_BYTE_ORDER_MARK = "if(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)"
-
 
 def is_text_file(path: str = "file_path") -> Column:
     return F.col(path).rlike(rf"(?i)(?:{'|'.join(map(re.escape, TEXT_FILE_SUFFIXES))})\z")
@@ -59,50 +45,42 @@ def detect_dialect(files: DataFrame) -> DataFrame:
     UTF-8 is preferred to Latin-1 and a semicolon to a comma. A file whose header has neither
     separator is taken for UTF-8 with commas; its header and text are null if it is not valid UTF-8.
     """
-    content = evaluate_once(files, _content=F.expr(_WITHOUT_BYTE_ORDER_MARK)).drop("file_bytes")
-    checked = content.selectExpr("*", "is_valid_utf8(cast(_content AS string)) AS _utf8")
-    text = F.expr(f"if(_utf8, cast(_content AS string), decode(_content, '{LATIN1}'))")
-    decoded = evaluate_once(checked, _text=text).drop("_content")
-    headed = evaluate_once(decoded, _line=F.regexp_extract("_text", _FIRST_LINE, 1))
-    return (
-        headed.withColumn("_separators", F.regexp_replace("_line", r'"[^"]*+"?|[^";,]++', ""))
-        .selectExpr(
-            "*",
-            f"if(_utf8 OR _separators = '', '{UTF8}', '{LATIN1}') AS encoding",
-            "if(contains(_separators, ';'), ';', ',') AS sep",
-            "if((_utf8 OR _separators != '') AND _line != '', _line, NULL) AS header",
-            "if(_utf8 OR _separators != '', _text, NULL) AS text",
-        )
-        .drop("_utf8", "_text", "_line", "_separators")
-    )
+    text = F.expr(f"if(_utf8, string(_content), decode(_content, '{LATIN1}'))")
+    decoded = evaluate_once(_contents(files), _text=text)
+    headed = evaluate_once(decoded, _line=syntax.first_line("_text")).withColumn("_sep", syntax.separator_of("_line"))
+    return headed.selectExpr(
+        "*",
+        f"if(_utf8 OR _sep IS NULL, '{UTF8}', '{LATIN1}') AS encoding",
+        "coalesce(_sep, ',') AS sep",
+        "if(_utf8 OR _sep IS NOT NULL, nullif(_line, ''), NULL) AS header",
+        "if(_utf8 OR _sep IS NOT NULL, _text, NULL) AS text",
+    ).drop("_content", "_utf8", "_text", "_line", "_sep")
 
 
 def declare_dialect(files: DataFrame, encoding: str, sep: str = ";") -> DataFrame:
     """Replace each file's bytes by ``sep`` and ``text``, which is null if invalid in the encoding."""
-    decoders = {UTF8: "try_validate_utf8(cast({} AS string))", LATIN1: f"decode({{}}, '{LATIN1}')"}
-    if encoding not in decoders or sep not in SEPARATORS:
+    decoders = {UTF8: "if(_utf8, string(_content), NULL)", LATIN1: f"decode(_content, '{LATIN1}')"}
+    if encoding not in decoders or sep not in syntax.SEPARATORS:
         raise ValueError(f"unsupported dialect: {encoding} with separator {sep!r}")
-    text = F.expr(decoders[encoding].format(_WITHOUT_BYTE_ORDER_MARK))
-    return evaluate_once(files, text=text).withColumn("sep", F.lit(sep)).drop("file_bytes")
+    return evaluate_once(_contents(files), text=F.expr(decoders[encoding]), sep=F.lit(sep)).drop("_content", "_utf8")
 
 
 def read_headers(decoded: DataFrame) -> DataFrame:
     """Add the array of header ``names`` to decoded files. An unreadable file's text becomes null."""
-    closed = F.expr(f"""NOT contains(text, '"') OR text RLIKE {_pattern(_QUOTES_CLOSED)}""")
-    opened = evaluate_once(decoded, _closed=closed, record=F.expr(f"regexp_extract(text, {_pattern(_FIRST_RECORD)})"))
-    named = evaluate_once(opened, names=_fields())
-    return named.withColumn("text", F.expr("if(_closed, text, NULL)")).drop("_closed", "record")
+    opened = evaluate_once(decoded, _closed=syntax.ends_outside_quotes("text"), _header=syntax.first_record("text"))
+    named = evaluate_once(opened, names=syntax.fields("_header"))
+    return named.withColumn("text", F.expr("if(_closed, text, NULL)")).drop("_closed", "_header")
 
 
 def position_of(pattern: str, names: str = "names") -> Column:
     """Position, from 1, of the leftmost header in which a regular expression is found, else null."""
-    found = f"transform(`{names}`, name -> name RLIKE {_literal(pattern)})"
+    found = f"transform(`{names}`, name -> name RLIKE {spark_literal(pattern)})"
     return F.expr(f"int(nullif(array_position({found}, true), 0))")
 
 
 def position_of_name(name: str) -> Column:
     """Position, from 1, of the leftmost header with exactly this name, else null."""
-    return F.expr(f"int(nullif(array_position(names, {_literal(name)}), 0))")
+    return F.expr(f"int(nullif(array_position(names, {spark_literal(name)}), 0))")
 
 
 def split_records(
@@ -118,34 +96,32 @@ def split_records(
     file also gets a row with ``record_no`` 0, so that files without records can be reported.
 
     Blocks count kept records only. A record's number thus follows from its block and its place in
-    it, and numbering needs neither a window nor a second pass.
+    it, and no window over a file's records is needed.
     """
-    more_fields = F.lit("") if keep_overlong else F.expr("cast(greatest(size(names), 1) - 1 AS string)")
-    kept = [*key, *carry, "sep"]
-    cutter = F.expr(_pattern(rf"\G(?:{_NEXT_RECORD}){{1,{BLOCK_RECORDS}}}+", "_more"))
-    blocks = deal_blocks(opened.withColumn("_more", more_fields), key, [*carry, "sep", "_more"], cutter)
-    records = F.regexp_extract_all("block", F.expr(_pattern(rf"\G{_NEXT_RECORD}", "_more")), 1)
-    numbered = blocks.select(*kept, "block_no", F.posexplode_outer(records).alias("_at", "record")).selectExpr(
-        *kept, f"coalesce(block_no * {BLOCK_RECORDS}L + _at, 0) AS record_no", "record"
-    )
+    limited = opened.selectExpr("*", f"{'int(NULL)' if keep_overlong else 'greatest(size(names), 1)'} AS _limit")
+    runs = syntax.record_runs("text", "_limit", BLOCK_RECORDS)
+    blocks = deal_blocks(_with_records_before(limited, key), [*key, "_before"], [*carry, "sep", "_limit"], runs)
+    records = blocks.select("*", F.posexplode_outer(syntax.records("block", "_limit")).alias("_at", "record"))
+    place = f"block_no * {BLOCK_RECORDS}L + _at"
+    numbered = records.selectExpr(*key, *carry, "sep", f"if({place} > 0, _before + {place}, 0) AS record_no", "record")
     return numbered if keep_files else numbered.filter("record_no > 0")
 
 
-def deal_blocks(texts: DataFrame, key: Sequence[str], carry: Sequence[str], cutter: Column) -> DataFrame:
-    """Cut each large ``text`` into the matches of ``cutter`` and spread the blocks over the tasks.
+def deal_blocks(texts: DataFrame, key: Sequence[str], carry: Sequence[str], parts: Column) -> DataFrame:
+    """Replace each large ``text`` by the given array of its parts, and spread all over the tasks.
 
     Gives ``block_no``, from 0, and ``block``. Every text keeps at least one row.
     """
-    blocks = F.when(F.octet_length("text") > BLOCK_BYTES, F.regexp_extract_all("text", cutter, 0))
-    cut = F.posexplode_outer(blocks.otherwise(F.array("text"))).alias("block_no", "block")
-    return texts.select(*key, *carry, cut).repartition(*key, "block_no")
+    blocks = F.when(F.expr(f"octet_length(text) > {BLOCK_BYTES}"), parts).otherwise(F.expr("array(text)"))
+    cut = texts.select(*key, *carry, F.posexplode_outer(blocks).alias("block_no", "block"))
+    return cut.repartition(*key, "block_no")
 
 
 def read_fields(opened: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each record as an array of ``fields`` that is as long as its file's header."""
     records = split_records(opened.withColumn("_width", F.size("names")), key, ["_width"])
     padded = "transform(sequence(1, _width), at -> nullif(try_element_at(_fields, at), '')) AS fields"
-    return evaluate_once(records, _fields=_fields()).selectExpr(*key, "record_no", padded)
+    return evaluate_once(records, _fields=syntax.fields("record")).selectExpr(*key, "record_no", padded)
 
 
 def read_columns(
@@ -163,36 +139,36 @@ def read_columns(
     bound = {f"_at_{name}": position for name, position in positions.items()}
     records = split_records(opened.withColumns(bound), key, [*carry, *bound], keep_overlong, keep_files)
     values = (f"nullif(try_element_at(_fields, _at_{name}), '') AS {name}" for name in positions)
-    return evaluate_once(records, _fields=_fields()).selectExpr(*key, *carry, "record_no", *values)
-
+    return evaluate_once(records, _fields=syntax.fields("record")).selectExpr(*key, *carry, "record_no", *values)
 
-def _literal(text: str) -> str:
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
+def read_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The physical lines of whole files, blank ones included, read as UTF-8 or else as Latin-1."""
+    text = F.expr(f"if(_utf8, string(_content), decode(_bytes, '{LATIN1}'))")
+    texts = evaluate_once(_contents(files.selectExpr("*", "file_bytes AS _bytes")), text=text)
+    runs = F.regexp_extract_all("text", F.lit(rf"\G(?:[^\n]*+\n|[^\n]+){{1,{BLOCK_RECORDS}}}+"), 0)
+    lines = F.regexp_extract_all("block", F.lit(r"\G(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?"), 1)
+    return (
+        deal_blocks(texts, key, (), runs)
+        .select(*key, "block_no", F.posexplode(lines).alias("_at", "line"))
+        .selectExpr(*key, f"block_no * {BLOCK_RECORDS}L + _at + 1 AS line_no", "line")
+    )
 
-def _pattern(template: str, *arguments: str) -> str:
-    """SQL that fills a pattern template with the row's separator and further columns."""
-    return f"format_string({', '.join([_literal(template), 'sep', *arguments])})"
 
+def _contents(files: DataFrame) -> DataFrame:
+    """Each file's ``_content`` without a byte-order mark, and whether the whole file is UTF-8."""
+    content = F.expr("if(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)")
+    is_utf8 = "is_valid_utf8(string(_content))"
+    if "piece_no" in files.columns:
+        is_utf8 = f"coalesce(is_utf8, {is_utf8})"
+    return evaluate_once(files, _content=content).drop("file_bytes").selectExpr("*", f"{is_utf8} AS _utf8")
 
-def _fields() -> Column:
-    """The unquoted fields of ``record``.
 
-    Most records have no quotes, or none that hide a separator or a quote, and are simply split.
-    """
-
-    def for_separator(template: str) -> str:
-        choices = (f"WHEN {_literal(sep)} THEN {_literal(template.replace('%1$s', sep))}" for sep in SEPARATORS)
-        return f"CASE sep {' '.join(choices)} END"
-
-    simple = for_separator(r'\A(?:(?:"[^"%1$s]*"|[^"%1$s]*)(?:%1$s|\z))++\z')
-    field = for_separator(rf"\G({_FIELD})%1$s")
-    quoted = _literal(rf"\A{_QUOTED}")
-    inside = f"regexp_extract(raw, {quoted}, 0)"
-    unquoted = f"""replace(substring({inside}, 2, length({inside}) - 2), '""', '"') || regexp_replace(raw, {quoted}, '')"""
-    return F.expr(
-        f"""CASE WHEN NOT contains(record, '"') THEN split(record, sep)
-                 WHEN record RLIKE {simple} THEN split(replace(record, '"'), sep)
-                 ELSE transform(regexp_extract_all(record || sep, {field}),
-                                raw -> if(startswith(raw, '"'), {unquoted}, raw)) END"""
-    )
+def _with_records_before(opened: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_before``: the number of data records in the earlier pieces of the same file."""
+    if "piece_no" not in opened.columns:
+        return opened.selectExpr("*", "0L AS _before")
+    counts = opened.filter("piece_no IS NOT NULL").withColumn("_n", F.size(syntax.records("text", "_limit")) - 1)
+    before = F.sum("_n").over(Window.partitionBy(*key).orderBy("piece_no")) - F.col("_n")
+    offsets = counts.select(*key, "piece_no", before.alias("_before"))
+    return lookup_join(opened, offsets, [*key, "piece_no"], "left").fillna({"_before": 0})

@@ -9,56 +9,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import storage
+from quarterbook.functions.text import base_name
 from quarterbook.operators.entities import current_entities
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import number_rows
-from quarterbook.sources import handoff, registry
-from quarterbook.sources.delimited import is_text_file
+from quarterbook.operators.rows import union_all
+from quarterbook.sources import handoff, large_files, registry
+from quarterbook.sources.delimited import is_text_file, read_lines
 from quarterbook.sources.tables import SCHEMAS, is_table
 
+TEXT_FILES = "*.{[cC][sS][vV],[tT][xX][tT]}"
+ZIP_FILES = "*.[zZ][iI][pP]"
 
-def scan_folder(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """The files below a path, at any depth: relative ``file_path``, ``file_bytes`` and ``landed_at``.
+# A delimited file above this size is read by many tasks rather than as one value.
+LARGE_FILE_BYTES = 128 * 1024 * 1024
 
-    Like any Spark scan, it passes over empty files and names that start with a dot or underscore.
-    """
-    _require(spark, path)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    below = f"substring(path, {len(storage.qualified(spark, path).rstrip('/')) + 2})"
-    return files.selectExpr(
-        f"if({below} = '', substring_index(path, '/', -1), {below}) AS file_path",
-        "content AS file_bytes",
-        "cast(modificationTime AS timestamp_ntz) AS landed_at",
-    )
 
+def read_files(
+    spark: SparkSession, path: str, names: str = "*", layout: str | None = None, sep: str | None = None
+) -> DataFrame:
+    """Landed delimited files, from a table or, numbered by path, from a folder tree.
 
-def read_files(spark: SparkSession, path: str, layout: str | None = None, name_pattern: str = "*") -> DataFrame:
-    """Landed files, from a table or numbered by path from a folder. ``layout`` declares theirs."""
+    ``layout`` declares the layout of all of them. In a folder, ``names`` selects files by a glob
+    pattern, and ``sep`` is the separator, if it is known, by which large files are cut into pieces.
+    """
     if is_table(path):
-        _require(spark, path)
-        files = spark.read.schema(SCHEMAS["handoff_files"]).parquet(path)
-    else:
-        found = scan_folder(spark, path, name_pattern).withColumn("layout", F.lit(None).cast("string"))
-        files = lookup_join(found, number_rows(found.select("file_path"), "file_id", ["file_path"]), ["file_path"])
-    return files.withColumn("layout", F.lit(layout)) if layout else files
+        files = _read_parquet(spark, path, "handoff_files")
+        return files.withColumn("layout", F.lit(layout)) if layout else files
+    found = _numbered(_scan(spark, path, names)).withColumn("layout", F.lit(layout).cast("string"))
+    large = found.filter(F.col("length") > LARGE_FILE_BYTES).drop("file_bytes")
+    if paths := [row.path for row in large.select("path").collect()]:
+        pieces = lookup_join(large_files.read_pieces(spark, paths, sep), large, ["uri"])
+        found = union_all([found.filter(F.col("length") <= LARGE_FILE_BYTES), pieces])
+    return found.drop("uri", "path", "length")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded archives. In a folder, the relative path stands in for the address."""
+    """Downloaded archives. In a folder tree, the relative path stands in for the address."""
     if is_table(path):
-        _require(spark, path)
-        return spark.read.schema(SCHEMAS["statement_archives"]).parquet(path)
-    return read_files(spark, path, name_pattern="*.[zZ][iI][pP]").selectExpr(
-        "file_id AS archive_id", "file_path AS url", "file_bytes AS archive_bytes", "landed_at"
-    )
+        return _read_parquet(spark, path, "statement_archives")
+    found = _numbered(_scan(spark, path, ZIP_FILES))
+    return found.selectExpr("file_id AS archive_id", "file_path AS url", "file_bytes AS archive_bytes", "landed_at")
+
+
+def scan_files_recursive(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered physical lines of every .csv and .txt file, with the file's path and base name."""
+    files = read_files(spark, path) if is_table(path) else _scan(spark, path, TEXT_FILES)
+    lines = read_lines(files.filter(is_text_file()), ["file_path"])
+    return lines.select("file_path", base_name("file_path").alias("file_name"), "line_no", "line")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """A consolidated ledger, from a table or from hand-off files."""
-    _require(spark, path)
+    """A consolidated ledger, from a table or from hand-off files, which are parsed once and stored."""
     if is_table(path):
-        return spark.read.schema(SCHEMAS["expense_ledger"]).parquet(path)
-    return handoff.read_by_header(read_files(spark, path).filter(is_text_file()))
+        return _read_parquet(spark, path, "expense_ledger")
+    return storage.stash(handoff.read_by_header(read_files(spark, path, TEXT_FILES, sep=handoff.SEPARATOR)))
 
 
 def read_entities(spark: SparkSession, path: str | None) -> DataFrame:
@@ -66,11 +71,39 @@ def read_entities(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None or not storage.exists(spark, path):
         return current_entities(spark.createDataFrame([], SCHEMAS["operator_registry"]))
     if is_table(path):
-        return current_entities(spark.read.schema(SCHEMAS["operator_registry"]).parquet(path))
+        return current_entities(_read_parquet(spark, path, "operator_registry"))
     records = registry.read_by_header(read_files(spark, path), registry.RANKED_HEADERS)
     return registry.first_listed(records).withColumn("category", F.lit(None).cast("string"))
 
 
+def _read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
+    _require(spark, path)
+    return spark.read.schema(SCHEMAS[like]).parquet(path)
+
+
+def _scan(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """The files at any depth below a path, or the file that it names, with a relative ``file_path``.
+
+    Like any Spark scan, it passes over empty files and names that start with a dot or underscore.
+    """
+    _require(spark, path)
+    files = spark.read.load(storage.escape_glob(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    below = f"substring(path, {len(storage.qualified(spark, path).rstrip('/')) + 2})"
+    return files.selectExpr(
+        "path",
+        "length",
+        "_metadata.file_path AS uri",
+        f"if({below} = '', substring_index(path, '/', -1), {below}) AS file_path",
+        "content AS file_bytes",
+        "cast(modificationTime AS timestamp_ntz) AS landed_at",
+    )
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    """Add ``file_id`` in the order of the paths. Only the listing is sorted, not the contents."""
+    return lookup_join(files, number_rows(files.select("file_path"), "file_id", ["file_path"]), ["file_path"])
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")

@@ -11,6 +11,8 @@ from quarterbook.functions.parsing import parse_amount, parse_key, parse_year
 from quarterbook.operators.rows import evaluate_once
 from quarterbook.sources import delimited
 
+SEPARATOR = ";"
+
 # The ledger's columns, each with its header in a hand-off file, in the order of our own exports.
 LEDGER_HEADERS = {
     "entity_id": "RegistroANS",
@@ -62,7 +64,7 @@ def read_records(files: DataFrame) -> DataFrame:
 
 
 def _open(files: DataFrame) -> DataFrame:
-    return delimited.read_headers(delimited.declare_dialect(files, delimited.UTF8))
+    return delimited.read_headers(delimited.declare_dialect(files, delimited.UTF8, SEPARATOR))
 
 
 def _typed(records: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ TOKEN_HEADERS: HeaderRules = {
     "state_code": ["UF"],
 }
 
+STANDARD_SEPARATOR = ";"
+
 # The twenty text fields of a standard download, in file order.
 STANDARD_FIELDS = (
     "key_text",
@@ -72,7 +74,7 @@ def read_by_header(files: DataFrame, rules: HeaderRules) -> DataFrame:
 
 def read_by_position(files: DataFrame, fields: Sequence[str] = LOADED_FIELDS) -> DataFrame:
     """Every record after the first of the standard files, bad keys included."""
-    standard = delimited.declare_dialect(files.filter("layout = 'standard'"), delimited.LATIN1)
+    standard = delimited.declare_dialect(files.filter("layout = 'standard'"), delimited.LATIN1, STANDARD_SEPARATOR)
     positions = {name: F.lit(STANDARD_FIELDS.index(name) + 1) for name in ("key_text", *fields)}
     opened = delimited.read_headers(standard)
     return _with_key(delimited.read_columns(opened, ["file_id"], positions, ["landed_at"], keep_overlong=True))
@@ -82,7 +84,7 @@ def unusable_files(files: DataFrame, rules: HeaderRules) -> DataFrame:
     """The files that give no operators because they are unreadable or lack a key column."""
     unusable = _open(files).filter(F.isnull("text") | _position(rules["key_text"]).isNull())
     problem = "if(text IS NULL, 'unreadable', 'no_key_column') AS problem"
-    return unusable.selectExpr("file_id", "file_path", problem, "names AS headers")
+    return unusable.selectExpr("file_id", "file_path", problem, "names AS headers").distinct()
 
 
 def compare_header_rules(files: DataFrame) -> DataFrame:

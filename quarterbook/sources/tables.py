@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.storage import escape_glob
+
 SCHEMAS = {
     "expense_ledger": (
         "row_id bigint, entity_id bigint, ref_year int, ref_quarter string, amount decimal(18,2), "
@@ -59,5 +59,5 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path only for a folder; as a pattern, it may also be a single file.
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", table_path(data_dir, table))
+    literal = escape_glob(table_path(data_dir, table))
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")

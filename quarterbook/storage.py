@@ -6,6 +6,7 @@ as it does on a local disk. Nothing here deletes.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -82,6 +83,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def escape_glob(path: str) -> str:
+    """Spark reads every input path as a pattern; this is the pattern that matches just the path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -272,6 +272,14 @@ def scan_zip_archives(folder):
     ]
 
 
+def scan_files_recursive(folder):
+    return [
+        (file["file_path"], file["file_path"].split("/")[-1], number, line)
+        for file in text_files(folder)
+        for number, line in enumerate(physical_lines(file["file_bytes"]), 1)
+    ]
+
+
 def detect_csv_dialect(folder):
     return [(file["file_id"], *dialect(file["file_bytes"])) for file in text_files(folder)]
 

@@ -1,5 +1,6 @@
 """Readers of delimited text, archives, listings and folders. All damaged input is made up for the tests."""
 
+import random
 import zipfile
 from datetime import datetime
 
@@ -8,8 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarterbook.sources import archives, delimited, folders, listings, statements
-from tests import by_hand
+from quarterbook.sources import archives, delimited, folders, large_files, listings, statements
+from tests import by_hand, support
 from tests.awkward import zipped
 from tests.support import assert_same_rows, frame, money, tuples
 
@@ -143,3 +144,24 @@ def test_a_folder_tree_is_read_like_a_table_of_files(spark, tmp_path):
     assert tuples(folders.read_files(spark, str(tmp_path / "d.ZIP")).select("file_path")) == [("d.ZIP",)]
     unpacked = archives.unpack_archives(folders.read_archives(spark, str(tmp_path)))
     assert tuples(archives.member_lines(unpacked)) == [(1, "m.csv", 1, "inside")]
+
+
+@pytest.mark.parametrize("slab_lines", [1, 3])
+def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, monkeypatch, slab_lines):
+    draw = random.Random(slab_lines)
+    bodies = [b"".join(draw.choices(PIECES[: draw.choice([-2, None])], k=150)) + b"\n" for _ in range(40)]
+    starts = [b"a;b;c\n", b'\n\n\n\n"a\n\n\n\n",b\r\n', by_hand.BOM + b"a,b\n", b""]
+    contents = [draw.choice(starts) + body for body in bodies] + [b"a;b\n" + b'1;"two\nlines"\n' * 40, b"a;b\n1\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:02d} [ç].csv").write_bytes(content)
+    monkeypatch.setattr(folders, "LARGE_FILE_BYTES", 10)
+    monkeypatch.setattr(large_files, "SLAB_LINES", slab_lines)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
+        pieces = folders.read_files(spark, str(tmp_path))
+    assert pieces.filter("file_id = 41").count() > 20
+    whole = files_of(spark, [b"", *contents]).filter("file_id > 0")
+    for read in (
+        lambda files: delimited.read_fields(statements.open_statements(files), ["file_id"]),
+        lambda files: statements.screen_statements(files).drop("file_path"),
+    ):
+        assert_same_rows(read(pieces), read(whole))
