@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.operators import regions, reports
 from quarterbook.operators.entities import current_entities
 from quarterbook.operators.facts import as_facts
-from quarterbook.sinks.outputs import Outputs, together
-from quarterbook.sources import folders, handoff
+from quarterbook.sinks.outputs import DELIMITED_FORMAT, Outputs, together
+from quarterbook.sources.handoff import LEDGER_HEADERS
 from quarterbook.sources.tables import read_table
 from quarterbook.storage import materialize
 
@@ -31,7 +32,7 @@ def export_sql_inserts(spark: SparkSession, data_dir: str, output: str | None =
     """Export one safely quoted INSERT statement per operator and per keyed ledger row."""
     entities, facts = write_sql_inserts(
         current_entities(read_table(spark, data_dir, "operator_registry")),
-        as_facts(read_table(spark, data_dir, "expense_ledger"), keep=["row_id"]),
+        as_facts(_ledger(spark, data_dir), keep=["row_id"]),
         Outputs(spark, output, "export-sql"),
     )
     return entities.selectExpr("'entity' AS kind", "row_no AS source_id", "statement").unionByName(
@@ -40,15 +41,15 @@ def export_sql_inserts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def export_consolidated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the ledger with semicolons, plain and compressed; return the records as written."""
-    outputs = Outputs(spark, output, "export-ledger")
-    outputs.export("ledger", read_table(spark, data_dir, "expense_ledger"), handoff.LEDGER_HEADERS)
-    return handoff.read_records(folders.read_files(spark, outputs.path("ledger_csv"), sep=handoff.SEPARATOR))
+    """Export the ledger with semicolons, plain and compressed; return the text of each record."""
+    ledger = _ledger(spark, data_dir)
+    Outputs(spark, output, "export-ledger").export("ledger", ledger, LEDGER_HEADERS)
+    return ledger.select(F.to_csv(F.struct(*LEDGER_HEADERS), DELIMITED_FORMAT).alias("record"))
 
 
 def export_json_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every ledger row, one per line, as the JSON record that a history lookup serves."""
-    records = reports.with_json_text(read_table(spark, data_dir, "expense_ledger"))
+    records = reports.with_json_text(_ledger(spark, data_dir))
     Outputs(spark, output, "export-json").write_lines("ledger_json", records, "json_text")
     return records.select("row_id", "entity_id", "json_text")
 
@@ -65,3 +66,9 @@ def expense_overview(spark: SparkSession, data_dir: str, output: str | None = No
     return stored.selectExpr(f"posexplode({entries}) AS (rank_no, entry)").selectExpr(
         "rank_no", "entry.uf AS state_code", "entry.total"
     )
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rendering text costs more than a shuffle, so a scan that would leave most cores idle is spread."""
+    ledger, cores = read_table(spark, data_dir, "expense_ledger"), spark.sparkContext.defaultParallelism
+    return ledger.repartition(cores, "row_id") if 2 * ledger.rdd.getNumPartitions() < cores else ledger

@@ -1,9 +1,9 @@
 """A market mean without its extreme operators, by repeated sigma clipping.
 
 What remains of a quarter is always a range of values, so the state between passes over the data is
-two bounds per quarter. Clipping takes dozens of steps, most of which remove few totals. A pass
-therefore fetches a fixed number of values from both ends of each range, and only the moments of
-all those between. Steps are then taken on that digest for as long as they stay within the ends.
+two bounds per quarter, and a pass is one aggregation. Clipping takes dozens of steps, most of which
+remove few totals. While that is so, a pass also fetches a fixed number of values from both ends of
+each range, and further steps are taken on that digest for as long as they stay within the ends.
 """
 
 from __future__ import annotations
@@ -12,19 +12,19 @@ import math
 from collections import defaultdict
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import PERIOD, quarter_index
 from quarterbook.operators.facts import quarterly_totals
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import top_k, union_all
 from quarterbook.storage import materialize
 
-Bounds = dict[int, tuple[Decimal, Decimal]]
+Range = tuple[Decimal, Decimal]
 
-# How many totals a pass fetches from either end of a quarter.
-END_VALUES = 200
+# How many totals a pass may fetch from either end of a quarter.
+END_VALUES = 500
 
 
 def clipped_market_mean(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -32,17 +32,8 @@ def clipped_market_mean(ledger: DataFrame, deviations: float = 3.0) -> DataFrame
     if deviations < 1:
         raise ValueError("clipping at less than one deviation could remove every total")
     totals = materialize(quarterly_totals(ledger).select(*PERIOD, quarter_index().alias("index"), "total"))
-    bounds: Bounds = {}
-    remaining = totals
-    while remaining is not None:
-        unsettled: Bounds = {}
-        for index, runs in _digests(remaining).items():
-            bounds[index], settled = _clip(runs, deviations)
-            if not settled:
-                unsettled[index] = bounds[index]
-        remaining = totals.filter(_within(unsettled)) if unsettled else None
     return (
-        totals.selectExpr("*", f"if({_within(bounds)}, total, NULL) AS kept")
+        totals.selectExpr("*", f"if({_within(_final_ranges(totals, deviations))}, total, NULL) AS kept")
         .groupBy(*PERIOD)
         .agg(
             F.expr("count(*) AS n_entities"),
@@ -53,27 +44,44 @@ def clipped_market_mean(ledger: DataFrame, deviations: float = 3.0) -> DataFrame
     )
 
 
-def _within(bounds: Bounds) -> str:
-    """SQL that tests a total against its quarter's bounds; not true for a quarter without any."""
-    table = ", ".join(f"{index}, array({low:f}, {high:f})" for index, (low, high) in bounds.items())
-    return f"total BETWEEN map({table})[index][0] AND map({table})[index][1]" if bounds else "false"
+def _final_ranges(totals: DataFrame, deviations: float) -> dict[int, Range]:
+    ranges, sizes, remaining, with_ends = {}, {}, totals, True
+    while True:
+        unsettled, most_removed = {}, 0
+        for index, runs in _digests(remaining, _middles(remaining) if with_ends else {}).items():
+            size = sum(run.n for run in runs)
+            most_removed, sizes[index] = max(most_removed, sizes.get(index, size) - size), size
+            ranges[index], settled = _clip(runs, deviations)
+            if not settled:
+                unsettled[index] = ranges[index]
+        if not unsettled:
+            return ranges
+        remaining, with_ends = totals.filter(_within(unsettled)), most_removed < END_VALUES / 2
 
 
-def _digests(totals: DataFrame) -> dict[int, list[Row]]:
-    """Each quarter as ascending runs of totals: one per value at the ends, and one for all between."""
-    lowest = top_k(totals, [F.asc("total")], END_VALUES, ["index"]).selectExpr("index", "total AS start")
-    highest = top_k(totals, [F.desc("total")], END_VALUES, ["index"]).selectExpr("index", "total AS stop")
-    middles = union_all([lowest, highest]).groupBy("index").agg(F.expr("max(start) AS start"), F.expr("min(stop) AS stop"))
-    runs = (
-        lookup_join(totals, middles, ["index"])
-        .groupBy("index", F.expr("if(total BETWEEN start AND stop, NULL, total)"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(total) AS sum"),
-            F.expr("var_pop(total) AS variance"),
-            F.expr("min(total) AS low"),
-            F.expr("max(total) AS high"),
-        )
+def _within(ranges: dict[int, Range]) -> str:
+    """SQL that tests a total against its quarter's range; not true for a quarter without one."""
+    table = ", ".join(f"{index}, array({low:f}, {high:f})" for index, (low, high) in ranges.items())
+    return f"total BETWEEN map({table})[index][0] AND map({table})[index][1]" if ranges else "false"
+
+
+def _middles(totals: DataFrame) -> dict[int, Range]:
+    """Each quarter's range without its ends."""
+    lowest = top_k(totals, [F.asc("total")], END_VALUES, ["index"]).selectExpr("index", "total AS low")
+    highest = top_k(totals, [F.desc("total")], END_VALUES, ["index"]).selectExpr("index", "total AS high")
+    middles = union_all([lowest, highest]).groupBy("index").agg(F.max("low"), F.min("high"))
+    return {index: (low, high) for index, low, high in middles.collect()}
+
+
+def _digests(totals: DataFrame, middles: dict[int, Range]) -> dict[int, list[Row]]:
+    """Each quarter as ascending runs of totals: one per value outside its middle, and one for the rest."""
+    end_value = F.expr(f"if({_within(middles) if middles else 'true'}, NULL, total)")
+    runs = totals.groupBy("index", end_value).agg(
+        F.expr("count(*) AS n"),
+        F.expr("double(sum(total) / count(*)) AS mean"),
+        F.expr("var_pop(total) AS variance"),
+        F.expr("min(total) AS low"),
+        F.expr("max(total) AS high"),
     )
     digests = defaultdict(list)
     for run in sorted(runs.collect(), key=lambda run: run.low):
@@ -81,18 +89,20 @@ def _digests(totals: DataFrame) -> dict[int, list[Row]]:
     return digests
 
 
-def _clip(runs: list[Row], deviations: float) -> tuple[tuple[Decimal, Decimal], bool]:
-    """Clip until nothing is removed, or until a limit cuts through a run: the bounds, and which it was."""
+def _clip(runs: list[Row], deviations: float) -> tuple[Range, bool]:
+    """Clip until nothing is removed or a limit cuts through a run: the range, and whether it is final."""
+    kept = np.arange(len(runs))
+    table = np.array([(run.n, run.mean, run.variance, run.low, run.high) for run in runs], dtype=float)
     while True:
-        n = sum(run.n for run in runs)
-        mean = sum(run.sum for run in runs) / n
-        squares = sum(run.n * (run.variance + float(run.sum / run.n - mean) ** 2) for run in runs)
-        reach = Decimal(deviations * math.sqrt(squares / max(n - 1, 1)))
-        low = max(Decimal(math.ceil((mean - reach) * 100)) / 100, runs[0].low)
-        high = min(Decimal(math.floor((mean + reach) * 100)) / 100, runs[-1].high)
-        kept = [run for run in runs if run.high >= low and run.low <= high]
-        if kept[0].low < low or kept[-1].high > high:
-            return (low, high), False
-        if len(kept) == len(runs):
-            return (low, high), True
-        runs = kept
+        n, means, variances, lows, highs = table[kept].T
+        whole = runs[kept[0]].low, runs[kept[-1]].high
+        mean = np.average(means, weights=n)
+        reach = deviations * math.sqrt(n @ (variances + (means - mean) ** 2) / max(n.sum() - 1, 1))
+        touched = (highs >= mean - reach) & (lows <= mean + reach)
+        inside = (lows >= mean - reach) & (highs <= mean + reach)
+        if inside.all() or lows[0] == highs[-1]:
+            return whole, True
+        if (touched != inside).any():
+            low, high = math.ceil(Decimal(mean - reach) * 100), math.floor(Decimal(mean + reach) * 100)
+            return (max(Decimal(low) / 100, whole[0]), min(Decimal(high) / 100, whole[1])), False
+        kept = kept[inside]

@@ -47,8 +47,8 @@ def salted_join(
 
     One pass of a fixed-size sketch over the key columns finds every key, null included, that would
     overfill a partition. Only the lookup rows of those keys are copied. A hot row's salt follows
-    from its input partition, which also splits identical rows and does not depend on row order,
-    so a task that is run again sends its rows to the same places.
+    from its ids and its input partition. That also splits identical rows, and it does not depend
+    on row order, so a task that is run again sends its rows to the same places.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal values of different types hash differently, so both sides hash in the types of the rows.
@@ -56,7 +56,8 @@ def salted_join(
     support = 1 / min(4 * partitions, MAX_HOT_KEYS)
     is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], support).first()[0])
     home = F.pmod(key, partitions).cast("int")
-    salt = F.when(is_hot, (home + F.spark_partition_id()) % partitions).otherwise(home)
+    ids = F.hash(home, *(name for name, kind in rows.dtypes if kind == "bigint")) % partitions
+    salt = F.when(is_hot, F.pmod(ids + F.spark_partition_id(), partitions)).otherwise(home)
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
     salted = rows.withColumn("_salt", salt).repartitionById(partitions, "_salt")
     copied = lookup.withColumn("_copy", F.explode(copies)).repartitionById(partitions, "_copy")

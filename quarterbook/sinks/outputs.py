@@ -18,7 +18,17 @@ T = TypeVar("T")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Keeps each part of a text export within what a spreadsheet can open.
-RECORDS_PER_FILE = 1_000_000
+RECORDS_PER_FILE = 500_000
+
+# Values are quoted only where needed and never trimmed; null and empty text are both written as nothing.
+DELIMITED_FORMAT = {
+    "sep": ";",
+    "escape": '"',
+    "emptyValue": "",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 PERIOD_PARTITIONS = ("ref_year", "quarter_key")
 
@@ -70,17 +80,8 @@ class Outputs:
         """
         first, *others = headers.values()
         renamed = rows.select(*headers).toDF(BYTE_ORDER_MARK + first, *others)
-        self._writer(name, renamed).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-            self.path(name),
-            sep=";",
-            header=True,
-            escape='"',
-            emptyValue="",
-            lineSep="\n",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            compression=compression,
-        )
+        writer = self._writer(name, renamed).options(**DELIMITED_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE)
+        writer.csv(self.path(name), header=True, compression=compression)
 
     def export(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Write ``<name>_csv`` and its compressed copy ``<name>_csv_gz``."""

@@ -66,10 +66,21 @@ def declare_dialect(files: DataFrame, encoding: str, sep: str = ";") -> DataFram
 
 
 def read_headers(decoded: DataFrame) -> DataFrame:
-    """Add the array of header ``names`` to decoded files. An unreadable file's text becomes null."""
-    opened = evaluate_once(decoded, _closed=syntax.ends_outside_quotes("text"), _header=syntax.first_record("text"))
-    named = evaluate_once(opened, names=syntax.fields("_header"))
-    return named.withColumn("text", F.expr("if(_closed, text, NULL)")).drop("_closed", "_header")
+    """Replace each decoded file's text by the array of its header ``names`` and ``is_readable``."""
+    if "piece_no" in decoded.columns:
+        decoded = decoded.filter("coalesce(piece_no, 1) = 1")
+    return _with_names(_inspect(decoded).drop("text"))
+
+
+def open_blocks(decoded: DataFrame, key: Sequence[str], keep_overlong: bool = False) -> DataFrame:
+    """Like ``read_headers``, but with one row per ``block`` of records, spread over the tasks.
+
+    ``key`` identifies a file. Every file keeps at least one row, even if it is unreadable.
+    """
+    limit = F.expr("int(NULL)") if keep_overlong else syntax.field_count("_header")
+    inspected = _inspect(decoded).withColumns({"_limit": limit, "text": F.expr("if(is_readable, text, NULL)")})
+    runs = syntax.record_runs("text", "_limit", BLOCK_RECORDS)
+    return _with_names(_deal_blocks(_with_records_before(inspected, key), [*key, "_before"], runs))
 
 
 def position_of(pattern: str, names: str = "names") -> Column:
@@ -83,63 +94,24 @@ def position_of_name(name: str) -> Column:
     return F.expr(f"int(nullif(array_position(names, {spark_literal(name)}), 0))")
 
 
-def split_records(
-    opened: DataFrame,
-    key: Sequence[str],
-    carry: Sequence[str] = (),
-    keep_overlong: bool = False,
-    keep_files: bool = False,
-) -> DataFrame:
-    """One row per data record of the files of ``read_headers``: ``record_no`` and its ``record`` text.
-
-    ``key`` identifies a file and ``carry`` names further columns to keep. With ``keep_files``, each
-    file also gets a row with ``record_no`` 0, so that files without records can be reported.
-
-    Blocks count kept records only. A record's number thus follows from its block and its place in
-    it, and no window over a file's records is needed.
-    """
-    limited = opened.selectExpr("*", f"{'int(NULL)' if keep_overlong else 'greatest(size(names), 1)'} AS _limit")
-    runs = syntax.record_runs("text", "_limit", BLOCK_RECORDS)
-    blocks = deal_blocks(_with_records_before(limited, key), [*key, "_before"], [*carry, "sep", "_limit"], runs)
-    records = blocks.select("*", F.posexplode_outer(syntax.records("block", "_limit")).alias("_at", "record"))
-    place = f"block_no * {BLOCK_RECORDS}L + _at"
-    numbered = records.selectExpr(*key, *carry, "sep", f"if({place} > 0, _before + {place}, 0) AS record_no", "record")
-    return numbered if keep_files else numbered.filter("record_no > 0")
-
-
-def deal_blocks(texts: DataFrame, key: Sequence[str], carry: Sequence[str], parts: Column) -> DataFrame:
-    """Replace each large ``text`` by the given array of its parts, and spread all over the tasks.
-
-    Gives ``block_no``, from 0, and ``block``. Every text keeps at least one row.
-    """
-    blocks = F.when(F.expr(f"octet_length(text) > {BLOCK_BYTES}"), parts).otherwise(F.expr("array(text)"))
-    cut = texts.select(*key, *carry, F.posexplode_outer(blocks).alias("block_no", "block"))
-    return cut.repartition(*key, "block_no")
-
-
-def read_fields(opened: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each record as an array of ``fields`` that is as long as its file's header."""
-    records = split_records(opened.withColumn("_width", F.size("names")), key, ["_width"])
-    padded = "transform(sequence(1, _width), at -> nullif(try_element_at(_fields, at), '')) AS fields"
-    return evaluate_once(records, _fields=syntax.fields("record")).selectExpr(*key, "record_no", padded)
+def read_fields(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record: the columns to ``keep``, ``record_no``, and ``fields`` as long as the header."""
+    records = _split_records(blocks.withColumn("_width", F.size("names"))).filter("record_no > 0")
+    padded = "transform(sequence(1, _width), at -> nullif(get(_fields, at - 1), '')) AS fields"
+    return records.selectExpr(*keep, "record_no", padded)
 
 
 def read_columns(
-    opened: DataFrame,
-    key: Sequence[str],
-    positions: Mapping[str, Column],
-    carry: Sequence[str] = (),
-    keep_overlong: bool = False,
-    keep_files: bool = False,
+    blocks: DataFrame, keep: Sequence[str], positions: Mapping[str, Column], keep_files: bool = False
 ) -> DataFrame:
-    """Each record as named text columns, taken from positions that are worked out once per file.
+    """One row per record: the columns to ``keep``, ``record_no``, and the fields at the named positions.
 
-    A null position, or one beyond the end of the record, gives null. See ``split_records``.
+    Positions are worked out once per block. A null one, or one beyond the record's end, gives null.
+    With ``keep_files``, every file also has ``record_no`` 0, so that empty ones can be reported.
     """
-    bound = {f"_at_{name}": position for name, position in positions.items()}
-    records = split_records(opened.withColumns(bound), key, [*carry, *bound], keep_overlong, keep_files)
-    values = (f"nullif(try_element_at(_fields, _at_{name}), '') AS {name}" for name in positions)
-    return evaluate_once(records, _fields=syntax.fields("record")).selectExpr(*key, *carry, "record_no", *values)
+    records = _split_records(blocks.withColumns({f"_at_{name}": at for name, at in positions.items()}))
+    values = (f"nullif(get(_fields, _at_{name} - 1), '') AS {name}" for name in positions)
+    return (records if keep_files else records.filter("record_no > 0")).selectExpr(*keep, "record_no", *values)
 
 
 def read_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -149,7 +121,7 @@ def read_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
     runs = F.regexp_extract_all("text", F.lit(rf"\G(?:[^\n]*+\n|[^\n]+){{1,{BLOCK_RECORDS}}}+"), 0)
     lines = F.regexp_extract_all("block", F.lit(r"\G(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?"), 1)
     return (
-        deal_blocks(texts, key, (), runs)
+        _deal_blocks(texts, key, runs)
         .select(*key, "block_no", F.posexplode(lines).alias("_at", "line"))
         .selectExpr(*key, f"block_no * {BLOCK_RECORDS}L + _at + 1 AS line_no", "line")
     )
@@ -164,6 +136,34 @@ def _contents(files: DataFrame) -> DataFrame:
     return evaluate_once(files, _content=content).drop("file_bytes").selectExpr("*", f"{is_utf8} AS _utf8")
 
 
+def _inspect(decoded: DataFrame) -> DataFrame:
+    is_readable = F.isnotnull("text") & syntax.ends_outside_quotes("text")
+    return evaluate_once(decoded, is_readable=is_readable, _header=syntax.first_record("text"))
+
+
+def _with_names(inspected: DataFrame) -> DataFrame:
+    return evaluate_once(inspected, names=syntax.fields("_header"))
+
+
+def _deal_blocks(texts: DataFrame, key: Sequence[str], parts: Column) -> DataFrame:
+    """Replace ``text`` by ``block_no`` and ``block``: the given parts of a large text, or else all of it."""
+    blocks = F.when(F.expr(f"octet_length(text) > {BLOCK_BYTES}"), parts).otherwise(F.expr("array(text)"))
+    cut = texts.select("*", F.posexplode_outer(blocks).alias("block_no", "block")).drop("text")
+    return cut.repartition(*key, "block_no")
+
+
+def _split_records(blocks: DataFrame) -> DataFrame:
+    """Add ``record_no`` and ``_fields``, with one row per record.
+
+    Blocks count kept records only. A record's number thus follows from its block and its place in
+    it, and no window over a file's records is needed.
+    """
+    records = blocks.select("*", F.posexplode_outer(syntax.records("block", "_limit")).alias("_at", "_record"))
+    place = f"block_no * {BLOCK_RECORDS}L + _at"
+    numbered = records.selectExpr("*", f"if({place} > 0, _before + {place}, 0) AS record_no")
+    return evaluate_once(numbered, _fields=syntax.fields("_record"))
+
+
 def _with_records_before(opened: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``_before``: the number of data records in the earlier pieces of the same file."""
     if "piece_no" not in opened.columns:

@@ -42,7 +42,7 @@ def read_by_header(files: DataFrame) -> DataFrame:
         "has_description": positions["description"].isNotNull(),
         "has_state": positions["state_code"].isNotNull(),
     }
-    records = delimited.read_columns(_open(files).withColumns(present), ["file_id"], positions, list(present))
+    records = delimited.read_columns(_open(files).withColumns(present), ["file_id", *present], positions)
     return _typed(records).select("file_id", "record_no", *LEDGER_HEADERS, *present)
 
 
@@ -53,18 +53,13 @@ def read_by_position(files: DataFrame, layouts: Mapping[str, Sequence[str | None
         name: F.coalesce(*(F.when(layout == label, fields.index(name) + 1) for label, fields in layouts.items()))
         for name in LAYOUTS["stage"]
     }
-    opened = _open(files.filter(layout.isin(*layouts)))
-    records = delimited.read_columns(opened, ["file_id"], positions, keep_overlong=True)
-    return _typed(records).select("file_id", "record_no", *positions)
+    blocks = _open(files.filter(layout.isin(*layouts)), keep_overlong=True)
+    return _typed(delimited.read_columns(blocks, ["file_id"], positions)).select("file_id", "record_no", *positions)
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The text of every data record, exactly as it stands in its file."""
-    return delimited.split_records(_open(files), ["file_path"], keep_overlong=True).select("record")
-
-
-def _open(files: DataFrame) -> DataFrame:
-    return delimited.read_headers(delimited.declare_dialect(files, delimited.UTF8, SEPARATOR))
+def _open(files: DataFrame, keep_overlong: bool = False) -> DataFrame:
+    decoded = delimited.declare_dialect(files, delimited.UTF8, SEPARATOR)
+    return delimited.open_blocks(decoded, ["file_id"], keep_overlong)
 
 
 def _typed(records: DataFrame) -> DataFrame:

@@ -58,6 +58,10 @@ def record_runs(text: Column | str, max_fields: str, size: int) -> Column:
     return F.regexp_extract_all(text, _pattern(rf"\G(?:{_NEXT_RECORD}){{1,{size}}}+", max_fields), 0)
 
 
+def field_count(record: str) -> Column:
+    return F.regexp_count(F.expr(f"{record} || sep"), _pattern(rf"\G{_FIELD}%1$s"))
+
+
 def fields(record: str) -> Column:
     """The array of unquoted fields of the named column.
 

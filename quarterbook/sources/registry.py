@@ -66,25 +66,23 @@ def normalize_headers(names: Column | str) -> Column:
 
 def read_by_header(files: DataFrame, rules: HeaderRules) -> DataFrame:
     """The records that have a good key, from files in any dialect and with any choice of columns."""
+    blocks = _with_normal_names(delimited.open_blocks(delimited.detect_dialect(files), ["file_id"]))
     positions = {name: _position(patterns) for name, patterns in rules.items()}
-    keyed = _open(files).filter(positions["key_text"].isNotNull())
-    records = delimited.read_columns(keyed, ["file_id"], positions, ["landed_at"])
-    return _with_key(records).filter("entity_id IS NOT NULL")
+    return _read_keyed(blocks, positions).filter("entity_id IS NOT NULL")
 
 
 def read_by_position(files: DataFrame, fields: Sequence[str] = LOADED_FIELDS) -> DataFrame:
     """Every record after the first of the standard files, bad keys included."""
     standard = delimited.declare_dialect(files.filter("layout = 'standard'"), delimited.LATIN1, STANDARD_SEPARATOR)
     positions = {name: F.lit(STANDARD_FIELDS.index(name) + 1) for name in ("key_text", *fields)}
-    opened = delimited.read_headers(standard)
-    return _with_key(delimited.read_columns(opened, ["file_id"], positions, ["landed_at"], keep_overlong=True))
+    return _read_keyed(delimited.open_blocks(standard, ["file_id"], keep_overlong=True), positions)
 
 
 def unusable_files(files: DataFrame, rules: HeaderRules) -> DataFrame:
     """The files that give no operators because they are unreadable or lack a key column."""
-    unusable = _open(files).filter(F.isnull("text") | _position(rules["key_text"]).isNull())
-    problem = "if(text IS NULL, 'unreadable', 'no_key_column') AS problem"
-    return unusable.selectExpr("file_id", "file_path", problem, "names AS headers").distinct()
+    unusable = _headers(files).filter(F.expr("NOT is_readable") | _position(rules["key_text"]).isNull())
+    problem = "if(is_readable, 'no_key_column', 'unreadable') AS problem"
+    return unusable.selectExpr("file_id", "file_path", problem, "names AS headers")
 
 
 def compare_header_rules(files: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ def compare_header_rules(files: DataFrame) -> DataFrame:
         )
         for name in RANKED_HEADERS
     )
-    readable = _open(files).withColumn("names", F.expr("if(text IS NULL, NULL, names)"))
+    readable = _headers(files).withColumn("names", F.expr("if(is_readable, names, NULL)"))
     roles = readable.select("file_id", "file_path", F.inline(F.array(*choices)))
     return roles.selectExpr("*", "ranked_header <=> token_header AS rules_agree")
 
@@ -116,8 +114,11 @@ def last_landed(records: DataFrame) -> DataFrame:
     return keep_last(records, ["entity_id"], ["landed_at", "file_id", F.expr("-record_no")])
 
 
-def _open(files: DataFrame) -> DataFrame:
-    opened = delimited.read_headers(delimited.detect_dialect(files))
+def _headers(files: DataFrame) -> DataFrame:
+    return _with_normal_names(delimited.read_headers(delimited.detect_dialect(files)))
+
+
+def _with_normal_names(opened: DataFrame) -> DataFrame:
     return evaluate_once(opened, _normal=normalize_headers("names"))
 
 
@@ -125,5 +126,6 @@ def _position(patterns: Sequence[str]) -> Column:
     return F.coalesce(*(delimited.position_of(pattern, "_normal") for pattern in patterns))
 
 
-def _with_key(records: DataFrame) -> DataFrame:
+def _read_keyed(blocks: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
+    records = delimited.read_columns(blocks, ["file_id", "landed_at"], positions)
     return evaluate_once(records, entity_id=parse_key("key_text")).drop("key_text")

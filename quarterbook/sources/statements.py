@@ -24,8 +24,8 @@ HEADER_PATTERNS = {
 EXPENSE_COLUMNS = ("entity_id", *PERIOD, "amount", "description")
 
 
-def open_statements(files: DataFrame) -> DataFrame:
-    return delimited.read_headers(delimited.detect_dialect(files))
+def open_statements(files: DataFrame, key: Sequence[str] = ("file_id",)) -> DataFrame:
+    return delimited.open_blocks(delimited.detect_dialect(files), key)
 
 
 def conform_statements(
@@ -37,7 +37,7 @@ def conform_statements(
     """
     positions = _positions()
     usable = positions["description"].isNotNull() & positions["amount_text"].isNotNull()
-    return delimited.read_columns(open_statements(files).filter(usable), key, positions, carry)
+    return delimited.read_columns(open_statements(files, key).filter(usable), [*key, *carry], positions)
 
 
 def claims_from_files(
@@ -55,19 +55,13 @@ def screen_statements(
 ) -> DataFrame:
     """For every file: whether consolidation uses it or why not, and how many records it adds."""
     flagged = files.withColumn("is_text", delimited.is_text_file(path))
-    opened = open_statements(flagged.withColumn("file_bytes", F.expr("if(is_text, file_bytes, NULL)")))
-    positions = _positions()
-    flags = {
-        "is_readable": F.expr("text IS NOT NULL"),
-        "has_description": positions["description"].isNotNull(),
-        "has_amount": positions["amount_text"].isNotNull(),
-    }
-    traits = ["is_text", *flags]
-    records = delimited.read_columns(
-        opened.withColumns(flags), key, {"description": positions["description"]}, traits, keep_files=True
-    )
+    blocks = open_statements(flagged.withColumn("file_bytes", F.expr("if(is_text, file_bytes, NULL)")), key)
+    description, amount = map(_positions().get, ("description", "amount_text"))
+    flags = {"has_description": description.isNotNull(), "has_amount": amount.isNotNull()}
+    traits = [*key, "is_text", "is_readable", *flags]
+    records = delimited.read_columns(blocks.withColumns(flags), traits, {"description": description}, keep_files=True)
     is_kept = F.expr("record_no > 0 AND has_amount") & contains_keyword("description")
-    counts = records.groupBy(*key, *traits).agg(
+    counts = records.groupBy(*traits).agg(
         F.expr("count_if(record_no > 0) AS rows_read"), F.count_if(is_kept).alias("rows_kept")
     )
     status = """

@@ -111,7 +111,9 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
 
 
 def test_the_ledger_export_can_be_read_back_without_loss(spark, awkward_dir, tmp_path):
-    exports.export_consolidated(spark, awkward_dir, str(tmp_path))
+    returned = exports.export_consolidated(spark, awkward_dir, str(tmp_path)).collect()
+    written = b"".join(part.partition(b"\n")[2] for part in part_bytes(tmp_path / "ledger_csv")).decode()
+    assert sorted(written.split("\n")) == sorted("".join(row.record + "\n" for row in returned).split("\n"))
     ledger = inputs.ledger(spark, awkward_dir).select(*handoff.LEDGER_HEADERS)
     assert len(exported(tmp_path, "ledger", by_hand.LEDGER_HEADER)) == ledger.count()
     read_back = folders.read_ledger(spark, str(tmp_path / "ledger_csv")).select(*handoff.LEDGER_HEADERS)
