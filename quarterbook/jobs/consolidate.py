@@ -14,7 +14,7 @@ from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.delimited import is_text_file
 from quarterbook.sources.handoff import LEDGER_HEADERS
 from quarterbook.sources.tables import read_table, table_path
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, stash
 
 
 def consolidate_files(
@@ -77,15 +77,19 @@ def _unpack_latest(wanted: DataFrame, archives: DataFrame) -> tuple[DataFrame, D
 def _write_ledger(outputs: Outputs, files: DataFrame, key: list[str], entities: DataFrame) -> DataFrame:
     """Store the files' enriched claims, export them, and explain the files that added nothing.
 
-    The exports and the report start from the stored ledger, so a useful file is parsed only once.
+    The files are parsed once. Besides its claims, a file's first record is all that the report needs.
     """
-    claims = statements.claims_from_files(files, key)
-    ledger = outputs.write_table("ledger", enrich_with_registry(claims, entities, costly_rows=True))
+    named = [*key, "file_path"]
+    parsed = stash(statements.read_statements(files, named).filter("is_kept OR record_no <= 1"))
 
-    def report_skipped() -> None:
-        unused = files.select(*key).join(ledger.select(*key).distinct(), key, "left_anti")
-        skipped = lookup_join(files, unused, key, "left_semi")
-        outputs.write_table("skipped_files", statements.screen_statements(skipped, [*key, "file_path"]))
+    def publish() -> DataFrame:
+        claims = statements.kept_claims(parsed).drop("file_path")
+        ledger = outputs.write_table("ledger", enrich_with_registry(claims, entities))
+        outputs.export("ledger", ledger, LEDGER_HEADERS)
+        return ledger
 
-    together(lambda: outputs.export("ledger", ledger, LEDGER_HEADERS), report_skipped)
-    return ledger
+    def report() -> DataFrame:
+        statuses = statements.file_statuses(parsed, named).select(*named, "status")
+        return outputs.write_table("skipped_files", statuses.filter("status != 'ok'"))
+
+    return together(publish, report)[0]

@@ -10,7 +10,7 @@ from quarterbook.operators import accounts, entities, facts, history
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import union_all
 from quarterbook.sinks.merged import MergedTable, content_name
-from quarterbook.sinks.outputs import PERIOD_PARTITIONS, Outputs, by_period
+from quarterbook.sinks.outputs import Outputs
 from quarterbook.sources import registry, statements
 from quarterbook.sources.tables import read_table
 from quarterbook.storage import materialize
@@ -24,10 +24,10 @@ def reload_periods(spark: SparkSession, data_dir: str, output: str | None = None
     outputs = Outputs(spark, output, "reload-periods")
 
     def store(rows: DataFrame, reloaded: bool) -> DataFrame:
-        laid_out = by_period(facts.as_facts(rows).withColumn("reloaded", F.lit(reloaded)))
-        return outputs.write_partitions("facts", laid_out, *PERIOD_PARTITIONS, keep_others=reloaded)
+        marked = facts.as_facts(rows).withColumn("reloaded", F.lit(reloaded))
+        return outputs.write_periods("facts", marked, keep_others=reloaded)
 
-    if not outputs.is_finished("facts"):
+    if not outputs.has("facts"):
         store(read_table(spark, data_dir, "expense_ledger"), reloaded=False)
     stored = store(statements.claims_from_lines(read_table(spark, data_dir, "statement_lines")), reloaded=True)
     return facts.entity_totals(stored, [*PERIOD, "reloaded"]).select("entity_id", *PERIOD, "n_rows", "total", "reloaded")

@@ -29,11 +29,11 @@ def _consolidate(data_dir: str, outputs: Outputs) -> None:
 
 
 def _summarize(data_dir: str, outputs: Outputs) -> None:
-    write_summary(_stored(outputs, "ledger"), outputs)
+    write_summary(outputs.read_table("ledger"), outputs)
 
 
 def _export_sql(data_dir: str, outputs: Outputs) -> None:
-    facts = as_facts(_stored(outputs, "ledger"))
+    facts = as_facts(outputs.read_table("ledger"))
     records = registry.read_by_header(read_table(outputs.spark, data_dir, "registry_files"), registry.TOKEN_HEADERS)
     write_sql_inserts(outputs.write_table("entities", registry.first_listed(records)), facts, outputs)
 
@@ -56,20 +56,16 @@ def run_all_stages(
             STAGES[name](data_dir, outputs)
         except Exception as error:
             raise StageFailed(name, error) from error
-    ledger = _stored(outputs, "ledger")
+    ledger = outputs.read_table("ledger")
     return union_all(
         [
             _describe("ledger", ledger, total_of()),
-            _describe("summary", _stored(outputs, "summary"), total_of("total")),
-            _describe("entity_inserts", _stored(outputs, "entities"), F.lit(None).cast(TOTAL)),
+            _describe("summary", outputs.read_table("summary"), total_of("total")),
+            _describe("entity_inserts", outputs.read_table("entities"), F.lit(None).cast(TOTAL)),
             _describe("expense_inserts", as_facts(ledger), total_of()),
         ]
     )
 
 
-def _stored(outputs: Outputs, name: str) -> DataFrame:
-    return outputs.spark.read.parquet(outputs.finished_path(name))
-
-
 def _describe(name: str, rows: DataFrame, total: Column) -> DataFrame:
     return rows.agg(F.lit(name).alias("output_name"), F.expr("count(*) AS n_rows"), total.alias("total"))

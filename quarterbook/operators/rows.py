@@ -15,8 +15,9 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by pasting the projected expression into every
     mention. It cannot do so below a generator, and a one-row generator stays in generated code.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import storage
@@ -36,8 +39,8 @@ PERIOD_PARTITIONS = ("ref_year", "quarter_key")
 class Outputs:
     """A job's output folder, which holds one sub-folder of part files per named dataset.
 
-    Writing a dataset again replaces it, by Spark's overwrite mode. The output folder itself is
-    never replaced, nor is a sub-folder that holds anything but Spark's own files.
+    A dataset is written under ``_staging`` and takes its place only when complete, so a stop never
+    leaves a partial one. The version that it replaces is kept under ``_previous``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, label: str = "job") -> None:
@@ -47,41 +50,51 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def is_finished(self, name: str) -> bool:
-        """Whether a dataset was written to its end."""
-        return storage.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+    def has(self, name: str) -> bool:
+        return storage.exists(self.spark, self.path(name))
 
-    def finished_path(self, name: str) -> str:
-        if not self.is_finished(name):
+    def read_table(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """A stored table. Taking the schema from ``like`` saves a job, and works for an empty table too."""
+        if not self.has(name):
             raise FileNotFoundError(f"no complete output at {self.path(name)}")
-        return self.path(name)
+        path = storage.escape_glob(self.path(name))
+        if like is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(like.schema).parquet(path)
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, *partitions: str) -> DataFrame:
         """Write typed Parquet and return the stored rows."""
-        self._writer(name, rows).parquet(self.path(name))
+        with self._publishing(name) as path:
+            rows.write.parquet(path, partitionBy=list(partitions) or None)
         return self.read_table(name, rows)
 
-    def read_table(self, name: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path(name)).select(*like.columns)
+    def write_periods(self, name: str, facts: DataFrame, keep_others: bool = False) -> DataFrame:
+        """Write facts with a folder per period, and return the whole stored table.
 
-    def write_partitions(self, name: str, rows: DataFrame, *by: str, keep_others: bool = False) -> DataFrame:
-        """Write partitioned Parquet and return the whole stored table.
-
-        With ``keep_others``, only the partitions that occur in the rows are replaced.
+        With ``keep_others``, only the periods that occur in the facts are replaced. Rebalancing
+        splits a large period over many tasks and joins small ones. Sorting by operator lets a
+        reader of one operator skip most of each file.
         """
-        mode = "dynamic" if keep_others else "static"
-        self._writer(name, rows).option("partitionOverwriteMode", mode).partitionBy(*by).parquet(self.path(name))
-        return self.read_table(name, rows)
-
-    def write_delimited(self, name: str, rows: DataFrame, headers: Mapping[str, str], compression: str = "none") -> None:
+        quarter = F.col("ref_quarter")
+        # Odd labels make poor folder names: they may be empty, very long, or differ only in case.
+        key = F.when(quarter.isin(*QUARTERS), quarter).otherwise(F.concat(F.lit("other-"), F.md5(quarter)))
+        keyed = facts.withColumn("quarter_key", key).hint("rebalance", *PERIOD_PARTITIONS)
+        writer = keyed.sortWithinPartitions(*PERIOD_PARTITIONS, "entity_id").write.partitionBy(*PERIOD_PARTITIONS)
+        with self._publishing(name, depth=len(PERIOD_PARTITIONS) if keep_others and self.has(name) else 0) as path:
+            writer.parquet(path)
+        return self.read_table(name, keyed).select(*facts.columns)
+
+    def write_delimited(
+        self, name: str, rows: DataFrame, headers: Mapping[str, str], compression: str = "none"
+    ) -> None:
         """Write the columns of ``headers`` as UTF-8 with semicolons, in the order of the rows.
 
         Every part file starts with a byte-order mark and the header, so each opens on its own.
         """
         first, *others = headers.values()
-        renamed = rows.select(*headers).toDF(BYTE_ORDER_MARK + first, *others)
-        writer = self._writer(name, renamed).options(**DELIMITED_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE)
-        writer.csv(self.path(name), header=True, compression=compression)
+        writer = rows.selectExpr(*headers).toDF(BYTE_ORDER_MARK + first, *others).write.options(**DELIMITED_FORMAT)
+        with self._publishing(name) as path:
+            writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path, header=True, compression=compression)
 
     def export(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Write ``<name>_csv`` and its compressed copy ``<name>_csv_gz``."""
@@ -92,19 +105,33 @@ class Outputs:
 
     def write_lines(self, name: str, rows: DataFrame, column: str) -> None:
         """Write one text column as UTF-8, each value followed by a line feed."""
-        self._writer(name, rows.select(column)).text(self.path(name))
+        with self._publishing(name) as path:
+            rows.select(column).write.text(path)
 
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one JSON object per row and return the stored rows."""
-        self._writer(name, rows).json(self.path(name), ignoreNullFields=False)
-        return self.spark.read.schema(rows.schema).json(self.path(name))
-
-    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        entries = storage.list_names(self.spark, self.path(name))
-        foreign = [entry for entry in entries if not entry.startswith(("part-", "_", ".")) and "=" not in entry]
-        if foreign:
+        with self._publishing(name) as path:
+            rows.write.json(path, ignoreNullFields=False)
+        return self.spark.read.schema(rows.schema).json(storage.escape_glob(self.path(name)))
+
+    @contextmanager
+    def _publishing(self, name: str, depth: int = 0) -> Iterator[str]:
+        """Give a new path to write to, then put it, or each of its partitions at a depth, in place."""
+        if foreign := [entry for entry in storage.list_names(self.spark, self.path(name)) if not _is_sparks(entry)]:
             raise FileExistsError(f"{self.path(name)} holds {foreign[0]}, which no job wrote; not replacing it")
-        return rows.write.mode("overwrite")
+        version = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        staged = self.path(f"_staging/{version}")
+        yield staged
+        for part in self._partitions(staged, depth):
+            if self.has(name + part):
+                storage.move(self.spark, self.path(name + part), self.path(f"_previous/{version}{part}"))
+            storage.move(self.spark, staged + part, self.path(name + part))
+
+    def _partitions(self, folder: str, depth: int) -> list[str]:
+        if depth == 0:
+            return [""]
+        names = storage.list_names(self.spark, folder, "*=*")
+        return [f"/{name}{rest}" for name in names for rest in self._partitions(f"{folder}/{name}", depth - 1)]
 
 
 def together(*writes: Callable[[], T]) -> list[T]:
@@ -118,17 +145,5 @@ def together(*writes: Callable[[], T]) -> list[T]:
     return [write.result() for write in running]
 
 
-def quarter_key() -> Column:
-    """A folder name for ``ref_quarter``. Odd labels are hashed, as they may be empty, long or differ only in case."""
-    quarter = F.col("ref_quarter")
-    return F.when(quarter.isin(*QUARTERS), quarter).otherwise(F.concat(F.lit("other-"), F.md5(quarter)))
-
-
-def by_period(facts: DataFrame) -> DataFrame:
-    """Lay out facts for writing by ``PERIOD_PARTITIONS``.
-
-    Rebalancing splits a large period over many tasks and joins small ones. Sorting by operator
-    lets a reader of one operator skip most of each file.
-    """
-    keyed = facts.withColumn("quarter_key", quarter_key()).hint("rebalance", *PERIOD_PARTITIONS)
-    return keyed.sortWithinPartitions(*PERIOD_PARTITIONS, "entity_id")
+def _is_sparks(entry: str) -> bool:
+    return entry.startswith(("part-", "_", ".")) or "=" in entry

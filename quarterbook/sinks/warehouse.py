@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from quarterbook import storage
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import spark_literal
-from quarterbook.operators.joins import lookup_join
-from quarterbook.sinks.outputs import PERIOD_PARTITIONS, by_period
+from quarterbook.operators.joins import equi_join
+from quarterbook.sinks.outputs import PERIOD_PARTITIONS, Outputs
 
 TABLES = {
     "entities": "entity_id bigint, tax_id string, legal_name string, category string, state_code string",
@@ -34,42 +34,50 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
-        self.spark, self.folder = spark, storage.qualified(spark, folder)
-        self.database = database or f"quarterbook_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+        folder = storage.qualified(spark, folder)
+        self.spark, self.outputs = spark, Outputs(spark, folder)
+        self.database = database or f"quarterbook_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"not a valid database name: {self.database}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {spark_literal(self.folder)}")
-        had_facts = storage.exists(spark, f"{self.folder}/expenses")
-        for name, columns in TABLES.items():
-            layout = f"PARTITIONED BY ({', '.join(PERIOD_PARTITIONS)})" if name == "expenses" else ""
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({columns}) USING parquet {layout} "
-                f"OPTIONS (partitionOverwriteMode 'static') LOCATION {spark_literal(f'{self.folder}/{name}')}"
-            )
-        if had_facts:
-            self._sync_periods()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {spark_literal(folder)}")
+        if storage.qualified(spark, spark.catalog.getDatabase(self.database).locationUri) != folder:
+            raise ValueError(f"database {self.database} exists already, in another folder")
+        for table in TABLES:
+            if not spark.catalog.tableExists(f"{self.database}.{table}"):
+                self._create(table)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}").drop("quarter_key")
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Make the rows a table's whole content, so that loading again adds nothing."""
-        name = f"{self.database}.{table}"
-        laid_out = by_period(rows) if table == "expenses" else rows
-        laid_out.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        write = self.outputs.write_periods if table == "expenses" else self.outputs.write_table
+        write(table, rows.to(self.read(table).schema))
+        self._refresh(table)
 
     def replace_periods(self, expenses: DataFrame) -> None:
         """Replace the periods that occur in the facts, leaving the files of all others as they are.
 
         The new facts' ids, which count from 1, are moved past the highest id that stays.
         """
-        expenses = storage.materialize(expenses)
-        staying = lookup_join(self.read("expenses"), expenses.select(*PERIOD).distinct(), PERIOD, "left_anti", True)
-        highest = staying.agg(F.max("expense_id")).first()[0] or 0
-        renumbered = by_period(expenses.withColumn("expense_id", F.col("expense_id") + highest))
-        writer = renumbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*PERIOD_PARTITIONS).parquet(f"{self.folder}/expenses")
-        self._sync_periods()
+        self._refresh("expenses")
+        stored = self.read("expenses")
+        periods = stored.groupBy(*PERIOD).agg(F.max("expense_id").alias("last_id"))
+        staying = equi_join(periods, expenses.select(*PERIOD).distinct(), PERIOD, "left_anti", null_safe=True)
+        highest = staying.agg(F.max("last_id")).first()[0] or 0
+        renumbered = expenses.withColumn("expense_id", F.col("expense_id") + highest)
+        self.outputs.write_periods("expenses", renumbered.to(stored.schema), keep_others=True)
+        self._refresh("expenses")
 
-    def _sync_periods(self) -> None:
-        self.spark.sql(f"REPAIR TABLE {self.database}.expenses SYNC PARTITIONS")
+    def _create(self, table: str) -> None:
+        layout = f"PARTITIONED BY ({', '.join(PERIOD_PARTITIONS)})" if table == "expenses" else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.database}.{table} ({TABLES[table]}) USING parquet {layout} "
+            f"LOCATION {spark_literal(self.outputs.path(table))}"
+        )
+        self._refresh(table)
+
+    def _refresh(self, table: str) -> None:
+        if table == "expenses" and self.outputs.has(table):
+            self.spark.sql(f"REPAIR TABLE {self.database}.{table} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")

@@ -28,53 +28,67 @@ def open_statements(files: DataFrame, key: Sequence[str] = ("file_id",)) -> Data
     return delimited.open_blocks(delimited.detect_dialect(files), key)
 
 
-def conform_statements(
-    files: DataFrame, key: Sequence[str] = ("file_id",), carry: Sequence[str] = ()
-) -> DataFrame:
+def conform_statements(files: DataFrame) -> DataFrame:
     """The records of statement files under common column names, whatever each file's header.
 
     Files without a description or an amount column are of no use and give no rows.
     """
     positions = _positions()
     usable = positions["description"].isNotNull() & positions["amount_text"].isNotNull()
-    return delimited.read_columns(open_statements(files, key).filter(usable), [*key, *carry], positions)
+    return delimited.read_columns(open_statements(files).filter(usable), ["file_id"], positions)
 
 
-def claims_from_files(
-    files: DataFrame, key: Sequence[str] = ("file_id",), path: Column | str = "file_path"
-) -> DataFrame:
-    """The typed claims expenses in statement files, dated by the base name of ``path``."""
-    records = conform_statements(files.withColumns(_period_of(base_name(path))), key, PERIOD)
-    claims = records.filter(contains_keyword("description"))
-    typed = claims.withColumns({"entity_id": parse_key("key_text"), "amount": parse_amount("amount_text")})
-    return typed.select(*key, "record_no", *EXPENSE_COLUMNS)
+def read_statements(files: DataFrame, key: Sequence[str] = ("file_id",), path: str = "file_path") -> DataFrame:
+    """All records of the files, typed and dated by the base name of ``path``; ``is_kept`` marks claims.
 
-
-def screen_statements(
-    files: DataFrame, key: Sequence[str] = ("file_id", "file_path"), path: str = "file_path"
-) -> DataFrame:
-    """For every file: whether consolidation uses it or why not, and how many records it adds."""
-    flagged = files.withColumn("is_text", delimited.is_text_file(path))
+    Every file also has a row with ``record_no`` 0, and all its rows carry its ``defect``, if any.
+    One pass over the files thus gives both the ledger and the report on what was left out.
+    """
+    flagged = files.withColumns({"is_text": delimited.is_text_file(path), **_period_of(base_name(path))})
     blocks = open_statements(flagged.withColumn("file_bytes", F.expr("if(is_text, file_bytes, NULL)")), key)
-    description, amount = map(_positions().get, ("description", "amount_text"))
-    flags = {"has_description": description.isNotNull(), "has_amount": amount.isNotNull()}
-    traits = [*key, "is_text", "is_readable", *flags]
-    records = delimited.read_columns(blocks.withColumns(flags), traits, {"description": description}, keep_files=True)
-    is_kept = F.expr("record_no > 0 AND has_amount") & contains_keyword("description")
-    counts = records.groupBy(*traits).agg(
-        F.expr("count_if(record_no > 0) AS rows_read"), F.count_if(is_kept).alias("rows_kept")
+    positions = _positions()
+    defect = (
+        F.when(F.expr("NOT is_text"), "ignored")
+        .when(F.expr("NOT is_readable"), "unreadable")
+        .when(positions["description"].isNull(), "no_description")
+        .when(positions["amount_text"].isNull(), "no_amount")
+    )
+    records = delimited.read_columns(
+        blocks.withColumn("defect", defect), [*key, *PERIOD, "defect"], positions, keep_files=True
+    )
+    typed = {
+        "is_kept": F.expr("record_no > 0 AND defect IS NULL") & contains_keyword("description"),
+        "entity_id": parse_key("key_text"),
+        "amount": parse_amount("amount_text"),
+    }
+    return records.withColumns(typed).selectExpr(*key, "record_no", *EXPENSE_COLUMNS, "defect", "is_kept")
+
+
+def kept_claims(records: DataFrame) -> DataFrame:
+    """The claims expenses among the rows of ``read_statements``."""
+    return records.filter("is_kept").drop("defect", "is_kept")
+
+
+def file_statuses(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per file of ``read_statements``: ok or why it adds nothing, and its records read and kept."""
+    counts = records.groupBy(*key, "defect").agg(
+        F.expr("count_if(record_no > 0) AS rows_read"), F.expr("count_if(is_kept) AS rows_kept")
     )
     status = """
-        CASE WHEN NOT is_text THEN 'ignored'
-             WHEN NOT is_readable THEN 'unreadable'
+        CASE WHEN defect IN ('ignored', 'unreadable') THEN defect
              WHEN rows_read = 0 THEN 'empty'
-             WHEN NOT has_description THEN 'no_description'
-             WHEN NOT has_amount THEN 'no_amount'
-             WHEN rows_kept = 0 THEN 'no_match'
-             ELSE 'ok' END AS status"""
+             ELSE coalesce(defect, if(rows_kept = 0, 'no_match', 'ok')) END AS status"""
     return counts.selectExpr(*key, status, "rows_read", "rows_kept")
 
 
+def claims_from_files(files: DataFrame, key: Sequence[str] = ("file_id",), path: str = "file_path") -> DataFrame:
+    return kept_claims(read_statements(files, key, path))
+
+
+def screen_statements(files: DataFrame, key: Sequence[str] = ("file_id", "file_path")) -> DataFrame:
+    return file_statuses(read_statements(files, key), key)
+
+
 def type_lines(lines: DataFrame) -> DataFrame:
     """Give the lines of the feed common column names and a typed key, amount and period."""
     named = lines.withColumnsRenamed(

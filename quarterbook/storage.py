@@ -1,7 +1,7 @@
 """Shared working storage, and the few file-system calls that jobs need.
 
 Everything goes through the Hadoop file system of the path, so it works on HDFS and object stores
-as it does on a local disk. Nothing here deletes.
+as it does on a local disk.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def stash(rows: DataFrame) -> DataFrame:
     """
     path = output_folder(rows.sparkSession, None, "stash")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -77,6 +77,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark reports it for the files below it."""
     file_system, location = _locate(spark, path)

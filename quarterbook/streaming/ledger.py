@@ -48,8 +48,9 @@ def stream_top_states(
         outputs.write_table("top_states", regions.top_states_by_year(totals.read()))
 
     drain(changed, outputs, publish)
-    ranking = regions.top_states_by_year(totals.read())
-    return outputs.read_table("top_states", ranking) if outputs.is_finished("top_states") else ranking
+    if outputs.has("top_states"):
+        return outputs.read_table("top_states")
+    return regions.top_states_by_year(totals.read())
 
 
 def stream_above_market(

@@ -59,7 +59,7 @@ def stored(path: Path, *columns: str) -> list[tuple]:
 
 
 def files_below(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*"))
+    return {path for path in folder.rglob("part-*") if "_previous" not in path.parts}
 
 
 def land(folder: Path, files: dict[str, bytes]) -> str:
@@ -69,6 +69,21 @@ def land(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
+def stopping_halfway(spark):
+    return spark.range(0, 100, 1, 2).selectExpr("if(id < 70, id, raise_error('stopped')) AS id")
+
+
+def test_an_output_is_replaced_only_by_a_complete_one_and_the_old_one_is_kept(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path / "out [1]"))
+    outputs.write_table("numbers", spark.range(1))
+    with pytest.raises(Exception, match="stopped"):
+        outputs.write_table("numbers", stopping_halfway(spark))
+    assert tuples(outputs.read_table("numbers")) == [(0,)]
+    assert tuples(outputs.write_table("numbers", spark.range(5, 6))) == [(5,)]
+    (previous,) = (tmp_path / "out [1]" / "_previous").iterdir()
+    assert stored(previous, "id") == [(0,)]
+
+
 def test_consolidating_a_folder_tree_and_summarising_its_export(spark, tmp_path):
     tree = {"2T2019/1T2024.CSV": STATEMENT.encode("latin-1"), "b/cut.txt": b'a;b\n"1', "c.pdf": STATEMENT.encode()}
     registry = land(tmp_path / "registry", {"r.csv": f"CD_OP,CNPJ,Razao_Social\n7,{VALID_TAX_ID},SETE\n".encode()})
@@ -178,7 +193,8 @@ def test_all_stages_stop_at_a_failure_and_can_be_started_again(spark, awkward_di
 
 
 def test_a_later_stage_refuses_an_unfinished_ledger(spark, awkward_dir, tmp_path):
-    land(tmp_path, {"ledger/part-00000.parquet": b"half"})
+    with pytest.raises(Exception, match="stopped"):
+        Outputs(spark, str(tmp_path)).write_table("ledger", stopping_halfway(spark))
     with pytest.raises(stages.StageFailed, match="no complete output"):
         stages.run_all_stages(spark, awkward_dir, str(tmp_path), first_stage="export-sql")
 
