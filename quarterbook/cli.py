@@ -8,14 +8,18 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.catalog import named_queries
-from quarterbook.jobs import consolidate, loads, stages, summarize
+from quarterbook.functions.text import digits_only
+from quarterbook.jobs import consolidate, exports, loads, stages, summarize
+from quarterbook.operators import lookup, search
+from quarterbook.operators.entities import LEDGER_LABELS
 from quarterbook.session import build_session
 from quarterbook.sinks.outputs import Outputs
+from quarterbook.sources import folders
 from quarterbook.sources.handoff import LAYOUTS
-
-PREVIEW_ROWS = 20
+from quarterbook.sources.registry import TOKEN_HEADERS
 
 
 def run_named(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,9 +31,27 @@ def run_named(spark: SparkSession, name: str, data_dir: str, output: str | None
     return Outputs(spark, output).write_table(name, rows) if output else rows
 
 
+def search_operators(
+    spark: SparkSession, registry_path: str, term: str, regex: bool, page_no: int, page_size: int
+) -> DataFrame:
+    """Show one page of the operators that match a term, with the number of matches and pages."""
+    matches = search.search_entities(folders.read_entities(spark, registry_path, TOKEN_HEADERS), term, regex)
+    page = search.paginate(matches, ["row_no"], page_no, page_size)
+    search.count_pages(matches, page_size).show()
+    return page.select("entity_id", *LEDGER_LABELS)
+
+
+def operator_history(spark: SparkSession, ledger_path: str, registry_path: str, identifier: str) -> DataFrame:
+    """Show the expenses of the operator with a registration number or tax ID, in period order."""
+    wanted = spark.range(1).select(digits_only(F.lit(identifier)).alias("digits"))
+    entities = folders.read_entities(spark, registry_path, TOKEN_HEADERS)
+    return lookup.entity_history(folders.read_ledger(spark, ledger_path), wanted, entities).orderBy("seq_no")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries and jobs.").set_defaults(job=None)
 
@@ -38,7 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         for parameter, meaning in inputs.items():
             sub.add_argument(f"--{parameter.split('_')[0]}", dest=parameter, required=True, help=meaning)
-        sub.add_argument("--output", required=job is not run_named, help="folder for the outputs")
+        if "output" in inspect.signature(job).parameters:
+            sub.add_argument("--output", required=job is not run_named, help="folder for the outputs")
         return sub
 
     data = "folder of Parquet tables"
@@ -56,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--registry", dest="registry_path", help=registry
     )
     add("summarize", summarize.summarize_ledger, ledger_path=ledger)
+    add("export-sql", exports.export_sql, ledger_path=ledger, registry_path=registry)
     add("build-entities", loads.entities_from_files, registry_path=downloads)
     add("build-expenses", loads.expenses_from_files, handoff_path=handoff)
     add("load-registry", loads.bulk_load_registry, registry_path=downloads)
@@ -65,18 +89,24 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-warehouse", loads.load_warehouse, ledger_path=ledger, registry_path=registry).add_argument(
         "--database", help="name in the catalog; by default derived from the output folder"
     )
+    add("history", operator_history, ledger_path=ledger, registry_path=registry).add_argument("identifier")
+    searching = add("search", search_operators, registry_path=registry)
+    searching.add_argument("term", nargs="?", default="", help="part of a name, tax ID or registration number")
+    searching.add_argument("--regex", action="store_true", help="read the term as a regular expression")
+    searching.add_argument("--page-no", type=int, default=1)
+    searching.add_argument("--page-size", type=int, default=search.DEFAULT_PAGE_SIZE)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
-    job, master = options.pop("job"), options.pop("master")
+    job, master, n_shown = map(options.pop, ("job", "master", "show"))
     if job is None:
         for name, query in named_queries().items():
             print(f"{name}: {_purpose(query)}")
         return 0
     try:
-        job(SparkSession.getActiveSession() or build_session(master), **options).show(PREVIEW_ROWS, truncate=60)
+        job(SparkSession.getActiveSession() or build_session(master), **options).show(n_shown, truncate=60)
     except (stages.StageFailed, OSError, ValueError) as error:
         print(f"quarterbook: {error}", file=sys.stderr)
         return 1

@@ -29,7 +29,7 @@ def round_money(value: Column | str) -> Column:
 def rounded_ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """A quotient rounded to two places; null when the divisor is 0.
 
-    Decimal division rounds by itself, and rounding twice can move a result by a cent. The quotient
+    A decimal quotient comes rounded already, and rounding twice can move it by a cent. The quotient
     is therefore cut, exactly, after its third place and only then rounded.
     """
     thousandths = as_column(dividend) * 1000

@@ -52,10 +52,11 @@ def crawl_and_consolidate(spark: SparkSession, data_dir: str, output: str | None
     )
     downloads = read_table(spark, data_dir, "registry_files")
     entities = registry.first_listed(registry.read_by_header(downloads, registry.RANKED_HEADERS))
+    unusable = registry.unusable_files(downloads, registry.RANKED_HEADERS)
     ledger, *_ = together(
         lambda: _write_ledger(outputs, files, ["source", "member"], entities),
         lambda: outputs.write_table("skipped_archives", skipped_archives),
-        lambda: outputs.write_table("skipped_registry_files", registry.unusable_files(downloads, registry.RANKED_HEADERS)),
+        lambda: outputs.write_table("skipped_registry_files", unusable),
     )
     return ledger
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import regions, reports
-from quarterbook.operators.entities import current_entities
-from quarterbook.operators.facts import as_facts
+from quarterbook.operators.facts import as_facts, load_order
+from quarterbook.operators.rows import union_all
 from quarterbook.sinks.outputs import DELIMITED_FORMAT, Outputs, together
+from quarterbook.sources import folders
 from quarterbook.sources.handoff import LEDGER_HEADERS
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.registry import TOKEN_HEADERS
+from quarterbook.sources.tables import read_table, table_path
 from quarterbook.storage import materialize
 
 
@@ -28,28 +30,30 @@ def write_sql_inserts(entities: DataFrame, facts: DataFrame, outputs: Outputs) -
     return entities, facts
 
 
+def export_sql(spark: SparkSession, ledger_path: str, registry_path: str, output: str | None = None) -> DataFrame:
+    """Export a ledger and a registry, as tables or raw files, as INSERT statements; return those."""
+    ledger = _spread(folders.read_ledger(spark, ledger_path))
+    entities = folders.read_entities(spark, registry_path, TOKEN_HEADERS)
+    written = write_sql_inserts(entities, as_facts(ledger, load_order(ledger)), Outputs(spark, output, "export-sql"))
+    return union_all([rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(("entity", "expense"), written)])
+
+
 def export_sql_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export one safely quoted INSERT statement per operator and per keyed ledger row."""
-    entities, facts = write_sql_inserts(
-        current_entities(read_table(spark, data_dir, "operator_registry")),
-        as_facts(_ledger(spark, data_dir), keep=["row_id"]),
-        Outputs(spark, output, "export-sql"),
-    )
-    return entities.selectExpr("'entity' AS kind", "row_no AS source_id", "statement").unionByName(
-        facts.selectExpr("'expense' AS kind", "row_id AS source_id", "statement")
-    )
+    paths = table_path(data_dir, "expense_ledger"), table_path(data_dir, "operator_registry")
+    return export_sql(spark, *paths, output).selectExpr("kind", "coalesce(row_no, row_id) AS source_id", "statement")
 
 
 def export_consolidated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the ledger with semicolons, plain and compressed; return the text of each record."""
-    ledger = _ledger(spark, data_dir)
+    ledger = _spread(read_table(spark, data_dir, "expense_ledger"))
     Outputs(spark, output, "export-ledger").export("ledger", ledger, LEDGER_HEADERS)
     return ledger.select(F.to_csv(F.struct(*LEDGER_HEADERS), DELIMITED_FORMAT).alias("record"))
 
 
 def export_json_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every ledger row, one per line, as the JSON record that a history lookup serves."""
-    records = reports.with_json_text(_ledger(spark, data_dir))
+    records = reports.with_json_text(_spread(read_table(spark, data_dir, "expense_ledger")))
     Outputs(spark, output, "export-json").write_lines("ledger_json", records, "json_text")
     return records.select("row_id", "entity_id", "json_text")
 
@@ -58,9 +62,8 @@ def expense_overview(spark: SparkSession, data_dir: str, output: str | None = No
     """Write the dashboard's JSON document; return the grand total as rank 0 and the five largest states."""
     ledger = read_table(spark, data_dir, "expense_ledger")
     overview = regions.overview(materialize(regions.state_totals(ledger)))
-    document = overview.selectExpr(
-        "total AS total_geral", "transform(top_states, top -> struct(top.state_code AS uf, top.total AS total)) AS top_ufs"
-    )
+    states = "transform(top_states, top -> struct(top.state_code AS uf, top.total AS total))"
+    document = overview.selectExpr("total AS total_geral", f"{states} AS top_ufs")
     stored = Outputs(spark, output, "overview").write_json("overview", document)
     entries = "array_prepend(top_ufs, struct(string(NULL) AS uf, total_geral AS total))"
     return stored.selectExpr(f"posexplode({entries}) AS (rank_no, entry)").selectExpr(
@@ -68,7 +71,7 @@ def expense_overview(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spread(ledger: DataFrame) -> DataFrame:
     """Rendering text costs more than a shuffle, so a scan that would leave most cores idle is spread."""
-    ledger, cores = read_table(spark, data_dir, "expense_ledger"), spark.sparkContext.defaultParallelism
-    return ledger.repartition(cores, "row_id") if 2 * ledger.rdd.getNumPartitions() < cores else ledger
+    cores = ledger.sparkSession.sparkContext.defaultParallelism
+    return ledger.repartition(cores, *load_order(ledger)) if 2 * ledger.rdd.getNumPartitions() < cores else ledger

@@ -112,7 +112,8 @@ def load_warehouse(
 
 def load_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create the warehouse and load it from the ledger and the registry; loading twice adds nothing."""
-    return load_warehouse(spark, table_path(data_dir, "expense_ledger"), table_path(data_dir, "operator_registry"), output)
+    paths = table_path(data_dir, "expense_ledger"), table_path(data_dir, "operator_registry")
+    return load_warehouse(spark, *paths, output)
 
 
 def _write_first_listed(

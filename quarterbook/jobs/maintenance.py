@@ -30,7 +30,8 @@ def reload_periods(spark: SparkSession, data_dir: str, output: str | None = None
     if not outputs.has("facts"):
         store(read_table(spark, data_dir, "expense_ledger"), reloaded=False)
     stored = store(statements.claims_from_lines(read_table(spark, data_dir, "statement_lines")), reloaded=True)
-    return facts.entity_totals(stored, [*PERIOD, "reloaded"]).select("entity_id", *PERIOD, "n_rows", "total", "reloaded")
+    totals = facts.entity_totals(stored, [*PERIOD, "reloaded"])
+    return totals.select("entity_id", *PERIOD, "n_rows", "total", "reloaded")
 
 
 def merge_deliveries(lines: DataFrame, outputs: Outputs) -> DataFrame:
@@ -47,9 +48,10 @@ def merge_deliveries(lines: DataFrame, outputs: Outputs) -> DataFrame:
     restated = accounts.latest_balances(typed.filter(accounts.is_postable()))
     rejected = typed.filter(~accounts.is_postable())
     balances = MergedTable(spark, outputs.path("balances"), restated.schema, accounts.latest_balances)
+    set_aside = MergedTable(spark, outputs.path("rejected_lines"), rejected.schema, lambda rows: rows.distinct())
     if load := content_name(new):
         balances.merge(load, restated)
-        MergedTable(spark, outputs.path("rejected_lines"), rejected.schema, lambda rows: rows.distinct()).merge(load, rejected)
+        set_aside.merge(load, rejected)
         applied.merge(load, new)
     return balances.read().drop("landed_at")
 

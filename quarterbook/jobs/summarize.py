@@ -49,8 +49,8 @@ def summarize_expenses(spark: SparkSession, data_dir: str, output: str | None =
 def validate_ledger_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flag every ledger row and store it, in one pass, under ``verdict=valid`` or ``verdict=rejected``."""
     flagged = validation.validate_rows(read_table(spark, data_dir, "expense_ledger"))
-    judged = flagged.selectExpr("*", "if(is_valid, 'valid', 'rejected') AS verdict")
-    stored = Outputs(spark, output, "validate").write_table("validated_rows", judged, "verdict")
+    labelled = flagged.selectExpr("*", "if(is_valid, 'valid', 'rejected') AS verdict")
+    stored = Outputs(spark, output, "validate").write_table("validated_rows", labelled, "verdict")
     return stored.select("row_id", "amount", "tax_id_valid", "amount_valid", "is_valid")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import contains_keyword
 from quarterbook.operators.facts import keyed_rows
 from quarterbook.operators.joins import lookup_join
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, stash
 
 # How many lines of evidence an account's parent counts for: enough to outvote one mislabelled line.
 PARENT_WEIGHT = 1.5
@@ -28,11 +28,7 @@ def predict_entity_category(entities: DataFrame, ledger: DataFrame, holdout: int
     have unit length, so large and small operators weigh the same. The category with the closest
     mean profile wins; an operator that shares no word with any gets the commonest category.
     """
-    labels = keyed_rows(ledger).groupBy("entity_id", "description").count()
-    words = F.explode_outer(F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{M}]+"), 0))
-    counts = materialize(
-        labels.select("entity_id", "count", words.alias("word")).groupBy("entity_id", "word").agg(F.expr("sum(count) AS n"))
-    )
+    counts = stash(_word_counts(ledger))
     operators = materialize(
         counts.groupBy("entity_id")
         .agg(F.expr("sum(n) AS n_words"))
@@ -40,21 +36,19 @@ def predict_entity_category(entities: DataFrame, ledger: DataFrame, holdout: int
         .selectExpr("*", f"category IS NOT NULL AND entity_id % {holdout:d} != 0 AS is_training")
     )
     profiles = lookup_join(counts, operators, ["entity_id"]).selectExpr("*", "sqrt(n / n_words) AS weight")
-    centroids = materialize(profiles.filter("is_training").groupBy("category", "word").agg(F.expr("sum(weight) AS mass")))
-    lengths = centroids.groupBy("category").agg(F.expr("sqrt(sum(mass * mass)) AS length"))
-    model = lookup_join(centroids, lengths, ["category"]).selectExpr("word", "category AS guess", "mass / length AS pull")
     closest = (
-        lookup_join(profiles.filter("NOT is_training"), model, ["word"])
+        lookup_join(profiles.filter("NOT is_training"), _centroids(profiles.filter("is_training")), ["word"])
         .groupBy("entity_id", "guess")
         .agg(F.expr("round(sum(weight * pull), 9) AS cosine"))
         .groupBy("entity_id")
         .agg(F.expr("max(struct(cosine, guess)).guess AS guess"))
     )
-    commonest = operators.filter("is_training").groupBy("category").count().selectExpr("max(struct(count, category)).category")
+    sizes = operators.filter("is_training").groupBy("category").count()
+    commonest = sizes.selectExpr("max(struct(count, category)).category").scalar()
     return (
         operators.filter("NOT is_training")
         .join(closest, "entity_id", "left")
-        .select("entity_id", "category", F.coalesce("guess", commonest.scalar()).alias("predicted_category"))
+        .select("entity_id", "category", F.coalesce("guess", commonest).alias("predicted_category"))
     )
 
 
@@ -65,15 +59,11 @@ def classify_claims_lines(lines: DataFrame, holdout: int = 5) -> DataFrame:
     longer prefixes of the code, to the code itself. Each level starts from its parent's estimate,
     so a code that was never seen inherits that of its nearest ancestor.
     """
-    labelled = lines.select(
-        "line_id",
-        F.expr("coalesce(cd_conta_contabil, '') || '$' AS code"),
-        contains_keyword("descricao").alias("is_claims"),
-    )
-    labelled = materialize(labelled.distinct())
+    code = F.expr("coalesce(cd_conta_contabil, '') || '$' AS code")
+    labelled = materialize(lines.select("line_id", code, contains_keyword("descricao").alias("is_claims")).distinct())
     is_training = F.expr(f"is_claims IS NOT NULL AND line_id % {holdout:d} != 0")
-    scored = labelled.filter(~is_training)
-    codes = labelled.filter(is_training).groupBy("code").agg(F.expr("count(*) AS n"), F.expr("count_if(is_claims) AS hits"))
+    training, scored = labelled.filter(is_training), labelled.filter(~is_training)
+    codes = training.groupBy("code").agg(F.expr("count(*) AS n"), F.expr("count_if(is_claims) AS hits"))
     evidence = _ancestry(codes).groupBy("prefix").agg(F.expr("sum(n) AS n"), F.expr("sum(hits) AS hits"))
     share = f"""
         aggregate(sort_array(collect_list(struct(depth, n, hits))), 0.5D,
@@ -87,6 +77,21 @@ def classify_claims_lines(lines: DataFrame, holdout: int = 5) -> DataFrame:
     return lookup_join(scored, shares, ["code"], "left").selectExpr("line_id", "is_claims", predicted)
 
 
+def _word_counts(ledger: DataFrame) -> DataFrame:
+    """How often each operator uses each word. One without any keeps a row with a null word."""
+    labels = keyed_rows(ledger).groupBy("entity_id", "description").count()
+    words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    used = labels.select("entity_id", "count", F.explode_outer(words).alias("word"))
+    return used.groupBy("entity_id", "word").agg(F.expr("sum(count) AS n"))
+
+
+def _centroids(profiles: DataFrame) -> DataFrame:
+    """Each category's mean profile at unit length: the ``pull`` of each word towards that ``guess``."""
+    sums = materialize(profiles.groupBy("category", "word").agg(F.expr("sum(weight) AS mass")))
+    lengths = sums.groupBy("category").agg(F.expr("sqrt(sum(mass * mass)) AS length"))
+    return lookup_join(sums, lengths, ["category"]).selectExpr("word", "category AS guess", "mass / length AS pull")
+
+
 def _ancestry(codes: DataFrame) -> DataFrame:
     """Each code's upper levels and the code itself, whose end mark keeps it apart from those under it."""
     depths = f"explode(array_union(sequence(0, least(length(code), {CHART_LEVELS})), array(length(code)))) AS depth"

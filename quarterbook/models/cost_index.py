@@ -12,17 +12,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.periods import QUARTERS, quarter_index
+from quarterbook.functions.periods import PERIOD, quarter_index, quarter_of_index, year_of_index
 from quarterbook.operators.facts import quarterly_totals
 from quarterbook.storage import materialize
 
 # Executors get this module's functions with the task, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RESULT = pa.schema(
-    [("ref_year", pa.int32()), ("ref_quarter", pa.string()), ("n_entities", pa.int64()), ("cost_index", pa.float64())]
-)
-
 
 def like_for_like_index(ledger: DataFrame) -> DataFrame:
     """Each quarter's level of expenses against the earliest, comparing operators only with themselves.
@@ -32,24 +28,29 @@ def like_for_like_index(ledger: DataFrame) -> DataFrame:
     period, whose coefficients the tasks add up. A period that no chain of shared operators links
     to the earliest has no index.
     """
-    levels = quarterly_totals(ledger).filter("total > 0").select("entity_id", quarter_index().alias("index"), F.ln("total").alias("level"))
+    reports = quarterly_totals(ledger).filter("total > 0").withColumn("index", quarter_index())
     operators = materialize(
-        levels.groupBy("entity_id").agg(F.expr("collect_list(struct(index, level)) AS reports"), F.expr("avg(level) AS mean"))
+        reports.groupBy("entity_id").agg(
+            F.expr("collect_list(struct(index, ln(total) AS level)) AS reports"), F.expr("avg(ln(total)) AS mean")
+        )
     )
-    periods = sorted(
-        operators.selectExpr("inline(reports)", "mean").groupBy("index").agg(F.count("*"), F.expr("sum(level - mean)")).collect()
+    periods = (
+        operators.selectExpr("inline(reports)", "mean")
+        .groupBy("index")
+        .agg(F.expr("count(*) AS n_entities"), F.expr("sum(level - mean) AS deviation"))
+        .select("*", year_of_index("index").alias("ref_year"), quarter_of_index("index").alias("ref_quarter"))
+        .toArrow()
+        .sort_by("index")
     )
-    indices = np.array([index for index, _, _ in periods], dtype=np.int32)
+    add_up = partial(_coefficients, periods["index"].to_numpy())
+    cells = operators.select("reports.index").mapInArrow(add_up, "cell bigint, value double")
     coefficients = np.zeros((len(periods), len(periods)))
-    cells = operators.select("reports.index").mapInArrow(partial(_coefficients, indices), "cell bigint, value double")
     for cell, value in cells.groupBy("cell").sum("value").collect():
         coefficients.flat[cell] = value
-    effects = _solve(coefficients, np.array([deviation for _, _, deviation in periods]))
-    rows = [
-        dict(zip(_RESULT.names, (index // 4, QUARTERS[index % 4], n, None if np.isnan(effect) else 100 * np.exp(effect))))
-        for (index, n, _), effect in zip(periods, effects)
-    ]
-    return ledger.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
+    effects = _solve(coefficients, periods["deviation"].to_numpy())
+    index = pa.array(100 * np.exp(effects), mask=np.isnan(effects))
+    result = periods.select([*PERIOD, "n_entities"]).append_column("cost_index", index)
+    return ledger.sparkSession.createDataFrame(result)
 
 
 def _coefficients(indices: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

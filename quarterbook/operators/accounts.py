@@ -37,9 +37,11 @@ def restatement_impact(lines: DataFrame) -> DataFrame:
     """Per operator and period with a restated balance: its claims as first and as last reported."""
     claims = F.when(contains_keyword("description"), F.col("amount")).alias("claims")
     report = F.struct("landed_at", "line_id", "amount", claims)
-    balances = lines.filter(is_postable()).groupBy(*BALANCE_KEY).agg(F.min(report).alias("first"), F.max(report).alias("last"))
     return (
-        balances.groupBy("entity_id", *PERIOD)
+        lines.filter(is_postable())
+        .groupBy(*BALANCE_KEY)
+        .agg(F.min(report).alias("first"), F.max(report).alias("last"))
+        .groupBy("entity_id", *PERIOD)
         .agg(
             F.expr("count(*) AS n_accounts"),
             F.expr("count_if(first.amount != last.amount) AS n_restated"),
@@ -56,7 +58,8 @@ def check_account_sums(lines: DataFrame) -> DataFrame:
     distinct = lines.filter(is_postable()).select("line_id", *FILING, "account", "amount").distinct()
     accounts = materialize(distinct.groupBy(*FILING, "account").agg(total_of().alias("balance")))
     # Accounts with the same stem have the same parent, so they are summed before it is looked for.
-    siblings = _with_stem(accounts).groupBy(*FILING, "stem").agg(F.expr("count(*) AS n"), total_of("balance").alias("sum"))
+    by_stem = _with_stem(accounts).groupBy(*FILING, "stem")
+    siblings = by_stem.agg(F.expr("count(*) AS n"), total_of("balance").alias("sum"))
     parents = accounts.selectExpr(*FILING, "account AS prefix", "balance")
     adopted = (
         lookup_join(_prefixes(siblings), parents, [*FILING, "prefix"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import AMOUNT
@@ -20,6 +20,8 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 8192
 # Counts are off by at most 3.5 / 16384 of all rows when this many labels are tracked.
 TRACKED_LABELS = 10_000
+# The sketches of all tasks are merged in this many branches first, not all in one task.
+MERGE_BRANCHES = 256
 # A stratum is cut into 2^12 ranges of its rows' random numbers.
 SAMPLE_RANGE_BITS = 12
 
@@ -44,8 +46,11 @@ def approx_amount_quantiles(ledger: DataFrame, percents: Sequence[int] = (25, 50
     cells = ", ".join(f"{pct:d}, kll_sketch_get_quantile_bigint(sketch, {pct / 100}D)" for pct in percents)
     return (
         ledger.filter("amount > 0")
-        .groupBy(*PERIOD)
+        .withColumn("_branch", _merge_branch())
+        .groupBy(*PERIOD, "_branch")
         .agg(F.expr("count(*) AS n_rows"), F.expr(sketch))
+        .groupBy(*PERIOD)
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("kll_merge_agg_bigint(sketch) AS sketch"))
         .selectExpr(*PERIOD, "n_rows", f"stack({len(percents)}, {cells}) AS (pct, cents)")
         .selectExpr(*PERIOD, "pct", "n_rows", f"cast(cents * 0.01 AS {AMOUNT}) AS amount")
     )
@@ -53,11 +58,16 @@ def approx_amount_quantiles(ledger: DataFrame, percents: Sequence[int] = (25, 50
 
 def approx_frequent_descriptions(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The account labels with about ``min_share`` of the lines or more, and whether they are claims."""
-    top = f"approx_top_k(upper(trim(descricao)), {math.ceil(2 / min_share)}, {TRACKED_LABELS}) AS top"
+    sketch = f"approx_top_k_accumulate(upper(trim(descricao)), {TRACKED_LABELS}) AS sketch"
+    top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (description, n_rows)"
     return (
         lines.filter("descricao IS NOT NULL")
-        .selectExpr("count(*) AS n_lines", top)
-        .selectExpr("n_lines", "inline(top) AS (description, n_rows)")
+        .withColumns({"_branch": _merge_branch(), "_root": F.lit(0)})
+        .groupBy("_root", "_branch")
+        .agg(F.expr("count(*) AS n_lines"), F.expr(sketch))
+        .groupBy("_root")
+        .agg(F.expr("sum(n_lines) AS n_lines"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_LABELS}) AS sketch"))
+        .selectExpr("n_lines", top)
         .filter(F.col("n_rows") >= F.col("n_lines") * min_share)
         .select("description", "n_rows", contains_keyword("description").alias("is_claims"))
     )
@@ -86,3 +96,7 @@ def audit_sample(ledger: DataFrame, one_in: int = 100, seed: int = 0) -> DataFra
     place = F.row_number().over(Window.partitionBy(*PERIOD, "_range").orderBy("_draw", "row_id"))
     drawn = lookup_join(rows, ranges, [*PERIOD, "_range"]).withColumn("_place", place).filter("_place <= _places")
     return drawn.select(*ledger.columns, "stratum_rows")
+
+
+def _merge_branch() -> Column:
+    return F.spark_partition_id() % MERGE_BRANCHES

@@ -40,6 +40,8 @@ def _links(entities: DataFrame) -> DataFrame:
         F.expr(f"if(tax_id_valid, left(tax_digits, {COMPANY_ROOT_LENGTH}), NULL) AS tax_root"),
         fold_name("legal_name").alias("name"),
     )
-    traits = materialize(described.selectExpr("entity_id", "posexplode(array(tax_root, name)) AS (kind, trait)").filter("trait != ''"))
-    shared = traits.groupBy("kind", "trait").agg(F.expr("min(entity_id) AS low"), F.expr("count(*) AS n")).filter("n > 1")
-    return lookup_join(traits, shared, ["kind", "trait"]).selectExpr("entity_id AS high", "low").filter("high > low")
+    listed = described.selectExpr("entity_id", "posexplode(array(tax_root, name)) AS (kind, trait)")
+    traits = materialize(listed.filter("trait != ''"))
+    holders = traits.groupBy("kind", "trait").agg(F.expr("min(entity_id) AS low"), F.expr("count(*) AS n"))
+    linked = lookup_join(traits, holders.filter("n > 1"), ["kind", "trait"])
+    return linked.selectExpr("entity_id AS high", "low").filter("high > low")

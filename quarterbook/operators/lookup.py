@@ -49,7 +49,8 @@ def entity_history(ledger: DataFrame, identifiers: DataFrame, entities: DataFram
     """The ledger rows of every requested operator, numbered in period order by ``seq_no``."""
     requested = match_identifiers(identifiers, entities).select("entity_id").distinct()
     order = [*PERIOD, *load_order(ledger)]
-    rows = lookup_join(ledger.select("entity_id", *order, "amount", "description"), requested, ["entity_id"], "left_semi")
+    shown = ledger.select("entity_id", *order, "amount", "description")
+    rows = lookup_join(shown, requested, ["entity_id"], "left_semi")
     return number_rows(rows, "seq_no", order, ["entity_id"]).select(
         "entity_id", "seq_no", *PERIOD, or_zero().alias("amount"), F.expr("coalesce(description, '') AS description")
     )

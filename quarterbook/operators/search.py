@@ -23,6 +23,8 @@ PIECES_PER_TERM = 32
 # Pages meet their matches in blocks of this many, so a page reads little more than it returns.
 PAGE_BLOCK = 128
 
+_TOTAL_PAGES = "if(page_size >= 1, (n_matches + page_size - 1) div page_size, NULL) AS total_pages"
+
 
 def search_entities(entities: DataFrame, term: str | None, regex: bool = False) -> DataFrame:
     """The operators that match one term: literally and in lower case, or as a regular expression."""
@@ -43,6 +45,11 @@ def paginate(
     return rows.orderBy(*order).offset((page_no - 1) * page_size).limit(page_size)
 
 
+def count_pages(rows: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One row: the number of matches, and of the pages that they fill."""
+    return rows.selectExpr("count(*) AS n_matches", f"{page_size:d} AS page_size").selectExpr("*", _TOTAL_PAGES)
+
+
 def logged_searches(requests: DataFrame) -> DataFrame:
     """Each search request once, with its lower-cased ``term``, its paging and whether that is valid."""
     searches = requests.filter("route = 'search'").selectExpr(
@@ -86,8 +93,9 @@ def page_metadata(searches: DataFrame, entities: DataFrame) -> DataFrame:
     counts = match_terms(searches.filter("accepted"), entities).groupBy("term").count()
     return (
         lookup_join(searches, counts, ["term"], "left")
-        .selectExpr("request_id", "page_no", "page_size", "accepted", "if(accepted, coalesce(count, 0), NULL) AS n_matches")
-        .selectExpr("*", "if(accepted, (n_matches + page_size - 1) div page_size, NULL) AS total_pages")
+        .selectExpr("*", "if(accepted, coalesce(count, 0), NULL) AS n_matches")
+        .selectExpr("*", _TOTAL_PAGES)
+        .drop("term", "count")
     )
 
 

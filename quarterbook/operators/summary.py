@@ -80,4 +80,5 @@ def expense_outliers(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 
 def _with_state(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("state_code", state_or_unknown() if "state_code" in ledger.columns else F.lit(UNKNOWN_STATE))
+    state = state_or_unknown() if "state_code" in ledger.columns else F.lit(UNKNOWN_STATE)
+    return ledger.withColumn("state_code", state)

@@ -89,7 +89,7 @@ class MergedTable:
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add(MERGE_NO, "integer")
-        return self.spark.read.schema(schema).parquet(*map(self._folder, commits))
+        return self.spark.read.schema(schema).parquet(*(storage.escape_glob(self._folder(c)) for c in commits))
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/rows/{commit.number}-{commit.folder}"

@@ -5,6 +5,8 @@ Raw files are brought into the shape of the tables of landed files, so every job
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,19 +68,23 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return storage.stash(handoff.read_by_header(read_files(spark, path, TEXT_FILES, sep=handoff.SEPARATOR)))
 
 
-def read_entities(spark: SparkSession, path: str | None) -> DataFrame:
+def read_entities(
+    spark: SparkSession, path: str | None, rules: registry.HeaderRules = registry.RANKED_HEADERS
+) -> DataFrame:
     """One row per operator, from a registry table or raw downloads; none if there is no registry."""
     if path is None or not storage.exists(spark, path):
+        logging.getLogger(__name__).warning("no registry at %s; going on without operators", path)
         return current_entities(spark.createDataFrame([], SCHEMAS["operator_registry"]))
     if is_table(path):
         return current_entities(_read_parquet(spark, path, "operator_registry"))
-    records = registry.read_by_header(read_files(spark, path), registry.RANKED_HEADERS)
-    return registry.first_listed(records).withColumn("category", F.lit(None).cast("string"))
+    records = registry.read_by_header(read_files(spark, path), rules)
+    # Among raw files, file and record together take the place of the row number.
+    return current_entities(records.selectExpr("*", "struct(file_id, record_no) AS row_no", "string(NULL) AS category"))
 
 
 def _read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
     _require(spark, path)
-    return spark.read.schema(SCHEMAS[like]).parquet(path)
+    return spark.read.schema(SCHEMAS[like]).parquet(storage.escape_glob(path))
 
 
 def _scan(spark: SparkSession, path: str, names: str) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.storage import escape_glob
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BATCH_BYTES = 64 * 1024**3
+
 SCHEMAS = {
     "expense_ledger": (
         "row_id bigint, entity_id bigint, ref_year int, ref_quarter string, amount decimal(18,2), "
@@ -48,16 +51,15 @@ def is_table(path: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(escape_glob(table_path(data_dir, table)))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of the Parquet files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**limit)
     # A stream takes a plain path only for a folder; as a pattern, it may also be a single file.
     literal = escape_glob(table_path(data_dir, table))
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")

@@ -41,7 +41,8 @@ def stream_top_states(
     """
     outputs = Outputs(spark, output, "stream-top-states")
     changed = regions.state_totals(stream_table(spark, data_dir, "expense_ledger", files_per_batch), "ref_year")
-    totals = MergedTable(spark, outputs.path("state_totals"), changed.schema, later_merge_wins("ref_year", "state_code"))
+    key = ["ref_year", "state_code"]
+    totals = MergedTable(spark, outputs.path("state_totals"), changed.schema, later_merge_wins(*key))
 
     def publish(batch_name: str, batch: DataFrame) -> None:
         totals.merge(batch_name, batch)
@@ -58,26 +59,25 @@ def stream_above_market(
 ) -> DataFrame:
     """Keep the list of operators that are above the market mean in two or more quarters of a year.
 
-    One late filing moves the mean for everyone, so the years that a batch touches are judged again
+    One late filing moves the mean for everyone, so the years that a batch touches are compared again
     from the stored totals. Only differences are merged; an operator that drops out gets null hits.
     """
     outputs = Outputs(spark, output, "stream-above-market")
     changed = facts.quarterly_totals(stream_table(spark, data_dir, "expense_ledger", files_per_batch))
-    totals = MergedTable(spark, outputs.path("quarterly_totals"), changed.schema, later_merge_wins("entity_id", *PERIOD))
+    totals = MergedTable(spark, outputs.path("totals"), changed.schema, later_merge_wins("entity_id", *PERIOD))
     key = ["entity_id", "ref_year"]
-    listed = MergedTable(
-        spark,
-        outputs.path("above_market"),
-        ABOVE_MARKET_SCHEMA,
-        lambda rows: later_merge_wins(*key)(rows).filter("n_hits IS NOT NULL"),
-    )
-
-    def judge(batch_name: str, batch: DataFrame) -> None:
+
+    def still_qualifying(rows: DataFrame) -> DataFrame:
+        return later_merge_wins(*key)(rows).filter("n_hits IS NOT NULL")
+
+    listed = MergedTable(spark, outputs.path("above_market"), ABOVE_MARKET_SCHEMA, still_qualifying)
+
+    def compare(batch_name: str, batch: DataFrame) -> None:
         totals.merge(batch_name, batch)
         touched = F.col("ref_year").isin(batch.agg(F.collect_set("ref_year")).first()[0])
         before = listed.read().filter(touched).selectExpr(*key, "struct(n_hits, hit_total) AS before")
         after = market.yearly_market_hits(totals.read().filter(touched))
         listed.merge(batch_name, after.join(before, key, "full").filter("NOT before <=> struct(n_hits, hit_total)"))
 
-    drain(changed, outputs, judge)
+    drain(changed, outputs, compare)
     return listed.read()

@@ -31,8 +31,8 @@ def stream_history_lookups(
     answers = MergedTable(spark, outputs.path("answers"), ANSWERS_SCHEMA)
 
     def answer(batch_name: str, batch: DataFrame) -> None:
-        resolved = lookup.resolve_identifiers(batch, directory, "left")
-        answers.merge(batch_name, resolved.withColumns({"n_rows": F.expr("coalesce(n_rows, 0)"), "total": or_zero("total")}))
+        zeros = {"n_rows": F.expr("coalesce(n_rows, 0)"), "total": or_zero("total")}
+        answers.merge(batch_name, lookup.resolve_identifiers(batch, directory, "left").withColumns(zeros))
 
     requests = stream_table(spark, data_dir, "lookup_requests", files_per_batch)
     drain(lookup.requested_identifiers(requests, "history"), outputs, answer)

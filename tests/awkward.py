@@ -52,7 +52,9 @@ REGISTRY_HEADERS = [
     ["Codigo", "Nome"],
     ["CNPJ", "UF"],
 ]
-STANDARD_HEADER = ["REGISTRO_OPERADORA", "CNPJ", "Razao_Social", "Nome_Fantasia", "Modalidade", *"abcde", "UF", *"fghijklmn"]
+STANDARD_HEADER = [
+    "REGISTRO_OPERADORA", "CNPJ", "Razao_Social", "Nome_Fantasia", "Modalidade", *"abcde", "UF", *"fghijklmn"
+]
 STAGE_HEADER = ["RegistroANS", "Ano", "Trimestre", "Valor Despesas", "Descricao", "CNPJ", "RazaoSocial", "UF"]
 BULK_HEADER = ["RegistroANS", "CNPJ", "RazaoSocial", "UF", "Ano", "Trimestre", "Valor Despesas", "Descricao"]
 
@@ -235,7 +237,12 @@ class _Maker(random.Random):
 
     def archives(self, urls: list[str]) -> list[dict]:
         return [
-            {"archive_id": number, "url": self.choice(urls), "archive_bytes": self.archive(), "landed_at": self.moment(2)}
+            {
+                "archive_id": number,
+                "url": self.choice(urls),
+                "archive_bytes": self.archive(),
+                "landed_at": self.moment(2),
+            }
             for number in self.ids(2 * len(urls))
         ]
 
@@ -247,11 +254,15 @@ class _Maker(random.Random):
             for year in dict.fromkeys(listed[root]):
                 listed[root + year] = self.choices(["1T.zip", "2t.zip", "3T.ZIP", "4T/", "anual.zip", "capa.pdf"], k=3)
                 listed[f"{root}{year}4T/"] = ["a.zip", "b.ZIP", "https://mirror.example/c.zip", "d.pdf"]
-                archive_urls += [root + year + href for href in ("1T.zip", "2t.zip", "anual.zip", "4T/a.zip", "4T/b.ZIP")]
+                archive_urls += [
+                    root + year + href for href in ("1T.zip", "2t.zip", "anual.zip", "4T/a.zip", "4T/b.ZIP")
+                ]
         urls = self.choices(list(listed), k=4 * len(listed))
         pages = []
         for page_id, url in zip(self.ids(len(urls)), urls):
             tags = [self.choice(ANCHORS).format(href) for href in listed[url] if self.random() < 0.9]
             html = "\n".join(self.sample(tags + DECOYS, len(tags) + len(DECOYS)))
-            pages.append({"page_id": page_id, "url": url, "html": self.choice([html] * 5 + [None]), "fetched_at": self.moment(2)})
+            pages.append(
+                {"page_id": page_id, "url": url, "html": self.choice([html] * 5 + [None]), "fetched_at": self.moment(2)}
+            )
         return pages, [*archive_urls, "https://mirror.example/c.zip"]

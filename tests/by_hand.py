@@ -29,7 +29,9 @@ def to_year(text):
 
 def to_amount(text):
     text = (text or "").strip(" ").replace(",", ".")
-    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text) or not 1e-3 < abs(float(text)) < 1e17:
+    if not re.fullmatch(
+        r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text
+    ) or not 1e-3 < abs(float(text)) < 1e17:
         return ZERO
     amount = Decimal(text).quantize(ZERO, ROUND_HALF_UP)
     return amount if abs(amount) < 10**16 else ZERO
@@ -220,7 +222,9 @@ def standard_sightings(folder):
     """Per operator, the time and values of its first record in each standard file, oldest first."""
     landed = {file["file_id"]: file["landed_at"] for file in table_rows(folder, "registry_files")}
     sightings = defaultdict(dict)
-    for file_id, _, key, *values in sorted(load_registry_positional(folder), key=lambda row: (landed[row[0]], *row[:2])):
+    for file_id, _, key, *values in sorted(
+        load_registry_positional(folder), key=lambda row: (landed[row[0]], *row[:2])
+    ):
         if key is not None:
             sightings[key].setdefault(file_id, (landed[file_id], tuple(values)))
     return {key: list(files.values()) for key, files in sightings.items()}
@@ -331,7 +335,9 @@ def stream_consolidate_archives(folder):
     labels = operators(folder)
     downloads = ((row["url"], members(row["archive_bytes"])) for row in in_landing_order(folder, "statement_archives"))
     newest = {url: files for url, files in downloads if files is not None}
-    return [(url, name, *row) for url in newest for name in newest[url] for row in claims(name, newest[url][name], labels)]
+    return [
+        (url, name, *row) for url in newest for name in newest[url] for row in claims(name, newest[url][name], labels)
+    ]
 
 
 def conform_registry_by_priority(folder):
@@ -426,7 +432,9 @@ def load_ledger_positional(folder):
         for number, record in enumerate(read(file["file_bytes"], "UTF-8", width=8)[1], 1):
             key, year, quarter, amount, description = pick(record, places[file["layout"]])
             start = to_year(year) and date(to_year(year), {"1T": 1, "2T": 4, "3T": 7}.get(quarter, 10), 1)
-            rows.append((file["file_id"], number, to_key(key), to_year(year), quarter, start, to_amount(amount), description))
+            rows.append(
+                (file["file_id"], number, to_key(key), to_year(year), quarter, start, to_amount(amount), description)
+            )
     return rows
 
 

@@ -22,7 +22,9 @@ EXACT = [name for name in QUERIES if name in SQL or hasattr(by_hand, name)]
 def assert_expected(name: str, result, folder: str) -> None:
     if name in SQL:
         actual, expected = result.toArrow(), run_sql(folder, SQL[name])
-        assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+        assert list(zip(actual.schema.names, actual.schema.types)) == list(
+            zip(expected.schema.names, expected.schema.types)
+        )
         assert_same_rows(actual, expected)
     else:
         assert_same_rows(result, getattr(by_hand, name)(folder))

@@ -20,7 +20,9 @@ def entities_of(spark, columns, *rows):
 
 
 def test_growth_needs_a_base_and_counts_a_missing_target_as_zero(spark):
-    ledger = ledger_of(spark, "entity_id ref_quarter amount", (1, "1T", 100), (1, "3T", 150), (2, "1T", 100), (3, "3T", 9))
+    ledger = ledger_of(
+        spark, "entity_id ref_quarter amount", (1, "1T", 100), (1, "3T", 150), (2, "1T", 100), (3, "3T", 9)
+    )
     operators = entities_of(spark, "entity_id legal_name", (1, "A"), (2, "B"), (3, "C"), (1, "LATER"))
     top = growth.top_growth(ledger, operators).select("rank_no", "legal_name", "growth_pct")
     assert tuples(top) == [(1, "A", 50), (2, "B", -100)]
@@ -94,17 +96,23 @@ def test_facts_get_a_default_description_only_when_the_column_is_absent(spark):
 
 
 def test_a_search_term_is_literal_unless_it_is_declared_a_pattern(spark):
-    operators = entities_of(spark, "entity_id legal_name tax_id", (1, "Saúde (SP)", None), (2, None, "0.5"), (305, "x", ""))
+    operators = entities_of(
+        spark, "entity_id legal_name tax_id", (1, "Saúde (SP)", None), (2, None, "0.5"), (305, "x", "")
+    )
 
     def found(term, **options):
         return sorted(row.entity_id for row in search.search_entities(operators, term, **options).collect())
 
-    assert [found("SAÚDE ("), found("saude"), found("0.5"), found("0"), found("")] == [[1], [], [2], [2, 305], [1, 2, 305]]
+    assert [
+        found("SAÚDE ("), found("saude"), found("0.5"), found("0"), found("")
+    ] == [[1], [], [2], [2, 305], [1, 2, 305]]
     assert found("^sa.de|05$", regex=True) == [1, 305]
 
 
 def test_pages_partition_the_rows(spark):
-    pages = [[row.id for row in search.paginate(spark.range(25), ["id"], page_no).collect()] for page_no in (1, 2, 3, 4)]
+    pages = [
+        [row.id for row in search.paginate(spark.range(25), ["id"], page_no).collect()] for page_no in (1, 2, 3, 4)
+    ]
     assert pages == [list(range(10)), list(range(10, 20)), list(range(20, 25)), []]
     with pytest.raises(ValueError):
         search.paginate(spark.range(25), ["id"], page_size=0)

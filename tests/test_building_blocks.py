@@ -68,7 +68,9 @@ def test_previous_values_are_carried_across_slices(as_if_large, skewed):
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
-    table = spark.createDataFrame([(1, 2, "later"), (1, 1, None), (None, 3, "keyless")], "key int, at int, value string")
+    table = spark.createDataFrame(
+        [(1, 2, "later"), (1, 1, None), (None, 3, "keyless")], "key int, at int, value string"
+    )
     assert_same_rows(rows.keep_first(table, ["key"], ["at"]), [(1, 1, None), (None, 3, "keyless")])
     assert_same_rows(rows.keep_last(table, ["key"], ["at"]), [(1, 2, "later"), (None, 3, "keyless")])
 

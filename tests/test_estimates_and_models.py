@@ -128,7 +128,9 @@ def test_index_equals_least_squares_with_all_effects(spark, folder):
 
 def test_index_ignores_newcomers_and_leaves_unlinked_periods_open(spark):
     reports = [(1, "1T", 10), (1, "2T", 11), (2, "2T", 5000), (3, "3T", 7), (3, "4T", 9)]
-    ledger = ledger_rows(*({"entity_id": key, "ref_quarter": label, "amount": amount} for key, label, amount in reports))
+    ledger = ledger_rows(
+        *({"entity_id": key, "ref_quarter": label, "amount": amount} for key, label, amount in reports)
+    )
     index = cost_index.like_for_like_index(frame(spark, "expense_ledger", ledger)).select("ref_quarter", "cost_index")
     assert_same_rows(index, [("1T", 100.0), ("2T", 110.0), ("3T", None), ("4T", None)])
 
@@ -149,7 +151,9 @@ def test_clipping_goes_on_until_nothing_is_removed(spark):
             if len(kept) == before:
                 break
         expected.append((2025, label, len(totals), len(kept), statistics.fmean(totals), statistics.fmean(kept)))
-    rows = ({"entity_id": n, "ref_quarter": q, "amount": total} for q in quarters for n, total in enumerate(quarters[q]))
+    rows = (
+        {"entity_id": n, "ref_quarter": q, "amount": total} for q in quarters for n, total in enumerate(quarters[q])
+    )
     assert_same_rows(clipping.clipped_market_mean(frame(spark, "expense_ledger", ledger_rows(*rows))), expected)
 
 
@@ -168,7 +172,9 @@ def test_forecast_covers_active_operators_and_never_sees_the_target(spark, folde
     totals = {(key, step): total for key, step, total in quarterly(folder)}
     previous = {key: total for (key, step), total in totals.items() if step == 2025 * 4 + 2 and total > 0}
     result = modelling.forecast_quarter_totals(spark, folder)
-    assert_same_rows(result.drop("forecast"), [(key, previous[key], totals.get((key, 2025 * 4 + 3))) for key in previous])
+    assert_same_rows(
+        result.drop("forecast"), [(key, previous[key], totals.get((key, 2025 * 4 + 3))) for key in previous]
+    )
     assert all(0 <= row.forecast < math.inf for row in result.collect())
     earlier = inputs.ledger(spark, folder).filter("NOT (ref_year = 2025 AND ref_quarter = '4T')")
     assert_same_rows(forecast.forecast_quarter_totals(earlier).drop("actual_total"), result.drop("actual_total"))
@@ -212,7 +218,9 @@ def test_categories_are_predicted_without_seeing_them(spark, sample_dir):
 
 
 def test_a_category_is_predicted_whenever_there_is_anything_to_learn_from(spark):
-    operators = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, None), (5, "B")], "entity_id bigint, category string")
+    operators = spark.createDataFrame(
+        [(1, "A"), (2, "A"), (3, "B"), (4, None), (5, "B")], "entity_id bigint, category string"
+    )
     labels = {1: "exames", 2: "exames", 3: "dentes", 4: None, 5: "inédito"}
     ledger = frame(spark, "expense_ledger", ledger_rows(*({"entity_id": k, "description": labels[k]} for k in labels)))
     assert_same_rows(classifiers.predict_entity_category(operators, ledger), [(4, None, "A"), (5, "B", "A")])
@@ -251,7 +259,9 @@ def test_planted_anomalies_lead_the_review_queue(spark):
         scale = {(3, 2024, "2T"): 40, (4, 2023, "1T"): 0.02}.get((key, year, quarter), 1) * 1000 * (1 + key % 7)
         for label in ["joias"] if (key, year, quarter) == (9, 2025, "3T") else ["consultas", "exames", "terapias"]:
             amount = scale * draw.uniform(0.9, 1.1) * (3 if label == "joias" else 1)
-            rows.append({"entity_id": key, "ref_year": year, "ref_quarter": quarter, "description": label, "amount": amount})
+            rows.append(
+                {"entity_id": key, "ref_year": year, "ref_quarter": quarter, "description": label, "amount": amount}
+            )
     rows += [{"entity_id": 98, "amount": None}, {"entity_id": 99, "description": None, "amount": -5}]
     operators = spark.range(30).selectExpr("id AS entity_id", "'Cooperativa' AS category")
     queue = anomalies.score_unusual_filings(frame(spark, "expense_ledger", ledger_rows(*rows)), operators)

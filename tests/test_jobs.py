@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterbook import cli, storage
-from quarterbook.jobs import consolidate, exports, loads, maintenance, stages, summarize
+from quarterbook.jobs import exports, loads, maintenance, stages, summarize
 from quarterbook.operators import entities, facts
 from quarterbook.plans import inputs
 from quarterbook.sinks.merged import MergedTable, later_merge_wins
@@ -84,7 +84,7 @@ def test_an_output_is_replaced_only_by_a_complete_one_and_the_old_one_is_kept(sp
     assert stored(previous, "id") == [(0,)]
 
 
-def test_consolidating_a_folder_tree_and_summarising_its_export(spark, tmp_path):
+def test_from_a_folder_tree_to_summary_statements_and_lookups(spark, tmp_path, capsys):
     tree = {"2T2019/1T2024.CSV": STATEMENT.encode("latin-1"), "b/cut.txt": b'a;b\n"1', "c.pdf": STATEMENT.encode()}
     registry = land(tmp_path / "registry", {"r.csv": f"CD_OP,CNPJ,Razao_Social\n7,{VALID_TAX_ID},SETE\n".encode()})
     output = tmp_path / "out"
@@ -102,6 +102,17 @@ def test_consolidating_a_folder_tree_and_summarising_its_export(spark, tmp_path)
     assert cli.main(["summarize", "--ledger", str(output / "ledger_csv"), "--output", str(output)]) == 0
     assert stored(output / "summary", "legal_name", "total") == [("SETE", money(10.5))]
 
+    sources = ["--ledger", str(output / "ledger_csv"), "--registry", registry]
+    assert cli.main(["export-sql", *sources, "--output", str(output)]) == 0
+    assert f"VALUES (7, '{VALID_TAX_ID}', 'SETE', NULL);".encode() in b"".join(part_bytes(output / "sql_1_entities"))
+
+    capsys.readouterr()
+    assert cli.main(["history", *sources, "11.222.333/0001-81"]) == 0
+    assert "|7|1|2024|1T|10.50|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main(["search", "--registry", registry, "set"]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|1|10|1|" in shown and f"|7|{VALID_TAX_ID}|SETE|" in shown
+
 
 def test_summary_is_exported_in_rank_order_with_its_counts(spark, as_if_large, awkward_dir, tmp_path):
     for _ in range(2):
@@ -176,7 +187,9 @@ def test_all_stages_stop_at_a_failure_and_can_be_started_again(spark, awkward_di
     assert not (tmp_path / "sql_1_entities").exists()
 
     ledger_files = files_below(tmp_path / "ledger")
-    assert_expected("run_all_stages", stages.run_all_stages(spark, awkward_dir, str(tmp_path), "summarize"), awkward_dir)
+    assert_expected(
+        "run_all_stages", stages.run_all_stages(spark, awkward_dir, str(tmp_path), "summarize"), awkward_dir
+    )
     assert files_below(tmp_path / "ledger") == ledger_files
 
     result = stages.run_all_stages(spark, awkward_dir, str(tmp_path))
@@ -186,7 +199,9 @@ def test_all_stages_stop_at_a_failure_and_can_be_started_again(spark, awkward_di
     assert b"".join(part_bytes(tmp_path / "sql_1_entities")).count(b"INSERT INTO") == sizes["entity_inserts"]
     assert b"".join(part_bytes(tmp_path / "sql_2_expenses")).count(b"INSERT INTO") == sizes["expense_inserts"]
 
-    downloads = {row["url"]: row["archive_bytes"] for row in by_hand.in_landing_order(awkward_dir, "statement_archives")}
+    downloads = {
+        row["url"]: row["archive_bytes"] for row in by_hand.in_landing_order(awkward_dir, "statement_archives")
+    }
     wanted = {url for _, url, _ in by_hand.resolve_archive_links(awkward_dir)}
     useless = [(url,) for url in wanted if by_hand.members(downloads.get(url, b"")) is None]
     assert_same_rows(stored(tmp_path / "skipped_archives", "url"), useless)
@@ -237,8 +252,12 @@ def test_the_warehouse_can_be_loaded_twice_and_one_period_replaced(spark, awkwar
     for _ in range(2):
         warehouse.replace_periods(facts.build_expenses(frame(spark, "expense_ledger", ledger_rows({"amount": 42}))))
     assert_same_rows(warehouse.read("expenses").filter(f"NOT ({period})"), others)
-    assert tuples(warehouse.read("expenses").filter(period).select("expense_id", "amount")) == [(max(others)[0] + 1, 42)]
-    assert {path.parts[-3:-1] for path in before ^ files_below(tmp_path / "warehouse")} == {("ref_year=2025", "quarter_key=1T")}
+    assert tuples(
+        warehouse.read("expenses").filter(period).select("expense_id", "amount")
+    ) == [(max(others)[0] + 1, 42)]
+    assert {
+        path.parts[-3:-1] for path in before ^ files_below(tmp_path / "warehouse")
+    } == {("ref_year=2025", "quarter_key=1T")}
 
 
 def test_reloading_leaves_other_periods_untouched(spark, tmp_path):
@@ -254,7 +273,11 @@ def test_reloading_leaves_other_periods_untouched(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name, table",
-    [("upsert_restatements", "statement_lines"), ("upsert_entities", "registry_files"), ("registry_history", "registry_files")],
+    [
+        ("upsert_restatements", "statement_lines"),
+        ("upsert_entities", "registry_files"),
+        ("registry_history", "registry_files"),
+    ],
 )
 def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward_dir, tmp_path, name, table):
     rows, job = table_rows(awkward_dir, table), getattr(maintenance, name)
@@ -275,15 +298,21 @@ def test_refreshing_the_summary_needs_only_the_new_loads(spark, awkward_dir, tmp
     ledger = table_rows(awkward_dir, "expense_ledger")
     for number, years in enumerate([{2024}, {2024, 2025}, {2026}, {2026}]):
         rows = [row for row in ledger if row["filed_at"].year in years]
-        result = summarize.refresh_summary(spark, write_tables(tmp_path / str(number), expense_ledger=rows), str(tmp_path))
+        result = summarize.refresh_summary(
+            spark, write_tables(tmp_path / str(number), expense_ledger=rows), str(tmp_path)
+        )
     assert_expected("refresh_summary", result, awkward_dir)
 
 
 def test_a_repaired_ledger_is_whole_and_needs_no_more_repair(spark, awkward_dir, tmp_path):
     maintenance.refresh_enrichment(spark, awkward_dir, str(tmp_path))
     repaired = spark.read.parquet(str(tmp_path / "repaired_ledger")).drop("repair")
-    assert_same_rows(repaired.drop(*entities.LEDGER_LABELS), inputs.ledger(spark, awkward_dir).drop(*entities.LEDGER_LABELS))
-    assert entities.refresh_enrichment(repaired, inputs.entities(spark, awkward_dir)).filter("repair IS NOT NULL").isEmpty()
+    assert_same_rows(
+        repaired.drop(*entities.LEDGER_LABELS), inputs.ledger(spark, awkward_dir).drop(*entities.LEDGER_LABELS)
+    )
+    assert entities.refresh_enrichment(
+        repaired, inputs.entities(spark, awkward_dir)
+    ).filter("repair IS NOT NULL").isEmpty()
 
 
 def test_a_merge_happens_wholly_and_once(spark, tmp_path, monkeypatch):

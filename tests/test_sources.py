@@ -33,7 +33,9 @@ def archives_of(spark, contents, urls=None):
 
 def assert_read_like_by_hand(spark, contents):
     records = delimited.read_fields(statements.open_statements(files_of(spark, contents)), ["file_id"])
-    expected = [(at, n, row) for at, content in enumerate(contents) for n, row in enumerate(by_hand.read(content)[1], 1)]
+    expected = [
+        (at, n, row) for at, content in enumerate(contents) for n, row in enumerate(by_hand.read(content)[1], 1)
+    ]
     assert_same_rows(records, expected)
     return records
 
@@ -70,11 +72,15 @@ def test_a_large_file_is_parsed_by_many_tasks(spark, as_if_large):
 
 
 def test_very_long_fields_and_records_need_no_stack(spark):
-    assert_read_like_by_hand(spark, [b'a;b\n"' + b'x""\r\n' * 200_000 + b'";1\n', b"a;" * 50_000 + b'\n"1";' + b"\r;" * 9999])
+    assert_read_like_by_hand(
+        spark, [b'a;b\n"' + b'x""\r\n' * 200_000 + b'";1\n', b"a;" * 50_000 + b'\n"1";' + b"\r;" * 9999]
+    )
 
 
 def test_corrupt_archives_are_reported_and_give_no_members(spark):
-    sound = zipped([("a.csv", b"old"), ("pasta/B.TXT", b"x\r\n\n\xe9"), ("a.csv", b"\xef\xbb\xbfnew\n"), ("e.csv", b"")])
+    sound = zipped(
+        [("a.csv", b"old"), ("pasta/B.TXT", b"x\r\n\n\xe9"), ("a.csv", b"\xef\xbb\xbfnew\n"), ("e.csv", b"")]
+    )
     stored = zipped([("a.csv", b"first"), ("b.csv", b"second"), ("c.pdf", b"third")], zipfile.ZIP_STORED)
     nested = zipped([("inner.zip", sound)])
     contents = [sound, stored.replace(b"second", b"SECOND"), stored.replace(b"third", b"THIRD"), sound[:-9], nested]
@@ -90,13 +96,21 @@ def test_corrupt_archives_are_reported_and_give_no_members(spark):
     )
     assert_same_rows(
         archives.screen_archives(unpacked).select("archive_id", "status", "n_members", "n_bytes"),
-        [(0, "ok", 3, 12), (1, "corrupt", 0, 0), (2, "superseded", 2, 11), (3, "corrupt", 0, 0), (4, "no_members", 0, 0)],
+        [
+            (0, "ok", 3, 12),
+            (1, "corrupt", 0, 0),
+            (2, "superseded", 2, 11),
+            (3, "corrupt", 0, 0),
+            (4, "no_members", 0, 0),
+        ],
     )
 
 
 def test_no_damage_to_an_archive_fails_the_job(spark):
     sound = zipped([("ação.csv", b"a;b\n1;2\n" * 20)])
-    damaged = [sound[:at] + bytes([sound[at] ^ flip]) + sound[at + 1 :] for at in range(len(sound)) for flip in (1, 255)]
+    damaged = [
+        sound[:at] + bytes([sound[at] ^ flip]) + sound[at + 1 :] for at in range(len(sound)) for flip in (1, 255)
+    ]
     members = archives_of(spark, damaged).filter("member IS NOT NULL")
     assert tuples(members.select("file_bytes").distinct()) == [(b"a;b\n1;2\n" * 20,)]
 
@@ -127,7 +141,9 @@ def test_latest_periods_reach_back_into_the_previous_year(spark):
     root = "https://site.example/demonstracoes/"
     listed = {root: ["2023/", "2024/", "2025/"], f"{root}2025/": ["1T2025.zip", "?C=T"]}
     listed |= {f"{root}{year}/": [f"{q}T{year}.zip" for q in (1, 2, 3, 4)] for year in (2023, 2024)}
-    links = spark.createDataFrame([(url, href) for url in listed for href in listed[url]], "page_url string, href string")
+    links = spark.createDataFrame(
+        [(url, href) for url in listed for href in listed[url]], "page_url string, href string"
+    )
     assert_same_rows(
         listings.latest_period_links(links).select("rank_no", F.substring_index("url", "/", -1)),
         [(1, "1T2025.zip"), (2, "4T2024.zip"), (3, "3T2024.zip")],
