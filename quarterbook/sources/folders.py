@@ -93,6 +93,7 @@ def _scan(spark: SparkSession, path: str, names: str) -> DataFrame:
     Like any Spark scan, it passes over empty files and names that start with a dot or underscore.
     """
     _require(spark, path)
+    storage.require_visible_names(spark, path)
     files = spark.read.load(storage.escape_glob(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
     below = f"substring(path, {len(storage.qualified(spark, path).rstrip('/')) + 2})"
     return files.selectExpr(

@@ -9,11 +9,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives them.
@@ -91,6 +94,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Fail if a local folder has names that a scan would pass over without a word.
+
+    A JVM that was started in a plain ASCII locale cannot open files with accents in their paths.
+    """
+    scheme, _, local_path = qualified(spark, folder).partition(":")
+    if scheme == "file" and spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") in _ASCII_ENCODINGS:
+        if hidden := next((path for path in Path(local_path).rglob("*") if not path.name.isascii()), None):
+            raise OSError(f"Spark cannot see {hidden}; start it in a UTF-8 locale, such as LANG=C.UTF-8")
+
+
 def escape_glob(path: str) -> str:
     """Spark reads every input path as a pattern; this is the pattern that matches just the path."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -181,3 +181,14 @@ def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, monkeypatc
         lambda files: statements.screen_statements(files).drop("file_path"),
     ):
         assert_same_rows(read(pieces), read(whole))
+
+
+def test_files_that_an_ascii_locale_would_hide_are_an_error(spark, tmp_path):
+    (tmp_path / "balanço.csv").write_text(HEADER)
+    system = spark._jvm.java.lang.System
+    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(OSError, match="UTF-8 locale"):
+            folders.read_files(spark, str(tmp_path))
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
