@@ -78,13 +78,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("consolidate", consolidate.consolidate_files, statements_path=statements).add_argument(
         "--registry", dest="registry_path", help=registry
     )
+    add("extract", consolidate.extract_archives, archives_path="folder tree or Parquet table of ZIP archives")
     add("summarize", summarize.summarize_ledger, ledger_path=ledger)
     add("export-sql", exports.export_sql, ledger_path=ledger, registry_path=registry)
     add("build-entities", loads.entities_from_files, registry_path=downloads)
     add("build-expenses", loads.expenses_from_files, handoff_path=handoff)
     add("load-registry", loads.bulk_load_registry, registry_path=downloads)
     add("load-ledger", loads.bulk_load_ledger, handoff_path=handoff).add_argument(
-        "--layout", choices=LAYOUTS, help="field order; needed unless a table declares it per file"
+        "--layout", choices=LAYOUTS, required=True, help="the order of the fields"
     )
     add("load-warehouse", loads.load_warehouse, ledger_path=ledger, registry_path=registry).add_argument(
         "--database", help="name in the catalog; by default derived from the output folder"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators.entities import enrich_with_registry
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.rows import keep_last
+from quarterbook.operators.rows import keep_last, union_all
 from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import folders, listings, registry, statements
-from quarterbook.sources.archives import unpack_archives
+from quarterbook.sources.archives import corrupt_archives, member_lines, unpack_archives
 from quarterbook.sources.delimited import is_text_file
 from quarterbook.sources.handoff import LEDGER_HEADERS
 from quarterbook.sources.tables import read_table, table_path
@@ -32,7 +32,7 @@ def consolidate_files(
 
 def consolidate_expenses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Consolidate the landed statement files and enrich them from the registry in use."""
-    paths = table_path(data_dir, "statement_files"), table_path(data_dir, "operator_registry")
+    paths = folders.landed_path(spark, data_dir, "statement_files"), table_path(data_dir, "operator_registry")
     return consolidate_files(spark, *paths, output)
 
 
@@ -46,11 +46,14 @@ def crawl_and_consolidate(spark: SparkSession, data_dir: str, output: str | None
     links = listings.current_links(read_table(spark, data_dir, "listing_pages"))
     wanted = listings.resolve_archive_links(listings.latest_period_links(links), links)
     members, skipped_archives = _unpack_latest(wanted, read_table(spark, data_dir, "statement_archives"))
-    loose = read_table(spark, data_dir, "statement_files").filter(is_text_file())
-    files = members.selectExpr("url AS source", "member", "member AS file_path", "file_bytes").unionByName(
-        loose.selectExpr("file_path AS source", "'' AS member", "file_path", "file_bytes")
+    loose = folders.read_landed(spark, data_dir, "statement_files").filter(is_text_file())
+    files = union_all(
+        [
+            members.selectExpr("url AS source", "member", "member AS file_path", "file_bytes"),
+            loose.selectExpr("*", "file_path AS source", "'' AS member"),
+        ]
     )
-    downloads = read_table(spark, data_dir, "registry_files")
+    downloads = folders.read_landed(spark, data_dir, "registry_files")
     entities = registry.first_listed(registry.read_by_header(downloads, registry.RANKED_HEADERS))
     unusable = registry.unusable_files(downloads, registry.RANKED_HEADERS)
     ledger, *_ = together(
@@ -61,6 +64,19 @@ def crawl_and_consolidate(spark: SparkSession, data_dir: str, output: str | None
     return ledger
 
 
+def extract_archives(spark: SparkSession, archives_path: str, output: str | None = None) -> DataFrame:
+    """Unpack archives into the table ``members``, list ``corrupt_archives``, and return the members' lines."""
+    outputs = Outputs(spark, output, "extract")
+    unpacked = outputs.write_table("members", unpack_archives(folders.read_archives(spark, archives_path)))
+    outputs.write_table("corrupt_archives", corrupt_archives(unpacked))
+    return member_lines(unpacked)
+
+
+def scan_zip_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read the text lines of the statement files inside all downloaded archives, reporting corrupt ones."""
+    return extract_archives(spark, folders.landed_path(spark, data_dir, "statement_archives"), output)
+
+
 def _unpack_latest(wanted: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members of each wanted address's latest download, and the addresses that give nothing.
 
@@ -71,8 +87,7 @@ def _unpack_latest(wanted: DataFrame, archives: DataFrame) -> tuple[DataFrame, D
     selected = lookup_join(archives, chosen.select("archive_id").dropna(), ["archive_id"], "left_semi")
     unpacked = materialize(unpack_archives(selected.select("url", "archive_bytes")))
     missing = chosen.filter("archive_id IS NULL").select("url", F.lit("never downloaded").alias("error"))
-    corrupt = unpacked.filter("error IS NOT NULL").select("url", "error")
-    return unpacked.filter("member IS NOT NULL"), missing.unionByName(corrupt)
+    return unpacked.filter("member IS NOT NULL"), missing.unionByName(corrupt_archives(unpacked))
 
 
 def _write_ledger(outputs: Outputs, files: DataFrame, key: list[str], entities: DataFrame) -> DataFrame:

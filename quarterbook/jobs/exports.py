@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.operators import regions, reports
 from quarterbook.operators.facts import as_facts, load_order
 from quarterbook.operators.rows import union_all
+from quarterbook.operators.sizing import spread_if_narrow
 from quarterbook.sinks.outputs import DELIMITED_FORMAT, Outputs, together
 from quarterbook.sources import folders
 from quarterbook.sources.handoff import LEDGER_HEADERS
@@ -72,6 +73,4 @@ def expense_overview(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _spread(ledger: DataFrame) -> DataFrame:
-    """Rendering text costs more than a shuffle, so a scan that would leave most cores idle is spread."""
-    cores = ledger.sparkSession.sparkContext.defaultParallelism
-    return ledger.repartition(cores, *load_order(ledger)) if 2 * ledger.rdd.getNumPartitions() < cores else ledger
+    return spread_if_narrow(ledger, load_order(ledger))

@@ -12,7 +12,7 @@ from quarterbook.operators.joins import lookup_join
 from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sinks.warehouse import Warehouse
 from quarterbook.sources import folders, handoff, registry
-from quarterbook.sources.tables import is_table, table_path
+from quarterbook.sources.tables import table_path
 from quarterbook.storage import materialize
 
 
@@ -23,12 +23,12 @@ def entities_from_files(spark: SparkSession, registry_path: str, output: str | N
 
 def build_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the operator dimension from the landed registry files, finding columns by header tokens."""
-    return entities_from_files(spark, table_path(data_dir, "registry_files"), output)
+    return entities_from_files(spark, folders.landed_path(spark, data_dir, "registry_files"), output)
 
 
 def conform_registry_by_priority(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the enrichment lookup from the landed registry files, finding the key by ranked names."""
-    path = table_path(data_dir, "registry_files")
+    path = folders.landed_path(spark, data_dir, "registry_files")
     return _write_first_listed(spark, path, registry.RANKED_HEADERS, "registry_lookup", output)
 
 
@@ -42,7 +42,7 @@ def expenses_from_files(spark: SparkSession, handoff_path: str, output: str | No
 
 def build_expenses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the landed hand-off files into dated facts with a surrogate key in load order."""
-    return expenses_from_files(spark, table_path(data_dir, "handoff_files"), output)
+    return expenses_from_files(spark, folders.landed_path(spark, data_dir, "handoff_files"), output)
 
 
 def bulk_load_registry(
@@ -50,7 +50,7 @@ def bulk_load_registry(
 ) -> DataFrame:
     """Write ``operators`` from standard registry files by position, and the report ``key_violations``.
 
-    Without ``layout``, only the files of a table that are declared as standard are read.
+    Without ``layout``, only the files that are declared as standard are read.
     """
     outputs = Outputs(spark, output, "load-registry")
     files = folders.read_files(spark, registry_path, layout=layout, sep=registry.STANDARD_SEPARATOR)
@@ -62,7 +62,7 @@ def bulk_load_registry(
 
 def load_registry_positional(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bulk-load the landed standard registry files by field position, bad and repeated keys included."""
-    return bulk_load_registry(spark, table_path(data_dir, "registry_files"), output, layout=None)
+    return bulk_load_registry(spark, folders.landed_path(spark, data_dir, "registry_files"), output, layout=None)
 
 
 def bulk_load_ledger(
@@ -72,7 +72,7 @@ def bulk_load_ledger(
 
     A bulk load knows the labels 1T to 3T exactly and dates everything else in October.
     """
-    if layout not in handoff.LAYOUTS and (layout or not is_table(handoff_path)):
+    if layout is not None and layout not in handoff.LAYOUTS:
         raise ValueError(f"the layout must be one of {', '.join(handoff.LAYOUTS)}")
     records = handoff.read_by_position(folders.read_files(spark, handoff_path, layout=layout, sep=handoff.SEPARATOR))
     dated = records.withColumn("period_start", quarter_start_date(default_month=10, exact=True))
@@ -82,7 +82,7 @@ def bulk_load_ledger(
 
 def load_ledger_positional(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bulk-load the landed hand-off files, each in the field order that its sender declared."""
-    return bulk_load_ledger(spark, table_path(data_dir, "handoff_files"), output)
+    return bulk_load_ledger(spark, folders.landed_path(spark, data_dir, "handoff_files"), output)
 
 
 def load_warehouse(

@@ -9,10 +9,10 @@ from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import accounts, entities, facts, history
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import union_all
+from quarterbook.plans import inputs
 from quarterbook.sinks.merged import MergedTable, content_name
-from quarterbook.sinks.outputs import Outputs
+from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import registry, statements
-from quarterbook.sources.tables import read_table
 from quarterbook.storage import materialize
 
 
@@ -28,8 +28,8 @@ def reload_periods(spark: SparkSession, data_dir: str, output: str | None = None
         return outputs.write_periods("facts", marked, keep_others=reloaded)
 
     if not outputs.has("facts"):
-        store(read_table(spark, data_dir, "expense_ledger"), reloaded=False)
-    stored = store(statements.claims_from_lines(read_table(spark, data_dir, "statement_lines")), reloaded=True)
+        store(inputs.ledger(spark, data_dir), reloaded=False)
+    stored = store(statements.claims_from_lines(inputs.lines(spark, data_dir)), reloaded=True)
     totals = facts.entity_totals(stored, [*PERIOD, "reloaded"])
     return totals.select("entity_id", *PERIOD, "n_rows", "total", "reloaded")
 
@@ -39,36 +39,44 @@ def merge_deliveries(lines: DataFrame, outputs: Outputs) -> DataFrame:
 
     Lines without an operator or an account go to ``rejected_lines``. A delivery is recognised by
     its id and its lines, so one that has grown is merged again, which does no harm to the rest.
+    A backlog is merged one landing year at a time, oldest first, so a stop loses at most one.
     """
-    spark = outputs.spark
-    deliveries = lines.groupBy("delivery_id").agg(F.expr("sum(cast(xxhash64(line_id) AS decimal(38,0))) AS digest"))
+    spark, typed = outputs.spark, statements.type_lines(lines)
+    deliveries = lines.groupBy("delivery_id").agg(
+        F.expr("year(min(landed_at)) AS year"), F.expr("sum(cast(xxhash64(line_id) AS decimal(38,0))) AS digest")
+    )
+    latest = accounts.latest_balances
+    balances = MergedTable(spark, outputs.path("balances"), latest(typed).schema, latest)
+    rejected = MergedTable(spark, outputs.path("rejected_lines"), typed.schema, lambda rows: rows.distinct())
     applied = MergedTable(spark, outputs.path("applied_deliveries"), deliveries.schema)
-    new = materialize(deliveries.join(applied.read(), deliveries.columns, "left_anti"))
-    typed = statements.type_lines(lookup_join(lines, new.select("delivery_id"), ["delivery_id"], "left_semi"))
-    restated = accounts.latest_balances(typed.filter(accounts.is_postable()))
-    rejected = typed.filter(~accounts.is_postable())
-    balances = MergedTable(spark, outputs.path("balances"), restated.schema, accounts.latest_balances)
-    set_aside = MergedTable(spark, outputs.path("rejected_lines"), rejected.schema, lambda rows: rows.distinct())
-    if load := content_name(new):
-        balances.merge(load, restated)
-        set_aside.merge(load, rejected)
-        applied.merge(load, new)
+
+    def merge(load: DataFrame) -> None:
+        name, rows = content_name(load), lookup_join(typed, load.select("delivery_id"), ["delivery_id"], "left_semi")
+        together(
+            lambda: balances.merge(name, latest(rows.filter(accounts.is_postable()))),
+            lambda: rejected.merge(name, rows.filter(~accounts.is_postable())),
+        )
+        applied.merge(name, load)
+
+    pending = materialize(deliveries.join(applied.read(), deliveries.columns, "left_anti"))
+    for (year,) in sorted(pending.select("year").distinct().collect()):
+        merge(pending.filter(F.col("year") == year))
     return balances.read().drop("landed_at")
 
 
 def upsert_restatements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the statement feed into stored account balances, where a restated balance replaces the earlier."""
-    return merge_deliveries(read_table(spark, data_dir, "statement_lines"), Outputs(spark, output, "restatements"))
+    return merge_deliveries(inputs.lines(spark, data_dir), Outputs(spark, output, "restatements"))
 
 
 def upsert_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the standard registry downloads into the stored dimension: insert, update, never delete."""
-    records = registry.read_by_position(read_table(spark, data_dir, "registry_files"))
+    records = inputs.standard_downloads(spark, data_dir)
     updates = materialize(registry.last_landed(facts.keyed_rows(records)))
     path = Outputs(spark, output, "upsert-entities").path("entities")
     table = MergedTable(spark, path, updates.schema, registry.last_landed)
     # The starting rows have no landing time, so every download is newer than they are.
-    start = entities.current_entities(read_table(spark, data_dir, "operator_registry"))
+    start = inputs.entities(spark, data_dir)
     table.merge("start", union_all([start, updates.limit(0)]))
     if load := content_name(updates):
         table.merge(load, updates)
@@ -77,13 +85,13 @@ def upsert_entities(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def registry_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each operator's successive versions, from all standard downloads, with their time spans."""
-    records = registry.read_by_position(read_table(spark, data_dir, "registry_files"))
+    records = inputs.standard_downloads(spark, data_dir)
     return Outputs(spark, output, "registry-history").write_table("registry_history", history.registry_history(records))
 
 
 def refresh_enrichment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole ledger with tax IDs, names and states as now registered; return the repaired rows."""
-    current = entities.current_entities(read_table(spark, data_dir, "operator_registry"))
-    repaired = entities.refresh_enrichment(read_table(spark, data_dir, "expense_ledger"), current)
+    current = inputs.entities(spark, data_dir)
+    repaired = entities.refresh_enrichment(inputs.ledger(spark, data_dir), current)
     stored = Outputs(spark, output, "refresh-enrichment").write_table("repaired_ledger", repaired)
     return stored.filter("repair IS NOT NULL").select("row_id", "entity_id", *entities.LEDGER_LABELS, "repair")

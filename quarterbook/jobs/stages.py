@@ -12,8 +12,7 @@ from quarterbook.jobs.summarize import write_summary
 from quarterbook.operators.facts import as_facts
 from quarterbook.operators.rows import union_all
 from quarterbook.sinks.outputs import Outputs
-from quarterbook.sources import registry
-from quarterbook.sources.tables import read_table
+from quarterbook.sources import folders, registry
 
 
 class StageFailed(RuntimeError):
@@ -34,7 +33,8 @@ def _summarize(data_dir: str, outputs: Outputs) -> None:
 
 def _export_sql(data_dir: str, outputs: Outputs) -> None:
     facts = as_facts(outputs.read_table("ledger"))
-    records = registry.read_by_header(read_table(outputs.spark, data_dir, "registry_files"), registry.TOKEN_HEADERS)
+    downloads = folders.read_landed(outputs.spark, data_dir, "registry_files")
+    records = registry.read_by_header(downloads, registry.TOKEN_HEADERS)
     write_sql_inserts(outputs.write_table("entities", registry.first_listed(records)), facts, outputs)
 
 

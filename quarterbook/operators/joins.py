@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.operators.sizing import broadcast_limit, estimated_bytes, measured_bytes
 from quarterbook.storage import materialize
 
 # No more keys than this are ever treated as hot, whatever the size of the data.
@@ -30,11 +31,11 @@ def lookup_join(
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, a null key matches null.
     Salting reads the rows twice; ``costly_rows`` has them stored first, should it come to that.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    fits = limit > 0 and _estimated_bytes(lookup) <= limit
+    limit = broadcast_limit(rows.sparkSession)
+    fits = limit > 0 and estimated_bytes(lookup) <= limit
     if limit > 0 and not fits:
         lookup = materialize(lookup)
-        fits = _measured_bytes(lookup) <= limit
+        fits = measured_bytes(lookup) <= limit
     if fits:
         return equi_join(rows, F.broadcast(lookup), on, how, null_safe)
     return salted_join(materialize(rows) if costly_rows else rows, lookup, on, how, null_safe)
@@ -79,15 +80,3 @@ def _join(
     same = F.expr(" AND ".join(f"`{name}` {equals} `{alias}`" for name, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), same if also is None else same & also, how)
     return joined.drop(*aliases.values())
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The estimate by which Spark itself decides to broadcast a join side."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    """The size of the rows in memory: a word for each value, plus the text of those that vary in length."""
-    varying = (name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
-    sizes = [str(8 * (len(table.columns) + 1)), *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)]
-    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0

@@ -8,7 +8,7 @@ from quarterbook.functions.periods import PERIOD
 from quarterbook.operators import entities, history
 from quarterbook.plans import inputs
 from quarterbook.sources import archives, delimited, folders, handoff, listings, registry, statements
-from quarterbook.sources.tables import read_table, table_path
+from quarterbook.sources.tables import read_table
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,19 +27,15 @@ def resolve_archive_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.resolve_archive_links(listings.latest_period_links(links), links)
 
 
-def scan_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text lines of the statement files inside all sound archives."""
-    return archives.member_lines(archives.unpack_archives(_archives(spark, data_dir).drop("url", "landed_at")))
-
-
 def screen_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every downloaded archive: whether it is sound, why not, and whether a newer one replaces it."""
-    return archives.screen_archives(archives.unpack_archives(_archives(spark, data_dir)))
+    downloads = folders.read_archives(spark, folders.landed_path(spark, data_dir, "statement_archives"))
+    return archives.screen_archives(archives.unpack_archives(downloads))
 
 
 def scan_files_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text lines of every statement file in the download tree, unreadable files included."""
-    return folders.scan_files_recursive(spark, table_path(data_dir, "statement_files"))
+    return folders.scan_files_recursive(spark, folders.landed_path(spark, data_dir, "statement_files"))
 
 
 def detect_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +55,17 @@ def conform_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed file: whether consolidation uses it, why not, and how many lines it adds."""
-    return statements.screen_statements(_files(spark, data_dir, "statement_files"))
+    return statements.screen_statements(folders.read_landed(spark, data_dir, "statement_files"))
 
 
 def profile_registry_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that enrichment and the dimension read from each registry file, and where they differ."""
-    return registry.compare_header_rules(_files(spark, data_dir, "registry_files"))
+    return registry.compare_header_rules(folders.read_landed(spark, data_dir, "registry_files"))
 
 
 def scan_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the consolidated files handed over by other runs."""
-    return handoff.read_by_header(_files(spark, data_dir, "handoff_files")).drop("has_description", "has_state")
+    return _handoff_rows(spark, data_dir).drop("has_description", "has_state")
 
 
 def parse_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,24 +83,21 @@ def enrich_as_of_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claims line with the registry entry that held when it landed, to reproduce past reports."""
     claims = statements.claims_from_lines(inputs.lines(spark, data_dir))
     lines = claims.select("line_id", "entity_id", *PERIOD, "amount", "landed_at").distinct()
-    versions = history.registry_history(registry.read_by_position(_files(spark, data_dir, "registry_files")))
+    versions = history.registry_history(inputs.standard_downloads(spark, data_dir))
     return history.enrich_as_of(lines, versions, inputs.entities(spark, data_dir)).drop("landed_at")
 
 
 def attach_state_if_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-off rows with their own state or, if their file has no such column, the registry's."""
-    ledger = handoff.read_by_header(_files(spark, data_dir, "handoff_files"))
+    ledger = _handoff_rows(spark, data_dir)
     attached = entities.attach_state_if_missing(ledger, inputs.entities(spark, data_dir, "state_code"))
     return attached.select("file_id", "record_no", "entity_id", "amount", "state_code", "from_registry")
 
 
-def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return folders.read_files(spark, table_path(data_dir, table))
-
-
 def _text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _files(spark, data_dir, "statement_files").filter(delimited.is_text_file())
+    path = folders.landed_path(spark, data_dir, "statement_files")
+    return folders.read_files(spark, path, folders.TEXT_FILES).filter(delimited.is_text_file())
 
 
-def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return folders.read_archives(spark, table_path(data_dir, "statement_archives"))
+def _handoff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return handoff.read_by_header(folders.read_landed(spark, data_dir, "handoff_files", handoff.SEPARATOR))

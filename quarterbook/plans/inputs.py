@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.entities import ENTITY_VALUES, current_entities
+from quarterbook.sources.folders import read_landed
+from quarterbook.sources.registry import STANDARD_SEPARATOR, read_by_position
 from quarterbook.sources.tables import read_table
 
 
@@ -27,3 +29,8 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
+
+
+def standard_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the registry files that are declared as standard."""
+    return read_by_position(read_landed(spark, data_dir, "registry_files", STANDARD_SEPARATOR))

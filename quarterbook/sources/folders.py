@@ -18,7 +18,7 @@ from quarterbook.operators.ordering import number_rows
 from quarterbook.operators.rows import union_all
 from quarterbook.sources import handoff, large_files, registry
 from quarterbook.sources.delimited import is_text_file, read_lines
-from quarterbook.sources.tables import SCHEMAS, is_table
+from quarterbook.sources.tables import SCHEMAS, is_table, table_path
 
 TEXT_FILES = "*.{[cC][sS][vV],[tT][xX][tT]}"
 ZIP_FILES = "*.[zZ][iI][pP]"
@@ -27,18 +27,31 @@ ZIP_FILES = "*.[zZ][iI][pP]"
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 
+def landed_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a data folder has a kind of landed files: in its Parquet table, or else raw in a sub-folder."""
+    path = table_path(data_dir, table)
+    raw = path.removesuffix(".parquet")
+    return raw if not storage.exists(spark, path) and storage.exists(spark, raw) else path
+
+
+def read_landed(spark: SparkSession, data_dir: str, table: str, sep: str | None = None) -> DataFrame:
+    return read_files(spark, landed_path(spark, data_dir, table), sep=sep)
+
+
 def read_files(
     spark: SparkSession, path: str, names: str = "*", layout: str | None = None, sep: str | None = None
 ) -> DataFrame:
     """Landed delimited files, from a table or, numbered by path, from a folder tree.
 
-    ``layout`` declares the layout of all of them. In a folder, ``names`` selects files by a glob
-    pattern, and ``sep`` is the separator, if it is known, by which large files are cut into pieces.
+    ``layout`` declares the layout of all of them; in a folder it is by default the name of a file's
+    top sub-folder. There, ``names`` selects files by a glob pattern, and ``sep`` is the separator,
+    if it is known, by which large files are cut into pieces.
     """
     if is_table(path):
         files = _read_parquet(spark, path, "handoff_files")
         return files.withColumn("layout", F.lit(layout)) if layout else files
-    found = _numbered(_scan(spark, path, names)).withColumn("layout", F.lit(layout).cast("string"))
+    declared = F.lit(layout) if layout else F.substring_index("file_path", "/", 1)
+    found = _numbered(_scan(spark, path, names)).withColumn("layout", declared)
     large = found.filter(F.col("length") > LARGE_FILE_BYTES).drop("file_bytes")
     if paths := [row.path for row in large.select("path").collect()]:
         pieces = lookup_join(large_files.read_pieces(spark, paths, sep), large, ["uri"])

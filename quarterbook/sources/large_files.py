@@ -8,9 +8,13 @@ piece before it. Every piece gets a copy of the header and reads like a small fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import lookup_join
@@ -18,7 +22,10 @@ from quarterbook.sources import record_syntax as syntax
 from quarterbook.sources.delimited import LATIN1
 from quarterbook.storage import escape_glob, stash
 
-SLAB_LINES = 20_000
+# Executors get this module's functions with the task, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SLAB_LINES = 10_000
 
 
 def read_pieces(spark: SparkSession, paths: Sequence[str], sep: str | None = None) -> DataFrame:
@@ -43,11 +50,26 @@ def _read_slabs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
-        "is_valid_utf8(value) AS is_valid",
-        rf"decode(binary(value), '{LATIN1}') || '\n' AS line",
+        "binary(value) || X'0A' AS content",
+    )
+    slabs = lines.mapInArrow(_join_lines, lines.schema).selectExpr(
+        "uri",
+        "struct(split, place) AS slab",
+        "is_valid_utf8(string(content)) AS is_valid",
+        f"decode(content, '{LATIN1}') AS text",
     )
-    slab = F.expr(f"struct(split, place div {SLAB_LINES} AS run) AS slab")
-    return stash(lines.groupBy("uri", slab).agg(_in_order("line", "place"), F.expr("every(is_valid) AS is_valid")))
+    return stash(slabs)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the neighbouring lines of each file split where they are, which saves shuffling them."""
+    for batch in batches:
+        starts = {*range(0, len(batch), SLAB_LINES)}
+        for column in ("uri", "split"):
+            starts.update(pc.run_end_encode(batch[column]).run_ends.to_pylist())
+        offsets = pa.array(sorted(starts), pa.int32())
+        contents = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["content"]), b"")
+        yield batch.drop_columns("content").take(offsets[:-1]).append_column("content", contents)
 
 
 def _dialects(slabs: DataFrame, sep: str | None) -> DataFrame:
@@ -98,9 +120,5 @@ def _join_open_records(slabs: DataFrame) -> DataFrame:
         slabs.selectExpr("uri", "slab", "sep", "is_utf8", "is_cut_off", halves)
         .filter("half != ''")
         .groupBy("uri", "sep", "is_utf8", "is_cut_off", F.expr("piece AS piece_no"))
-        .agg(_in_order("half", "slab"))
+        .agg(F.expr("concat_ws('', sort_array(collect_list(struct(slab, half))).half) AS text"))
     )
-
-
-def _in_order(part: str, order: str) -> Column:
-    return F.expr(f"concat_ws('', sort_array(collect_list(struct({order}, {part}))).{part}) AS text")

@@ -35,11 +35,18 @@ def drain(stream: DataFrame, outputs: Outputs, handle: Callable[[str, DataFrame]
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    with _default_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}):
         query = writer.option("checkpointLocation", outputs.path("stream_checkpoint")).start()
     query.awaitTermination()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State keeps its first partitioning for good, and a cluster may still grow, so it gets at least 200."""
+    context = spark.sparkContext
+    return context.defaultParallelism if context.master.startswith("local") else max(context.defaultParallelism, 200)
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A starting stream takes its own copy of them."""

@@ -1,4 +1,7 @@
-"""What the batch jobs write, and that they can be run again after a success or a stop."""
+"""What the batch jobs write, and that they can be run again after a success or a stop.
+
+The statements, registries and damaged files here are made up for the tests.
+"""
 
 import csv
 import gzip
@@ -20,7 +23,8 @@ from quarterbook.sinks.outputs import Outputs
 from quarterbook.sinks.warehouse import Warehouse
 from quarterbook.sources import folders, handoff
 from tests import by_hand
-from tests.expected import SQL, assert_expected
+from tests.awkward import zipped
+from tests.expected import QUERIES, SQL, assert_expected
 from tests.support import (
     VALID_TAX_ID,
     add_rows,
@@ -233,6 +237,26 @@ def test_loads_from_folders_with_their_reports(spark, tmp_path):
     assert_same_rows(stored(tmp_path / "expenses", "expense_id", "entity_id"), [(1, 9), (2, 8), (3, 3)])
 
 
+@pytest.mark.parametrize("name", ["crawl_and_consolidate", "screen_files", "load_ledger_positional", "build_expenses"])
+def test_raw_folders_stand_in_for_tables_of_files(spark, awkward_dir, tmp_path, name):
+    tables = {table: table_rows(awkward_dir, table) for table in ("listing_pages", "statement_archives")}
+    for table, rows in tables.items():
+        add_rows(tmp_path / "raw", table, rows)
+    for table in ("statement_files", "registry_files", "handoff_files"):
+        landed = (row for row in table_rows(awkward_dir, table) if row["file_bytes"])
+        by_path = sorted((f"{row.get('layout', 'all')}/{row['file_path']}", row) for row in landed)
+        tables[table] = [{**row, "file_id": n, "file_path": path} for n, (path, row) in enumerate(by_path, 1)]
+        land(tmp_path / "raw" / table, {path: row["file_bytes"] for path, row in by_path})
+    assert_expected(name, QUERIES[name](spark, str(tmp_path / "raw")), write_tables(tmp_path / "tables", **tables))
+
+
+def test_archives_are_extracted_from_a_folder_and_corrupt_ones_listed(spark, tmp_path):
+    folder = land(tmp_path / "in", {"a/1T.zip": zipped([("x.csv", b"line")]), "2T.ZIP": b"<html>", "note.txt": b"x"})
+    assert cli.main(["extract", "--archives", folder, "--output", str(tmp_path)]) == 0
+    assert stored(tmp_path / "corrupt_archives", "url") == [("2T.ZIP",)]
+    assert ("a/1T.zip", "x.csv", b"line") in stored(tmp_path / "members", "url", "member", "file_bytes")
+
+
 def test_named_queries_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "top_growth: The five company names" in capsys.readouterr().out
@@ -290,8 +314,8 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward_dir,
 def test_lines_without_operator_or_account_are_stored_apart(spark, awkward_dir, tmp_path):
     maintenance.upsert_restatements(spark, awkward_dir, str(tmp_path))
     lines = table_rows(awkward_dir, "statement_lines")
-    rejected = {(l["line_id"],) for l in lines if by_hand.to_key(l["reg_ans"]) is None or not l["cd_conta_contabil"]}
-    assert set(stored(tmp_path / "rejected_lines/rows", "line_id")) == rejected
+    rejected = (line for line in lines if by_hand.to_key(line["reg_ans"]) is None or not line["cd_conta_contabil"])
+    assert set(stored(tmp_path / "rejected_lines/rows", "line_id")) == {(line["line_id"],) for line in rejected}
 
 
 def test_refreshing_the_summary_needs_only_the_new_loads(spark, awkward_dir, tmp_path):
