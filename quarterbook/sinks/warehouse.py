@@ -42,9 +42,11 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {spark_literal(folder)}")
         if storage.qualified(spark, spark.catalog.getDatabase(self.database).locationUri) != folder:
             raise ValueError(f"database {self.database} exists already, in another folder")
+        has_facts = self.outputs.has("expenses")
         for table in TABLES:
-            if not spark.catalog.tableExists(f"{self.database}.{table}"):
-                self._create(table)
+            self._create(table)
+        if has_facts:
+            self._refresh("expenses")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}").drop("quarter_key")
@@ -60,7 +62,6 @@ class Warehouse:
 
         The new facts' ids, which count from 1, are moved past the highest id that stays.
         """
-        self._refresh("expenses")
         stored = self.read("expenses")
         periods = stored.groupBy(*PERIOD).agg(F.max("expense_id").alias("last_id"))
         staying = equi_join(periods, expenses.select(*PERIOD).distinct(), PERIOD, "left_anti", null_safe=True)
@@ -72,10 +73,9 @@ class Warehouse:
     def _create(self, table: str) -> None:
         layout = f"PARTITIONED BY ({', '.join(PERIOD_PARTITIONS)})" if table == "expenses" else ""
         self.spark.sql(
-            f"CREATE TABLE {self.database}.{table} ({TABLES[table]}) USING parquet {layout} "
+            f"CREATE TABLE IF NOT EXISTS {self.database}.{table} ({TABLES[table]}) USING parquet {layout} "
             f"LOCATION {spark_literal(self.outputs.path(table))}"
         )
-        self._refresh(table)
 
     def _refresh(self, table: str) -> None:
         if table == "expenses" and self.outputs.has(table):
