@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import keep_last, union_all
 from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import folders, listings, registry, statements
-from quarterbook.sources.archives import corrupt_archives, member_lines, unpack_archives
+from quarterbook.sources.archives import corrupt_archives, member_files, member_lines, unpack_archives
 from quarterbook.sources.delimited import is_text_file
 from quarterbook.sources.handoff import LEDGER_HEADERS
-from quarterbook.sources.tables import read_table, table_path
-from quarterbook.storage import materialize, stash
+from quarterbook.sources.tables import SCHEMAS, read_table, table_path
+from quarterbook.storage import exists, materialize, stash
 
 
 def consolidate_files(
@@ -26,7 +28,11 @@ def consolidate_files(
     usable registry all rows are kept, with no tax ID or name.
     """
     files = folders.read_files(spark, statements_path, folders.TEXT_FILES).filter(is_text_file())
-    entities = folders.read_entities(spark, registry_path)
+    if registry_path and exists(spark, registry_path):
+        entities = folders.read_entities(spark, registry_path)
+    else:
+        logging.getLogger(__name__).warning("no registry at %s; the ledger stays without operators", registry_path)
+        entities = spark.createDataFrame([], SCHEMAS["operator_registry"])
     return _write_ledger(Outputs(spark, output, "consolidate"), files, ["file_id"], entities)
 
 
@@ -49,7 +55,7 @@ def crawl_and_consolidate(spark: SparkSession, data_dir: str, output: str | None
     loose = folders.read_landed(spark, data_dir, "statement_files").filter(is_text_file())
     files = union_all(
         [
-            members.selectExpr("url AS source", "member", "member AS file_path", "file_bytes"),
+            members.selectExpr("*", "url AS source", "member AS file_path"),
             loose.selectExpr("*", "file_path AS source", "'' AS member"),
         ]
     )
@@ -85,9 +91,9 @@ def _unpack_latest(wanted: DataFrame, archives: DataFrame) -> tuple[DataFrame, D
     latest = keep_last(archives.select("url", "landed_at", "archive_id"), ["url"], ["landed_at", "archive_id"])
     chosen = materialize(wanted.selectExpr("archive_url AS url").distinct().join(latest, "url", "left"))
     selected = lookup_join(archives, chosen.select("archive_id").dropna(), ["archive_id"], "left_semi")
-    unpacked = materialize(unpack_archives(selected.select("url", "archive_bytes")))
+    unpacked = stash(unpack_archives(selected.select("url", "archive_bytes")))
     missing = chosen.filter("archive_id IS NULL").select("url", F.lit("never downloaded").alias("error"))
-    return unpacked.filter("member IS NOT NULL"), missing.unionByName(corrupt_archives(unpacked))
+    return member_files(unpacked, ["url", "member"]), missing.unionByName(corrupt_archives(unpacked))
 
 
 def _write_ledger(outputs: Outputs, files: DataFrame, key: list[str], entities: DataFrame) -> DataFrame:

@@ -21,17 +21,18 @@ def lookup_join(
     how: str = "inner",
     null_safe: bool = False,
     costly_rows: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a lookup table that has few rows per key.
 
-    The lookup is broadcast only when its size, estimated or else measured, is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, the hot keys are salted. Adaptive skew
-    splitting is no substitute, as it passes over a join whose lookup side ends in an aggregation.
+    The lookup is broadcast only when its size, estimated or else measured, is within ``limit`` bytes,
+    by default ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, the hot keys are salted. Adaptive
+    skew splitting is no substitute, as it passes over a join whose lookup side ends in an aggregation.
 
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, a null key matches null.
     Salting reads the rows twice; ``costly_rows`` has them stored first, should it come to that.
     """
-    limit = broadcast_limit(rows.sparkSession)
+    limit = limit or broadcast_limit(rows.sparkSession)
     fits = limit > 0 and estimated_bytes(lookup) <= limit
     if limit > 0 and not fits:
         lookup = materialize(lookup)

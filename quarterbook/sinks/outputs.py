@@ -21,7 +21,7 @@ T = TypeVar("T")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Keeps each part of a text export within what a spreadsheet can open.
-RECORDS_PER_FILE = 500_000
+RECORDS_PER_FILE = 250_000
 
 # Values are quoted only where needed and never trimmed; null and empty text are both written as nothing.
 DELIMITED_FORMAT = {

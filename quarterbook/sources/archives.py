@@ -12,16 +12,20 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.rows import union_all
 from quarterbook.sources.delimited import TEXT_FILE_SUFFIXES, read_lines
+from quarterbook.sources.large_files import LARGE_FILE_BYTES, slabs_to_pieces
 from quarterbook.storage import materialize
 
 # Executors get this module's functions with the task, so the package need not be installed there.
@@ -29,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Members are handed back to Spark whenever this many bytes have been inflated.
 BATCH_BYTES = 32 * 1024 * 1024
+SLAB_BYTES = 1024 * 1024
+
+_MEMBER_SCHEMA = pa.schema({"member": pa.string(), "slab": pa.int64(), "file_bytes": pa.binary(), "error": pa.string()})
 
 # The ways in which reading a damaged, encrypted or unsupported archive fails.
 _ARCHIVE_ERRORS = (
@@ -48,15 +55,15 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     """Replace ``archive_bytes`` by one row per text member: its name ``member`` and ``file_bytes``.
 
     An archive without such members keeps one row with a null member. So does a corrupt one, which
-    has the reason in ``error`` and gives none of its members. Nested archives stay closed.
+    has the reason in ``error`` and gives none of its members. Nested archives stay closed. A large
+    member is inflated bit by bit and comes as many rows, numbered by ``slab``.
     """
     carried = [field for field in archives.schema if field.name != "archive_bytes"]
-    schema = StructType(carried).add("member", "string").add("file_bytes", "binary").add("error", "string")
-    return archives.mapInArrow(_unpack_batches, schema)
+    return archives.mapInArrow(_unpack_batches, StructType([*carried, *from_arrow_schema(_MEMBER_SCHEMA)]))
 
 
 def corrupt_archives(unpacked: DataFrame) -> DataFrame:
-    return unpacked.filter("error IS NOT NULL").drop("member", "file_bytes")
+    return unpacked.filter("error IS NOT NULL").drop("member", "slab", "file_bytes")
 
 
 def screen_archives(unpacked: DataFrame) -> DataFrame:
@@ -66,7 +73,8 @@ def screen_archives(unpacked: DataFrame) -> DataFrame:
     """
     contents = materialize(
         unpacked.groupBy("archive_id", "url", "landed_at", "error").agg(
-            F.expr("count(member) AS n_members"), F.expr("coalesce(sum(length(file_bytes)), 0) AS n_bytes")
+            F.expr("count(member) FILTER (WHERE coalesce(slab, 0) = 0) AS n_members"),
+            F.expr("coalesce(sum(length(file_bytes)), 0) AS n_bytes"),
         )
     )
     newest = F.expr("max_by(archive_id, struct(landed_at, archive_id)) AS newest_id")
@@ -79,13 +87,28 @@ def screen_archives(unpacked: DataFrame) -> DataFrame:
     return compared.selectExpr("archive_id", "url", status, "n_members", "n_bytes", "error")
 
 
+def member_files(unpacked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored members as files for the delimited readers; ``key`` identifies a member."""
+    members = _members_only(unpacked)
+    if "slab" not in members.columns:
+        return members.select(*key, "file_bytes")
+    pieces = slabs_to_pieces(members.filter("slab IS NOT NULL"), key)
+    return union_all([members.filter("slab IS NULL").select(*key, "file_bytes"), pieces])
+
+
 def member_lines(unpacked: DataFrame) -> DataFrame:
-    """The physical lines of all members, blank ones included, numbered from 1 per member."""
-    return read_lines(unpacked.filter("member IS NOT NULL"), ["archive_id", "member"])
+    """The physical lines of the stored members, blank ones included, numbered from 1 per member."""
+    return read_lines(_members_only(unpacked), ["archive_id", "member"])
 
 
-def _members(content: bytes) -> Iterator[tuple[str | None, bytes | None, str | None]]:
-    """(name, bytes, error) rows of one archive. All checksums are verified before any is given."""
+def _members_only(unpacked: DataFrame) -> DataFrame:
+    """The rows with content. Without a large member, ``slab`` is dropped, and with it all work on slabs."""
+    members = unpacked.filter("member IS NOT NULL")
+    return members if members.filter("slab IS NOT NULL").count() else members.drop("slab")
+
+
+def _members(content: bytes) -> Iterator[dict]:
+    """The rows of one archive. All checksums are verified before any member is given."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         entries = {
@@ -98,21 +121,26 @@ def _members(content: bytes) -> Iterator[tuple[str | None, bytes | None, str | N
                 while member.read(BATCH_BYTES):
                     pass
     except _ARCHIVE_ERRORS as error:
-        yield None, None, f"{type(error).__name__}: {error}"
+        yield {"error": f"{type(error).__name__}: {error}"}
         return
     if not entries:
-        yield None, None, None
+        yield {}
     for name, entry in entries.items():
-        yield name, archive.read(entry), None
+        with archive.open(entry) as member:
+            if entry.file_size <= LARGE_FILE_BYTES:
+                yield {"member": name, "file_bytes": member.read()}
+                continue
+            for slab, lines in enumerate(iter(lambda: member.read(SLAB_BYTES) + member.readline(), b"")):
+                yield {"member": name, "slab": slab, "file_bytes": lines if slab else lines.removeprefix(BOM_UTF8)}
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried, pending, size = batch.drop_columns("archive_bytes"), [], 0
         for index, content in enumerate(batch["archive_bytes"]):
-            for name, data, error in _members(content.as_py() or b""):
-                pending.append((index, name, data, error))
-                size += len(data or b"")
+            for row in _members(content.as_py() or b""):
+                pending.append((index, row))
+                size += len(row.get("file_bytes", b""))
                 if size >= BATCH_BYTES:
                     yield _member_batch(carried, pending)
                     pending, size = [], 0
@@ -120,11 +148,7 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _member_batch(carried, pending)
 
 
-def _member_batch(carried: pa.RecordBatch, members: list[tuple]) -> pa.RecordBatch:
-    indices, names, contents, errors = zip(*members)
-    return (
-        carried.take(pa.array(indices))
-        .append_column("member", pa.array(names, pa.string()))
-        .append_column("file_bytes", pa.array(contents, pa.binary()))
-        .append_column("error", pa.array(errors, pa.string()))
-    )
+def _member_batch(carried: pa.RecordBatch, pending: list[tuple[int, dict]]) -> pa.RecordBatch:
+    indices, rows = zip(*pending)
+    archives, members = carried.take(pa.array(indices)), pa.RecordBatch.from_pylist(list(rows), _MEMBER_SCHEMA)
+    return pa.record_batch(archives.columns + members.columns, archives.column_names + members.column_names)

@@ -115,23 +115,40 @@ def read_columns(
 
 
 def read_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The physical lines of whole files, blank ones included, read as UTF-8 or else as Latin-1."""
-    text = F.expr(f"if(_utf8, string(_content), decode(_bytes, '{LATIN1}'))")
+    """The physical lines of files or their slabs, blank ones included, read as UTF-8 or else as Latin-1."""
+    if "slab" in files.columns:
+        files = lookup_join(files, _slab_offsets(files, key), [*key, "slab"], "left").fillna({"_before": 0})
+    else:
+        files = files.selectExpr("*", "0L AS _before")
+    text = F.expr(f"if(_utf8, string(if(_before = 0, _content, _bytes)), decode(_bytes, '{LATIN1}'))")
     texts = evaluate_once(_contents(files.selectExpr("*", "file_bytes AS _bytes")), text=text)
     runs = F.regexp_extract_all("text", F.lit(rf"\G(?:[^\n]*+\n|[^\n]+){{1,{BLOCK_RECORDS}}}+"), 0)
     lines = F.regexp_extract_all("block", F.lit(r"\G(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?"), 1)
     return (
-        _deal_blocks(texts, key, runs)
-        .select(*key, "block_no", F.posexplode(lines).alias("_at", "line"))
-        .selectExpr(*key, f"block_no * {BLOCK_RECORDS}L + _at + 1 AS line_no", "line")
+        _deal_blocks(texts, [*key, "_before"], runs)
+        .select("*", F.posexplode(lines).alias("_at", "line"))
+        .selectExpr(*key, f"_before + block_no * {BLOCK_RECORDS}L + _at + 1 AS line_no", "line")
     )
 
 
+def _slab_offsets(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per slab, the number of lines ``_before`` it and whether its whole file is UTF-8."""
+    sizes = files.filter("slab IS NOT NULL").selectExpr(
+        *key,
+        "slab",
+        rf"regexp_count(decode(file_bytes, '{LATIN1}'), '\n') AS n_lines",
+        "is_valid_utf8(string(file_bytes)) AS is_valid",
+    )
+    file = Window.partitionBy(*key)
+    before = F.sum("n_lines").over(file.orderBy("slab")) - F.col("n_lines")
+    return sizes.select(*key, "slab", before.alias("_before"), F.every("is_valid").over(file).alias("is_utf8"))
+
+
 def _contents(files: DataFrame) -> DataFrame:
     """Each file's ``_content`` without a byte-order mark, and whether the whole file is UTF-8."""
     content = F.expr("if(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)")
     is_utf8 = "is_valid_utf8(string(_content))"
-    if "piece_no" in files.columns:
+    if "is_utf8" in files.columns:
         is_utf8 = f"coalesce(is_utf8, {is_utf8})"
     return evaluate_once(files, _content=content).drop("file_bytes").selectExpr("*", f"{is_utf8} AS _utf8")
 

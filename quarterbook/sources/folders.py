@@ -5,7 +5,7 @@ Raw files are brought into the shape of the tables of landed files, so every job
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from quarterbook.sources.tables import SCHEMAS, is_table, table_path
 TEXT_FILES = "*.{[cC][sS][vV],[tT][xX][tT]}"
 ZIP_FILES = "*.[zZ][iI][pP]"
 
-# A delimited file above this size is read by many tasks rather than as one value.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
+# The alternative to broadcasting a folder's listing is shuffling its contents, so the limit is generous.
+LISTING_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def landed_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -51,25 +51,24 @@ def read_files(
         files = _read_parquet(spark, path, "handoff_files")
         return files.withColumn("layout", F.lit(layout)) if layout else files
     declared = F.lit(layout) if layout else F.substring_index("file_path", "/", 1)
-    found = _numbered(_scan(spark, path, names)).withColumn("layout", declared)
-    large = found.filter(F.col("length") > LARGE_FILE_BYTES).drop("file_bytes")
-    if paths := [row.path for row in large.select("path").collect()]:
-        pieces = lookup_join(large_files.read_pieces(spark, paths, sep), large, ["uri"])
-        found = union_all([found.filter(F.col("length") <= LARGE_FILE_BYTES), pieces])
-    return found.drop("uri", "path", "length")
+    found = _scan(spark, path, names)
+    files = _split_large(found, lambda slabs: large_files.slabs_to_pieces(slabs, ["uri"], sep))
+    return _numbered(files, found).withColumn("layout", declared)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded archives. In a folder tree, the relative path stands in for the address."""
     if is_table(path):
         return _read_parquet(spark, path, "statement_archives")
-    found = _numbered(_scan(spark, path, ZIP_FILES))
-    return found.selectExpr("file_id AS archive_id", "file_path AS url", "file_bytes AS archive_bytes", "landed_at")
+    found = _scan(spark, path, ZIP_FILES)
+    return _numbered(found, found).selectExpr(
+        "file_id AS archive_id", "file_path AS url", "file_bytes AS archive_bytes", "landed_at"
+    )
 
 
 def scan_files_recursive(spark: SparkSession, path: str) -> DataFrame:
     """The numbered physical lines of every .csv and .txt file, with the file's path and base name."""
-    files = read_files(spark, path) if is_table(path) else _scan(spark, path, TEXT_FILES)
+    files = read_files(spark, path) if is_table(path) else _split_large(_scan(spark, path, TEXT_FILES))
     lines = read_lines(files.filter(is_text_file()), ["file_path"])
     return lines.select("file_path", base_name("file_path").alias("file_name"), "line_no", "line")
 
@@ -81,13 +80,8 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return storage.stash(handoff.read_by_header(read_files(spark, path, TEXT_FILES, sep=handoff.SEPARATOR)))
 
 
-def read_entities(
-    spark: SparkSession, path: str | None, rules: registry.HeaderRules = registry.RANKED_HEADERS
-) -> DataFrame:
-    """One row per operator, from a registry table or raw downloads; none if there is no registry."""
-    if path is None or not storage.exists(spark, path):
-        logging.getLogger(__name__).warning("no registry at %s; going on without operators", path)
-        return current_entities(spark.createDataFrame([], SCHEMAS["operator_registry"]))
+def read_entities(spark: SparkSession, path: str, rules: registry.HeaderRules = registry.RANKED_HEADERS) -> DataFrame:
+    """One row per operator, from a registry table or from raw downloads."""
     if is_table(path):
         return current_entities(_read_parquet(spark, path, "operator_registry"))
     records = registry.read_by_header(read_files(spark, path), rules)
@@ -119,9 +113,20 @@ def _scan(spark: SparkSession, path: str, names: str) -> DataFrame:
     )
 
 
-def _numbered(files: DataFrame) -> DataFrame:
+def _split_large(files: DataFrame, reshape: Callable[[DataFrame], DataFrame] = lambda slabs: slabs) -> DataFrame:
+    """Replace the row of each large file, whose content is then never loaded, by its reshaped slabs."""
+    is_large = F.col("length") > large_files.LARGE_FILE_BYTES
+    large = files.filter(is_large).drop("file_bytes")
+    if paths := [row.path for row in large.select("path").collect()]:
+        parts = reshape(large_files.read_slabs(files.sparkSession, paths))
+        files = union_all([files.filter(~is_large), lookup_join(parts, large, ["uri"])])
+    return files.drop("uri", "path", "length")
+
+
+def _numbered(files: DataFrame, listing: DataFrame) -> DataFrame:
     """Add ``file_id`` in the order of the paths. Only the listing is sorted, not the contents."""
-    return lookup_join(files, number_rows(files.select("file_path"), "file_id", ["file_path"]), ["file_path"])
+    ids = number_rows(listing.select("file_path"), "file_id", ["file_path"])
+    return lookup_join(files, ids, ["file_path"], limit=LISTING_BROADCAST_BYTES)
 
 
 def _require(spark: SparkSession, path: str) -> None:

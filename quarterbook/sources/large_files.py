@@ -1,9 +1,10 @@
-"""Delimited files of any size, read by many tasks and cut into pieces of whole records.
+"""Delimited files of any size, which no task ever holds whole.
 
-A task that starts in the middle of a file cannot know whether it starts inside a quoted field. So
-each slab of lines is examined under both assumptions, and a running calculation over those
-one-row verdicts settles which is true. The open record at the start of a slab then moves to the
-piece before it. Every piece gets a copy of the header and reads like a small file.
+Such a file arrives as slabs: rows of whole lines in ``file_bytes``, ordered by ``slab``. A task
+cannot know whether its slab starts inside a quoted field. So each slab is examined under both
+assumptions, and a running calculation over those one-row results settles which is true. The open
+record at the start of a slab then moves to the one before it, which gives pieces of whole records.
+Every piece gets a copy of the header and reads like a small file.
 """
 
 from __future__ import annotations
@@ -25,40 +26,41 @@ from quarterbook.storage import escape_glob, stash
 # Executors get this module's functions with the task, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A file above this size is read as slabs rather than as one value.
+LARGE_FILE_BYTES = 64 * 1024 * 1024
 SLAB_LINES = 10_000
 
 
-def read_pieces(spark: SparkSession, paths: Sequence[str], sep: str | None = None) -> DataFrame:
-    """Per piece: its file's ``uri``, ``piece_no``, ``file_bytes``, and ``is_utf8`` for the whole file.
-
-    Without ``sep``, each file's separator is detected. A file that ends inside a quoted field is
-    given as a lone opening quote, which is just as unreadable.
-    """
-    slabs = _read_slabs(spark, paths)
-    slabs = lookup_join(slabs, _dialects(slabs, sep), ["uri"])
-    pieces = stash(_join_open_records(lookup_join(slabs, _quote_states(slabs), ["uri", "slab"])))
-    headers = pieces.filter("piece_no = 1").select("uri", syntax.first_record("text", with_end=True).alias("header"))
-    content = """CASE WHEN is_cut_off THEN '"' WHEN piece_no = 1 THEN text ELSE header || text END"""
-    return lookup_join(pieces.filter("piece_no = 1 OR NOT is_cut_off"), headers, ["uri"]).selectExpr(
-        "uri", "piece_no", f"encode({content}, '{LATIN1}') AS file_bytes", "is_utf8"
-    )
-
-
-def _read_slabs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Runs of whole lines, ordered by ``slab``. As Latin-1, their ``text`` holds any bytes unchanged."""
+def read_slabs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Files, identified by ``uri`` and without a byte-order mark, as slabs read by many tasks."""
     lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
-        "binary(value) || X'0A' AS content",
+        "binary(value) || X'0A' AS file_bytes",
     )
-    slabs = lines.mapInArrow(_join_lines, lines.schema).selectExpr(
-        "uri",
-        "struct(split, place) AS slab",
-        "is_valid_utf8(string(content)) AS is_valid",
-        f"decode(content, '{LATIN1}') AS text",
+    slabs = lines.mapInArrow(_join_lines, lines.schema)
+    return stash(slabs.selectExpr("uri", "struct(split, place) AS slab", "file_bytes"))
+
+
+def slabs_to_pieces(slabs: DataFrame, key: Sequence[str], sep: str | None = None) -> DataFrame:
+    """Per piece: its file's ``key``, ``piece_no``, ``file_bytes``, and ``is_utf8`` for the whole file.
+
+    The slabs should be stored, as they are read several times. Without ``sep``, each file's
+    separator is detected. A file that ends inside a quoted field is given as a lone opening quote,
+    which is just as unreadable.
+    """
+    # As Latin-1, the text holds any bytes unchanged.
+    texts = slabs.selectExpr(
+        *key, "slab", f"decode(file_bytes, '{LATIN1}') AS text", "is_valid_utf8(string(file_bytes)) AS is_valid"
+    )
+    texts = lookup_join(texts, _dialects(texts, key, sep), key)
+    pieces = stash(_join_open_records(lookup_join(texts, _quote_states(texts, key), [*key, "slab"]), key))
+    headers = pieces.filter("piece_no = 1").select(*key, syntax.first_record("text", with_end=True).alias("header"))
+    content = """CASE WHEN is_cut_off THEN '"' WHEN piece_no = 1 THEN text ELSE header || text END"""
+    return lookup_join(pieces.filter("piece_no = 1 OR NOT is_cut_off"), headers, key).selectExpr(
+        *key, "piece_no", f"encode({content}, '{LATIN1}') AS file_bytes", "is_utf8"
     )
-    return stash(slabs)
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,57 +70,58 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for column in ("uri", "split"):
             starts.update(pc.run_end_encode(batch[column]).run_ends.to_pylist())
         offsets = pa.array(sorted(starts), pa.int32())
-        contents = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["content"]), b"")
-        yield batch.drop_columns("content").take(offsets[:-1]).append_column("content", contents)
+        contents = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["file_bytes"]), b"")
+        yield batch.drop_columns("file_bytes").take(offsets[:-1]).append_column("file_bytes", contents)
 
 
-def _dialects(slabs: DataFrame, sep: str | None) -> DataFrame:
+def _dialects(texts: DataFrame, key: Sequence[str], sep: str | None) -> DataFrame:
     """Per file: its separator, whether it is all UTF-8, and the slab in which its header starts."""
-    lines = slabs.select("uri", "slab", "is_valid", syntax.first_line("text").alias("line"))
-    files = lines.groupBy("uri").agg(
-        F.expr("every(is_valid) AS is_utf8"), F.expr("min(if(line != '', struct(slab, line), NULL)) AS header")
+    lines = texts.select(*key, "slab", "is_valid", syntax.first_line("text").alias("line"))
+    files = lines.groupBy(*key).agg(
+        F.expr("every(is_valid) AS is_utf8"), F.expr("min(struct(line = '' AS is_blank, slab, line)) AS header")
     )
     separator = F.lit(sep) if sep else F.coalesce(syntax.separator_of("header.line"), F.lit(","))
-    return files.select("uri", "is_utf8", F.expr("header.slab AS header_slab"), separator.alias("sep"))
+    return files.select(*key, "is_utf8", F.expr("header.slab AS header_slab"), separator.alias("sep"))
 
 
-def _quote_states(slabs: DataFrame) -> DataFrame:
+def _quote_states(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per slab: how many leading characters are ``carried`` over, and its last ``piece_no``.
 
     A slab either keeps the state it starts in, flips it, or ends in one state whatever its start.
     The true state is thus that of the last deciding slab, flipped once for each flip since.
     """
     reopened = F.expr("""'"' || text""")
-    verdicts = slabs.filter("slab >= header_slab").select(
-        "uri",
+    outcomes = texts.filter("slab >= header_slab").select(
+        *key,
         "slab",
         F.length("text").alias("size"),
         (F.length(syntax.first_record(reopened, with_end=True)) - 1).alias("to_record_end"),
         (~syntax.ends_outside_quotes("text")).alias("opens"),
         (~syntax.ends_outside_quotes(reopened)).alias("stays_open"),
     )
-    file = Window.partitionBy("uri").orderBy("slab")
+    file = Window.partitionBy(*key).orderBy("slab")
     whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     decided = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True).over(file)
     return (
-        verdicts.withColumn("flips", F.expr("count_if(opens AND NOT stays_open)").over(file))
+        outcomes.withColumn("flips", F.expr("count_if(opens AND NOT stays_open)").over(file))
         .withColumn("ends_open", (F.coalesce(decided, F.lit(0)) + F.col("flips")) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", default=False).over(file))
         .withColumn("carried", F.expr("if(starts_open, if(to_record_end > 0, to_record_end, size), 0)"))
         .withColumn("piece_no", F.expr("count_if(carried < size)").over(file))
         .withColumn("is_cut_off", F.last("ends_open").over(whole_file))
-        .select("uri", "slab", "carried", "piece_no", "is_cut_off")
+        .select(*key, "slab", "carried", "piece_no", "is_cut_off")
     )
 
 
-def _join_open_records(slabs: DataFrame) -> DataFrame:
+def _join_open_records(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Group the slabs into pieces. A slab that lies wholly inside one record starts no piece."""
     halves = """
         stack(2, piece_no - int(carried < length(text)), left(text, carried),
-                 piece_no, substring(text, carried + 1)) AS (piece, half)"""
+                 piece_no, substring(text, carried + 1)) AS (piece_no, half)"""
+    traits = [*key, "sep", "is_utf8", "is_cut_off"]
     return (
-        slabs.selectExpr("uri", "slab", "sep", "is_utf8", "is_cut_off", halves)
+        texts.selectExpr(*traits, "slab", halves)
         .filter("half != ''")
-        .groupBy("uri", "sep", "is_utf8", "is_cut_off", F.expr("piece AS piece_no"))
+        .groupBy(*traits, "piece_no")
         .agg(F.expr("concat_ws('', sort_array(collect_list(struct(slab, half))).half) AS text"))
     )

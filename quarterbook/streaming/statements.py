@@ -11,7 +11,7 @@ from quarterbook.operators.rows import keep_last
 from quarterbook.sinks.merged import MergedTable, later_merge_wins
 from quarterbook.sinks.outputs import Outputs
 from quarterbook.sources import statements
-from quarterbook.sources.archives import corrupt_archives, unpack_archives
+from quarterbook.sources.archives import corrupt_archives, member_files, unpack_archives
 from quarterbook.sources.tables import read_table, stream_table
 from quarterbook.streaming.runner import drain
 
@@ -79,8 +79,8 @@ def stream_consolidate_archives(
     def consolidate(batch_name: str, batch: DataFrame) -> None:
         corrupt.merge(batch_name, corrupt_archives(batch))
         downloads.merge(batch_name, _newest_downloads(batch.filter("error IS NULL")))
-        members = still_counting(batch.filter("member IS NOT NULL"))
-        claims = statements.claims_from_files(members, ("archive_id", "url", "member"), path="member")
+        key = ("archive_id", "url", "member")
+        claims = statements.claims_from_files(still_counting(member_files(batch, key)), key, path="member")
         ledger.merge(batch_name, enrich_with_registry(claims, entities, costly_rows=True))
 
     drain(unpacked, outputs, consolidate)

@@ -10,7 +10,6 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     session = build_session(
         "local[*]",
         {

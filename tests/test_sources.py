@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarterbook.sources import archives, delimited, folders, large_files, listings, statements
+from quarterbook.storage import stash
 from tests import by_hand, support
 from tests.awkward import zipped
 from tests.support import assert_same_rows, frame, money, tuples
@@ -162,15 +163,38 @@ def test_a_folder_tree_is_read_like_a_table_of_files(spark, tmp_path):
     assert tuples(archives.member_lines(unpacked)) == [(1, "m.csv", 1, "inside")]
 
 
-@pytest.mark.parametrize("slab_lines", [1, 3])
-def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, monkeypatch, slab_lines):
-    draw = random.Random(slab_lines)
+def tangled_files(seed):
+    """Files whose quoted fields span many lines, in both encodings; some end inside quotes."""
+    draw = random.Random(seed)
     bodies = [b"".join(draw.choices(PIECES[: draw.choice([-2, None])], k=150)) + b"\n" for _ in range(40)]
     starts = [b"a;b;c\n", b'\n\n\n\n"a\n\n\n\n",b\r\n', by_hand.BOM + b"a,b\n", b""]
-    contents = [draw.choice(starts) + body for body in bodies] + [b"a;b\n" + b'1;"two\nlines"\n' * 40, b"a;b\n1\n"]
+    special = [b"a;b\n" + b'1;"two\nlines"\n' * 40, b"a;b\n1\n", b"\n" * 30]
+    return [draw.choice(starts) + body for body in bodies] + special
+
+
+def test_large_members_read_in_slabs_equal_members_read_whole(spark, monkeypatch):
+    monkeypatch.setattr(archives, "LARGE_FILE_BYTES", 10)
+    monkeypatch.setattr(archives, "SLAB_BYTES", 7)
+    contents = [content.removeprefix(by_hand.BOM) for content in tangled_files(2)]
+    contents.append(by_hand.BOM + b"a;b\n" * 9 + b"\r")
+    unpacked = stash(archives_of(spark, [zipped([("a.csv", content)]) for content in contents]))
+    assert unpacked.count() > 10 * len(contents)
+
+    def numbered(split):
+        return [(at, n, item) for at, content in enumerate(contents) for n, item in enumerate(split(content), 1)]
+
+    assert_same_rows(archives.member_lines(unpacked).drop("member"), numbered(by_hand.physical_lines))
+    blocks = statements.open_statements(archives.member_files(unpacked, ["archive_id"]), ["archive_id"])
+    assert_same_rows(delimited.read_fields(blocks, ["archive_id"]), numbered(lambda content: by_hand.read(content)[1]))
+    assert tuples(archives.screen_archives(unpacked).select("n_members").distinct()) == [(1,)]
+
+
+@pytest.mark.parametrize("slab_lines", [1, 3])
+def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, monkeypatch, slab_lines):
+    contents = tangled_files(slab_lines)
     for number, content in enumerate(contents):
         (tmp_path / f"{number:02d} [ç].csv").write_bytes(content)
-    monkeypatch.setattr(folders, "LARGE_FILE_BYTES", 10)
+    monkeypatch.setattr(large_files, "LARGE_FILE_BYTES", 10)
     monkeypatch.setattr(large_files, "SLAB_LINES", slab_lines)
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
         pieces = folders.read_files(spark, str(tmp_path))
@@ -181,6 +205,9 @@ def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, monkeypatc
         lambda files: statements.screen_statements(files).drop("file_path"),
     ):
         assert_same_rows(read(pieces), read(whole))
+    lines = folders.scan_files_recursive(spark, str(tmp_path)).selectExpr("int(left(file_name, 2))", "line_no", "line")
+    plain = (by_hand.physical_lines(content.removeprefix(by_hand.BOM)) for content in contents)
+    assert_same_rows(lines, [(at, n, line) for at, texts in enumerate(plain) for n, line in enumerate(texts, 1)])
 
 
 def test_files_that_an_ascii_locale_would_hide_are_an_error(spark, tmp_path):
