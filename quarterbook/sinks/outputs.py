@@ -71,14 +71,14 @@ class Outputs:
     def write_periods(self, name: str, facts: DataFrame, keep_others: bool = False) -> DataFrame:
         """Write facts with a folder per period, and return the whole stored table.
 
-        With ``keep_others``, only the periods that occur in the facts are replaced. Rebalancing
-        splits a large period over many tasks and joins small ones. Sorting by operator lets a
-        reader of one operator skip most of each file.
+        With ``keep_others``, only the periods that occur in the facts are replaced. The facts are
+        not shuffled by period, which would give a large one to a single task; each task writes its
+        own rows. Sorting them by operator lets a reader of one operator skip most of each file.
         """
         quarter = F.col("ref_quarter")
         # Odd labels make poor folder names: they may be empty, very long, or differ only in case.
         key = F.when(quarter.isin(*QUARTERS), quarter).otherwise(F.concat(F.lit("other-"), F.md5(quarter)))
-        keyed = facts.withColumn("quarter_key", key).hint("rebalance", *PERIOD_PARTITIONS)
+        keyed = facts.withColumn("quarter_key", key)
         writer = keyed.sortWithinPartitions(*PERIOD_PARTITIONS, "entity_id").write.partitionBy(*PERIOD_PARTITIONS)
         with self._publishing(name, depth=len(PERIOD_PARTITIONS) if keep_others and self.has(name) else 0) as path:
             writer.parquet(path)

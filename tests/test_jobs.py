@@ -284,6 +284,12 @@ def test_the_warehouse_can_be_loaded_twice_and_one_period_replaced(spark, awkwar
     } == {("ref_year=2025", "quarter_key=1T")}
 
 
+def test_a_large_period_is_written_by_many_tasks(spark, tmp_path):
+    one_period = spark.range(0, 600, 1, 6).selectExpr("id AS entity_id", "2025 AS ref_year", "'1T' AS ref_quarter")
+    assert_same_rows(Outputs(spark, str(tmp_path)).write_periods("facts", one_period), one_period)
+    assert len(files_below(tmp_path)) == 6
+
+
 def test_reloading_leaves_other_periods_untouched(spark, tmp_path):
     ledger = ledger_rows({"ref_quarter": "1T"}, {"ref_quarter": "2T"}, {"ref_quarter": "2t"})
     line = {"delivery_id": 1, "file_name": "2T2025.csv", "reg_ans": "9", "descricao": "evento", "vl_saldo_final": "5"}
