@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import broadcast_limit, estimated_bytes, measured_bytes
+from quarterbook.operators.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
 from quarterbook.storage import materialize
 
 # No more keys than this are ever treated as hot, whatever the size of the data.
 MAX_HOT_KEYS = 5_000
 
+# Fewer rows than this cannot hold up a task, however large their share is.
+MIN_HOT_ROWS = 200
+
 
 def lookup_join(
     rows: DataFrame,
@@ -21,18 +24,17 @@ def lookup_join(
     how: str = "inner",
     null_safe: bool = False,
     costly_rows: bool = False,
-    limit: int | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a lookup table that has few rows per key.
 
-    The lookup is broadcast only when its size, estimated or else measured, is within ``limit`` bytes,
-    by default ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, the hot keys are salted. Adaptive
-    skew splitting is no substitute, as it passes over a join whose lookup side ends in an aggregation.
+    The lookup is broadcast only when its size, estimated or else measured, is within
+    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, the hot keys are salted. Adaptive skew
+    splitting is no substitute, as it passes over a join whose lookup side ends in an aggregation.
 
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, a null key matches null.
     Salting reads the rows twice; ``costly_rows`` has them stored first, should it come to that.
     """
-    limit = limit or broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession)
     fits = limit > 0 and estimated_bytes(lookup) <= limit
     if limit > 0 and not fits:
         lookup = materialize(lookup)
@@ -47,17 +49,15 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that deals the rows of each hot key evenly over all partitions.
 
-    One pass of a fixed-size sketch over the key columns finds every key, null included, that would
-    overfill a partition. Only the lookup rows of those keys are copied. A hot row's salt follows
-    from its ids and its input partition. That also splits identical rows, and it does not depend
-    on row order, so a task that is run again sends its rows to the same places.
+    Only the lookup rows of those keys are copied, and without a hot key it is a plain join. A hot
+    row's salt follows from its ids and its input partition. That also splits identical rows, and it
+    does not depend on row order, so a task that is run again sends its rows to the same places.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal values of different types hash differently, so both sides hash in the types of the rows.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    support = 1 / min(4 * partitions, MAX_HOT_KEYS)
-    is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], support).first()[0])
-    home = F.pmod(key, partitions).cast("int")
+    is_hot = hot_key_test(rows, on)
+    if is_hot is None:
+        return equi_join(rows, lookup, on, how, null_safe)
+    partitions = shuffle_partitions(rows.sparkSession)
+    home = F.pmod(_key_hash(rows, on), partitions).cast("int")
     ids = F.hash(home, *(name for name, kind in rows.dtypes if kind == "bigint")) % partitions
     salt = F.when(is_hot, F.pmod(ids + F.spark_partition_id(), partitions)).otherwise(home)
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
@@ -66,6 +66,18 @@ def salted_join(
     return _join(salted, copied.hint("merge"), on, how, null_safe, F.expr("_salt = _copy")).drop("_salt", "_copy")
 
 
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition for the keys, null included, that would overfill a partition; None if there are none.
+
+    The counts are exact. A hot key holds a fixed share of the rows, which bounds how many there are.
+    """
+    shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    counts = rows.groupBy(_key_hash(rows, key).alias("key")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    hot = counts.filter((F.col("count") >= MIN_HOT_ROWS) & (F.col("count") * shares >= total)).collect()
+    return _key_hash(rows, key).isin([row.key for row in hot]) if hot else None
+
+
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
@@ -73,6 +85,11 @@ def equi_join(
     return _join(left, right, on, how, null_safe)
 
 
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Equal values of different types hash differently, so both sides of a join hash in the types of the rows."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool, also: Column | None = None
 ) -> DataFrame:

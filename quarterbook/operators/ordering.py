@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.operators.joins import equi_join, lookup_join
+from quarterbook.operators.joins import equi_join, hot_key_test
 from quarterbook.storage import materialize
 
 
@@ -26,13 +26,15 @@ def number_rows(
     """Number the rows from 1 without gaps, overall or within each group.
 
     ``order`` should leave no ties. With ``count_name``, the size of the row's group is added too.
+    Ordinary groups are numbered by a window, and only the hot ones are cut into slices.
     """
-    sliced = _ordered_slices(rows, [*within, *order])
-    runs = sliced.groupBy("_slice", *within).agg(F.expr("count(*) AS _n"), F.expr("min(_place) AS _first"))
-    shifted = _shift_groups(sliced, runs, within) if within else _shift_slices(sliced, runs)
-    counts = [f"_count AS `{count_name}`"] if count_name else []
-    numbered = shifted.selectExpr("*", f"_place + _shift + 1 AS `{name}`", *counts)
-    return numbered.drop("_slice", "_place", "_shift", "_count")
+    if not within:
+        return _number_in_slices(rows, name, order, within, count_name)
+    is_hot = hot_key_test(rows, within)
+    if is_hot is None:
+        return _number_in_window(rows, name, order, within, count_name)
+    ordinary = _number_in_window(rows.filter(~is_hot), name, order, within, count_name)
+    return ordinary.unionByName(_number_in_slices(rows.filter(is_hot), name, order, within, count_name))
 
 
 def with_previous(
@@ -51,6 +53,26 @@ def with_previous(
     )
 
 
+def _number_in_window(
+    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str], count_name: str | None
+) -> DataFrame:
+    group = Window.partitionBy(*within).orderBy(*order)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = [F.count("*").over(whole).alias(count_name)] if count_name else []
+    return rows.select("*", *counts, F.row_number().over(group).cast("bigint").alias(name))
+
+
+def _number_in_slices(
+    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str], count_name: str | None
+) -> DataFrame:
+    sliced = _ordered_slices(rows, [*within, *order])
+    runs = sliced.groupBy("_slice", *within).agg(F.expr("count(*) AS _n"), F.expr("min(_place) AS _first"))
+    shifted = _shift_groups(sliced, runs, within) if within else _shift_slices(sliced, runs)
+    counts = [f"_count AS `{count_name}`"] if count_name else []
+    numbered = shifted.selectExpr("*", *counts, f"_place + _shift + 1 AS `{name}`")
+    return numbered.drop("_slice", "_place", "_shift", "_count")
+
+
 def _shift_slices(sliced: DataFrame, runs: DataFrame) -> DataFrame:
     """Without groups there is one run per partition, few enough to become a constant of the plan.
 
@@ -65,11 +87,11 @@ def _shift_slices(sliced: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _shift_groups(sliced: DataFrame, runs: DataFrame, within: Sequence[str]) -> DataFrame:
-    """A group has at most one run per slice, so this window is small even for the largest group."""
+    """There are fewer runs than slices and hot groups together, so they are safe to broadcast."""
     group = Window.partitionBy(*within)
     shift = F.sum("_n").over(group.orderBy("_slice")) - F.expr("_n + _first")
     shifts = runs.select("_slice", *within, shift.alias("_shift"), F.sum("_n").over(group).alias("_count"))
-    return lookup_join(sliced, shifts, ["_slice", *within], null_safe=True)
+    return equi_join(sliced, F.broadcast(shifts), ["_slice", *within], null_safe=True)
 
 
 def _last_before(value: str, within: Sequence[str], order: str) -> Column:

@@ -15,6 +15,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The estimate by which Spark itself decides to broadcast a join side."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -126,7 +126,7 @@ def _split_large(files: DataFrame, reshape: Callable[[DataFrame], DataFrame] = l
 def _numbered(files: DataFrame, listing: DataFrame) -> DataFrame:
     """Add ``file_id`` in the order of the paths. Only the listing is sorted, not the contents."""
     ids = number_rows(listing.select("file_path"), "file_id", ["file_path"])
-    return lookup_join(files, ids, ["file_path"], limit=LISTING_BROADCAST_BYTES)
+    return lookup_join(files, ids, ["file_path"])
 
 
 def _require(spark: SparkSession, path: str) -> None:

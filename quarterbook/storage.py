@@ -9,12 +9,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A reading task holds one row group in memory, and cannot share one with another task.
+STASH_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
 
 
@@ -50,9 +56,34 @@ def stash(rows: DataFrame) -> DataFrame:
 
     Spark takes exploded rows for as small as their source, and might broadcast them.
     """
-    path = output_folder(rows.sparkSession, None, "stash")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return _store(rows, output_folder(rows.sparkSession, None, "stash"))
+
+
+class Scratch:
+    """Tables that a job needs only while it runs, in a new folder of the shared storage."""
+
+    def __init__(self, spark: SparkSession):
+        self.folder = output_folder(spark, None, "scratch")
+
+    def stash(self, rows: DataFrame) -> DataFrame:
+        return _store(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """Keep the disk use of a job of many steps near that of its largest step.
+
+    Within the block, a query's shuffle files are released as soon as it ends. Afterwards the
+    folder that was made for the block is removed, so nothing may read its tables any more.
+    """
+    tables, cleanup = Scratch(spark), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield tables
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        file_system, location = _locate(spark, tables.folder)
+        file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -76,8 +107,17 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
+    create_file(spark, path, b"")
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it exists."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -110,6 +150,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    # Row sizes are checked from the first row on, since one value may be a packed block of megabytes.
+    options = {"parquet.block.size": STASH_ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

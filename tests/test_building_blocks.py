@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quarterbook import storage
 from quarterbook.operators import joins, ordering, rows
 from quarterbook.operators.graph import connected_components
 from quarterbook.operators.similarity import similar_pairs
@@ -43,6 +44,25 @@ def test_hot_and_null_keys_are_spread_even_when_rows_are_identical(spark, as_if_
     assert largest_task_share(joins.lookup_join(skewed.select("key"), lookup, ["key"], "left")) < 0.15
 
 
+def test_unique_keys_are_not_salted(spark, as_if_large):
+    table, lookup = spark.range(50_000).toDF("key"), spark.range(1000).selectExpr("id AS key", "id AS value")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert joins.hot_key_test(table, ["key"]) is None
+        assert "_salt" not in joins.lookup_join(table, lookup, ["key"])._jdf.queryExecution().toString()
+
+
+def test_only_keys_with_a_large_share_are_hot(skewed):
+    assert_same_rows(skewed.filter(joins.hot_key_test(skewed, ["key"])).select("key").distinct(), [(0,), (None,)])
+
+
+def test_scratch_tables_go_with_their_block_and_results_stay(spark):
+    with storage.scratch(spark) as work:
+        result = storage.stash(work.stash(spark.range(100).repartition(3)).groupBy().count())
+        assert storage.exists(spark, work.folder)
+    assert not storage.exists(spark, work.folder)
+    assert tuples(result) == [(100,)]
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, skewed):
     def lookup(n_keys):
         return spark.range(50_000).groupBy((F.col("id") % n_keys).alias("key")).count()
