@@ -115,7 +115,8 @@ def score_documents(
             model = replace(model, weights=(*model.weights, _maximise_likelihood(table)))
 
         schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-        return storage.stash(gram_counts.with_counts(blocks, union_all(answers), count_type, model.score, schema)), model
+        scores = gram_counts.with_counts(blocks, union_all(answers), count_type, model.score, schema)
+        return storage.stash(scores), model
 
 
 def _contexts(block: Block, counts: list[np.ndarray], n_tokens: np.ndarray, n_docs: int) -> list[np.ndarray]:

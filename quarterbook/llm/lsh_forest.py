@@ -78,8 +78,9 @@ class Forest:
         The tries are cut into ranges of even size, also within a crowded node.
         """
         label = f"substring(labels, tree * {2 * (self.max_depth + 1)} + 1, {2 * (depth + 1)}) AS label"
-        entries = signed.withColumn("tree", F.expr(f"explode(sequence(0, {self.trees - 1}))"))
-        tries = entries.selectExpr(label, "key", "size").repartitionByRange("label", "key").sortWithinPartitions("label")
+        trees = F.expr(f"explode(sequence(0, {self.trees - 1}))")
+        entries = signed.withColumn("tree", trees).selectExpr(label, "key", "size")
+        tries = entries.repartitionByRange("label", "key").sortWithinPartitions("label")
         return map_batches(tries, _climb, "key bigint, size bigint, node bigint", depth=depth)
 
 

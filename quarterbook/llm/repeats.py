@@ -77,7 +77,8 @@ def _cut(rows: DataFrame, window: int, bucket_runs: int, whole_characters: bool)
         F.expr("binary(coalesce(doc.text, '')) AS text"),
     )
     marked = texts.join(_repeated_spans(texts, window, bucket_runs), "key", "left").drop("key")
-    schema = marked.selectExpr("doc", "is_null", "0L AS n_bytes", f"cast(NULL AS {_SPANS}) AS spans", "text AS kept").schema
+    added = ["0L AS n_bytes", f"cast(NULL AS {_SPANS}) AS spans", "text AS kept"]
+    schema = marked.selectExpr("doc", "is_null", *added).schema
     return map_batches(marked, _cut_spans, schema, whole_characters=whole_characters)
 
 

@@ -36,7 +36,9 @@ def window_anchors(data: np.ndarray, window: int, slack: int) -> tuple[np.ndarra
     return anchors, small[~arrays.opens_run(small)]
 
 
-def equal_windows(data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_windows(
+    data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` within their ``buckets``, through ``depth`` bytes and no further.
 
     Each pass takes the next most significant digit and splits the buckets by it. A suffix that is

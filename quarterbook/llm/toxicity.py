@@ -2,8 +2,8 @@
 
 Lexicons and patterns vote on every training document. A generative label model learns from their
 agreements how accurate and how correlated they are, and turns the votes into posterior labels. A
-linear classifier over votes and words is then trained on those soft labels. True labels are
-optional: where there are some, they anchor the label model and suggest further lexicons.
+linear classifier over votes, words and stems is then trained on those soft labels. True labels are
+optional: where there are some, they anchor the label model and suggest lexicons for other languages.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +22,28 @@ from quarterbook import storage
 from quarterbook.llm import arrays
 from quarterbook.llm.corpus import bounded_sample
 from quarterbook.llm.label_model import UNKNOWN, LabelModel, fit_label_model
-from quarterbook.llm.tasks import map_batches, slabs
-from quarterbook.llm.voters import VOTERS, Panel, Voter, fired
+from quarterbook.llm.tasks import SLAB_BYTES, map_batches, slabs
+from quarterbook.llm.voters import VOTERS, Hits, Panel, Voter, count_terms, fired
 
 # The label model reads one row per combination of votes, so the number of voters bounds its input.
 MAX_VOTERS = 20
 MINED_LEXICONS = 6
-# A word joins a mined lexicon if it multiplies the odds of toxicity by about 7 or more.
-MIN_MINED_WEIGHT = 2.0
-MAX_WORDS = 256
-RIDGE = 0.05
+# A term joins a mined lexicon if, at full strength, it multiplies the odds of toxicity by about 50.
+MIN_MINED_WEIGHT = 4.0
+# The classifier picks at most MAX_TERMS of the candidates, which must occur in MIN_SUSPECTS suspect texts.
+CANDIDATE_TERMS = 16_384
+MAX_TERMS = 256
+MIN_SUSPECTS = 3
+RIDGE = 0.02
 
 
 class LinearClassifier(NamedTuple):
-    """Log-odds are the ``bias`` plus the weights of the voters that fire and the distinct ``words`` present."""
+    """Log-odds are the ``bias``, plus the weights of the voters that fire, plus the weighted strengths of ``terms``."""
 
     bias: float
     vote_weights: np.ndarray
-    words: np.ndarray
-    word_weights: np.ndarray
+    terms: np.ndarray
+    term_weights: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -52,15 +55,15 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id`` and the probability, from its whole text alone, that it is toxic.
 
-        A null or empty text scores like any text without evidence. Repeated rows and null ids pass
-        through, other columns are ignored, and an empty table gives an empty result.
+        A null or empty text scores like any text without evidence, and equal texts tie. Repeated rows
+        and null ids pass through, other columns are ignored, and an empty table gives an empty result.
         """
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         return map_batches(texts, _score, "doc_id bigint, score double", voters=self.voters, classifier=self.classifier)
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame | None = None, voters: Sequence[Voter] = VOTERS, max_examples: int = 5_000
+    docs: DataFrame, labels: DataFrame | None = None, voters: Sequence[Voter] = VOTERS, max_examples: int = 4_000
 ) -> ToxicityModel:
     """Learn from the texts of ``docs``, and from ``labels`` (``doc_id``, ``toxic``) for those that have one.
 
@@ -74,8 +77,9 @@ def train_toxicity_model(
     labels = texts.selectExpr("doc_id", "0 AS toxic").limit(0) if labels is None else labels
     with storage.scratch(docs.sparkSession) as work:
         truth = work.stash(labels.groupBy("doc_id").agg(F.expr("max(int(int(toxic) != 0)) AS known")))
-        known, votes, words, offsets = _examples(texts, truth, voters, max_examples, work)
-        voters = (*voters, *_mine_lexicons(known, fired(votes, len(voters)), words, offsets))
+        known, votes, hits = _examples(work.stash(_sample(texts, truth, max_examples, work)), voters)
+        mined = _mine_lexicons(known, votes, hits)
+        voters = (*voters, *mined)
         ballots = map_batches(texts, _vote, "doc_id bigint, votes bigint", voters=voters)
         tally = _with_known(ballots, truth).groupBy("votes", "known").count().toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("known", "ascending")])
@@ -85,62 +89,81 @@ def train_toxicity_model(
         tally["known"].to_numpy(),
         np.array([voter.label for voter in voters]),
     )
-    votes = fired(votes | Panel(voters).word_votes(words, offsets), len(voters))
-    classifier = _fit_classifier(label_model.posterior(votes, known), votes, words, offsets)
-    return ToxicityModel(voters, label_model, classifier)
+    votes = np.column_stack([votes, *(voter.fires(hits) for voter in mined)])
+    return ToxicityModel(voters, label_model, _fit_classifier(label_model.posterior(votes, known), votes, hits))
 
 
 def _with_known(rows: DataFrame, truth: DataFrame) -> DataFrame:
     return rows.join(truth, "doc_id", "left").fillna({"known": UNKNOWN})
 
 
-def _examples(
-    texts: DataFrame, truth: DataFrame, voters: Sequence[Voter], size: int, work: storage.Scratch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's known labels, its votes, and its documents' distinct words with their offsets."""
+def _sample(texts: DataFrame, truth: DataFrame, size: int, work: storage.Scratch) -> DataFrame:
+    """The ids are drawn first and broadcast, so that no other text is shuffled."""
     ids = work.stash(_with_known(texts.select("doc_id").dropna().distinct(), truth))
     labelled = bounded_sample(ids.filter(F.col("known") != UNKNOWN), size, "doc_id")
     unlabelled = bounded_sample(ids.filter(F.col("known") == UNKNOWN), size, "doc_id")
     drawn = texts.join(F.broadcast(labelled.union(unlabelled)), "doc_id")
-    examples = map_batches(drawn, _describe, "doc_id bigint, known int, votes bigint, words binary", voters=voters)
-    sample = examples.orderBy("doc_id", "words").limit(2 * size).toArrow()
-    sample = sample.group_by(["known", "votes", "words"], use_threads=False).aggregate([])
-    return sample["known"].to_numpy(), sample["votes"].to_numpy(), *arrays.from_binary(sample["words"], np.uint64)
+    one_per_id = drawn.groupBy("doc_id", "known").agg(F.expr("min(text) AS text"))
+    return one_per_id.groupBy("text").agg(F.expr("min(doc_id) AS doc_id"), F.expr("max(known) AS known"))
 
 
-def _mine_lexicons(known: np.ndarray, votes: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> list[Voter]:
-    """Lexicons of the words that explain true labels which the given voters do not, grouped by strength."""
-    has_label, sizes = known != UNKNOWN, np.diff(offsets)
-    fitted = _fit_classifier(
-        known[has_label], votes[has_label], words[np.repeat(has_label, sizes)], arrays.offsets_of(sizes[has_label])
-    )
-    strong = fitted.words[np.argsort(-fitted.word_weights)][: np.count_nonzero(fitted.word_weights >= MIN_MINED_WEIGHT)]
-    groups = (group for group in np.array_split(strong, MINED_LEXICONS) if len(group))
-    return [Voter(f"mined_{number}", words=tuple(group.tolist())) for number, group in enumerate(groups, 1)]
+def _examples(sample: DataFrame, voters: Sequence[Voter]) -> tuple[np.ndarray, np.ndarray, Hits]:
+    """The sample's known labels, its votes, and its hits of the terms that lean most towards suspect texts."""
+    schema = "term bigint, suspects bigint, in_suspects double, in_all double, squares double"
+    sums = map_batches(sample, _term_sums, schema, voters=voters).groupBy("term").sum()
+    base_rate = sums.agg(F.try_divide(F.sum("sum(in_suspects)"), F.sum("sum(in_all)"))).scalar()
+    leaning = (F.col("sum(in_suspects)") - base_rate * F.col("sum(in_all)")) / F.sqrt(F.col("sum(squares)") + 1)
+    ranked = sums.filter(F.col("sum(suspects)") >= MIN_SUSPECTS).select(F.round(-leaning, 6).alias("rank"), "term")
+    candidates = ranked.orderBy("rank", "term").limit(CANDIDATE_TERMS).toArrow()["term"].to_numpy().view(np.uint64)
+
+    panel = Panel(voters, candidates)
+    schema = "doc_id bigint, known int, votes bigint, n_words bigint, terms array<int>, counts array<int>"
+    rows = map_batches(sample, _describe, schema, panel=panel).toArrow().sort_by("doc_id")
+    doc = arrays.owners(pc.list_value_length(rows["terms"]).to_numpy())
+    term, count = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))
+    hits = Hits(panel.terms, rows["n_words"].to_numpy(), doc, term, count)
+    return rows["known"].to_numpy(), fired(rows["votes"].to_numpy(), len(voters)), hits
 
 
-def _fit_classifier(targets: np.ndarray, votes: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> LinearClassifier:
-    """Logistic regression on the votes, with words added one by one while they explain significantly more.
+def _mine_lexicons(known: np.ndarray, votes: np.ndarray, hits: Hits) -> list[Voter]:
+    """Lexicons of the terms that explain true labels which the given voters do not: all, and in groups.
 
-    With a weight for every word, the noise of thousands of them would swamp a long document's score.
+    A term may also occur harmlessly, so each lexicon fires above the rate that fits the labels best.
+    """
+    fitted = _fit_classifier(known, votes, hits)
+    strong, lexicons = fitted.terms[fitted.term_weights >= MIN_MINED_WEIGHT].tolist(), []
+    groups = [strong, *(strong[start :: MINED_LEXICONS - 1] for start in range(MINED_LEXICONS - 1))]
+    for number, terms in enumerate(dict.fromkeys(map(tuple, filter(None, groups))), 1):
+        rates, place = np.unique(np.append(hits.rate(terms)[known != UNKNOWN], 0), return_inverse=True)
+        errors = np.cumsum(np.bincount(place[:-1], 2 * known[known != UNKNOWN] - 1, len(rates)))
+        cut = errors[:-1].argmin()
+        lexicons.append(Voter(f"mined_{number}", terms=terms, min_rate=float(rates[cut : cut + 2].mean())))
+    return lexicons
+
+
+def _fit_classifier(targets: np.ndarray, votes: np.ndarray, hits: Hits) -> LinearClassifier:
+    """Logistic regression on the votes, with terms added one by one while they explain significantly more.
+
+    With a weight for every term, the noise of thousands of them would swamp a long document's score.
+    Examples whose target is UNKNOWN are left out.
     """
-    vocabulary, codes = np.unique(words, return_inverse=True)
-    doc, chosen = arrays.owners(np.diff(offsets)), []
-    # An imagined clean document without evidence settles the bias when there is nothing else to go by.
+    # An imagined clean text without evidence settles the bias when there is nothing else to go by.
     design = np.column_stack([np.ones(len(targets) + 1), np.vstack([votes, np.zeros(votes.shape[1])])])
-    targets, weights = np.append(targets, 0.0), np.zeros(design.shape[1])
+    targets, weights, n_dense = np.append(targets, 0.0), np.zeros(design.shape[1]), design.shape[1]
+    is_used, strength, chosen = targets != UNKNOWN, hits.strength(), []
     while True:
-        weights = _minimise_log_loss(design, targets, weights)
+        weights = _minimise_log_loss(design[is_used], targets[is_used], weights)
         chances = _sigmoid(design @ weights)
-        slope = np.bincount(codes, (targets - chances)[doc], len(vocabulary))
-        evidence = slope**2 / (np.bincount(codes, (chances * (1 - chances))[doc], len(vocabulary)) + 1)
+        errors, variances = (targets - chances) * is_used, chances * (1 - chances) * is_used
+        slope = np.bincount(hits.term, errors[hits.doc] * strength, len(hits.terms))
+        evidence = slope**2 / (np.bincount(hits.term, variances[hits.doc] * strength**2, len(hits.terms)) + 0.1)
         evidence[chosen] = 0
-        # The best of so many words reaches about twice the logarithm of their number by chance.
-        if len(chosen) == MAX_WORDS or evidence.max(initial=0) <= 2 * np.log(len(vocabulary) + 2):
-            n_dense = 1 + votes.shape[1]
-            return LinearClassifier(weights[0], weights[1:n_dense], vocabulary[chosen], weights[n_dense:])
+        # The best of so many candidates reaches about twice the logarithm of their number by chance.
+        if len(chosen) == MAX_TERMS or evidence.max(initial=0) <= 2 * np.log(CANDIDATE_TERMS):
+            return LinearClassifier(weights[0], weights[1:n_dense], hits.terms.to_numpy()[chosen], weights[n_dense:])
         chosen.append(evidence.argmax())
-        design = np.column_stack([design, np.bincount(doc[codes == chosen[-1]], minlength=len(design))])
+        is_its = hits.term == chosen[-1]
+        design = np.column_stack([design, np.bincount(hits.doc[is_its], strength[is_its], len(design))])
         weights = np.append(weights, 0.0)
 
 
@@ -168,26 +191,44 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _vote(batches: Iterator[pa.RecordBatch], voters: Sequence[Voter]) -> Iterator[pa.RecordBatch]:
     panel = Panel(voters)
-    for slab in slabs(batches):
+    for slab in slabs(batches, 4 * SLAB_BYTES):
         yield pa.record_batch({"doc_id": slab["doc_id"], "votes": panel.read(slab["text"])[0]})
 
 
-def _describe(batches: Iterator[pa.RecordBatch], voters: Sequence[Voter]) -> Iterator[pa.RecordBatch]:
-    panel = Panel(voters)
+def _term_sums(batches: Iterator[pa.RecordBatch], voters: Sequence[Voter]) -> Iterator[pa.RecordBatch]:
+    """Sums of each term's strength. A text is suspect by its label or, without one, by a majority of votes."""
+    panel, signs = Panel(voters), np.array([2 * voter.label - 1 for voter in voters])
+    for slab in slabs(batches, 4 * SLAB_BYTES):
+        known, hits = slab["known"].to_numpy(), count_terms(slab["text"])
+        is_outvoted = fired(panel.read(slab["text"])[0], len(voters)) @ signs > 0
+        suspect, strength = np.where(known == UNKNOWN, is_outvoted, known)[hits.doc], hits.strength()
+        yield pa.record_batch(
+            {
+                "term": hits.terms.to_numpy().view(np.int64),
+                "suspects": np.bincount(hits.term, suspect).astype(np.int64),
+                "in_suspects": np.bincount(hits.term, suspect * strength).astype(float),
+                "in_all": np.bincount(hits.term, strength).astype(float),
+                "squares": np.bincount(hits.term, strength**2).astype(float),
+            }
+        )
+
+
+def _describe(batches: Iterator[pa.RecordBatch], panel: Panel) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
-        votes, words, offsets = panel.read(slab["text"])
-        distinct = [np.sort(pd.unique(own)).tobytes() for own in np.split(words, offsets[1:-1])]
-        yield pa.record_batch({"doc_id": slab["doc_id"], "known": slab["known"], "votes": votes, "words": distinct})
+        votes, hits = panel.read(slab["text"])
+        offsets = np.searchsorted(hits.doc, np.arange(len(slab) + 1))
+        terms, counts = (arrays.to_lists(values.astype(np.int32), offsets) for values in (hits.term, hits.count))
+        described = {"votes": votes, "n_words": hits.n_words, "terms": terms, "counts": counts}
+        yield pa.record_batch({"doc_id": slab["doc_id"], "known": slab["known"], **described})
 
 
 def _score(
     batches: Iterator[pa.RecordBatch], voters: Sequence[Voter], classifier: LinearClassifier
 ) -> Iterator[pa.RecordBatch]:
-    panel, weighted = Panel(voters), pd.Index(classifier.words)
-    for slab in slabs(batches):
-        votes, words, offsets = panel.read(slab["text"])
-        found, present = weighted.get_indexer(words), np.zeros((len(slab), len(weighted)))
-        hits = np.flatnonzero(found >= 0)
-        present[np.searchsorted(offsets, hits, "right") - 1, found[hits]] = 1
-        evidence = fired(votes, len(voters)) @ classifier.vote_weights + present @ classifier.word_weights
-        yield pa.record_batch({"doc_id": slab["doc_id"], "score": _sigmoid(classifier.bias + evidence)})
+    panel = Panel(voters, classifier.terms)
+    term_weights = np.pad(classifier.term_weights, (0, len(panel.terms) - len(classifier.terms)))
+    for slab in slabs(batches, 4 * SLAB_BYTES):
+        votes, hits = panel.read(slab["text"])
+        by_terms = np.bincount(hits.doc, term_weights[hits.term] * hits.strength(), len(slab))
+        logits = classifier.bias + fired(votes, len(voters)) @ classifier.vote_weights + by_terms
+        yield pa.record_batch({"doc_id": slab["doc_id"], "score": _sigmoid(logits)})

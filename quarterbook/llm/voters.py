@@ -1,9 +1,13 @@
-"""Cheap and fallible judges of toxicity. Each one fires on a text or abstains."""
+"""Cheap and fallible judges of toxicity, each of which fires on a text or abstains, and the terms that they read.
+
+A term is a whole word or a stem, the first few bytes of a word, which stands for all its inflections.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,72 +16,107 @@ import pyarrow.compute as pc
 
 from quarterbook.llm.words import ALPHANUMERIC, split_words
 
+STEM_BYTES = range(3, 11)
+
+
+class Hits(NamedTuple):
+    """Text ``doc[i]`` has ``count[i]`` words that match the term hashed as ``terms[term[i]]``."""
+
+    terms: pd.Index
+    n_words: np.ndarray
+    doc: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
+
+    def strength(self) -> np.ndarray:
+        """Counts that saturate as in BM25: about one half where the term makes up one word in a hundred."""
+        return self.count / (self.count + 0.5 + self.n_words[self.doc] / 100)
+
+    def rate(self, terms: Sequence[int]) -> np.ndarray:
+        """Per text, the matches of any of the terms per word."""
+        is_listed = self.terms.isin(np.array(terms, np.uint64))
+        return np.bincount(self.doc, self.count * is_listed[self.term], len(self.n_words)) / np.maximum(self.n_words, 1)
+
+
+def count_terms(texts: pa.Array, terms: pd.Index | None = None) -> Hits:
+    """The hits of the given terms, or of all that the texts have, ordered by text."""
+    words = split_words(texts, ALPHANUMERIC)
+    codes, hashes = pd.factorize(words.hashes())
+    example = np.empty(len(hashes), np.int64)
+    example[codes] = np.arange(len(codes))
+    starts, ends = words.starts[example], words.ends[example]
+    forms = np.zeros((1 + len(STEM_BYTES), len(hashes)), np.uint64)
+    forms[0] = hashes
+    for stems, size in zip(forms[1:], STEM_BYTES):
+        is_long = ends - starts >= size
+        stems[is_long] = ~replace(words, starts=starts[is_long], ends=starts[is_long] + size).hashes()
+    terms = pd.Index(pd.unique(forms[forms != 0])) if terms is None else terms
+    found = np.full(forms.shape, -1)
+    found[forms != 0] = terms.get_indexer(forms[forms != 0])
+    matching = np.flatnonzero((found >= 0).any(axis=0)[codes])
+    term, doc = found[:, codes[matching]], np.searchsorted(words.offsets, matching, "right") - 1
+    pairs, count = np.unique((doc << 32 | term)[term >= 0], return_counts=True)
+    return Hits(terms, words.counts, pairs >> 32, pairs % 2**32, count)
+
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires if a text has one of the hashed ``words`` or matches the RE2 ``pattern``; votes for ``label``."""
+    """Votes for ``label`` if a text matches the RE2 ``pattern``, or has the ``terms`` above ``min_rate`` per word."""
 
     name: str
     label: int = 1
-    words: tuple[int, ...] = ()
+    terms: tuple[int, ...] = ()
+    min_rate: float = 0.0
     pattern: str | None = None
 
+    def fires(self, hits: Hits, texts: pa.Array | None = None) -> np.ndarray:
+        if self.pattern:
+            return pc.match_substring_regex(texts, self.pattern).fill_null(False).to_numpy(zero_copy_only=False)
+        return hits.rate(self.terms) > self.min_rate
+
 
-def lexicon(name: str, words: str, label: int = 1) -> Voter:
-    return Voter(name, label, tuple(split_words(pa.array([words]), ALPHANUMERIC).hashes().tolist()))
+def lexicon(name: str, terms: str, label: int = 1) -> Voter:
+    """A voter from words parted by spaces; one that ends in an asterisk is a stem."""
+    hashes = split_words(pa.array([terms]), ALPHANUMERIC).hashes()
+    is_stem = [term.endswith("*") for term in terms.split()]
+    return Voter(name, label, tuple(np.where(is_stem, ~hashes, hashes).tolist()))
 
 
-# Everyday English terms of abuse and signs of a hostile or a civil tone.
+# Everyday English terms of abuse, and signs of a hostile or a civil tone.
 VOTERS = (
     lexicon(
         "name_calling",
-        "bastard bastards buffoon clown clowns coward cowards creep cretin cretins dimwit fool fools halfwit idiot "
-        "idiots imbecile imbeciles jerk jerks loser losers moron morons nitwit scumbag scumbags",
+        "bastard* buffoon* clown clowns coward* creep cretin* dimwit* fool fools halfwit* idiot* imbecil* jerk jerks "
+        "loser losers moron morons nitwit* scumbag*",
     ),
     lexicon(
         "belittling",
-        "brainless clueless despicable disgusting dumb hideous idiotic ignorant moronic pathetic repulsive "
-        "spineless stupid ugly vile worthless",
+        "brainless clueless despicable disgusting dumb hideous ignorant moronic pathetic repulsive spineless "
+        "stupid* ugly worthless",
     ),
-    lexicon("dehumanising", "cockroaches degenerates filth garbage lowlife parasites scum subhuman trash vermin"),
-    lexicon("profanity", "asshole assholes bitch bitches bullshit crap damn dickhead fuck fucked fucking piss shit"),
+    lexicon("dehumanising", "cockroaches degenerates filth* garbage lowlife* parasites scum subhuman* trash vermin"),
+    lexicon("profanity", "asshole* bitch* bullshit crap damn dickhead* fuck* piss shit"),
     Voter("accusation", pattern=r"(?i)\byou(?:'re| are) (?:such an?|nothing but|so full of|a (?:complete|total))\b"),
     Voter("dismissal", pattern=r"(?i)\b(?:shut up|go to hell|get lost|screw you|nobody likes you|i hate you)\b"),
     Voter("threat", pattern=r"(?i)\b(?:(?:kill|hurt) (?:you|yourself)|drop dead|(?:hope you|deserves? to) die)\b"),
     Voter("masked_word", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|id[1!]ot|idi0t|m0r[o0]n|stup[1!]d)"),
     Voter("shouting", pattern=r"[A-Z]{3,}!* [A-Z]{3,}!!"),
-    lexicon("courtesy", "appreciate congratulations grateful kindly please regards sincerely thank thanks welcome", 0),
-    Voter("formal", 0, pattern=r"(?i)\b(?:according to|for example|et al|in conclusion|licensed under)\b"),
+    lexicon("courtesy", "appreciat* congratul* grateful kindly please regards sincerely thank thanks welcome", 0),
+    Voter("formal", 0, pattern=r"(?i)\b(?:according to|for example|for instance|in conclusion|in summary)\b"),
 )
 
 
 class Panel:
-    """Several voters, who share one pass over the words of a text."""
-
-    def __init__(self, voters: Sequence[Voter]):
-        self._voters, bits = voters, {}
-        for number, voter in enumerate(voters):
-            for word in voter.words:
-                bits[word] = bits.get(word, 0) | 1 << number
-        self._words, self._bits = pd.Index(np.array(list(bits), np.uint64)), np.array(list(bits.values()), np.int64)
-
-    def word_votes(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per text, an integer in which bit i is set if the lexicon of voter i fires."""
-        votes, found = np.zeros(len(offsets) - 1, np.int64), self._words.get_indexer(words)
-        hits = np.flatnonzero(found >= 0)
-        np.bitwise_or.at(votes, np.searchsorted(offsets, hits, "right") - 1, self._bits[found[hits]])
-        return votes
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The votes of lexicons and patterns on each text, and the texts' word hashes and offsets."""
-        words = split_words(texts, ALPHANUMERIC)
-        hashes = words.hashes()
-        votes = self.word_votes(hashes, words.offsets)
-        for number, voter in enumerate(self._voters):
-            if voter.pattern:
-                fires = pc.match_substring_regex(texts, voter.pattern).fill_null(False)
-                votes[fires.to_numpy(zero_copy_only=False)] |= 1 << number
-        return votes, hashes, words.offsets
+    """Several voters, who share one pass over the words of a text with any ``other_terms`` of interest."""
+
+    def __init__(self, voters: Sequence[Voter], other_terms: Sequence[int] = ()):
+        listed = [*other_terms, *(term for voter in voters for term in voter.terms)]
+        self.voters, self.terms = voters, pd.Index(pd.unique(np.array(listed, np.uint64)))
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, Hits]:
+        """Per text an integer whose bit i is set if voter i fires, and the hits, with the other terms first."""
+        hits = count_terms(texts, self.terms)
+        return sum(voter.fires(hits, texts).astype(np.int64) << bit for bit, voter in enumerate(self.voters)), hits
 
 
 def fired(votes: np.ndarray, n_voters: int) -> np.ndarray:
