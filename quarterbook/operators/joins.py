@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
+from quarterbook.operators.sizing import broadcast_limit, fits_broadcast, measured_bytes, shuffle_partitions
 from quarterbook.storage import materialize
 
 # No more keys than this are ever treated as hot, whatever the size of the data.
@@ -34,8 +34,7 @@ def lookup_join(
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, a null key matches null.
     Salting reads the rows twice; ``costly_rows`` has them stored first, should it come to that.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    fits = limit > 0 and estimated_bytes(lookup) <= limit
+    limit, fits = broadcast_limit(rows.sparkSession), fits_broadcast(lookup)
     if limit > 0 and not fits:
         lookup = materialize(lookup)
         fits = measured_bytes(lookup) <= limit
@@ -53,11 +52,10 @@ def salted_join(
     row's salt follows from its ids and its input partition. That also splits identical rows, and it
     does not depend on row order, so a task that is run again sends its rows to the same places.
     """
-    is_hot = hot_key_test(rows, on)
-    if is_hot is None:
+    if not (hot := hot_keys(rows, on)):
         return equi_join(rows, lookup, on, how, null_safe)
-    partitions = shuffle_partitions(rows.sparkSession)
-    home = F.pmod(_key_hash(rows, on), partitions).cast("int")
+    partitions, is_hot = shuffle_partitions(rows.sparkSession), key_hash(rows, on).isin(hot)
+    home = F.pmod(key_hash(rows, on), partitions).cast("int")
     ids = F.hash(home, *(name for name, kind in rows.dtypes if kind == "bigint")) % partitions
     salt = F.when(is_hot, F.pmod(ids + F.spark_partition_id(), partitions)).otherwise(home)
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
@@ -66,16 +64,21 @@ def salted_join(
     return _join(salted, copied.hint("merge"), on, how, null_safe, F.expr("_salt = _copy")).drop("_salt", "_copy")
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition for the keys, null included, that would overfill a partition; None if there are none.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The ``key_hash`` of every key, null included, that would overfill a partition.
 
     The counts are exact. A hot key holds a fixed share of the rows, which bounds how many there are.
     """
     shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    counts = rows.groupBy(_key_hash(rows, key).alias("key")).count()
+    counts = rows.groupBy(key_hash(rows, key).alias("key")).count()
     total = counts.agg(F.sum("count")).scalar()
-    hot = counts.filter((F.col("count") >= MIN_HOT_ROWS) & (F.col("count") * shares >= total)).collect()
-    return _key_hash(rows, key).isin([row.key for row in hot]) if hot else None
+    hot = counts.filter((F.col("count") >= MIN_HOT_ROWS) & (F.col("count") * shares >= total))
+    return [row.key for row in hot.collect()]
+
+
+def key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Equal values of different types hash differently, so both sides of a join hash in the types of the rows."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
 
 
 def equi_join(
@@ -85,11 +88,6 @@ def equi_join(
     return _join(left, right, on, how, null_safe)
 
 
-def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
-    """Equal values of different types hash differently, so both sides of a join hash in the types of the rows."""
-    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-
-
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool, also: Column | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from quarterbook.operators.facts import entity_totals, load_order
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import number_rows
 from quarterbook.operators.rows import keep_first
+from quarterbook.storage import stash
 
 
 def requested_identifiers(requests: DataFrame, *routes: str) -> DataFrame:
@@ -47,11 +48,10 @@ def resolve_identifiers(identifiers: DataFrame, entities: DataFrame, how: str =
 
 def entity_history(ledger: DataFrame, identifiers: DataFrame, entities: DataFrame) -> DataFrame:
     """The ledger rows of every requested operator, numbered in period order by ``seq_no``."""
-    requested = match_identifiers(identifiers, entities).select("entity_id").distinct()
+    requested = stash(match_identifiers(identifiers, entities).select("entity_id"))
     order = [*PERIOD, *load_order(ledger)]
-    shown = ledger.select("entity_id", *order, "amount", "description")
-    rows = lookup_join(shown, requested, ["entity_id"], "left_semi")
-    return number_rows(rows, "seq_no", order, ["entity_id"]).select(
+    shown = ledger.select(*dict.fromkeys(["entity_id", *order, "amount", "description"]))
+    return number_rows(shown, "seq_no", order, ["entity_id"], only=requested).select(
         "entity_id", "seq_no", *PERIOD, or_zero().alias("amount"), F.expr("coalesce(description, '') AS description")
     )
 

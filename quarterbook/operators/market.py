@@ -12,6 +12,8 @@ from quarterbook.functions.periods import PERIOD, quarter_index, start_of_index
 from quarterbook.operators.facts import entity_totals, keyed_rows, quarterly_totals, registered_totals
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import number_rows
+from quarterbook.operators.sizing import fits_broadcast
+from quarterbook.storage import materialize
 
 POOLED_QUARTER = ("ref_quarter",)
 
@@ -43,15 +45,16 @@ def above_market(totals: DataFrame, period: Sequence[str]) -> DataFrame:
 
 def compare_to_market(ledger: DataFrame) -> DataFrame:
     """Each operator and period above that period's mean operator, with the mean."""
+    totals = _summed_once(entity_totals(ledger, PERIOD))
     mean = rounded_ratio("market_total", "market_size").alias("market_mean")
-    return above_market(entity_totals(ledger, PERIOD), PERIOD).select("entity_id", *PERIOD, "total", mean)
+    return above_market(totals, PERIOD).select("entity_id", *PERIOD, "total", mean)
 
 
 def above_market_by_quarter(
     ledger: DataFrame, min_hits: int = 2, period: Sequence[str] = POOLED_QUARTER
 ) -> DataFrame:
     """The number of operators whose total is above the mean operator's in enough periods."""
-    return _count_recurring(above_market(entity_totals(ledger, period), period), min_hits)
+    return _count_recurring(above_market(_summed_once(entity_totals(ledger, period)), period), min_hits)
 
 
 def above_market_by_row(ledger: DataFrame, min_hits: int = 2, period: Sequence[str] = POOLED_QUARTER) -> DataFrame:
@@ -72,7 +75,8 @@ def yearly_market_hits(totals: DataFrame, min_hits: int = 2) -> DataFrame:
 
 def above_market_streaks(ledger: DataFrame, min_quarters: int = 2) -> DataFrame:
     """The runs of consecutive calendar quarters in which an operator is above market."""
-    hits = above_market(quarterly_totals(ledger), PERIOD).select("entity_id", quarter_index().alias("index"), "total")
+    totals = _summed_once(quarterly_totals(ledger))
+    hits = above_market(totals, PERIOD).select("entity_id", quarter_index().alias("index"), "total")
     # Along a run, the quarter and the count of hits rise together, so their difference names it.
     streak = F.col("index") - F.row_number().over(Window.partitionBy("entity_id").orderBy("index"))
     return (
@@ -93,7 +97,7 @@ def peer_percentiles(ledger: DataFrame, entities: DataFrame) -> DataFrame:
     """Each operator's yearly total placed among those of its category, with their exact median."""
     peers = ["ref_year", "category"]
     yearly = registered_totals(ledger, entities, ["ref_year"]).select("entity_id", *peers, "total")
-    placed = number_rows(yearly, "place", ["total", "entity_id"], peers, count_name="n_peers")
+    placed = materialize(number_rows(materialize(yearly), "place", ["total", "entity_id"], peers, "n_peers"))
     ties = (
         placed.groupBy(*peers, "total")
         .agg(F.expr("min(place) AS shared_place"), F.expr("count(*) AS n_tied"))
@@ -111,5 +115,10 @@ def peer_percentiles(ledger: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
+def _summed_once(totals: DataFrame) -> DataFrame:
+    """Small totals share one exchange with their means. Others are stored, or the ledger would be read twice."""
+    return totals if fits_broadcast(totals) else materialize(totals)
+
+
 def _count_recurring(hits: DataFrame, min_hits: int) -> DataFrame:
     return hits.groupBy("entity_id").count().filter(F.col("count") >= min_hits).selectExpr("count(*) AS n_entities")

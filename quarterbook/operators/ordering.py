@@ -7,12 +7,13 @@ is handled on its own, and a summary of one row per slice and group carries resu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.operators.joins import equi_join, hot_key_test
+from quarterbook.operators.joins import equi_join, hot_keys, key_hash
 from quarterbook.storage import materialize
 
 
@@ -22,19 +23,25 @@ def number_rows(
     order: Sequence[Column | str],
     within: Sequence[str] = (),
     count_name: str | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows from 1 without gaps, overall or within each group.
 
     ``order`` should leave no ties. With ``count_name``, the size of the row's group is added too.
+    ``only`` is a table of the groups to keep, which costs no further shuffle of the rows.
     Ordinary groups are numbered by a window, and only the hot ones are cut into slices.
     """
     if not within:
         return _number_in_slices(rows, name, order, within, count_name)
-    is_hot = hot_key_test(rows, within)
-    if is_hot is None:
-        return _number_in_window(rows, name, order, within, count_name)
-    ordinary = _number_in_window(rows.filter(~is_hot), name, order, within, count_name)
-    return ordinary.unionByName(_number_in_slices(rows.filter(is_hot), name, order, within, count_name))
+    hot = hot_keys(rows, within)
+    is_hot = key_hash(rows, within).isin(hot)
+    ordinary, large = rows.filter(~is_hot), rows.filter(is_hot)
+    if only is not None:
+        ordinary = equi_join(ordinary, only, within, "left_semi")
+        hot = [row[0] for row in only.filter(is_hot).select(_group_id(within)).distinct().collect()]
+        large = large.filter(_group_id(within).isin(hot))
+    numbered = _number_in_window(ordinary, name, order, within, count_name)
+    return numbered.unionByName(_number_in_slices(large, name, order, within, count_name)) if hot else numbered
 
 
 def with_previous(
@@ -65,33 +72,29 @@ def _number_in_window(
 def _number_in_slices(
     rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str], count_name: str | None
 ) -> DataFrame:
-    sliced = _ordered_slices(rows, [*within, *order])
-    runs = sliced.groupBy("_slice", *within).agg(F.expr("count(*) AS _n"), F.expr("min(_place) AS _first"))
-    shifted = _shift_groups(sliced, runs, within) if within else _shift_slices(sliced, runs)
-    counts = [f"_count AS `{count_name}`"] if count_name else []
-    numbered = shifted.selectExpr("*", *counts, f"_place + _shift + 1 AS `{name}`")
-    return numbered.drop("_slice", "_place", "_shift", "_count")
-
-
-def _shift_slices(sliced: DataFrame, runs: DataFrame) -> DataFrame:
-    """Without groups there is one run per partition, few enough to become a constant of the plan.
+    """There are fewer runs than slices and hot groups together, few enough to become a constant of the plan.
 
     The rows are then not shuffled again, and stay in their order.
     """
-    shifts, count = [], 0
-    for slice_no, n_rows, first_place in sorted(runs.collect()):
-        shifts += [0] * (slice_no - len(shifts)) + [count - first_place]
-        count += n_rows
-    table = ", ".join(f"{shift}L" for shift in shifts or [0])
-    return sliced.selectExpr("*", f"array({table})[_slice] AS _shift", f"{count}L AS _count")
-
-
-def _shift_groups(sliced: DataFrame, runs: DataFrame, within: Sequence[str]) -> DataFrame:
-    """There are fewer runs than slices and hot groups together, so they are safe to broadcast."""
-    group = Window.partitionBy(*within)
-    shift = F.sum("_n").over(group.orderBy("_slice")) - F.expr("_n + _first")
-    shifts = runs.select("_slice", *within, shift.alias("_shift"), F.sum("_n").over(group).alias("_count"))
-    return equi_join(sliced, F.broadcast(shifts), ["_slice", *within], null_safe=True)
+    sliced = _ordered_slices(rows, [*within, *order]).withColumn("_group", _group_id(within))
+    runs = sorted(sliced.groupBy("_slice", "_group").agg(F.count("*"), F.min("_place")).collect())
+    sizes, shifts = Counter(), defaultdict(dict)
+    for slice_no, group, n_rows, first_place in runs:
+        shifts[slice_no][group] = sizes[group] - first_place
+        sizes[group] += n_rows
+    by_slice = ", ".join(_map_of(shifts[slice_no]) for slice_no in range(max(shifts, default=0) + 1))
+    counts = [f"{_map_of(sizes)}[_group] AS `{count_name}`"] if count_name else []
+    numbered = sliced.selectExpr("*", *counts, f"_place + array({by_slice})[_slice][_group] + 1 AS `{name}`")
+    return numbered.drop("_slice", "_place", "_group")
+
+
+def _group_id(within: Sequence[str]) -> Column:
+    """A group's values as one text that needs no quoting."""
+    return F.concat_ws(".", *(F.expr(f"coalesce(hex(string(`{name}`)), 'null')") for name in within))
+
+
+def _map_of(numbers: Mapping[str, int]) -> str:
+    return "map({})".format(", ".join(f"'{group}', {number}L" for group, number in (numbers or {"": 0}).items()))
 
 
 def _last_before(value: str, within: Sequence[str], order: str) -> Column:

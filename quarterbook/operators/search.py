@@ -14,6 +14,9 @@ from quarterbook.storage import stash
 
 DEFAULT_PAGE_SIZE = 10
 
+# Pages within this many rows are taken by a top-k in one task, deeper ones by numbering all rows.
+MAX_TOP_ROWS = 10_000
+
 # Terms up to this length are looked up whole, longer ones by their rarest piece of this length.
 GRAM_LENGTH = 8
 
@@ -31,8 +34,8 @@ def search_entities(entities: DataFrame, term: str | None, regex: bool = False)
     if not term:
         return entities
     if regex:
-        # In UNIX_LINES mode only a line feed ends a line, so a dot takes any other character.
-        return entities.filter(F.exists(_searched_fields(), lambda field: field.rlike(f"(?d){term}")))
+        # A dot stands for any code point, and only a line feed counts as the end of a line.
+        return entities.filter(F.exists(_searched_fields(), lambda field: field.rlike(f"(?sd){term}")))
     return entities.filter(F.exists(_searched_fields(), lambda field: field.contains(F.lower(F.lit(term)))))
 
 
@@ -42,7 +45,11 @@ def paginate(
     """One page of the ordered rows; a page past the end is empty."""
     if page_no < 1 or page_size < 1:
         raise ValueError("page number and page size must be at least 1")
-    return rows.orderBy(*order).offset((page_no - 1) * page_size).limit(page_size)
+    skipped, last = (page_no - 1) * page_size, page_no * page_size
+    if last <= MAX_TOP_ROWS:
+        return rows.orderBy(*order).offset(skipped).limit(page_size)
+    numbered = number_rows(rows, "_number", order)
+    return numbered.filter(f"_number > {min(skipped, 2**62)} AND _number <= {min(last, 2**62)}").drop("_number")
 
 
 def count_pages(rows: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -104,11 +111,13 @@ def search_pages(searches: DataFrame, entities: DataFrame) -> DataFrame:
     pages = searches.filter("accepted").selectExpr(
         "request_id", "term", "(page_no - 1L) * page_size + 1 AS first_no", "bigint(page_no) * page_size AS last_no"
     )
-    matches = stash(number_rows(match_terms(pages, entities), "match_no", ["row_no"], ["term"], "n_matches"))
-    sized = lookup_join(pages, matches.filter("match_no = 1").select("term", "n_matches"), ["term"])
+    entities = stash(entities)
+    matches = stash(match_terms(pages, entities))
+    sized = lookup_join(pages, matches.groupBy("term").agg(F.expr("count(*) AS n_matches")), ["term"])
     spanned = f"sequence(first_no div {PAGE_BLOCK}, least(last_no, n_matches) div {PAGE_BLOCK})"
     wanted = sized.filter("first_no <= n_matches").selectExpr("*", f"explode({spanned}) AS block")
-    blocks = matches.selectExpr("term", f"match_no div {PAGE_BLOCK} AS block", "match_no", "row_no")
+    numbered = number_rows(matches, "match_no", ["row_no"], ["term"])
+    blocks = numbered.selectExpr("*", f"match_no div {PAGE_BLOCK} AS block")
     hits = lookup_join(wanted, blocks, ["term", "block"]).filter("match_no BETWEEN first_no AND last_no")
     shown = entities.select("row_no", "entity_id", *LEDGER_LABELS).fillna("", list(LEDGER_LABELS))
     return lookup_join(hits, shown, ["row_no"]).select("request_id", "match_no", "entity_id", *LEDGER_LABELS)

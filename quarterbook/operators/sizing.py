@@ -24,6 +24,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the estimate alone shows that a table may be broadcast."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
 def measured_bytes(table: DataFrame) -> int:
     """The size of the rows in memory: a word for each value, plus the text of those that vary in length."""
     varying = (name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
@@ -31,7 +36,11 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan would leave most cores idle."""
+    return 2 * estimated_bytes(scan) < scan.sparkSession.sparkContext.defaultParallelism * MIN_SPLIT_BYTES
+
+
 def spread_if_narrow(scan: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spread a scan that would leave most cores idle, ahead of work that costs more than a shuffle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if 2 * estimated_bytes(scan) < cores * MIN_SPLIT_BYTES else scan
+    """Spread a narrow scan, ahead of work that costs more than a shuffle."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *key) if is_narrow(scan) else scan

@@ -31,7 +31,7 @@ FROM searches LEFT JOIN matches USING (term) GROUP BY request_id, page, size, ac
 SEARCH_ENTITIES_REGEX = f"""
 WITH {OPERATORS}
 SELECT entity_id, row_number() OVER (ORDER BY row_no) AS match_no, tax_id, legal_name, state_code
-FROM (SELECT *, 'sa.de.*s[./]a|^0[0-9]|77$' AS pattern FROM operators)
+FROM (SELECT *, '(?s)sa.de.*s[./]a|^0[0-9]|77$' AS pattern FROM operators)
 WHERE regexp_matches(lower(legal_name), pattern) OR regexp_matches(tax_id, pattern)
    OR regexp_matches(entity_id::VARCHAR, pattern)"""
 

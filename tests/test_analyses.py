@@ -118,6 +118,16 @@ def test_pages_partition_the_rows(spark):
         search.paginate(spark.range(25), ["id"], page_size=0)
 
 
+def test_huge_pages_are_whole_or_empty(spark):
+    assert search.paginate(spark.range(25), ["id"], 2**31 - 1, 2**40).collect() == []
+    assert tuples(search.paginate(spark.range(25), ["id"], 1, 2**31)) == tuples(spark.range(25))
+
+
+def test_a_dot_in_a_pattern_also_stands_for_a_line_break(spark):
+    operators = entities_of(spark, "entity_id legal_name", (1, "SAUDE\nX S.A"), (2, "SAUDE"))
+    assert tuples(search.search_entities(operators, "sa.de.*s[./]a", regex=True).select("entity_id")) == [(1,)]
+
+
 def test_logged_pages_may_span_many_blocks_of_matches(spark):
     operators = entities_of(spark, "entity_id legal_name", *((n, f"plano de saúde {n % 2}x") for n in range(1, 701)))
     asked = {1: ("", 2, 300), 2: ("PLANO DE SAÚDE 1X", 1, 2**31 - 1), 3: ("saúde", 128, 1), 4: ("", 8, 100)}
