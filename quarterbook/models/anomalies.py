@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
@@ -23,9 +23,6 @@ SIGNAL_WEIGHTS = {"size_vs_history": 1.0, "mix_vs_history": 1.0, "size_vs_peers"
 MIN_SIZE_SPREAD = 0.15
 MIN_MIX_SPREAD = 0.08
 
-# Account labels are hashed into this many bins.
-LABEL_BINS = 1024
-
 # Turns a median absolute deviation into the standard deviation of normal data.
 _MAD_SCALE = 1.4826
 
@@ -67,36 +64,39 @@ def score_unusual_filings(ledger: DataFrame, entities: DataFrame) -> DataFrame:
 
 def _describe_filings(ledger: DataFrame, entities: DataFrame) -> DataFrame:
     """Each filing's total, size, and distances from its operator's and its category's mean mix."""
-    label = F.expr(f"pmod(xxhash64(lower(trim(description))), {LABEL_BINS}) AS label")
-    # An operator now has at most one row per quarter and bin, which bounds the windows below.
-    binned = (
+    labels = materialize(
         calendar_rows(ledger)
-        .groupBy(*FILING, label)
+        .groupBy(*FILING, F.expr("lower(trim(description)) AS label"))
         .agg(total_of().alias("total"), F.expr("coalesce(sum(abs(double(amount))), 0) AS volume"))
-        .repartition("entity_id")
+    )
+    filings = materialize(
+        labels.groupBy(*FILING)
+        .agg(total_of("total").alias("total"), F.expr("sum(volume) AS filing_volume"))
         .join(entities.select("entity_id", "category"), "entity_id", "left")
     )
-    shares = binned.withColumn("share", F.try_divide("volume", F.sum("volume").over(Window.partitionBy(*FILING))))
-    mixes = materialize(shares.withColumn("own_share", _mean_share("entity_id")))
-    peers = mixes.groupBy("category", "label").agg(F.expr("sum(share) AS share"))
-    peer_mixes = peers.select("category", "label", _mean_share("category").alias("peer_share"))
-    distance = "if(sum(volume) > 0, sqrt(greatest(1 - sum(sqrt(share * {0}_share)), 0)), NULL) AS {0}_distance"
+    placed = lookup_join(labels.filter("volume > 0").drop("total"), filings, FILING)
+    shares = materialize(placed.selectExpr(*FILING, "category", "label", "volume / filing_volume AS share"))
     return (
-        lookup_join(mixes, peer_mixes, ["category", "label"], null_safe=True)
-        .groupBy(*FILING, "category")
-        .agg(
-            total_of("total").alias("total"),
-            F.expr("ln(1 + sum(volume)) AS size"),
-            F.expr(distance.format("own")),
-            F.expr(distance.format("peer")),
-        )
+        filings.selectExpr(*FILING, "category", "total", "ln(1 + filing_volume) AS size")
+        .join(_distances(shares, "entity_id", "own_distance"), list(FILING), "left")
+        .join(_distances(shares, "category", "peer_distance"), list(FILING), "left")
     )
 
 
-def _mean_share(group: str) -> Column:
-    """A label's mean share over a group's filings, each of which has shares that add up to 1."""
-    shares = F.sum("share")
-    return F.try_divide(shares.over(Window.partitionBy(group, "label")), shares.over(Window.partitionBy(group)))
+def _distances(shares: DataFrame, group: str, name: str) -> DataFrame:
+    """Each filing's Hellinger distance from the mean mix of its group's filings.
+
+    Everything is a sum or a join, so an operator with any number of labels is never gathered in one task.
+    """
+    summed = shares.groupBy(group, "label").agg(F.expr("sum(share) AS summed"))
+    sizes = shares.groupBy(group).agg(F.expr("sum(share) AS n_filings"))
+    overlaps = (
+        lookup_join(shares, summed, [group, "label"], null_safe=True)
+        .groupBy(*FILING, "category")
+        .agg(F.expr("sum(sqrt(share * summed)) AS overlap"))
+    )
+    distance = f"sqrt(greatest(1 - overlap / sqrt(n_filings), 0)) AS {name}"
+    return lookup_join(overlaps, sizes, [group], null_safe=True, costly_rows=True).selectExpr(*FILING, distance)
 
 
 def _against_history(filings: DataFrame, measure: str, name: str, min_spread: float) -> DataFrame:

@@ -17,9 +17,6 @@ from quarterbook.storage import materialize, stash
 # How many lines of evidence an account's parent counts for: enough to outvote one mislabelled line.
 PARENT_WEIGHT = 1.5
 
-# The digits of an account code that all operators use alike; further ones are their own sub-accounts.
-CHART_LEVELS = 6
-
 
 def predict_entity_category(entities: DataFrame, ledger: DataFrame, holdout: int = 5) -> DataFrame:
     """Give each operator the category whose expense descriptions are most like its own.
@@ -65,8 +62,9 @@ def classify_claims_lines(lines: DataFrame, holdout: int = 5) -> DataFrame:
     training, scored = labelled.filter(is_training), labelled.filter(~is_training)
     codes = training.groupBy("code").agg(F.expr("count(*) AS n"), F.expr("count_if(is_claims) AS hits"))
     evidence = _ancestry(codes).groupBy("prefix").agg(F.expr("sum(n) AS n"), F.expr("sum(hits) AS hits"))
+    # A longer prefix has fewer lines, or else the very same ones, which then count only once.
     share = f"""
-        aggregate(sort_array(collect_list(struct(depth, n, hits))), 0.5D,
+        aggregate(sort_array(collect_set(struct(n, hits)), false), 0.5D,
                   (parent, level) -> (level.hits + parent * {PARENT_WEIGHT}D) / (level.n + {PARENT_WEIGHT}D))"""
     shares = (
         lookup_join(_ancestry(scored.select("code").distinct()), evidence, ["prefix"])
@@ -93,6 +91,6 @@ def _centroids(profiles: DataFrame) -> DataFrame:
 
 
 def _ancestry(codes: DataFrame) -> DataFrame:
-    """Each code's upper levels and the code itself, whose end mark keeps it apart from those under it."""
-    depths = f"explode(array_union(sequence(0, least(length(code), {CHART_LEVELS})), array(length(code)))) AS depth"
-    return codes.selectExpr("*", depths).selectExpr("*", "left(code, depth) AS prefix")
+    """Every prefix of each code, up to the code itself, whose end mark keeps it apart from those under it."""
+    depths = codes.selectExpr("*", "explode(sequence(0, length(code))) AS depth")
+    return depths.selectExpr("*", "left(code, depth) AS prefix")

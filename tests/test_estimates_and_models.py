@@ -253,6 +253,26 @@ def test_an_unseen_account_follows_its_nearest_ancestor(spark):
     assert_same_rows(predicted, [(-4, False), (-4119, True), (-469, False)])
 
 
+def test_a_late_digit_of_the_code_can_decide_the_label(spark):
+    lines = [(n, f"411111{n % 2}{n:03d}", "Eventos" if n % 2 else "Aluguel") for n in range(100)]
+    table = spark.createDataFrame(lines, "line_id bigint, cd_conta_contabil string, descricao string")
+    assert_same_rows(classifiers.classify_claims_lines(table), [(n, n % 2 == 1, n % 2 == 1) for n in range(0, 100, 5)])
+
+
+def test_a_shift_between_any_two_labels_is_seen(spark):
+    """Among 3,000 pairs of labels, any grouping of labels into a thousand or so would hide a few."""
+    filings = spark.range(3000 * 4).selectExpr(
+        "id div 4 AS entity_id",
+        "2025 AS ref_year",
+        "(id % 4 + 1) || 'T' AS ref_quarter",
+        "100.00 AS amount",
+        "if(id % 4 = 3, 'new ', 'usual ') || (id div 4) AS description",
+    )
+    operators = spark.range(3000).selectExpr("id AS entity_id", "'Cooperativa' AS category")
+    shifted = anomalies.score_unusual_filings(filings, operators).filter("mix_vs_history > 3")
+    assert tuples(shifted.groupBy("ref_quarter").count()) == [("4T", 3000)]
+
+
 def test_planted_anomalies_lead_the_review_queue(spark):
     draw, rows = random.Random(6), []
     for key, year, quarter in itertools.product(range(30), (2023, 2024, 2025), by_hand.QUARTERS):
