@@ -7,7 +7,8 @@ import re
 import sys
 from html.entities import html5
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ _MARKUP = "(?is)" + "|".join(
     ]
 )
 _HREF_VALUE = r"""(?is)\Ahref\s*+=?\s*+(?:"(.*)"|'(.*)'|(.*))\z"""
-_ENTITY = re.compile(r"&(?:#[0-9]{1,10};?|#[xX][0-9a-fA-F]{1,8};?|([A-Za-z][A-Za-z0-9]*[;=]?))")
+_ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([A-Za-z][A-Za-z0-9]*[;=]?))")
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -65,16 +66,16 @@ def latest_period_links(
     periods: int = 3,
     period_pattern: str = PERIOD_LINK_PATTERN,
 ) -> DataFrame:
-    """Each site's links to its most recent periods, found on the pages of its latest years."""
+    """Each site's links to its most recent periods, from one visit to each link to its latest years."""
     year_links = links.filter(
         F.col("page_url").endswith(root_suffix) & F.col("href").rlike(YEAR_LINK_PATTERN)
     ).selectExpr("page_url AS root_url", "href AS year_href", "page_url || href AS page_url")
     candidates = (
         top_k(year_links, [F.desc("year_href")], years, within=["root_url"])
         .join(links.filter(F.col("href").rlike(period_pattern)), "page_url")
-        .selectExpr("root_url", "year_href", "page_url || href AS url")
+        .selectExpr("root_url", "rank_no AS visit_no", "page_url || href AS url")
     )
-    latest = top_k(candidates, [F.desc("year_href"), F.desc("url")], periods, within=["root_url"])
+    latest = top_k(candidates, ["visit_no", F.desc("url")], periods, within=["root_url"])
     return latest.select("root_url", "rank_no", "url")
 
 
@@ -98,14 +99,22 @@ def _hrefs() -> Column:
     """The addresses of the anchors in ``html``. Only the table of HTML entities needs Python."""
     attributes = F.array_remove(F.regexp_extract_all(F.expr("coalesce(html, '')"), F.lit(_MARKUP), 1), "")
     values = F.transform(attributes, lambda attribute: F.regexp_replace(attribute, _HREF_VALUE, "$1$2$3"))
-    return F.pandas_udf(_decode_entities, "array<string>")(values)
+    return F.arrow_udf(_decode_entities, "array<string>")(values)
 
 
-def _decode_entities(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda hrefs: [_ENTITY.sub(_decode_entity, href) for href in hrefs])
+def _decode_entities(pages: pa.Array) -> pa.Array:
+    """Only the addresses that hold an ampersand become Python strings."""
+    hrefs = pages.values
+    is_encoded = pc.match_substring(hrefs, "&")
+    decoded = pa.array([_ENTITY.sub(_decode_entity, href) for href in hrefs.filter(is_encoded).to_pylist()], hrefs.type)
+    return pa.ListArray.from_arrays(pages.offsets, pc.replace_with_mask(hrefs, is_encoded, decoded))
 
 
 def _decode_entity(match: re.Match) -> str:
     """As browsers do in attributes, leave a query parameter such as ``&copy=1`` alone."""
-    name = match[1]
-    return html5.get(name, match[0]) if name else html.unescape(match[0])
+    decimal, hexadecimal, name = match.groups()
+    if name:
+        return html5.get(name, match[0])
+    if len(decimal or hexadecimal) > len(str(sys.maxunicode)):
+        return "\N{REPLACEMENT CHARACTER}"
+    return html.unescape(f"&#{decimal or int(hexadecimal, 16)};")
