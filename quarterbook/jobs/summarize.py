@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.moments import merged_moments
 from quarterbook.functions.money import round_money
 from quarterbook.operators import summary, validation
-from quarterbook.sinks.merged import MergedTable, later_merge_wins
+from quarterbook.operators.rows import union_all
+from quarterbook.sinks.merged import MergedTable, content_name
 from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import folders
 from quarterbook.sources.tables import read_table, table_path
-from quarterbook.storage import materialize
+from quarterbook.storage import escape_glob, materialize
 
 # The summary's columns, each with its header in the export.
 SUMMARY_HEADERS = {
@@ -55,20 +57,38 @@ def validate_ledger_rows(spark: SparkSession, data_dir: str, output: str | None
 
 
 def refresh_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge each filing year not yet applied into the stored summary; return its groups after each load.
+    """Merge the ledger rows not yet applied into the stored summary; return its groups after each filing year.
 
-    The stored rows are exact moments, so a load is added to them without reading earlier loads.
+    The stored rows are exact moments, so new rows are added to their year, however late they come,
+    without reading earlier loads. Each load is committed together with a bitmap of its row ids,
+    so no row counts twice, even if it comes again in another file or after a stop.
     """
-    ledger = read_table(spark, data_dir, "expense_ledger")
-    load_year = [F.expr("year(filed_at) AS load_year")]
-    path = Outputs(spark, output, "refresh-summary").path("summary_moments")
-    table = MergedTable(spark, path, summary.group_moments(ledger, load_year).schema, later_merge_wins(*summary.GROUP))
-    for year in map(int, table.applied_loads()):
-        # As a range of the stored column, the condition lets Parquet skip the applied loads.
-        ledger = ledger.filter(f"filed_at < TIMESTAMP_NTZ'{year:04d}' OR filed_at >= TIMESTAMP_NTZ'{year + 1:04d}'")
-    pending = materialize(summary.group_moments(ledger, load_year))
+    outputs, path = Outputs(spark, output, "refresh-summary"), table_path(data_dir, "expense_ledger")
+    files = spark.read.load(escape_glob(path), "binaryFile").select("path", "length", "modificationTime")
+    seen_files = MergedTable(spark, outputs.path("applied_files"), files.schema)
+    new_files = materialize(files.join(seen_files.read(), files.columns, "left_anti"))
+    since = new_files.selectExpr("unix_micros(min(modificationTime))").first()[0]
+    # As a condition on the files themselves, this keeps the older ones from being opened at all.
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since).cast("bigint"))
+    in_bitmap = ["shiftright(row_id, 6) AS id_word", "shiftleft(1L, int(row_id & 63)) AS id_bit"]
+    recent = read_table(spark, data_dir, "expense_ledger").filter(is_recent)
+    rows = recent.selectExpr("*", "year(filed_at) AS load_year", *in_bitmap)
+
+    table = MergedTable(spark, outputs.path("summary_loads"), _as_load(rows).schema)
+    applied = table.read().filter("id_word IS NOT NULL").groupBy("id_word").agg(F.expr("bit_or(id_bits) AS id_bits"))
+    pending = materialize(_as_load(rows.join(applied, "id_word", "left").filter("coalesce(id_bits & id_bit, 0) = 0")))
     for (year,) in sorted(pending.select("load_year").distinct().collect()):
-        added = pending.filter(F.col("load_year") == year)
-        table.merge(str(year), summary.add_moments(table.read(), added).withColumn("load_year", F.lit(year)))
-    statistics = summary.group_statistics(table.read_loads(), keep=["load_year"])
+        load = pending.filter(F.col("load_year") == year)
+        table.merge(f"{year}-{content_name(load)}", load)
+    if name := content_name(new_files):
+        seen_files.merge(name, new_files)
+
+    yearly = table.read().filter("id_word IS NULL").groupBy("load_year", *summary.GROUP).agg(*merged_moments())
+    statistics = summary.group_statistics(summary.running_moments(yearly, "load_year"), keep=["load_year"])
     return statistics.select("load_year", *SUMMARY_HEADERS)
+
+
+def _as_load(rows: DataFrame) -> DataFrame:
+    """Per filing year: rows with the moments of a summary group, and rows with 64 bits of the bitmap of ids."""
+    ids = rows.groupBy("load_year", "id_word").agg(F.expr("bit_or(id_bit) AS id_bits"))
+    return union_all([summary.group_moments(rows, ["load_year"]), ids])

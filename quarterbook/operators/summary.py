@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.functions.moments import amount_moments, merged_moments, stddev_in_cents, with_scatter
+from quarterbook.functions.moments import MOMENTS, amount_moments, stddev_in_cents, with_scatter
 from quarterbook.functions.money import AMOUNT, rounded_ratio
 from quarterbook.functions.text import UNKNOWN_STATE, state_or_unknown
 from quarterbook.operators.joins import lookup_join
@@ -39,10 +39,11 @@ def group_moments(ledger: DataFrame, by: Sequence[Column | str] = (), extra: Seq
     return summary_rows(ledger).groupBy(*by, *GROUP).agg(*amount_moments(), *extra)
 
 
-def add_moments(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The new moments of the groups to which a load adds rows."""
-    touched = stored.join(added, list(GROUP), "left_semi")
-    return touched.select(*added.columns).unionByName(added).groupBy(*GROUP).agg(*merged_moments())
+def running_moments(moments: DataFrame, order: str) -> DataFrame:
+    """Each group's moments summed over this and all earlier values of ``order``, of which there are few."""
+    so_far = Window.partitionBy(*GROUP).orderBy(order)
+    sums = (F.sum(name).over(so_far).cast(moments.schema[name].dataType).alias(name) for name in MOMENTS)
+    return moments.select(order, *GROUP, *sums)
 
 
 def group_statistics(moments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
