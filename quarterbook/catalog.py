@@ -7,12 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quarterbook.jobs import consolidate, exports, loads, maintenance, stages, summarize
+from quarterbook.jobs import answers, consolidate, exports, loads, maintenance, stages, summarize
 from quarterbook.plans import analytics, ingestion, modelling, quality, serving
 from quarterbook.streaming import ledger, registry, requests, statements
 
 _MODULES = (
-    *(stages, consolidate, summarize, exports, loads, maintenance),
+    *(stages, consolidate, summarize, exports, loads, answers, maintenance),
     *(ingestion, quality, analytics, serving, modelling),
     *(ledger, statements, registry, requests),
 )

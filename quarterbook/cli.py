@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.catalog import named_queries
+from quarterbook.functions.periods import DEFAULT_YEAR
 from quarterbook.functions.text import digits_only
-from quarterbook.jobs import consolidate, exports, loads, stages, summarize
+from quarterbook.jobs import answers, consolidate, exports, loads, stages, summarize
 from quarterbook.operators import lookup, search
 from quarterbook.operators.entities import LEDGER_LABELS
 from quarterbook.session import build_session
@@ -66,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     data = "folder of Parquet tables"
     statements = "folder tree or Parquet table of statement files"
+    archives = "folder tree or Parquet table of ZIP archives"
     downloads = "folder or Parquet table of raw registry files"
     registry = "registry table, or a raw registry file or folder"
     handoff = "folder or Parquet table of hand-off files"
@@ -78,7 +80,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("consolidate", consolidate.consolidate_files, statements_path=statements).add_argument(
         "--registry", dest="registry_path", help=registry
     )
-    add("extract", consolidate.extract_archives, archives_path="folder tree or Parquet table of ZIP archives")
+    add("consolidate-archives", consolidate.consolidate_archives, archives_path=archives).add_argument(
+        "--registry", dest="registry_path", help=registry
+    )
+    add("extract", consolidate.extract_archives, archives_path=archives)
     add("summarize", summarize.summarize_ledger, ledger_path=ledger)
     add("export-sql", exports.export_sql, ledger_path=ledger, registry_path=registry)
     add("build-entities", loads.entities_from_files, registry_path=downloads)
@@ -87,9 +92,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-ledger", loads.bulk_load_ledger, handoff_path=handoff).add_argument(
         "--layout", choices=LAYOUTS, required=True, help="the order of the fields"
     )
-    add("load-warehouse", loads.load_warehouse, ledger_path=ledger, registry_path=registry).add_argument(
-        "--database", help="name in the catalog; by default derived from the output folder"
-    )
+    for loading in (
+        add("load-warehouse", loads.load_warehouse, ledger_path=ledger, registry_path=registry),
+        add("load-downloads", loads.warehouse_from_archives, archives_path=archives, registry_path=registry),
+    ):
+        loading.add_argument("--database", help="name in the catalog; by default derived from the output folder")
+    answering = add("answer", answers.answer_questions, ledger_path=ledger)
+    answering.add_argument("--registry", dest="registry_path", help=registry)
+    for asking in (answering, add("answer-warehouse", answers.answer_from_warehouse, warehouse_path="its folder")):
+        asking.add_argument("--year", type=int, default=DEFAULT_YEAR, help="the year in which growth is measured")
     add("history", operator_history, ledger_path=ledger, registry_path=registry).add_argument("identifier")
     searching = add("search", search_operators, registry_path=registry)
     searching.add_argument("term", nargs="?", default="", help="part of a name, tax ID or registration number")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +10,11 @@ from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import keep_last, union_all
 from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sources import folders, listings, registry, statements
-from quarterbook.sources.archives import corrupt_archives, member_files, member_lines, unpack_archives
+from quarterbook.sources.archives import corrupt_archives, member_files, member_lines, screen_archives, unpack_archives
 from quarterbook.sources.delimited import is_text_file
 from quarterbook.sources.handoff import LEDGER_HEADERS
-from quarterbook.sources.tables import SCHEMAS, read_table, table_path
-from quarterbook.storage import exists, materialize, stash
+from quarterbook.sources.tables import read_table, table_path
+from quarterbook.storage import materialize, stash
 
 
 def consolidate_files(
@@ -28,11 +26,7 @@ def consolidate_files(
     usable registry all rows are kept, with no tax ID or name.
     """
     files = folders.read_files(spark, statements_path, folders.TEXT_FILES).filter(is_text_file())
-    if registry_path and exists(spark, registry_path):
-        entities = folders.read_entities(spark, registry_path)
-    else:
-        logging.getLogger(__name__).warning("no registry at %s; the ledger stays without operators", registry_path)
-        entities = spark.createDataFrame([], SCHEMAS["operator_registry"])
+    entities = folders.entities_of(folders.read_registry_if_usable(spark, registry_path), registry.RANKED_HEADERS)
     return _write_ledger(Outputs(spark, output, "consolidate"), files, ["file_id"], entities)
 
 
@@ -42,6 +36,38 @@ def consolidate_expenses(spark: SparkSession, data_dir: str, output: str | None
     return consolidate_files(spark, *paths, output)
 
 
+def write_archive_ledger(archives: DataFrame, downloads: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write the ledger from the newest sound archive of each address, with reports on all that was left out."""
+    unpacked = stash(unpack_archives(archives))
+    statuses = stash(screen_archives(unpacked))
+    superseded = statuses.filter("status = 'superseded'").select("archive_id")
+    members = member_files(lookup_join(unpacked, superseded, ["archive_id"], "left_anti"), ["url", "member"])
+    files = members.selectExpr("*", "url AS source", "member AS file_path")
+    entities = folders.entities_of(downloads, registry.RANKED_HEADERS)
+    return together(
+        lambda: _write_ledger(outputs, files, ["source", "member"], entities),
+        lambda: outputs.write_table("skipped_archives", statuses.filter("status != 'ok'")),
+        lambda: report_unusable_registry(downloads, outputs),
+    )[0]
+
+
+def consolidate_archives(
+    spark: SparkSession, archives_path: str, registry_path: str | None, output: str | None = None
+) -> DataFrame:
+    """Turn a tree of downloaded ZIP archives into the ledger, and return it.
+
+    Writes what ``consolidate_files`` writes, and the reports ``skipped_archives`` and ``skipped_registry_files``.
+    """
+    archives, outputs = folders.read_archives(spark, archives_path), Outputs(spark, output, "consolidate")
+    return write_archive_ledger(archives, folders.read_registry_if_usable(spark, registry_path), outputs)
+
+
+def report_unusable_registry(downloads: DataFrame, outputs: Outputs) -> None:
+    """List the raw registry files that add no operator to the dimension; a typed registry has none."""
+    if "file_bytes" in downloads.columns:
+        outputs.write_table("skipped_registry_files", registry.unusable_files(downloads, registry.TOKEN_HEADERS))
+
+
 def crawl_and_consolidate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Consolidate each site's latest archives, and the files of earlier runs, with raw registry files.
 

@@ -61,11 +61,15 @@ def export_json_records(spark: SparkSession, data_dir: str, output: str | None =
 
 def expense_overview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the dashboard's JSON document; return the grand total as rank 0 and the five largest states."""
-    ledger = read_table(spark, data_dir, "expense_ledger")
+    return write_overview(read_table(spark, data_dir, "expense_ledger"), Outputs(spark, output, "overview"))
+
+
+def write_overview(ledger: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write ``overview`` as one JSON document, and return it as rows."""
     overview = regions.overview(materialize(regions.state_totals(ledger)))
     states = "transform(top_states, top -> struct(top.state_code AS uf, top.total AS total))"
     document = overview.selectExpr("total AS total_geral", f"{states} AS top_ufs")
-    stored = Outputs(spark, output, "overview").write_json("overview", document)
+    stored = outputs.write_json("overview", document)
     entries = "array_prepend(top_ufs, struct(string(NULL) AS uf, total_geral AS total))"
     return stored.selectExpr(f"posexplode({entries}) AS (rank_no, entry)").selectExpr(
         "rank_no", "entry.uf AS state_code", "entry.total"

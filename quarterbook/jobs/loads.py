@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.periods import quarter_start_date
+from quarterbook.functions.money import or_zero
+from quarterbook.functions.periods import PERIOD, quarter_start_date
+from quarterbook.jobs.consolidate import write_archive_ledger
 from quarterbook.operators import audits, facts, summary
 from quarterbook.operators.entities import ENTITY_VALUES, LEDGER_LABELS
 from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.sizing import fits_broadcast
 from quarterbook.sinks.outputs import Outputs, together
 from quarterbook.sinks.warehouse import Warehouse
 from quarterbook.sources import folders, handoff, registry
 from quarterbook.sources.tables import table_path
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, stash
 
 
 def entities_from_files(spark: SparkSession, registry_path: str, output: str | None = None) -> DataFrame:
@@ -85,29 +88,64 @@ def load_ledger_positional(spark: SparkSession, data_dir: str, output: str | Non
     return bulk_load_ledger(spark, folders.landed_path(spark, data_dir, "handoff_files"), output)
 
 
-def load_warehouse(
-    spark: SparkSession, ledger_path: str, registry_path: str, output: str | None = None, database: str | None = None
-) -> DataFrame:
-    """Load the three warehouse tables and check their keys; return each stored fact with its operator.
+def write_warehouse(ledger: DataFrame, entities: DataFrame, outputs: Outputs, database: str | None) -> DataFrame:
+    """Load the three tables below ``warehouse`` and check their keys; return each stored fact with its operator.
 
     Facts whose operator is not registered are loaded too, and listed in ``orphan_expenses``.
     """
-    outputs = Outputs(spark, output, "warehouse")
-    ledger = folders.read_ledger(spark, ledger_path)
-    warehouse = Warehouse(spark, outputs.path("warehouse"), database)
+    warehouse = Warehouse(outputs.spark, outputs.path("warehouse"), database)
     together(
-        lambda: warehouse.load("entities", folders.read_entities(spark, registry_path)),
+        lambda: warehouse.load("entities", entities),
         lambda: warehouse.load("expenses", facts.build_expenses(ledger)),
         lambda: warehouse.load("expense_summary", summary.summarize_expenses(ledger)),
     )
-    entities, expenses = warehouse.read("entities"), warehouse.read("expenses")
-    together(
-        lambda: _require_primary_key(entities, "entity_id"),
+    dimension, expenses = warehouse.read("entities"), warehouse.read("expenses")
+
+    def join_and_report() -> DataFrame:
+        joined = lookup_join(expenses, dimension.withColumn("is_known", F.lit(True)), ["entity_id"], "left")
+        # A join that shuffles the facts is stored, so that the report and the result share it.
+        joined = joined if fits_broadcast(dimension) else stash(joined)
+        outputs.write_table("orphan_expenses", joined.filter("is_known IS NULL").select(*expenses.columns))
+        return joined.selectExpr("expense_id", *facts.FACT_COLUMNS, *ENTITY_VALUES, "is_known IS NULL AS is_orphan")
+
+    return together(
+        join_and_report,
+        lambda: _require_primary_key(dimension, "entity_id"),
         lambda: _require_primary_key(expenses, "expense_id"),
-        lambda: outputs.write_table("orphan_expenses", audits.find_orphans(expenses, entities)),
-    )
-    joined = lookup_join(expenses, entities.withColumn("is_orphan", F.lit(False)), ["entity_id"], "left")
-    return joined.selectExpr("expense_id", *facts.FACT_COLUMNS, *ENTITY_VALUES, "is_orphan IS NULL AS is_orphan")
+    )[0]
+
+
+def load_warehouse(
+    spark: SparkSession, ledger_path: str, registry_path: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the warehouse from a ledger and a registry; return each stored fact with its operator."""
+    ledger, entities = folders.read_ledger(spark, ledger_path), folders.read_entities(spark, registry_path)
+    return write_warehouse(ledger, entities, Outputs(spark, output, "warehouse"), database)
+
+
+def warehouse_from_archives(
+    spark: SparkSession, archives_path: str, registry_path: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Go from downloaded ZIP archives and raw registry files to the ledger and a loaded warehouse.
+
+    Writes what ``consolidate_archives`` and ``write_warehouse`` write. Returns the stored facts' number
+    and total per operator and period, with a row of zeros for an operator that has none.
+    """
+    outputs = Outputs(spark, output, "warehouse")
+    downloads = folders.read_registry_if_usable(spark, registry_path)
+    ledger = write_archive_ledger(folders.read_archives(spark, archives_path), downloads, outputs)
+    write_warehouse(ledger, folders.entities_of(downloads, registry.TOKEN_HEADERS), outputs, database)
+    warehouse = Warehouse(spark, outputs.path("warehouse"), database)
+    totals = facts.entity_totals(warehouse.read("expenses"), PERIOD)
+    listed = totals.join(warehouse.read("entities").withColumn("is_known", F.lit(True)), "entity_id", "full")
+    measures = [F.expr("coalesce(n_rows, 0) AS n_rows"), or_zero("total").alias("total")]
+    return listed.select("entity_id", *PERIOD, *measures, *ENTITY_VALUES, F.isnull("is_known").alias("is_orphan"))
+
+
+def warehouse_from_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the warehouse straight from the downloaded archives and the landed registry files."""
+    paths = (folders.landed_path(spark, data_dir, table) for table in ("statement_archives", "registry_files"))
+    return warehouse_from_archives(spark, *paths, output)
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,5 +167,5 @@ def _write_first_listed(
 
 
 def _require_primary_key(stored: DataFrame, key: str) -> None:
-    if violations := audits.find_key_violations(stored, key).count():
-        raise ValueError(f"{violations} stored values of {key} are null or repeated")
+    if surplus := audits.count_surplus_rows(stored, key):
+        raise ValueError(f"{surplus} stored values of {key} are null or repeated")

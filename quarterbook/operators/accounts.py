@@ -21,6 +21,9 @@ from quarterbook.storage import materialize
 FILING = ("delivery_id", "entity_id")
 BALANCE_KEY = ("entity_id", *PERIOD, "account")
 
+# In the chart of accounts, premium income stands under this code.
+PREMIUM_CODE = "31"
+
 
 def is_postable() -> Column:
     """Whether a line names both an operator and an account; never null."""
@@ -96,6 +99,29 @@ def leaf_account_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def claims_ratio(lines: DataFrame, premium_code: str = PREMIUM_CODE) -> DataFrame:
+    """Per operator and period: current claims as a percentage of premium income, and the same for the market.
+
+    Subtotal accounts are left out, as they repeat the accounts under them. An operator without
+    positive premiums has no ratio and does not count for the market.
+    """
+    filing, is_claims = ["entity_id", *PERIOD], contains_keyword("description").alias("is_claims")
+    balances = materialize(latest_balances(lines.filter(is_postable())).select(*BALANCE_KEY, "amount", is_claims))
+    subtotals = _prefixes(_with_stem(balances)).selectExpr(*filing, "prefix AS account").distinct()
+    totals = materialize(
+        balances.join(subtotals, list(BALANCE_KEY), "left_anti")
+        .groupBy(*filing)
+        .agg(
+            total_of(where=F.col("is_claims")).alias("claims_total"),
+            total_of(where=F.col("account").startswith(premium_code)).alias("premium_total"),
+        )
+    )
+    market_pct = rounded_ratio(total_of("claims_total") * 100, total_of("premium_total")).alias("market_pct")
+    markets = totals.filter("premium_total > 0").groupBy(*PERIOD).agg(market_pct)
+    ratio_pct = F.when(F.col("premium_total") > 0, rounded_ratio(F.col("claims_total") * 100, "premium_total"))
+    return lookup_join(totals.withColumn("ratio_pct", ratio_pct), markets, PERIOD, "left")
+
+
 def recover_grouped_amounts(claims: DataFrame) -> DataFrame:
     """Totals as read and as corrected, wherever an amount with thousands separators was read as 0."""
     return (

@@ -25,6 +25,13 @@ def find_key_violations(rows: DataFrame, key: str) -> DataFrame:
     return counts.filter("n_rows > 1 OR key_value IS NULL")
 
 
+def count_surplus_rows(rows: DataFrame, key: str) -> int:
+    """How many rows have a null or a repeated integer key. Dense keys are shuffled as one bit each."""
+    distinct = f"bit_count(coalesce(bit_or(shiftleft(1L, int(`{key}` & 63))), 0L))"
+    words = rows.groupBy(F.shiftright(key, 6)).agg(F.expr(f"count(*) - {distinct} AS surplus"))
+    return words.agg(F.sum("surplus")).first()[0] or 0
+
+
 def find_orphans(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows that name an operator which the registry lacks."""
     return lookup_join(keyed_rows(ledger), _registered_keys(registry), ["entity_id"], "left_anti")
@@ -45,11 +52,16 @@ def find_oversize_values(rows: DataFrame, row_id: str, widths: Mapping[str, int]
 
 
 def find_duplicate_files(files: DataFrame) -> DataFrame:
-    """The files that are copies of an earlier one. Only SHA-256 digests are shuffled, not contents."""
-    digests = files.selectExpr(
-        "file_id", "file_path", "landed_at", "bigint(length(file_bytes)) AS n_bytes", "sha2(file_bytes, 256) AS digest"
-    )
-    digests = materialize(digests.filter("n_bytes > 0"))
+    """The files that are copies of an earlier one. Only SHA-256 digests are shuffled, not contents.
+
+    Copies of a large file are cut into the same slabs, so its digest is that of its slabs' digests.
+    """
+    digests = files.selectExpr("*", "bigint(length(file_bytes)) AS n_bytes", "sha2(file_bytes, 256) AS digest")
+    file = ["file_id", "file_path", "landed_at"]
+    if "slab" in files.columns:
+        joined = "sha2(concat_ws('', sort_array(collect_list(struct(slab, digest))).digest), 256) AS digest"
+        digests = digests.groupBy(*file).agg(F.expr("sum(n_bytes) AS n_bytes"), F.expr(joined))
+    digests = materialize(digests.select(*file, "n_bytes", "digest").filter("n_bytes > 0"))
     originals = digests.groupBy("digest").agg(
         F.expr("min_by(file_id, struct(landed_at, file_id)) AS original_id"), F.expr("count(*) AS n_files")
     )

@@ -39,12 +39,14 @@ def as_facts(ledger: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     if "has_description" in ledger.columns:
         derived["description"] = F.when(F.col("has_description"), F.col("description")).otherwise(default)
     facts = keyed_rows(ledger).withColumns(derived)
-    return project_with_defaults(facts, [*keep, *FACT_COLUMNS], {"description": default})
+    return project_with_defaults(facts, list(dict.fromkeys([*keep, *FACT_COLUMNS])), {"description": default})
 
 
 def load_order(ledger: DataFrame) -> list[str]:
-    """The columns that order a ledger: its row id or, if read from files, file and record."""
-    return ["row_id"] if "row_id" in ledger.columns else ["file_id", "record_no"]
+    """The columns that order a ledger: its row id or, if read from files, file and record; else its values."""
+    orders = (["row_id"], ["expense_id"], ["file_id", "record_no"], ["source", "member", "record_no"])
+    by_values = [name for name in FACT_COLUMNS if name in ledger.columns]
+    return next((order for order in orders if set(order) <= set(ledger.columns)), by_values)
 
 
 def build_expenses(ledger: DataFrame) -> DataFrame:

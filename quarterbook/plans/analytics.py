@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import growth, market, regions
-from quarterbook.plans.inputs import entities, ledger
+from quarterbook.operators import accounts, growth, market, regions
+from quarterbook.plans.inputs import entities, ledger, lines
+from quarterbook.sources.statements import type_lines
 
 
 def top_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +89,8 @@ def above_market_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's yearly expenses placed among its category, against the exact peer median."""
     return market.peer_percentiles(ledger(spark, data_dir), entities(spark, data_dir, "category"))
+
+
+def claims_ratio(spark: SparkSession, data_dir: str, premium_code: str = accounts.PREMIUM_CODE) -> DataFrame:
+    """Each operator's claims as a share of its premium income per quarter, beside the market's."""
+    return accounts.claims_ratio(type_lines(lines(spark, data_dir)), premium_code)

@@ -5,6 +5,7 @@ from quarterbook.plans.inputs_sql import (
     OPERATORS,
     QUARTERLY_TOTALS,
     REGISTERED_ROWS,
+    TYPED_LINES,
     growth,
     ratio,
     total,
@@ -166,3 +167,23 @@ medians AS (
 SELECT y.*, n AS n_peers,
        percent_rank() OVER (PARTITION BY y.ref_year, y.category ORDER BY total) AS share_below, peer_median
 FROM yearly y JOIN medians m ON y.ref_year = m.ref_year AND y.category IS NOT DISTINCT FROM m.category"""
+
+CLAIMS_RATIO = f"""
+WITH {TYPED_LINES},
+balances AS (
+    SELECT * FROM typed WHERE entity_id IS NOT NULL AND account != ''
+    QUALIFY row_number() OVER (
+        PARTITION BY entity_id, ref_year, ref_quarter, account ORDER BY landed_at DESC, line_id DESC) = 1),
+leaves AS (
+    SELECT * FROM balances
+    QUALIFY NOT starts_with(
+        lead(account, 1, '') OVER (PARTITION BY entity_id, ref_year, ref_quarter ORDER BY account), account)),
+totals AS (
+    SELECT entity_id, ref_year, ref_quarter, {total(where="is_claims")} AS claims_total,
+           {total(where="starts_with(account, '31')")} AS premium_total
+    FROM leaves GROUP BY ALL),
+markets AS (
+    SELECT ref_year, ref_quarter, {ratio("sum(claims_total) * 100", "sum(premium_total)")} AS market_pct
+    FROM totals WHERE premium_total > 0 GROUP BY ALL)
+SELECT totals.*, if(premium_total > 0, {ratio("claims_total * 100", "premium_total")}, NULL) AS ratio_pct, market_pct
+FROM totals LEFT JOIN markets USING (ref_year, ref_quarter)"""

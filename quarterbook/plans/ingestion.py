@@ -40,7 +40,8 @@ def scan_files_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding, separator and header line of every statement file."""
-    return delimited.detect_dialect(_text_files(spark, data_dir)).select("file_id", "encoding", "sep", "header")
+    files = delimited.first_pieces(_text_files(spark, data_dir))
+    return delimited.detect_dialect(files).select("file_id", "encoding", "sep", "header")
 
 
 def scan_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

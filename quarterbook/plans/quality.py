@@ -10,8 +10,7 @@ from quarterbook.operators import accounts, audits, entities, summary, validatio
 from quarterbook.operators.facts import keyed_rows
 from quarterbook.operators.rows import union_all
 from quarterbook.plans import inputs
-from quarterbook.sources import statements
-from quarterbook.sources.tables import read_table
+from quarterbook.sources import folders, statements
 
 
 def dedup_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def find_oversize_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that are exact copies of an earlier one and would be counted twice."""
-    return audits.find_duplicate_files(read_table(spark, data_dir, "statement_files"))
+    return audits.find_duplicate_files(folders.read_raw(spark, folders.landed_path(spark, data_dir, "statement_files")))
 
 
 def find_repeated_expenses(spark: SparkSession, data_dir: str) -> DataFrame:

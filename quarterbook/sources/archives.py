@@ -12,7 +12,6 @@ import struct
 import sys
 import zipfile
 import zlib
-from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -25,7 +24,8 @@ from pyspark.sql.types import StructType
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import union_all
 from quarterbook.sources.delimited import TEXT_FILE_SUFFIXES, read_lines
-from quarterbook.sources.large_files import LARGE_FILE_BYTES, slabs_to_pieces
+from quarterbook.sources.file_tree import slabs_of
+from quarterbook.sources.large_files import LARGE_FILE_BYTES, SLAB_BYTES, slabs_to_pieces
 from quarterbook.storage import materialize
 
 # Executors get this module's functions with the task, so the package need not be installed there.
@@ -33,7 +33,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Members are handed back to Spark whenever this many bytes have been inflated.
 BATCH_BYTES = 32 * 1024 * 1024
-SLAB_BYTES = 1024 * 1024
 
 _MEMBER_SCHEMA = pa.schema({"member": pa.string(), "slab": pa.int64(), "file_bytes": pa.binary(), "error": pa.string()})
 
@@ -130,8 +129,8 @@ def _members(content: bytes) -> Iterator[dict]:
             if entry.file_size <= LARGE_FILE_BYTES:
                 yield {"member": name, "file_bytes": member.read()}
                 continue
-            for slab, lines in enumerate(iter(lambda: member.read(SLAB_BYTES) + member.readline(), b"")):
-                yield {"member": name, "slab": slab, "file_bytes": lines if slab else lines.removeprefix(BOM_UTF8)}
+            for slab, lines in enumerate(slabs_of(member, SLAB_BYTES)):
+                yield {"member": name, "slab": slab, "file_bytes": lines}
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

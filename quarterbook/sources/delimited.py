@@ -2,15 +2,15 @@
 
 Spark's CSV reader takes one dialect and one column order per scan, and it reads paths rather than
 bytes from a table or an archive. Here the dialect is a column instead, so any mix of files goes
-through one plan of native expressions. Large files are cut into blocks of whole records, and the
-blocks are dealt over the cluster before they are split and typed.
+through one plan of native expressions. A large file of a table is cut into blocks of whole records,
+and the blocks are dealt over the cluster before they are split and typed.
 
 The first record is the header. Shorter records are padded with nulls and longer ones are skipped.
 An empty field is null and nothing is trimmed. A file that is invalid in its encoding, or that ends
 inside a quoted field, is unreadable and has no records.
 
-The functions take a table with one row per file and its content in ``file_bytes``. A file too large
-for one value may come as several rows, in the form that ``large_files`` gives it.
+The functions take a table with one row per file and its content in ``file_bytes``. Rows with a
+``piece_no``, as folders and ``large_files`` give them, are small and spread already, and are not shuffled.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import spark_literal
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import evaluate_once
+from quarterbook.operators.sizing import is_narrow
 from quarterbook.sources import record_syntax as syntax
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
+BOM = "X'EFBBBF'"
 TEXT_FILE_SUFFIXES = (".csv", ".txt")
 
 # A text above this size is cut into blocks of this many records.
@@ -65,11 +67,14 @@ def declare_dialect(files: DataFrame, encoding: str, sep: str = ";") -> DataFram
     return evaluate_once(_contents(files), text=F.expr(decoders[encoding]), sep=F.lit(sep)).drop("_content", "_utf8")
 
 
+def first_pieces(files: DataFrame) -> DataFrame:
+    """One row per file, which is all that its dialect and header need."""
+    return files.filter("coalesce(piece_no, 1) = 1") if "piece_no" in files.columns else files
+
+
 def read_headers(decoded: DataFrame) -> DataFrame:
     """Replace each decoded file's text by the array of its header ``names`` and ``is_readable``."""
-    if "piece_no" in decoded.columns:
-        decoded = decoded.filter("coalesce(piece_no, 1) = 1")
-    return _with_names(_inspect(decoded).drop("text"))
+    return _with_names(_inspect(first_pieces(decoded)).drop("text"))
 
 
 def open_blocks(decoded: DataFrame, key: Sequence[str], keep_overlong: bool = False) -> DataFrame:
@@ -77,10 +82,14 @@ def open_blocks(decoded: DataFrame, key: Sequence[str], keep_overlong: bool = Fa
 
     ``key`` identifies a file. Every file keeps at least one row, even if it is unreadable.
     """
-    limit = F.expr("int(NULL)") if keep_overlong else syntax.field_count("_header")
-    inspected = _inspect(decoded).withColumns({"_limit": limit, "text": F.expr("if(is_readable, text, NULL)")})
+    before = "records_before" if keep_overlong else "fitting_before"
+    opened = {
+        "_limit": F.expr("int(NULL)") if keep_overlong else syntax.field_count("_header"),
+        "_before": F.expr(f"coalesce({before}, 0)" if before in decoded.columns else "0L"),
+        "text": F.expr("if(is_readable, text, NULL)"),
+    }
     runs = syntax.record_runs("text", "_limit", BLOCK_RECORDS)
-    return _with_names(_deal_blocks(_with_records_before(inspected, key), [*key, "_before"], runs))
+    return _with_names(_to_blocks(_inspect(decoded).withColumns(opened), key, runs, "piece_no", not is_narrow(decoded)))
 
 
 def position_of(pattern: str, names: str = "names") -> Column:
@@ -125,7 +134,7 @@ def read_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
     runs = F.regexp_extract_all("text", F.lit(rf"\G(?:[^\n]*+\n|[^\n]+){{1,{BLOCK_RECORDS}}}+"), 0)
     lines = F.regexp_extract_all("block", F.lit(r"\G(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?"), 1)
     return (
-        _deal_blocks(texts, [*key, "_before"], runs)
+        _to_blocks(texts, key, runs, "slab", not is_narrow(files))
         .select("*", F.posexplode(lines).alias("_at", "line"))
         .selectExpr(*key, f"_before + block_no * {BLOCK_RECORDS}L + _at + 1 AS line_no", "line")
     )
@@ -146,7 +155,7 @@ def _slab_offsets(files: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _contents(files: DataFrame) -> DataFrame:
     """Each file's ``_content`` without a byte-order mark, and whether the whole file is UTF-8."""
-    content = F.expr("if(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)")
+    content = F.expr(f"if(substring(file_bytes, 1, 3) = {BOM}, substring(file_bytes, 4), file_bytes)")
     is_utf8 = "is_valid_utf8(string(_content))"
     if "is_utf8" in files.columns:
         is_utf8 = f"coalesce(is_utf8, {is_utf8})"
@@ -155,6 +164,8 @@ def _contents(files: DataFrame) -> DataFrame:
 
 def _inspect(decoded: DataFrame) -> DataFrame:
     is_readable = F.isnotnull("text") & syntax.ends_outside_quotes("text")
+    if "is_cut_off" in decoded.columns:
+        is_readable = F.coalesce(F.isnotnull("text") & ~F.col("is_cut_off"), is_readable)
     return evaluate_once(decoded, is_readable=is_readable, _header=syntax.first_record("text"))
 
 
@@ -162,8 +173,22 @@ def _with_names(inspected: DataFrame) -> DataFrame:
     return evaluate_once(inspected, names=syntax.fields("_header"))
 
 
+def _to_blocks(texts: DataFrame, key: Sequence[str], parts: Column, part_no: str, is_wide: bool) -> DataFrame:
+    """Replace ``text`` by ``block_no`` and ``block``: the given parts of a large text, or else all of it.
+
+    A row that is a numbered part of a file stays where it is. So does a small text, if the scan is
+    wide enough to keep all cores busy. Only the rest is dealt over the tasks.
+    """
+    if part_no not in texts.columns and not is_wide:
+        return _deal_blocks(texts, key, parts)
+    stays = f"{part_no} IS NOT NULL" if part_no in texts.columns else f"nvl(octet_length(text), 0) <= {BLOCK_BYTES}"
+    in_place = texts.filter(stays).selectExpr("*", "0 AS block_no", "text AS block").drop("text")
+    if part_no in texts.columns and not texts.schema[part_no].nullable:
+        return in_place
+    return in_place.unionByName(_deal_blocks(texts.filter(f"NOT ({stays})"), key, parts))
+
+
 def _deal_blocks(texts: DataFrame, key: Sequence[str], parts: Column) -> DataFrame:
-    """Replace ``text`` by ``block_no`` and ``block``: the given parts of a large text, or else all of it."""
     blocks = F.when(F.expr(f"octet_length(text) > {BLOCK_BYTES}"), parts).otherwise(F.expr("array(text)"))
     cut = texts.select("*", F.posexplode_outer(blocks).alias("block_no", "block")).drop("text")
     return cut.repartition(*key, "block_no")
@@ -179,13 +204,3 @@ def _split_records(blocks: DataFrame) -> DataFrame:
     place = f"block_no * {BLOCK_RECORDS}L + _at"
     numbered = records.selectExpr("*", f"if({place} > 0, _before + {place}, 0) AS record_no")
     return evaluate_once(numbered, _fields=syntax.fields("_record"))
-
-
-def _with_records_before(opened: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``_before``: the number of data records in the earlier pieces of the same file."""
-    if "piece_no" not in opened.columns:
-        return opened.selectExpr("*", "0L AS _before")
-    counts = opened.filter("piece_no IS NOT NULL").withColumn("_n", F.size(syntax.records("text", "_limit")) - 1)
-    before = F.sum("_n").over(Window.partitionBy(*key).orderBy("piece_no")) - F.col("_n")
-    offsets = counts.select(*key, "piece_no", before.alias("_before"))
-    return lookup_join(opened, offsets, [*key, "piece_no"], "left").fillna({"_before": 0})

@@ -1,30 +1,46 @@
 """Inputs given by path: either a Parquet table, or raw files in a folder tree.
 
-Raw files are brought into the shape of the tables of landed files, so every job runs on both.
+Raw files are brought into the shape of the tables of landed files, so every job runs on both. An
+input that is missing or holds nothing of the expected kind is an error, never an empty table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import math
+from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import storage
+from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import base_name
-from quarterbook.operators.entities import current_entities
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.entities import ENTITY_VALUES, current_entities
 from quarterbook.operators.ordering import number_rows
 from quarterbook.operators.rows import union_all
-from quarterbook.sources import handoff, large_files, registry
-from quarterbook.sources.delimited import is_text_file, read_lines
-from quarterbook.sources.tables import SCHEMAS, is_table, table_path
+from quarterbook.sources import delimited, file_tree, handoff, large_files, registry
+from quarterbook.sources.tables import SCHEMAS, table_path
 
-TEXT_FILES = "*.{[cC][sS][vV],[tT][xX][tT]}"
-ZIP_FILES = "*.[zZ][iI][pP]"
+# Patterns for the paths of the files that a reader takes.
+ANY_FILES = ""
+TEXT_FILES = r"(?i)\.(?:csv|txt)\z"
+HANDOFF_FILES = r"(?i)\.(?:csv|txt)(?:\.gz)?\z"
+ZIP_FILES = r"(?i)\.zip\z"
 
-# The alternative to broadcasting a folder's listing is shuffling its contents, so the limit is generous.
-LISTING_BROADCAST_BYTES = 256 * 1024 * 1024
+BYTES_PER_TASK = 64 * 1024 * 1024
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a Parquet table, by its suffix or by holding nothing but Parquet files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    n_entries = storage.count_names(spark, path, "[^_.]*")
+    if n_entries and n_entries == storage.count_names(spark, path, "[^_.]*=*"):
+        return is_table(spark, f"{path}/{storage.list_names(spark, path, '[^_.]*=*')[0]}")
+    return 0 < n_entries == storage.count_names(spark, path, "[^_.]*.parquet")
 
 
 def landed_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -39,94 +55,151 @@ def read_landed(spark: SparkSession, data_dir: str, table: str, sep: str | None
 
 
 def read_files(
-    spark: SparkSession, path: str, names: str = "*", layout: str | None = None, sep: str | None = None
+    spark: SparkSession, path: str, names: str = ANY_FILES, layout: str | None = None, sep: str | None = None
 ) -> DataFrame:
     """Landed delimited files, from a table or, numbered by path, from a folder tree.
 
     ``layout`` declares the layout of all of them; in a folder it is by default the name of a file's
-    top sub-folder. There, ``names`` selects files by a glob pattern, and ``sep`` is the separator,
-    if it is known, by which large files are cut into pieces.
+    top sub-folder. There, ``names`` selects the files, and ``sep`` is the separator, if it is known,
+    by which large files are cut into pieces. Hand-off files may be compressed.
     """
-    if is_table(path):
+    if is_table(spark, path):
         files = _read_parquet(spark, path, "handoff_files")
         return files.withColumn("layout", F.lit(layout)) if layout else files
+    tree = _Tree(spark, path, names)
+    files = [tree.load(tree.small_files()).selectExpr("*", "1L AS piece_no")]
+    if tree.has_large:
+        files.append(large_files.slabs_to_pieces(tree.slabs(), ["file_id"], sep, tree.load))
+    if tree.has_packed:
+        files.append(large_files.slabs_to_pieces(tree.inflated(), ["file_id"], sep))
     declared = F.lit(layout) if layout else F.substring_index("file_path", "/", 1)
-    found = _scan(spark, path, names)
-    files = _split_large(found, lambda slabs: large_files.slabs_to_pieces(slabs, ["uri"], sep))
-    return _numbered(files, found).withColumn("layout", declared)
+    return union_all(files).drop("uri", "length", "kind", "start", "stop").withColumn("layout", declared)
+
+
+def read_raw(spark: SparkSession, path: str, names: str = ANY_FILES) -> DataFrame:
+    """Landed files byte for byte. A large file of a folder comes as several rows, numbered by ``slab``."""
+    if is_table(spark, path):
+        return _read_parquet(spark, path, "statement_files").filter(F.col("file_path").rlike(names))
+    tree = _Tree(spark, path, names)
+    return tree.load(union_all([tree.small_files(), tree.slabs()]) if tree.has_large else tree.small_files())
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded archives. In a folder tree, the relative path stands in for the address."""
-    if is_table(path):
+    if is_table(spark, path):
         return _read_parquet(spark, path, "statement_archives")
-    found = _scan(spark, path, ZIP_FILES)
-    return _numbered(found, found).selectExpr(
+    tree = _Tree(spark, path, ZIP_FILES)
+    return tree.load(tree.whole_files()).selectExpr(
         "file_id AS archive_id", "file_path AS url", "file_bytes AS archive_bytes", "landed_at"
     )
 
 
 def scan_files_recursive(spark: SparkSession, path: str) -> DataFrame:
     """The numbered physical lines of every .csv and .txt file, with the file's path and base name."""
-    files = read_files(spark, path) if is_table(path) else _split_large(_scan(spark, path, TEXT_FILES))
-    lines = read_lines(files.filter(is_text_file()), ["file_path"])
+    lines = delimited.read_lines(read_raw(spark, path, TEXT_FILES), ["file_path"])
     return lines.select("file_path", base_name("file_path").alias("file_name"), "line_no", "line")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """A consolidated ledger, from a table or from hand-off files, which are parsed once and stored."""
-    if is_table(path):
-        return _read_parquet(spark, path, "expense_ledger")
-    return storage.stash(handoff.read_by_header(read_files(spark, path, TEXT_FILES, sep=handoff.SEPARATOR)))
+    """A consolidated ledger: a typed table, or hand-off files, which are parsed once and stored."""
+    if not is_table(spark, path):
+        files = read_files(spark, path, HANDOFF_FILES, sep=handoff.SEPARATOR)
+        if handoff.usable_files(files).isEmpty():
+            raise ValueError(f"no file in {path} is a readable ledger")
+    elif "file_bytes" not in (files := _read_as_stored(spark, path)).columns:
+        return handoff.complete_ledger(_with_columns(files, ["entity_id", *PERIOD, "amount"], path))
+    return storage.stash(handoff.read_by_header(files))
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """A registry table or, if it has ``file_bytes``, the raw downloads from a table or a folder."""
+    if not is_table(spark, path):
+        return read_files(spark, path)
+    table = _read_as_stored(spark, path, check_all_files=True)
+    needed = ["file_id", "landed_at"] if "file_bytes" in table.columns else ["row_no", "entity_id", *ENTITY_VALUES]
+    return _with_columns(table, needed, path)
+
+
+def read_registry_if_usable(spark: SparkSession, path: str | None) -> DataFrame:
+    """Like ``read_registry``, but a missing or damaged registry gives a warning and no downloads."""
+    try:
+        if not path:
+            raise FileNotFoundError("none was given")
+        return read_registry(spark, path)
+    except (FileNotFoundError, ValueError) as error:
+        logging.getLogger(__name__).warning("no usable registry (%s); going on without operators", error)
+        return spark.createDataFrame([], SCHEMAS["registry_files"])
 
 
 def read_entities(spark: SparkSession, path: str, rules: registry.HeaderRules = registry.RANKED_HEADERS) -> DataFrame:
     """One row per operator, from a registry table or from raw downloads."""
-    if is_table(path):
-        return current_entities(_read_parquet(spark, path, "operator_registry"))
-    records = registry.read_by_header(read_files(spark, path), rules)
+    return entities_of(read_registry(spark, path), rules)
+
+
+def entities_of(source: DataFrame, rules: registry.HeaderRules) -> DataFrame:
+    """One row per operator of what ``read_registry`` gives."""
+    if "file_bytes" not in source.columns:
+        return current_entities(source)
+    records = registry.read_by_header(source, {**rules, **registry.CATEGORY_HEADERS})
     # Among raw files, file and record together take the place of the row number.
-    return current_entities(records.selectExpr("*", "struct(file_id, record_no) AS row_no", "string(NULL) AS category"))
+    return current_entities(records.selectExpr("*", "struct(file_id, record_no) AS row_no"))
 
 
-def _read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
-    _require(spark, path)
-    return spark.read.schema(SCHEMAS[like]).parquet(storage.escape_glob(path))
+class _Tree:
+    """The chosen files of a folder tree, numbered by path. Only this listing is ever shuffled, not the contents."""
 
+    def __init__(self, spark: SparkSession, path: str, names: str) -> None:
+        _require(spark, path)
+        is_packed = F.lit(names == HANDOFF_FILES) & F.lower("file_path").endswith(".gz")
+        kind = F.when(is_packed, "packed").when(F.col("length") > large_files.LARGE_FILE_BYTES, "large")
+        listing = file_tree.list_files(spark, path).filter(F.col("file_path").rlike(names)).withColumn("kind", kind)
+        n_bytes, kinds = listing.selectExpr("sum(length)", "collect_set(kind)").first()
+        if n_bytes is None:
+            raise FileNotFoundError(f"no input files in {path}")
+        self.has_large, self.has_packed = "large" in kinds, "packed" in kinds
+        self._files = number_rows(listing, "file_id", ["file_path"])
+        self._n_tasks = max(math.ceil(n_bytes / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
 
-def _scan(spark: SparkSession, path: str, names: str) -> DataFrame:
-    """The files at any depth below a path, or the file that it names, with a relative ``file_path``.
+    def whole_files(self) -> DataFrame:
+        return self._files.selectExpr("*", "0L AS start", "length AS stop")
 
-    Like any Spark scan, it passes over empty files and names that start with a dot or underscore.
-    """
-    _require(spark, path)
-    storage.require_visible_names(spark, path)
-    files = spark.read.load(storage.escape_glob(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    below = f"substring(path, {len(storage.qualified(spark, path).rstrip('/')) + 2})"
-    return files.selectExpr(
-        "path",
-        "length",
-        "_metadata.file_path AS uri",
-        f"if({below} = '', substring_index(path, '/', -1), {below}) AS file_path",
-        "content AS file_bytes",
-        "cast(modificationTime AS timestamp_ntz) AS landed_at",
-    )
+    def small_files(self) -> DataFrame:
+        return self.whole_files().filter("kind IS NULL")
+
+    def slabs(self) -> DataFrame:
+        large, size = self._files.filter("kind = 'large'"), large_files.SLAB_BYTES
+        slabs = large.selectExpr("*", f"explode(sequence(0, (length - 1) div {size})) AS slab")
+        return slabs.selectExpr("*", f"slab * {size} AS start", f"least((slab + 1) * {size}, length) AS stop")
 
+    def inflated(self) -> DataFrame:
+        packed = self._files.filter("kind = 'packed'").repartition(self._n_tasks, "file_id")
+        return storage.stash(file_tree.inflate(packed, large_files.SLAB_BYTES))
 
-def _split_large(files: DataFrame, reshape: Callable[[DataFrame], DataFrame] = lambda slabs: slabs) -> DataFrame:
-    """Replace the row of each large file, whose content is then never loaded, by its reshaped slabs."""
-    is_large = F.col("length") > large_files.LARGE_FILE_BYTES
-    large = files.filter(is_large).drop("file_bytes")
-    if paths := [row.path for row in large.select("path").collect()]:
-        parts = reshape(large_files.read_slabs(files.sparkSession, paths))
-        files = union_all([files.filter(~is_large), lookup_join(parts, large, ["uri"])])
-    return files.drop("uri", "path", "length")
+    def load(self, ranges: DataFrame) -> DataFrame:
+        """Deal byte ranges over the tasks in turn, and read them there."""
+        turn = F.expr(f"int((file_id + start div {large_files.SLAB_BYTES}) % {self._n_tasks})")
+        return file_tree.read_ranges(ranges.repartitionById(self._n_tasks, turn))
 
 
-def _numbered(files: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add ``file_id`` in the order of the paths. Only the listing is sorted, not the contents."""
-    ids = number_rows(listing.select("file_path"), "file_id", ["file_path"])
-    return lookup_join(files, ids, ["file_path"])
+def _read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
+    _require(spark, path)
+    return spark.read.schema(SCHEMAS[like]).parquet(storage.escape_glob(path))
+
+
+def _read_as_stored(spark: SparkSession, path: str, check_all_files: bool = False) -> DataFrame:
+    _require(spark, path)
+    try:
+        return spark.read.parquet(storage.escape_glob(path), mergeSchema=check_all_files)
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(condition in str(error) for condition in ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")):
+            raise
+        raise ValueError(f"not a readable Parquet table: {path}") from error
+
+
+def _with_columns(table: DataFrame, needed: Iterable[str], path: str) -> DataFrame:
+    if missing := [name for name in needed if name not in table.columns]:
+        raise ValueError(f"the table {path} lacks {', '.join(missing)}")
+    return table
 
 
 def _require(spark: SparkSession, path: str) -> None:

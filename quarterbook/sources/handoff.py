@@ -46,6 +46,20 @@ def read_by_header(files: DataFrame) -> DataFrame:
     return _typed(records).select("file_id", "record_no", *LEDGER_HEADERS, *present)
 
 
+def usable_files(files: DataFrame) -> DataFrame:
+    """The files that can be read and have a column of operator keys."""
+    headers = delimited.read_headers(delimited.declare_dialect(files, delimited.UTF8, SEPARATOR))
+    return headers.filter(F.col("is_readable") & delimited.position_of_name(LEDGER_HEADERS["entity_id"]).isNotNull())
+
+
+def complete_ledger(table: DataFrame) -> DataFrame:
+    """A typed ledger with the text columns that it lacks, marked as ``read_by_header`` marks them."""
+    flags = {"description": "has_description", "state_code": "has_state"}
+    absent = [name for name in LEDGER_HEADERS if name not in table.columns]
+    unset = (f"false AS {flags[name]}" for name in absent if name in flags)
+    return table.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent), *unset)
+
+
 def read_by_position(files: DataFrame, layouts: Mapping[str, Sequence[str | None]] = LAYOUTS) -> DataFrame:
     """Typed expense rows, bound by each file's declared ``layout``; its header is only skipped."""
     layout = F.col("layout")

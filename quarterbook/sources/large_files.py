@@ -1,127 +1,146 @@
-"""Delimited files of any size, which no task ever holds whole.
+"""Delimited files of any size, of which no task holds more than a slab and one record.
 
-Such a file arrives as slabs: rows of whole lines in ``file_bytes``, ordered by ``slab``. A task
-cannot know whether its slab starts inside a quoted field. So each slab is examined under both
-assumptions, and a running calculation over those one-row results settles which is true. The open
-record at the start of a slab then moves to the one before it, which gives pieces of whole records.
-Every piece gets a copy of the header and reads like a small file.
+Such a file arrives as slabs: rows of whole lines in ``file_bytes``, numbered from 0 by ``slab``. A
+task cannot know whether its slab starts inside a quoted field. So each slab is examined under both
+assumptions, and a running calculation over those one-row results settles which is true.
+
+The slabs then stay where they are. Only the header and the ends of open records move, to the slabs
+that need them, which gives pieces of whole records that each read like a small file.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.rows import evaluate_once
 from quarterbook.sources import record_syntax as syntax
-from quarterbook.sources.delimited import LATIN1
-from quarterbook.storage import escape_glob, stash
-
-# Executors get this module's functions with the task, so the package need not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from quarterbook.sources.delimited import BOM, LATIN1
+from quarterbook.storage import stash
 
 # A file above this size is read as slabs rather than as one value.
-LARGE_FILE_BYTES = 64 * 1024 * 1024
-SLAB_LINES = 10_000
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+SLAB_BYTES = 2 * 1024 * 1024
 
 
-def read_slabs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Files, identified by ``uri`` and without a byte-order mark, as slabs read by many tasks."""
-    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "binary(value) || X'0A' AS file_bytes",
-    )
-    slabs = lines.mapInArrow(_join_lines, lines.schema)
-    return stash(slabs.selectExpr("uri", "struct(split, place) AS slab", "file_bytes"))
+def slabs_to_pieces(
+    slabs: DataFrame,
+    key: Sequence[str],
+    sep: str | None = None,
+    load: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+) -> DataFrame:
+    """Replace each file's slabs by pieces, which the delimited readers take in place of whole files.
 
+    A piece has its ``piece_no``, ``file_bytes`` with a copy of the header, the number of records and
+    of fitting records before it, and whether its whole file ``is_utf8`` and ``is_cut_off`` inside a
+    quoted field. Of a file that is cut off, only the header is kept.
 
-def slabs_to_pieces(slabs: DataFrame, key: Sequence[str], sep: str | None = None) -> DataFrame:
-    """Per piece: its file's ``key``, ``piece_no``, ``file_bytes``, and ``is_utf8`` for the whole file.
-
-    The slabs should be stored, as they are read several times. Without ``sep``, each file's
-    separator is detected. A file that ends inside a quoted field is given as a lone opening quote,
-    which is just as unreadable.
+    The slabs are read several times. They should be stored, or be mere references to which ``load``
+    adds the bytes. Without ``sep``, each file's separator is detected.
     """
-    # As Latin-1, the text holds any bytes unchanged.
-    texts = slabs.selectExpr(
-        *key, "slab", f"decode(file_bytes, '{LATIN1}') AS text", "is_valid_utf8(string(file_bytes)) AS is_valid"
-    )
-    texts = lookup_join(texts, _dialects(texts, key, sep), key)
-    pieces = stash(_join_open_records(lookup_join(texts, _quote_states(texts, key), [*key, "slab"]), key))
-    headers = pieces.filter("piece_no = 1").select(*key, syntax.first_record("text", with_end=True).alias("header"))
-    content = """CASE WHEN is_cut_off THEN '"' WHEN piece_no = 1 THEN text ELSE header || text END"""
-    return lookup_join(pieces.filter("piece_no = 1 OR NOT is_cut_off"), headers, key).selectExpr(
-        *key, "piece_no", f"encode({content}, '{LATIN1}') AS file_bytes", "is_utf8"
-    )
 
+    def texts(facts: DataFrame) -> DataFrame:
+        return _with_text(load(lookup_join(slabs, facts, [*key, "slab"])))
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the neighbouring lines of each file split where they are, which saves shuffling them."""
-    for batch in batches:
-        starts = {*range(0, len(batch), SLAB_LINES)}
-        for column in ("uri", "split"):
-            starts.update(pc.run_end_encode(batch[column]).run_ends.to_pylist())
-        offsets = pa.array(sorted(starts), pa.int32())
-        contents = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["file_bytes"]), b"")
-        yield batch.drop_columns("file_bytes").take(offsets[:-1]).append_column("file_bytes", contents)
+    states = stash(_quote_states(_survey(_with_text(load(slabs)), key, sep), key))
+    fragments = stash(_fragments(texts(states.filter("is_moved")), key))
+    tails = fragments.withColumnRenamed("fragment", "tail")
+    headers = fragments.filter("piece_no = 0").select(*key, F.col("fragment").alias("header"))
+    openers = states.filter("opens_piece").join(tails, [*key, "piece_no"], "left")
+    plans = stash(lookup_join(openers, headers, key, "left").withColumn("header", F.expr("coalesce(header, line)")))
 
+    # The mark in front keeps one that the header itself starts with from being taken for the file's.
+    content = f"{BOM} || encode(header || body, '{LATIN1}') AS file_bytes"
+    facts = ["coalesce(piece_no, 1) AS piece_no", "is_utf8", "is_cut_off", "records_before", "fitting_before"]
+    kept = [name for name in slabs.columns if name not in ("slab", "file_bytes")]
+    counted = stash(_with_counts(_with_body(texts(plans)), key, plans.columns))
+    return _with_body(texts(counted)).selectExpr(*kept, *facts, content)
 
-def _dialects(texts: DataFrame, key: Sequence[str], sep: str | None) -> DataFrame:
-    """Per file: its separator, whether it is all UTF-8, and the slab in which its header starts."""
-    lines = texts.select(*key, "slab", "is_valid", syntax.first_line("text").alias("line"))
-    files = lines.groupBy(*key).agg(
-        F.expr("every(is_valid) AS is_utf8"), F.expr("min(struct(line = '' AS is_blank, slab, line)) AS header")
-    )
-    separator = F.lit(sep) if sep else F.coalesce(syntax.separator_of("header.line"), F.lit(","))
-    return files.select(*key, "is_utf8", F.expr("header.slab AS header_slab"), separator.alias("sep"))
 
+def _with_text(slabs: DataFrame) -> DataFrame:
+    """As Latin-1, the ``text`` holds any bytes unchanged, but for the file's byte-order mark."""
+    unmarked = f"if(slab = 0 AND substring(file_bytes, 1, 3) = {BOM}, substring(file_bytes, 4), file_bytes)"
+    return evaluate_once(slabs, text=F.expr(f"decode({unmarked}, '{LATIN1}')"))
 
-def _quote_states(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per slab: how many leading characters are ``carried`` over, and its last ``piece_no``.
 
-    A slab either keeps the state it starts in, flips it, or ends in one state whatever its start.
-    The true state is thus that of the last deciding slab, flipped once for each flip since.
+def _with_body(texts: DataFrame) -> DataFrame:
+    return evaluate_once(texts, body=F.expr("if(is_cut_off, '', substring(text, carried + 1) || coalesce(tail, ''))"))
+
+
+def _survey(texts: DataFrame, key: Sequence[str], sep: str | None) -> DataFrame:
+    """Per slab: what its quotes do under either assumption, and where its first record then ends.
+
+    The file's separator is not known yet, so every one is tried and the others' rows are dropped.
     """
-    reopened = F.expr("""'"' || text""")
-    outcomes = texts.filter("slab >= header_slab").select(
+    tried = F.explode(F.lit([sep] if sep else list(syntax.SEPARATORS)))
+    lined = evaluate_once(texts, line=syntax.first_line("text"), is_valid=F.expr("is_valid_utf8(string(file_bytes))"))
+    has_quote, reopened = F.col("text").contains('"'), F.expr("""'"' || text""")
+    outcomes = lined.withColumn("sep", tried).select(
         *key,
-        "slab",
+        *("slab", "sep", "line", "is_valid"),
         F.length("text").alias("size"),
-        (F.length(syntax.first_record(reopened, with_end=True)) - 1).alias("to_record_end"),
+        F.length(syntax.through_first_record("text")).alias("to_header_end"),
+        F.when(has_quote, F.length(syntax.through_first_record(reopened)) - 1).otherwise(-1).alias("to_record_end"),
         (~syntax.ends_outside_quotes("text")).alias("opens"),
-        (~syntax.ends_outside_quotes(reopened)).alias("stays_open"),
+        (~has_quote | ~syntax.ends_outside_quotes(reopened)).alias("stays_open"),
     )
+    file = Window.partitionBy(*key)
+    detected = F.lit(sep) if sep else F.coalesce(syntax.separator_of("line"), F.lit(","))
+    first = F.min(F.struct(F.col("line") == "", "slab", detected.alias("sep"))).over(file)
+    whole = outcomes.withColumns({"first": first, "is_utf8": F.every("is_valid").over(file)})
+    return whole.filter("sep = first.sep AND slab >= first.slab").withColumn("has_header", F.expr("slab = first.slab"))
+
+
+def _quote_states(outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per slab: how many leading characters are ``carried`` to which piece, and whether it opens one itself.
+
+    A slab either keeps the state it starts in, flips it, or ends in one state whatever its start.
+    The true state is thus that of the last deciding slab, flipped once for each flip since. The
+    header counts as an open record, which is carried to piece 0.
+    """
     file = Window.partitionBy(*key).orderBy("slab")
     whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     decided = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True).over(file)
+    to_end = "if(has_header, nullif(to_header_end, 0), if(starts_open, nullif(to_record_end, -1), 0))"
     return (
         outcomes.withColumn("flips", F.expr("count_if(opens AND NOT stays_open)").over(file))
         .withColumn("ends_open", (F.coalesce(decided, F.lit(0)) + F.col("flips")) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", default=False).over(file))
-        .withColumn("carried", F.expr("if(starts_open, if(to_record_end > 0, to_record_end, size), 0)"))
-        .withColumn("piece_no", F.expr("count_if(carried < size)").over(file))
-        .withColumn("is_cut_off", F.last("ends_open").over(whole_file))
-        .select(*key, "slab", "carried", "piece_no", "is_cut_off")
+        .withColumn("to_end", F.expr(to_end))
+        .withColumn("n_ends", F.count("to_end").over(file))
+        .withColumn("last", F.last(F.struct("ends_open", "n_ends")).over(whole_file))
+        .selectExpr(
+            *key,
+            *("slab", "sep", "is_utf8"),
+            "last.ends_open AS is_cut_off",
+            "coalesce(to_end, size) AS carried",
+            "n_ends - int(to_end IS NOT NULL) AS carried_to",
+            "carried > 0 AND (NOT is_cut_off OR carried_to = 0 AND last.n_ends > 0) AS is_moved",
+            "if(is_cut_off, has_header, to_end IS NOT NULL) AS opens_piece",
+            "if(is_cut_off, 1, n_ends) AS piece_no",
+            "if(has_header, line, NULL) AS line",
+        )
     )
 
 
-def _join_open_records(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Group the slabs into pieces. A slab that lies wholly inside one record starts no piece."""
-    halves = """
-        stack(2, piece_no - int(carried < length(text)), left(text, carried),
-                 piece_no, substring(text, carried + 1)) AS (piece_no, half)"""
-    traits = [*key, "sep", "is_utf8", "is_cut_off"]
-    return (
-        texts.selectExpr(*traits, "slab", halves)
-        .filter("half != ''")
-        .groupBy(*traits, "piece_no")
-        .agg(F.expr("concat_ws('', sort_array(collect_list(struct(slab, half))).half) AS text"))
+def _fragments(texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The text that is carried to each piece. It lies within one record, which bounds what is gathered."""
+    parts = texts.selectExpr(*key, "carried_to AS piece_no", "struct(slab, left(text, carried) AS text) AS part")
+    return parts.groupBy(*key, "piece_no").agg(F.expr("concat_ws('', sort_array(collect_list(part)).text) AS fragment"))
+
+
+def _with_counts(bodies: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def before(count: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*key).orderBy("piece_no")) - F.col(count)
+
+    headed = evaluate_once(bodies, _header=syntax.first_record("header"))
+    limited = evaluate_once(headed, _limit=syntax.field_count("_header"))
+    counts = limited.select(
+        *columns,
+        F.size(syntax.records("body", "int(NULL)")).alias("n_records"),
+        F.size(syntax.records("body", "_limit")).alias("n_fitting"),
     )
+    return counts.withColumns({"records_before": before("n_records"), "fitting_before": before("n_fitting")})

@@ -20,6 +20,7 @@ _QUOTED = r'(?:"[^"]*+")++(?!")'
 _FIELD = rf'(?>(?:(?!")|{_QUOTED})[^%1$s\r\n]*(?:\r(?!\n)[^%1$s\r\n]*)*+)'
 _END = r"(?:\r?\n|\z)"
 _ANY_RECORD = rf"{_FIELD}(?:%1$s{_FIELD})*+"
+_FIRST_RECORD = rf"\A(?:\r?\n)*+({_ANY_RECORD}){_END}"
 _FITTING_RECORD = rf"{_FIELD}(?:%1$s{_FIELD}){{0,%2$s}}+"
 _SKIPPED = rf"(?:\r?\n|(?!{_FITTING_RECORD}{_END}){_ANY_RECORD}{_END})++"
 _NEXT_RECORD = rf"(?:|{_SKIPPED})(?!{_END})({_FITTING_RECORD}){_END}"
@@ -42,15 +43,25 @@ def ends_outside_quotes(text: Column | str) -> Column:
     return ~as_column(text).contains('"') | F.rlike(text, closed)
 
 
-def first_record(text: Column | str, with_end: bool = False) -> Column:
-    """The first record, optionally with its line end; empty text if no record is complete."""
-    pattern = _pattern(rf"\A(?:\r?\n)*+(({_ANY_RECORD}){_END})")
-    return F.call_function("regexp_extract", as_column(text), pattern, F.lit(1 if with_end else 2))
+def first_record(text: Column | str) -> Column:
+    """The first record; empty text if no record is complete."""
+    return F.call_function("regexp_extract", as_column(text), _pattern(_FIRST_RECORD), F.lit(1))
 
 
-def records(text: Column | str, max_fields: str) -> Column:
-    """The array of records with at most as many fields as the named column says, or all if it is null."""
-    return F.regexp_extract_all(text, _pattern(rf"\G{_NEXT_RECORD}", max_fields), 1)
+def through_first_record(text: Column | str) -> Column:
+    """The text up to and including the line end of its first record; empty if no record is complete."""
+    return F.call_function("regexp_extract", as_column(text), _pattern(_FIRST_RECORD), F.lit(0))
+
+
+def records(text: str, max_fields: str) -> Column:
+    """The array of records with at most as many fields as the named column says, or all if it is null.
+
+    Text without a quote is simply split into its lines.
+    """
+    fits = f"{max_fields} IS NULL OR octet_length(line) - octet_length(replace(line, sep)) < {max_fields}"
+    lines = F.expr(rf"filter(split(replace({text}, '\r\n', '\n'), '\n'), line -> line != '' AND ({fits}))")
+    matched = F.regexp_extract_all(text, _pattern(rf"\G{_NEXT_RECORD}", max_fields), 1)
+    return F.when(F.col(text).contains('"'), matched).otherwise(lines)
 
 
 def record_runs(text: Column | str, max_fields: str, size: int) -> Column:

@@ -30,6 +30,7 @@ TOKEN_HEADERS: HeaderRules = {
     "legal_name": ["RAZAO|NOME"],
     "state_code": ["UF"],
 }
+CATEGORY_HEADERS: HeaderRules = {"category": [r"\AMODALIDADE\z"]}
 
 STANDARD_SEPARATOR = ";"
 

@@ -45,11 +45,6 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def is_table(path: str) -> bool:
-    """Whether a path names a Parquet table, as opposed to raw files."""
-    return path.rstrip("/").endswith(".parquet")
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(escape_glob(table_path(data_dir, table)))
 

@@ -11,7 +11,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 STASH_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,11 +91,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names of the folder's entries that match a glob pattern; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, matching))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
+    return len(_entries(spark, folder, pattern))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -134,17 +132,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def require_visible_names(spark: SparkSession, folder: str) -> None:
-    """Fail if a local folder has names that a scan would pass over without a word.
-
-    A JVM that was started in a plain ASCII locale cannot open files with accents in their paths.
-    """
-    scheme, _, local_path = qualified(spark, folder).partition(":")
-    if scheme == "file" and spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") in _ASCII_ENCODINGS:
-        if hidden := next((path for path in Path(local_path).rglob("*") if not path.name.isascii()), None):
-            raise OSError(f"Spark cannot see {hidden}; start it in a UTF-8 locale, such as LANG=C.UTF-8")
-
-
 def escape_glob(path: str) -> str:
     """Spark reads every input path as a pattern; this is the pattern that matches just the path."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
@@ -157,6 +144,12 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _locate(spark, folder)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return file_system.listStatus(location, matching) if file_system.exists(location) else []
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

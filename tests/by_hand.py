@@ -10,7 +10,9 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
 
-from tests.support import table_rows
+from quarterbook.jobs import exports_sql
+from quarterbook.plans import analytics_sql
+from tests.support import arrow_table, run_sql, table_rows
 
 BOM = b"\xef\xbb\xbf"
 ZERO = Decimal("0.00")
@@ -194,7 +196,7 @@ def current_pages(folder):
     return {page["url"]: hrefs(page["html"]) for page in fetches if page["html"] is not None}
 
 
-def registry_places(header, ranked):
+def registry_places(header, ranked, with_category=False):
     names = [name and name.strip().upper().replace(" ", "").replace("_", "") for name in header or []]
 
     def has(*tokens):
@@ -205,14 +207,16 @@ def registry_places(header, ranked):
         roles = [keys, [has("CNPJ")], [has("RAZAO"), has("NOME")], ["UF".__eq__]]
     else:
         roles = [[has("REGISTRO", "CDOP")], [has("CNPJ")], [has("RAZAO", "NOME")], [has("UF")]]
+    if with_category:
+        roles.insert(3, ["MODALIDADE".__eq__])
     return [leftmost(names, *tests) for tests in roles]
 
 
-def first_sightings(files, ranked):
+def first_sightings(files, ranked, with_category=False):
     found = {}
     for file in files:
         header, records = read(file["file_bytes"])
-        places = registry_places(header, ranked)
+        places = registry_places(header, ranked, with_category)
         for key, *values in (pick(record, places) for record in records):
             found.setdefault(to_key(key), (*values, file["file_id"]))
     return [(key, *values) for key, values in found.items() if key is not None]
@@ -249,12 +253,12 @@ def latest_period_links(folder):
     for root in (url for url in pages if url.endswith("/demonstracoes/")):
         years = sorted(href for href in pages[root] if re.fullmatch("[0-9]+", href.replace("/", "").strip(" ")))
         links = [
-            (year, root + year + href)
-            for year in years[-2:]
-            for href in pages.get(root + year, [])
+            root + year + href
+            for year in years[::-1][:2]
+            for href in sorted(pages.get(root + year, []), reverse=True)
             if re.search(r"t|\.zip", href, re.IGNORECASE) and href[0] != "?"
         ]
-        rows += [(root, rank, url) for rank, (_, url) in enumerate(sorted(links, reverse=True)[:3], 1)]
+        rows += [(root, rank, url) for rank, url in enumerate(links[:3], 1)]
     return rows
 
 
@@ -451,3 +455,41 @@ def run_all_stages(folder):
         ("entity_inserts", len(build_entities(folder)), None),
         ("expense_inserts", len(keyed), sum(keyed, ZERO)),
     ]
+
+
+def dimension(folder):
+    files = sorted(table_rows(folder, "registry_files"), key=lambda file: file["file_id"])
+    return {key: values for key, *values, _ in first_sightings(files, ranked=False, with_category=True)}
+
+
+def warehouse_from_downloads(folder):
+    known, amounts = dimension(folder), defaultdict(list)
+    for _, _, _, key, year, quarter, amount, *_ in stream_consolidate_archives(folder):
+        if key is not None:
+            amounts[key, year, quarter].append(amount)
+    amounts |= {(key, None, None): [] for key in known.keys() - {key for key, _, _ in amounts}}
+    return [
+        (*group, len(found), sum(found, ZERO), *known.get(group[0], [None] * 4), group[0] not in known)
+        for group, found in amounts.items()
+    ]
+
+
+def answer_from_handoff(folder):
+    known, ledger = dimension(folder), []
+    for header, (_, _, key, year, quarter, amount, *_, state) in handoff_rows(folder):
+        state = state if "UF" in header else known.get(key, [None])[-1]
+        ledger.append(dict(entity_id=key, ref_year=year, ref_quarter=quarter, amount=amount, state_code=state))
+    registry = [dict(row_no=key, entity_id=key, legal_name=row[1], state_code=row[3]) for key, row in known.items()]
+    tables = {"expense_ledger": ledger, "operator_registry": registry}
+    statements = {
+        "expense_overview": exports_sql.EXPENSE_OVERVIEW,
+        "top_growth": analytics_sql.TOP_GROWTH,
+        "state_mean_per_entity": analytics_sql.STATE_MEAN_PER_ENTITY,
+        "above_market_by_quarter": analytics_sql.ABOVE_MARKET_BY_QUARTER,
+    }
+    columns = "legal_name state_code total base_total target_total growth_pct n_entities mean".split()
+    return [
+        (name, row.get("rank_no", 1), *map(row.get, columns))
+        for name, sql in statements.items()
+        for row in run_sql(folder, sql, {table: arrow_table(table, rows) for table, rows in tables.items()}).to_pylist()
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -87,10 +88,19 @@ def tuples(table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def plan_of(result) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled(result) -> list[str]:
+    """For every shuffle in the plan, the list of its columns."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+
+
+def run_sql(folder: str, sql: str, replaced: dict[str, pa.Table] | None = None) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.register(table, pq.read_table(table_path(folder, table)))
+            database.register(table, (replaced or {}).get(table, pq.read_table(table_path(folder, table))))
         return pa.table(database.sql(sql).arrow())
 
 

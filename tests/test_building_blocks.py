@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarterbook import storage
-from quarterbook.operators import joins, ordering, rows
+from quarterbook.operators import audits, joins, ordering, rows
 from quarterbook.operators.graph import connected_components
 from quarterbook.operators.similarity import similar_pairs
 from tests.support import assert_same_rows, edit_distance, settings, tuples
@@ -47,12 +47,13 @@ def test_hot_and_null_keys_are_spread_even_when_rows_are_identical(spark, as_if_
 def test_unique_keys_are_not_salted(spark, as_if_large):
     table, lookup = spark.range(50_000).toDF("key"), spark.range(1000).selectExpr("id AS key", "id AS value")
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
-        assert joins.hot_key_test(table, ["key"]) is None
+        assert joins.hot_keys(table, ["key"]) == []
         assert "_salt" not in joins.lookup_join(table, lookup, ["key"])._jdf.queryExecution().toString()
 
 
 def test_only_keys_with_a_large_share_are_hot(skewed):
-    assert_same_rows(skewed.filter(joins.hot_key_test(skewed, ["key"])).select("key").distinct(), [(0,), (None,)])
+    is_hot = joins.key_hash(skewed, ["key"]).isin(joins.hot_keys(skewed, ["key"]))
+    assert_same_rows(skewed.filter(is_hot).select("key").distinct(), [(0,), (None,)])
 
 
 def test_scratch_tables_go_with_their_block_and_results_stay(spark):
@@ -80,6 +81,12 @@ def test_row_numbers_equal_those_of_a_window(as_if_large, skewed, within):
     assert_same_rows(numbered.select("id", "key", "size", "number"), expected)
 
 
+def test_only_the_chosen_groups_are_numbered(spark, as_if_large, skewed):
+    chosen = spark.createDataFrame([(0,), (7,), (7,), (5000,)], "key bigint")
+    expected = skewed.filter("key IN (0, 7)").select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    assert_same_rows(ordering.number_rows(skewed, "number", ["id"], ["key"], only=chosen), expected)
+
+
 def test_previous_values_are_carried_across_slices(as_if_large, skewed):
     sparse = skewed.selectExpr("*", "if(id % 9001 < 3 OR id % 1000 = 4, id, NULL) AS value")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,6 +102,11 @@ def test_first_and_last_rows_keep_their_nulls(spark):
     assert_same_rows(rows.keep_last(table, ["key"], ["at"]), [(1, 2, "later"), (None, 3, "keyless")])
 
 
+def test_null_and_repeated_keys_are_counted_as_surplus(spark):
+    keys = spark.createDataFrame([(key,) for key in (0, 63, 64, -1, -64, 2**63 - 1, 63, 63, None)], "key bigint")
+    assert [audits.count_surplus_rows(table, "key") for table in (keys, keys.dropna().distinct())] == [3, 0]
+
+
 def test_absent_columns_are_defaulted_or_null(spark):
     table = spark.createDataFrame([(1, None)], "a int, b string")
     projected = rows.project_with_defaults(table, ["c", "b", "d"], {"b": F.lit("unused"), "c": F.lit("N/A")})

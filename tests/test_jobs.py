@@ -7,6 +7,7 @@ import csv
 import gzip
 import io
 import json
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,13 +16,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterbook import cli, storage
-from quarterbook.jobs import exports, loads, maintenance, stages, summarize
+from quarterbook.jobs import consolidate, exports, loads, maintenance, stages, summarize
 from quarterbook.operators import entities, facts
 from quarterbook.plans import inputs
 from quarterbook.sinks.merged import MergedTable, later_merge_wins
 from quarterbook.sinks.outputs import Outputs
 from quarterbook.sinks.warehouse import Warehouse
-from quarterbook.sources import folders, handoff
+from quarterbook.sources import folders, handoff, large_files
 from tests import by_hand
 from tests.awkward import zipped
 from tests.expected import QUERIES, SQL, assert_expected
@@ -103,8 +104,12 @@ def test_from_a_folder_tree_to_summary_statements_and_lookups(spark, tmp_path, c
     ]
     assert stored(output / "skipped_files", "file_path", "status") == [("b/cut.txt", "unreadable")]
 
-    assert cli.main(["summarize", "--ledger", str(output / "ledger_csv"), "--output", str(output)]) == 0
-    assert stored(output / "summary", "legal_name", "total") == [("SETE", money(10.5))]
+    for form in ("ledger", "ledger_csv", "ledger_csv_gz"):
+        assert cli.main(["summarize", "--ledger", str(output / form), "--output", str(output)]) == 0
+        assert stored(output / "summary", "legal_name", "total") == [("SETE", money(10.5))]
+    for no_ledger in (output / "skipped_files", output / "summary_csv", output / "validation_counts"):
+        assert cli.main(["summarize", "--ledger", str(no_ledger), "--output", str(output)]) == 1
+        assert stored(output / "summary", "legal_name", "total") == [("SETE", money(10.5))]
 
     sources = ["--ledger", str(output / "ledger_csv"), "--registry", registry]
     assert cli.main(["export-sql", *sources, "--output", str(output)]) == 0
@@ -118,6 +123,36 @@ def test_from_a_folder_tree_to_summary_statements_and_lookups(spark, tmp_path, c
     assert "|1|10|1|" in shown and f"|7|{VALID_TAX_ID}|SETE|" in shown
 
 
+def test_from_raw_archives_to_the_overview_and_the_three_answers(spark, tmp_path):
+    def archive(quarter, first, second):
+        lines = f"REG_ANS;DESCRICAO;VL_SALDO_FINAL\n7;evento;{first}\n8;sinistro;{second}\n9;evento;1\n"
+        return zipped([(f"{quarter}2025.csv", lines.encode()), ("leia-me.txt", b"notes")])
+
+    downloaded = {"1T.zip": archive("1T", 100, 10), "_b/3T.zip": archive("3T", 150, 30), "x.zip": b""}
+    archives = land(tmp_path / "zips", downloaded)
+    listed = b"Registro_ANS;Razao_Social;Modalidade;UF\n7;SETE;Cooperativa;SP\n8;OITO;;RJ\n"
+    registry, output = ["--registry", land(tmp_path / "registry", {"r.csv": listed, "s.csv": b"a;b"})], tmp_path / "out"
+    assert cli.main(["load-downloads", "--archives", archives, *registry, "--output", str(output)]) == 0
+    assert_same_rows(stored(output / "warehouse/entities", "entity_id", "category"), [(7, "Cooperativa"), (8, None)])
+    assert stored(output / "skipped_archives", "url", "status") == [("x.zip", "corrupt")]
+    assert stored(output / "skipped_files", "member") == [("leia-me.txt",)] * 2
+    assert stored(output / "skipped_registry_files", "file_path") == [("s.csv",)]
+    assert stored(output / "orphan_expenses", "entity_id") == [(9,)] * 2
+
+    from_ledger = ["answer", "--ledger", str(output / "ledger_csv"), *registry]
+    for command in (from_ledger, ["answer-warehouse", "--warehouse", str(output / "warehouse")]):
+        assert cli.main([*command, "--output", str(output)]) == 0
+        overview = json.loads(b"".join(part_bytes(output / "overview")))
+        assert overview == {"total_geral": 292, "top_ufs": [{"uf": "SP", "total": 250}, {"uf": "RJ", "total": 40}]}
+        assert stored(output / "top_growth", "legal_name", "growth_pct") == [("OITO", 200), ("SETE", 50)]
+        assert stored(output / "state_mean_per_entity", "state_code", "mean") == [("SP", 250), ("RJ", 40)]
+        assert stored(output / "above_market_by_quarter", "n_entities") == [(1,)]
+
+    assert cli.main(["consolidate-archives", "--archives", archives, "--output", str(output)]) == 0
+    assert cli.main(["answer", "--ledger", str(output / "ledger"), "--output", str(output)]) == 0
+    assert json.loads(b"".join(part_bytes(output / "overview"))) == {"total_geral": 292, "top_ufs": []}
+
+
 def test_summary_is_exported_in_rank_order_with_its_counts(spark, as_if_large, awkward_dir, tmp_path):
     for _ in range(2):
         result = summarize.summarize_expenses(spark, awkward_dir, str(tmp_path))
@@ -133,6 +168,13 @@ def test_a_missing_input_is_an_error(spark, tmp_path, capsys):
     assert "input not found" in capsys.readouterr().err
 
 
+def test_a_damaged_registry_costs_no_ledger_row(spark, tmp_path, caplog):
+    land(tmp_path, {"in/1T2025.csv": STATEMENT.encode(), "registry.parquet": b"not a table"})
+    ledger = consolidate.consolidate_files(spark, str(tmp_path / "in"), str(tmp_path / "registry.parquet"))
+    assert_same_rows(ledger.select("entity_id", "legal_name"), [(7, None), (8, None)])
+    assert "no usable registry" in caplog.text
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     land(tmp_path, {"summary/notes.txt": b"mine"})
     with pytest.raises(FileExistsError):
@@ -237,13 +279,22 @@ def test_loads_from_folders_with_their_reports(spark, tmp_path):
     assert_same_rows(stored(tmp_path / "expenses", "expense_id", "entity_id"), [(1, 9), (2, 8), (3, 3)])
 
 
-@pytest.mark.parametrize("name", ["crawl_and_consolidate", "screen_files", "load_ledger_positional", "build_expenses"])
-def test_raw_folders_stand_in_for_tables_of_files(spark, awkward_dir, tmp_path, name):
+@pytest.mark.parametrize(
+    "name, large_bytes",
+    [
+        *((name, 10**6) for name in ("crawl_and_consolidate", "screen_files")),
+        *((name, 10**6) for name in ("load_ledger_positional", "build_expenses")),
+        *((name, 100) for name in ("crawl_and_consolidate", "detect_csv_dialect", "load_registry_positional")),
+    ],
+)
+def test_raw_folders_stand_in_for_tables_of_files(spark, awkward_dir, tmp_path, monkeypatch, name, large_bytes):
+    monkeypatch.setattr(large_files, "LARGE_FILE_BYTES", large_bytes)
+    monkeypatch.setattr(large_files, "SLAB_BYTES", large_bytes)
     tables = {table: table_rows(awkward_dir, table) for table in ("listing_pages", "statement_archives")}
     for table, rows in tables.items():
         add_rows(tmp_path / "raw", table, rows)
     for table in ("statement_files", "registry_files", "handoff_files"):
-        landed = (row for row in table_rows(awkward_dir, table) if row["file_bytes"])
+        landed = table_rows(awkward_dir, table)
         by_path = sorted((f"{row.get('layout', 'all')}/{row['file_path']}", row) for row in landed)
         tables[table] = [{**row, "file_id": n, "file_path": path} for n, (path, row) in enumerate(by_path, 1)]
         land(tmp_path / "raw" / table, {path: row["file_bytes"] for path, row in by_path})
@@ -334,6 +385,22 @@ def test_refreshing_the_summary_needs_only_the_new_loads(spark, awkward_dir, tmp
     assert_expected("refresh_summary", result, awkward_dir)
 
 
+def test_late_rows_of_an_applied_year_are_counted_once(spark, awkward_dir, tmp_path):
+    ledger = table_rows(awkward_dir, "expense_ledger")
+    folder, output = write_tables(tmp_path / "data"), tmp_path / "out"
+    for landed in (ledger[::2], ledger[1::2]):
+        add_rows(folder, "expense_ledger", landed)
+        assert_expected("refresh_summary", summarize.refresh_summary(spark, folder, str(output)), folder)
+    before = files_below(output)
+    # The applied files are made unreadable, to show that a further run does not open them.
+    for part in Path(folder, "expense_ledger.parquet").iterdir():
+        stat = part.stat()
+        part.write_bytes(bytes(stat.st_size))
+        os.utime(part, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+    assert_expected("refresh_summary", summarize.refresh_summary(spark, folder, str(output)), awkward_dir)
+    assert files_below(output) == before
+
+
 def test_a_repaired_ledger_is_whole_and_needs_no_more_repair(spark, awkward_dir, tmp_path):
     maintenance.refresh_enrichment(spark, awkward_dir, str(tmp_path))
     repaired = spark.read.parquet(str(tmp_path / "repaired_ledger")).drop("repair")

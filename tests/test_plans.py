@@ -4,17 +4,13 @@ import re
 
 import pytest
 
-from quarterbook.plans import analytics, ingestion, quality
+from quarterbook.plans import analytics, ingestion, quality, serving
 from tests.expected import QUERIES
+from tests.support import plan_of, shuffled
 
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.startswith("quarterbook.plans.")]
 
 
-def plan_of(result) -> str:
-    session = result.sparkSession
-    return session._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-
-
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_all_pairs_join_forced_broadcast_or_row_by_row_python(spark, as_if_large, tiny_dir, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))
@@ -36,3 +32,22 @@ def test_leaders_of_a_state_are_limited_before_the_shuffle(spark, tiny_dir):
 def test_costly_expressions_are_not_copied_into_filters(spark, tiny_dir):
     assert plan_of(quality.reconcile_totals(spark, tiny_dir)).count("regexp_replace(tax_id") <= 2
     assert plan_of(ingestion.conform_statement_files(spark, tiny_dir)).count("StringDecode.decode") == 1
+
+
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """The intermediate results that a query checkpoints."""
+    kind, found = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: found.append(rows.select("*")) or checkpoint(rows))
+    return found
+
+
+def test_the_market_comparison_reads_the_ledger_once(spark, as_if_large, sample_dir, stored):
+    result = analytics.compare_to_market(spark, sample_dir)
+    assert sum(plan_of(table).count("expense_ledger.parquet") for table in [result, *stored]) == 1
+
+
+def test_histories_shuffle_the_ordinary_rows_once_and_the_hot_rows_once(spark, as_if_large, sample_dir, stored):
+    result = serving.entity_history(spark, sample_dir)
+    assert [sum("amount#" in moved for moved in shuffled(table)) for table in [result, *stored]] == [1, 1]

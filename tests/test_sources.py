@@ -9,13 +9,15 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarterbook.sources import archives, delimited, folders, large_files, listings, statements
+from quarterbook.operators import audits
+from quarterbook.sources import archives, delimited, file_tree, folders, large_files, listings, statements
 from quarterbook.storage import stash
-from tests import by_hand, support
+from tests import by_hand
 from tests.awkward import zipped
-from tests.support import assert_same_rows, frame, money, tuples
+from tests.support import assert_same_rows, frame, money, shuffled, tuples
 
 HEADER = "REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n"
+DIALECT = ("file_id", "encoding", "sep", "header")
 PIECES = [b";", b";", b",", b'"', b'""', b"\n", b"\n", b"\r\n", b"\r", b"a", b" ", b"\\", b"\xc3\xa9", b"\xe9", b"\x85"]
 
 
@@ -130,8 +132,10 @@ def test_lines_of_a_large_member_keep_their_numbers(spark):
         ('<a hreflang="pt" data-href="x"><area href="y"><a', []),
         ('<SCRIPT a=">">"<a href=x>"</SCRIPT ><a href=y><!-- <a href=z>', ["y"]),
         ('<a href="?a=1&copy=2&amp;amp;&#65;&lt&nope;">', ["?a=1&copy=2&amp;A<&nope;"]),
+        (f"<a href=&#00000000065;&#x0000000042&#{'9' * 5000};&#x110000;&#0;>", ["AB" + "\ufffd" * 3]),
         ("<a href=\"it's\n$1\\\"><a href='\"'>", ["it's\n$1\\", '"']),
     ],
+    ids=lambda value: ascii(value)[:20],
 )
 def test_anchor_forms(spark, html, hrefs):
     links = listings.extract_links(frame(spark, "listing_pages", [{"page_id": 1, "url": "u", "html": html}]))
@@ -151,6 +155,13 @@ def test_latest_periods_reach_back_into_the_previous_year(spark):
     )
 
 
+def test_a_year_that_is_linked_twice_is_visited_twice(spark):
+    root = "https://site.example/demonstracoes/"
+    listed = [(root, "2025/"), (root, "2025/"), (f"{root}2025/", "1T"), (f"{root}2025/", "2T")]
+    latest = listings.latest_period_links(spark.createDataFrame(listed, "page_url string, href string"))
+    assert_same_rows(latest.select("rank_no", F.right("url", F.lit(2))), [(1, "2T"), (2, "1T"), (3, "2T")])
+
+
 def test_a_folder_tree_is_read_like_a_table_of_files(spark, tmp_path):
     names = ["a=1/ação 100%.TXT", "b/c/[x].csv", "d.ZIP"]
     for name in names:
@@ -168,15 +179,15 @@ def tangled_files(seed):
     draw = random.Random(seed)
     bodies = [b"".join(draw.choices(PIECES[: draw.choice([-2, None])], k=150)) + b"\n" for _ in range(40)]
     starts = [b"a;b;c\n", b'\n\n\n\n"a\n\n\n\n",b\r\n', by_hand.BOM + b"a,b\n", b""]
-    special = [b"a;b\n" + b'1;"two\nlines"\n' * 40, b"a;b\n1\n", b"\n" * 30]
+    special = [b"a;b\n" + b'1;"two\nlines"\n' * 40, b"a;b\n1\n", b"\n" * 30, b"", b'"a;b\n' + b"1;2\n" * 9]
+    special += [by_hand.BOM * marks + b"a;b\n" * 9 + end for marks in (1, 2) for end in (b"\r", b"\xe9")]
     return [draw.choice(starts) + body for body in bodies] + special
 
 
 def test_large_members_read_in_slabs_equal_members_read_whole(spark, monkeypatch):
     monkeypatch.setattr(archives, "LARGE_FILE_BYTES", 10)
     monkeypatch.setattr(archives, "SLAB_BYTES", 7)
-    contents = [content.removeprefix(by_hand.BOM) for content in tangled_files(2)]
-    contents.append(by_hand.BOM + b"a;b\n" * 9 + b"\r")
+    contents = tangled_files(2)
     unpacked = stash(archives_of(spark, [zipped([("a.csv", content)]) for content in contents]))
     assert unpacked.count() > 10 * len(contents)
 
@@ -189,33 +200,66 @@ def test_large_members_read_in_slabs_equal_members_read_whole(spark, monkeypatch
     assert tuples(archives.screen_archives(unpacked).select("n_members").distinct()) == [(1,)]
 
 
-@pytest.mark.parametrize("slab_lines", [1, 3])
-def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, monkeypatch, slab_lines):
-    contents = tangled_files(slab_lines)
+@pytest.mark.parametrize("slab_bytes", [3, 25])
+def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, monkeypatch, slab_bytes):
+    contents = tangled_files(slab_bytes)
+    contents.append(contents[0])
     for number, content in enumerate(contents):
         (tmp_path / f"{number:02d} [ç].csv").write_bytes(content)
     monkeypatch.setattr(large_files, "LARGE_FILE_BYTES", 10)
-    monkeypatch.setattr(large_files, "SLAB_LINES", slab_lines)
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
-        pieces = folders.read_files(spark, str(tmp_path))
+    monkeypatch.setattr(large_files, "SLAB_BYTES", slab_bytes)
+    pieces = folders.read_files(spark, str(tmp_path))
     assert pieces.filter("file_id = 41").count() > 20
     whole = files_of(spark, [b"", *contents]).filter("file_id > 0")
+    key, decode = ["file_id"], delimited.detect_dialect
     for read in (
-        lambda files: delimited.read_fields(statements.open_statements(files), ["file_id"]),
+        lambda files: delimited.read_fields(statements.open_statements(files), key),
+        lambda files: delimited.read_fields(delimited.open_blocks(decode(files), key, keep_overlong=True), key),
         lambda files: statements.screen_statements(files).drop("file_path"),
+        lambda files: delimited.read_headers(decode(files)).select(*DIALECT, "names", "is_readable"),
     ):
         assert_same_rows(read(pieces), read(whole))
     lines = folders.scan_files_recursive(spark, str(tmp_path)).selectExpr("int(left(file_name, 2))", "line_no", "line")
-    plain = (by_hand.physical_lines(content.removeprefix(by_hand.BOM)) for content in contents)
+    plain = map(by_hand.physical_lines, contents)
     assert_same_rows(lines, [(at, n, line) for at, texts in enumerate(plain) for n, line in enumerate(texts, 1)])
+    copies = audits.find_duplicate_files(folders.read_raw(spark, str(tmp_path))).drop("file_path")
+    assert tuples(copies) == [(len(contents), 1, len(contents[0]), 2)]
+
+
+@pytest.mark.parametrize("second_line, status", [('1;4;"never closed;1\n', "unreadable"), ("1;4;evento;1\n", "ok")])
+def test_the_text_of_a_large_file_is_neither_stored_nor_shuffled(
+    spark, as_if_large, tmp_path, monkeypatch, second_line, status
+):
+    (tmp_path / "1T2025.csv").write_text(HEADER + second_line + "2;41;evento;5\n" * 20_000)
+    stored = []
+    monkeypatch.setattr(large_files, "LARGE_FILE_BYTES", 10_000)
+    monkeypatch.setattr(large_files, "SLAB_BYTES", 10_000)
+    monkeypatch.setattr(large_files, "stash", lambda rows: stored.append(stash(rows)) or stored[-1])
+    files = folders.read_files(spark, str(tmp_path))
+    screened, parsed = statements.screen_statements(files), statements.conform_statements(files)
+    assert tuples(screened.select("status", "rows_kept")) == [(status, 20_001 * (status == "ok"))]
+    assert max(len(str(value)) for table in stored for row in tuples(table) for value in row) <= len(HEADER)
+    assert [moved for moved in shuffled(parsed) if "file_bytes#" in moved or "block#" in moved] == []
+
+
+def test_every_file_of_a_tree_is_listed_but_for_sparks_own_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "ENTRIES_PER_TASK", 1)
+    names = [".4T2025.csv", "1T2025.csv", "2T2025 10:30.csv", "_2T2025.csv", "_old/.deep/balanço 3T2025.csv"]
+    for name in [*names, "_SUCCESS", ".1T2025.csv.crc", "_temporary/part.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(HEADER + "1;41;evento;5\n")
+    (tmp_path / "empty.csv").touch()
+    screened = statements.screen_statements(folders.read_files(spark, str(tmp_path)))
+    expected = [(n, name, "ok", 1, 1) for n, name in enumerate(names, 1)] + [(6, "empty.csv", "empty", 0, 0)]
+    assert_same_rows(screened, expected)
+
+
+def test_a_file_that_cannot_be_opened_is_reported(spark, tmp_path):
+    listed = [(1, "gone.csv", f"file:{tmp_path}/gone.csv", 0, 9)]
+    files = file_tree.read_ranges(spark.createDataFrame(listed, ["file_id", "file_path", "uri", "start", "stop"]))
+    assert tuples(statements.screen_statements(files)) == [(1, "gone.csv", "unreadable", 0, 0)]
 
 
-def test_files_that_an_ascii_locale_would_hide_are_an_error(spark, tmp_path):
-    (tmp_path / "balanço.csv").write_text(HEADER)
-    system = spark._jvm.java.lang.System
-    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(OSError, match="UTF-8 locale"):
-            folders.read_files(spark, str(tmp_path))
-    finally:
-        system.setProperty("sun.jnu.encoding", encoding)
+def test_in_a_wide_scan_only_files_of_several_blocks_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "is_narrow", lambda scan: False)
+    assert_read_like_by_hand(spark, [*tangled_files(4), (HEADER + "2;41;evento;5\n" * 9000).encode()])
