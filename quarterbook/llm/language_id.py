@@ -86,8 +86,8 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
 
-    Weights and temperature are fitted on at most ``max_examples`` whole documents, drawn by
-    ``doc_id``, of which rare languages get more than their share. The model has room for the
+    Weights and temperature are fitted on at most ``max_examples`` whole documents, drawn by a
+    hash, of which rare languages get more than their share. The model has room for the
     ``max_languages`` commonest languages. Both bounds also bound what reaches the Spark driver.
     """
     labelled = docs.select("doc_id", "lang", "text").filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
@@ -178,7 +178,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _sample(labelled: DataFrame, counts: dict[str, int], size: int, idf: np.ndarray) -> pa.Table:
     """Four fifths of the sample follow the languages' shares, and the rest is split evenly among them."""
     rates = [size * (0.8 / sum(counts.values()) + 0.2 / len(counts) / count) for count in counts.values()]
-    draw = uniform("doc_id") / F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("lang")]
+    draw = uniform("doc_id", "text") / F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("lang")]
     drawn = labelled.select(draw.alias("draw"), "lang", "text").filter("draw < 1")
     schema = "draw double, lang string, features array<int>, values array<float>"
     return map_batches(drawn, _vectorise, schema, idf=idf).orderBy("draw", "lang").limit(size).toArrow()
