@@ -9,6 +9,10 @@ from quarterbook.operators.ordering import number_rows
 from quarterbook.sources.tables import table_path
 from quarterbook.storage import escape_glob
 
+# A Bloom filter has a 64-bit word for so many keys, up to a size that is safe to broadcast.
+KEYS_PER_FILTER_WORD = 5
+MAX_FILTER_WORDS = 2 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table_path(data_dir, table)))
@@ -47,3 +51,18 @@ def keyed(docs: DataFrame) -> DataFrame:
         return rows.withColumn("key", F.col("doc.doc_id").cast("bigint"))
     marked = rows.selectExpr("doc", "xxhash64(string(doc)) AS content", "spark_partition_id() AS origin")
     return number_rows(marked, "key", [F.asc_nulls_last("doc.doc_id"), "content", "origin"]).select("doc", "key")
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the stored table ``wanted``, and those whose key is surely not.
+
+    Only the first need to be shuffled for an exact join. The test is a broadcast Bloom filter of
+    bounded size; with more keys than it was made for, it merely lets more rows through.
+    """
+    n_words = min(wanted.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright(xxhash64(key), 18), {n_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(key), {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    is_possible = bits.eqNullSafe(bits.bitwiseAND(F.col("_bits")))
+    return tested.filter(is_possible).select(*rows.columns), tested.filter(~is_possible).select(*rows.columns)

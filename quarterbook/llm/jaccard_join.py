@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarterbook import storage
 from quarterbook.llm import arrays
-from quarterbook.llm.corpus import keyed
+from quarterbook.llm.corpus import keyed, split_by_keys
 from quarterbook.llm.lsh_forest import Forest, shingle_sets
 from quarterbook.llm.tasks import map_batches, slabs, whole_groups
 from quarterbook.operators.graph import connected_components
@@ -56,7 +56,9 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The first row of every class of ``similarity_classes``, with all its columns unchanged."""
     rows = keyed(docs)
-    return rows.join(_classes(rows, forest).filter("NOT is_first").select("key"), "key", "left_anti").select("doc.*")
+    later = _classes(rows, forest).filter("NOT is_first").select("key")
+    doubtful, first = split_by_keys(rows, later)
+    return first.unionByName(doubtful.join(later, "key", "left_anti")).select("doc.*")
 
 
 def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -101,16 +103,16 @@ def _tiles(rows: DataFrame, distinct: DataFrame, forest: Forest, work: storage.S
     blocks = _blocks(work.stash(forest.nodes(distinct, forest.matched_depth(distinct))), work)
     entries = blocks.select("key", "block", F.explode("nodes").alias("node"))
     present = entries.groupBy("node").agg(F.expr("collect_set(block) AS partners"))
-    visits = (
+    visits = work.stash(
         salted_join(entries, present, ["node"])
         .groupBy("key", "block")
         .agg(F.expr("array_distinct(flatten(collect_list(partners))) AS partners"))
         .join(distinct.select("key", "copies"), "key")
     )
     tile = "xxhash64(least(block, partner), greatest(block, partner)) AS tile"
+    candidates, _ = split_by_keys(rows.select("key", "doc.text"), visits)
     return (
-        rows.select("key", "doc.text")
-        .join(work.stash(visits), "key")
+        candidates.join(visits, "key")
         .withColumn("partner", F.explode("partners"))
         .selectExpr(tile, "int(block > partner) - int(block < partner) AS side", "key", "copies", "text")
         .repartition("tile")
