@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.money import TOTAL, percent_change, total_of
+from quarterbook.functions.money import TOTAL, percent_change, rounded_ratio, total_of
 from quarterbook.functions.parsing import is_grouped_amount, parse_amount, try_parse_amount
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import contains_keyword

@@ -37,8 +37,9 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def is_narrow(scan: DataFrame) -> bool:
-    """Whether a scan would leave most cores idle."""
-    return 2 * estimated_bytes(scan) < scan.sparkSession.sparkContext.defaultParallelism * MIN_SPLIT_BYTES
+    """Whether a scan would leave most cores idle, as any batch of a stream may."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.isStreaming or 2 * estimated_bytes(scan) < cores * MIN_SPLIT_BYTES
 
 
 def spread_if_narrow(scan: DataFrame, key: Sequence[str]) -> DataFrame:
