@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarterbook import storage
 from quarterbook.llm import arrays
-from quarterbook.llm.corpus import keyed
+from quarterbook.llm.corpus import keyed, split_by_keys
 from quarterbook.llm.suffix_sort import equal_windows, window_anchors
 from quarterbook.llm.tasks import map_batches, slabs, whole_groups
 from quarterbook.operators.joins import salted_join
@@ -76,7 +76,9 @@ def _cut(rows: DataFrame, window: int, bucket_runs: int, whole_characters: bool)
         F.expr("doc.text IS NULL AS is_null"),
         F.expr("binary(coalesce(doc.text, '')) AS text"),
     )
-    marked = texts.join(_repeated_spans(texts, window, bucket_runs), "key", "left").drop("key")
+    spans = _repeated_spans(texts, window, bucket_runs)
+    doubtful, clean = split_by_keys(texts, spans)
+    marked = union_all([doubtful.join(spans, "key", "left"), clean]).drop("key")
     added = ["0L AS n_bytes", f"cast(NULL AS {_SPANS}) AS spans", "text AS kept"]
     schema = marked.selectExpr("doc", "is_null", *added).schema
     return map_batches(marked, _cut_spans, schema, whole_characters=whole_characters)
@@ -110,14 +112,15 @@ def _bucketed_runs(texts: DataFrame, window: int, slack: int, bucket_runs: int,
         .selectExpr("anchor", f"ceil(n_runs / {bucket_runs}) AS n_buckets")
     )
     bucket = "xxhash64(anchor, pmod(xxhash64(key, start + at), n_buckets)) AS bucket"
-    wanted = (
+    wanted = work.stash(
         salted_join(runs.drop("may_recur"), work.stash(shared), ["anchor"])
         .groupBy("key", "start")
         .agg(F.expr(f"collect_list(struct(at, n_windows, {bucket}, n_buckets > 1 AS is_dealt)) AS runs"))
     )
     run_bytes = f"substring(text, at + 1, n_windows + {window - 1}) AS text"
+    candidates, _ = split_by_keys(texts, wanted)
     return (
-        texts.join(wanted, ["key", "start"])
+        candidates.join(wanted, ["key", "start"])
         .select("key", "start", "text", F.inline("runs"))
         .selectExpr("bucket", "is_dealt", "key", "start + at AS start", run_bytes)
         .repartition("bucket")
