@@ -31,7 +31,7 @@ from quarterbook.operators.joins import salted_join
 from quarterbook.operators.rows import union_all
 
 # Together these bound the suffixes that a task sorts at once.
-BUCKET_RUNS = 2048
+BUCKET_RUNS = 512
 RUN_WINDOWS = 512
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
