@@ -5,7 +5,8 @@ finds the candidates among these representatives, and their true sets decide.
 
 Candidates are never written out as pairs. Documents that meet in the forest are gathered into
 blocks of bounded size, and each two blocks that share a node form a tile, which one task verifies
-with a matrix product. A large group of near copies is thus spread over many tiles.
+with a matrix product. A large group of near copies is thus spread over many tiles, and its dense
+core, whose links follow from the triangle inequality, needs no tiles of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from quarterbook import storage
 from quarterbook.llm import arrays
 from quarterbook.llm.corpus import keyed, split_by_keys
+from quarterbook.llm.dense_cores import find_cores
 from quarterbook.llm.lsh_forest import Forest, shingle_sets
 from quarterbook.llm.tasks import map_batches, slabs, whole_groups
 from quarterbook.operators.graph import connected_components
@@ -33,6 +35,8 @@ BLOCK_SHINGLES = 512 * 1024
 BLOCK_DOCUMENTS = 1024
 # Down to this size, blocks are made smaller while that gives idle partitions a tile.
 SMALL_BLOCK_DOCUMENTS = 48
+# In a smaller group, looking for a core costs more than it saves.
+CROWD_DOCUMENTS = 128
 MATRIX_CELLS = 2 * 1024 * 1024
 
 
@@ -69,7 +73,8 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     rows = keyed(docs.select("doc_id", "text"))
     with storage.scratch(docs.sparkSession) as work:
-        tiles = _tiles(rows, work.stash(_representatives(forest.sign(rows.select("key", "doc.text")))), forest, work)
+        distinct = work.stash(_representatives(forest.sign(rows.select("key", "doc.text"))))
+        tiles = _tiles(rows, _candidates(distinct, forest, work).selectExpr("*", "bigint(NULL) AS core"), work)
         schema = "left_id bigint, right_id bigint, similarity double"
         return storage.stash(map_batches(tiles, _pairs, schema, forest=forest))
 
@@ -78,8 +83,10 @@ def _classes(rows: DataFrame, forest: Forest) -> DataFrame:
     with storage.scratch(rows.sparkSession) as work:
         signed = work.stash(forest.sign(rows.select("key", "doc.doc_id", "doc.text")))
         distinct = work.stash(_representatives(signed))
-        tiles = _tiles(rows, distinct, forest, work)
-        linked = work.stash(map_batches(tiles, _links, "key bigint, n_links bigint, root bigint", forest=forest))
+        candidates = _with_cores(rows, _candidates(distinct, forest, work), forest, work)
+        schema = "key bigint, n_links bigint, root bigint"
+        verified = map_batches(_tiles(rows, candidates, work), _links, schema, forest=forest)
+        linked = work.stash(verified.unionByName(_core_links(candidates.filter("core IS NOT NULL"))))
         roots = connected_components(linked.filter("key > root").selectExpr("key AS high", "root AS low"))
         classes = (
             distinct.join(linked.groupBy("key").agg(F.expr("sum(n_links) AS n_links")), "key", "left")
@@ -95,24 +102,55 @@ def _representatives(signed: DataFrame) -> DataFrame:
     return alike.agg(F.expr("min(key) AS key"), F.expr("count(*) AS copies"))
 
 
-def _tiles(rows: DataFrame, distinct: DataFrame, forest: Forest, work: storage.Scratch) -> DataFrame:
+def _candidates(distinct: DataFrame, forest: Forest, work: storage.Scratch) -> DataFrame:
+    """The representatives that meet another in the forest, each with those ``nodes`` and its ``home``.
+
+    The home is the first document that it meets in any node, so similar documents mostly have the same.
+    """
+    entries = work.stash(forest.nodes(distinct, forest.matched_depth(distinct)))
+    nodes = entries.groupBy("node").agg(F.expr("min(key) AS first"), F.expr("count(*) AS n")).filter("n > 1")
+    return work.stash(
+        salted_join(entries, nodes, ["node"])
+        .groupBy("key")
+        .agg(F.expr("min(first) AS home"), F.expr("collect_set(node) AS nodes"))
+        .join(distinct.select("key", "size", "copies"), "key")
+    )
+
+
+def _with_cores(rows: DataFrame, candidates: DataFrame, forest: Forest, work: storage.Scratch) -> DataFrame:
+    """Add the ``core`` that a candidate belongs to, or null."""
+    crowds = work.stash(candidates.groupBy("home").count().filter(F.col("count") >= CROWD_DOCUMENTS))
+    if crowds.isEmpty():
+        return candidates.selectExpr("*", "bigint(NULL) AS core")
+    members = _with_text(rows, lookup_join(candidates.select("key", "home"), crowds, ["home"], "left_semi"), work)
+    return work.stash(candidates.join(work.stash(find_cores(work.stash(members), forest, work)), "key", "left"))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    cores = members.groupBy("core").agg(F.expr("sum(copies) AS n_docs"), F.expr("min(key) AS root"))
+    return lookup_join(members, cores, ["core"]).selectExpr("key", "n_docs - copies AS n_links", "root")
+
+
+def _tiles(rows: DataFrame, candidates: DataFrame, work: storage.Scratch) -> DataFrame:
     """Each candidate's text, once for every ``tile`` in which it has a partner, sorted by tile.
 
     ``side`` is -1 or 1 for the two blocks of a tile, or 0 in the tile of a block with itself.
     """
-    blocks = _blocks(work.stash(forest.nodes(distinct, forest.matched_depth(distinct))), work)
-    entries = blocks.select("key", "block", F.explode("nodes").alias("node"))
-    present = entries.groupBy("node").agg(F.expr("collect_set(block) AS partners"))
-    visits = work.stash(
-        salted_join(entries, present, ["node"])
-        .groupBy("key", "block")
+    entries = _with_blocks(candidates, work).select("key", "copies", "block", "core", F.explode("nodes").alias("node"))
+    partners = (
+        entries.groupBy("node")
+        .agg(F.expr("collect_set(struct(block, core)) AS present"))
+        .selectExpr("*", "explode(array_distinct(present.core)) AS core")
+        .selectExpr("node", "core", "filter(present, other -> nvl(other.core != core, true)).block AS partners")
+    )
+    visits = (
+        salted_join(entries, partners.filter("size(partners) > 0"), ["node", "core"], null_safe=True)
+        .groupBy("key", "copies", "block")
         .agg(F.expr("array_distinct(flatten(collect_list(partners))) AS partners"))
-        .join(distinct.select("key", "copies"), "key")
     )
     tile = "xxhash64(least(block, partner), greatest(block, partner)) AS tile"
-    candidates, _ = split_by_keys(rows.select("key", "doc.text"), visits)
     return (
-        candidates.join(visits, "key")
+        _with_text(rows, visits, work)
         .withColumn("partner", F.explode("partners"))
         .selectExpr(tile, "int(block > partner) - int(block < partner) AS side", "key", "copies", "text")
         .repartition("tile")
@@ -120,24 +158,19 @@ def _tiles(rows: DataFrame, distinct: DataFrame, forest: Forest, work: storage.S
     )
 
 
-def _blocks(entries: DataFrame, work: storage.Scratch) -> DataFrame:
-    """Per candidate ``key``: its ``nodes`` and its ``block``.
-
-    A document's home is the first document that it meets in any node. Similar documents mostly
-    have one home, and only a home that is too full is dealt over several blocks.
-    """
-    nodes = entries.groupBy("node").agg(F.expr("min(key) AS first"), F.expr("count(*) AS n")).filter("n > 1")
-    homed = work.stash(
-        salted_join(entries, nodes, ["node"])
-        .groupBy("key", "size")
-        .agg(F.expr("min(first) AS home"), F.expr("collect_set(node) AS nodes"))
-    )
+def _with_blocks(candidates: DataFrame, work: storage.Scratch) -> DataFrame:
+    """Add ``block``. A home's core is one block and the rest another, unless they are too full for that."""
     to_fit = f"ceil(sum(greatest(size, {BLOCK_SHINGLES // BLOCK_DOCUMENTS})) / {BLOCK_SHINGLES})"
-    enough_for_all = math.isqrt(4 * shuffle_partitions(entries.sparkSession))
+    enough_for_all = math.isqrt(4 * shuffle_partitions(candidates.sparkSession))
     to_spread = f"least(ceil(count(*) / {SMALL_BLOCK_DOCUMENTS}), {enough_for_all})"
-    crowded = homed.groupBy("home").agg(F.expr(f"greatest({to_fit}, {to_spread}) AS n_blocks")).filter("n_blocks > 1")
-    block = "xxhash64(home, pmod(xxhash64(key), coalesce(n_blocks, 1))) AS block"
-    return lookup_join(homed, work.stash(crowded), ["home"], "left").selectExpr("key", "nodes", block)
+    groups = candidates.groupBy("home", "core").agg(F.expr(f"greatest({to_fit}, {to_spread}) AS n_blocks"))
+    sized = lookup_join(candidates, work.stash(groups.filter("n_blocks > 1")), ["home", "core"], "left", True)
+    return sized.selectExpr("*", "xxhash64(home, core IS NULL, pmod(xxhash64(key), nvl(n_blocks, 1))) AS block")
+
+
+def _with_text(rows: DataFrame, chosen: DataFrame, work: storage.Scratch) -> DataFrame:
+    chosen = work.stash(chosen)
+    return split_by_keys(rows.select("key", "doc.text"), chosen)[0].join(chosen, "key")
 
 
 def _verified(

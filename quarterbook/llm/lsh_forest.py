@@ -73,15 +73,15 @@ class Forest:
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall} at {self.threshold}")
 
     def nodes(self, signed: DataFrame, depth: int) -> DataFrame:
-        """``key``, ``size`` and ``node`` for every tree in which a document may share its node with another.
+        """``key`` and ``node`` for every tree in which a document may share its node with another.
 
         The tries are cut into ranges of even size, also within a crowded node.
         """
         label = f"substring(labels, tree * {2 * (self.max_depth + 1)} + 1, {2 * (depth + 1)}) AS label"
         trees = F.expr(f"explode(sequence(0, {self.trees - 1}))")
-        entries = signed.withColumn("tree", trees).selectExpr(label, "key", "size")
+        entries = signed.withColumn("tree", trees).selectExpr(label, "key")
         tries = entries.repartitionByRange("label", "key").sortWithinPartitions("label")
-        return map_batches(tries, _climb, "key bigint, size bigint, node bigint", depth=depth)
+        return map_batches(tries, _climb, "key bigint, node bigint", depth=depth)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:

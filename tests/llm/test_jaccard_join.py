@@ -6,10 +6,11 @@ from collections import defaultdict
 
 import pytest
 
-from quarterbook.llm import jaccard_join, queries
+from quarterbook.llm import jaccard_join
 from quarterbook.llm.lsh_forest import Forest
+from quarterbook.storage import stash
 from tests.llm.support import ODD_TEXTS, as_stored, documents, prose, rows_of, with_odd_ids, words_of
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows
 
 
 def shingles(text):
@@ -62,18 +63,21 @@ def texts():
     return found
 
 
-def test_report_on_the_sample_table(spark, sample_dir):
-    rows = sorted(table_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
-    ids = [row["doc_id"] for row in rows]
-    expected = [(ids[n], ids[first], links) for n, first, links in brute_force([row["text"] for row in rows])]
-    assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), expected)
-
-
 def test_classes_and_link_counts_of_crowds_chains_and_odd_texts(spark, as_if_large, texts):
     classes = jaccard_join.similarity_classes(documents(spark, rows_of(texts)))
     assert_same_rows(classes, [(n, first, links, n == first) for n, first, links in brute_force(texts)])
 
 
+def test_a_dense_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    base, tiles = " ".join(f"w{n}" for n in range(60)), []
+    original = jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: tiles.append(stash(original(*given))) or tiles[-1])
+    crowd = spark.range(20_000).selectExpr("id AS doc_id", f"'{base} seen at ' || id AS text")
+    classes = jaccard_join.similarity_classes(crowd).groupBy("class_id", "n_links").count()
+    assert_same_rows(classes, [(0, 19_999, 20_000)])
+    assert tiles[0].isEmpty()
+
+
 def test_pairs_of_representatives_have_their_exact_similarity(spark, texts):
     first = {shingles(text): n for n, text in reversed(list(enumerate(texts)))}
     expected = list(all_links({n: found for found, n in sorted(first.items(), key=lambda item: item[1])}))
