@@ -73,8 +73,8 @@ def test_scores_over_many_blocks_and_odd_rows_equal_those_from_dictionaries(spar
         return probability(gram, grams, contexts, len(vocabulary), model.weights)
 
     expected = [
-        (row["doc_id"], held, len(trigrams(row["text"])), math.fsum(map(math.log10, map(chance, trigrams(row["text"])))))
-        for row, held in zip(rows, is_held)
+        (row["doc_id"], held, len(own), math.fsum(math.log10(chance(gram)) for gram in own))
+        for row, held, own in zip(rows, is_held, (trigrams(row["text"]) for row in rows))
     ]
     assert_same_rows(scores.select("doc_id", "held_out", "n_tokens", "score"), expected)
     for context in [("start", "start"), (b"w1", b"w2"), (b"new", b"w1"), (b"new", b"new")]:

@@ -24,8 +24,8 @@ def definition(name=DEFAULT_TOKENIZER):
 
 
 def ids_of(texts, name=DEFAULT_TOKENIZER):
-    encodings = Tokenizer.from_str(definition(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_str(definition(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def assert_full_and_gapless(pieces, window):

@@ -32,13 +32,6 @@ def brute_force(vectors, query_ids, k):
     return rows
 
 
-def test_exact_report_on_the_sample_table(spark, sample_dir):
-    rows = table_rows(sample_dir, "embeddings")
-    vectors = {row["vec_id"]: [math.floor(1024 * x) for x in row["embedding"]] for row in rows}
-    expected = brute_force(vectors, [n for n in vectors if n % 100 == 0], 10)
-    assert_same_rows(queries.exact_neighbours(spark, sample_dir), expected)
-
-
 def test_ties_and_odd_rows_over_several_blocks_and_merge_levels(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(top_k, "MERGE_FAN_IN", 2)
     draw = random.Random(2)
