@@ -64,12 +64,12 @@ def salted_join(
     return _join(salted, copied.hint("merge"), on, how, null_safe, F.expr("_salt = _copy")).drop("_salt", "_copy")
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The ``key_hash`` of every key, null included, that would overfill a partition.
+def hot_keys(rows: DataFrame, key: Sequence[str], fill: float = 0.5) -> list[int]:
+    """The ``key_hash`` of every key, null included, whose rows would ``fill`` so much of a mean partition.
 
     The counts are exact. A hot key holds a fixed share of the rows, which bounds how many there are.
     """
-    shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    shares = min(shuffle_partitions(rows.sparkSession) / fill, MAX_HOT_KEYS)
     counts = rows.groupBy(key_hash(rows, key).alias("key")).count()
     total = counts.agg(F.sum("count")).scalar()
     hot = counts.filter((F.col("count") >= MIN_HOT_ROWS) & (F.col("count") * shares >= total))

@@ -33,7 +33,7 @@ def number_rows(
     """
     if not within:
         return _number_in_slices(rows, name, order, within, count_name)
-    hot = hot_keys(rows, within)
+    hot = hot_keys(rows, within, fill=1)
     is_hot = key_hash(rows, within).isin(hot)
     ordinary, large = rows.filter(~is_hot), rows.filter(is_hot)
     if only is not None:

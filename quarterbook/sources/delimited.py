@@ -2,15 +2,15 @@
 
 Spark's CSV reader takes one dialect and one column order per scan, and it reads paths rather than
 bytes from a table or an archive. Here the dialect is a column instead, so any mix of files goes
-through one plan of native expressions. A large file of a table is cut into blocks of whole records,
-and the blocks are dealt over the cluster before they are split and typed.
+through one plan of native expressions. Whole files are cut into blocks of records, and the
+blocks are dealt over the cluster before they are split and typed.
 
 The first record is the header. Shorter records are padded with nulls and longer ones are skipped.
 An empty field is null and nothing is trimmed. A file that is invalid in its encoding, or that ends
 inside a quoted field, is unreadable and has no records.
 
 The functions take a table with one row per file and its content in ``file_bytes``. Rows with a
-``piece_no``, as folders and ``large_files`` give them, are small and spread already, and are not shuffled.
+``piece_no``, as ``folders`` gives them, are small and spread already, and are not shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import spark_literal
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.rows import evaluate_once
-from quarterbook.operators.sizing import is_narrow
 from quarterbook.sources import record_syntax as syntax
 
 UTF8 = "UTF-8"
@@ -89,7 +88,7 @@ def open_blocks(decoded: DataFrame, key: Sequence[str], keep_overlong: bool = Fa
         "text": F.expr("if(is_readable, text, NULL)"),
     }
     runs = syntax.record_runs("text", "_limit", BLOCK_RECORDS)
-    return _with_names(_to_blocks(_inspect(decoded).withColumns(opened), key, runs, "piece_no", not is_narrow(decoded)))
+    return _with_names(_to_blocks(_inspect(decoded).withColumns(opened), key, runs, "piece_no"))
 
 
 def position_of(pattern: str, names: str = "names") -> Column:
@@ -134,7 +133,7 @@ def read_lines(files: DataFrame, key: Sequence[str]) -> DataFrame:
     runs = F.regexp_extract_all("text", F.lit(rf"\G(?:[^\n]*+\n|[^\n]+){{1,{BLOCK_RECORDS}}}+"), 0)
     lines = F.regexp_extract_all("block", F.lit(r"\G(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n)?"), 1)
     return (
-        _to_blocks(texts, key, runs, "slab", not is_narrow(files))
+        _to_blocks(texts, key, runs, "slab")
         .select("*", F.posexplode(lines).alias("_at", "line"))
         .selectExpr(*key, f"_before + block_no * {BLOCK_RECORDS}L + _at + 1 AS line_no", "line")
     )
@@ -173,19 +172,17 @@ def _with_names(inspected: DataFrame) -> DataFrame:
     return evaluate_once(inspected, names=syntax.fields("_header"))
 
 
-def _to_blocks(texts: DataFrame, key: Sequence[str], parts: Column, part_no: str, is_wide: bool) -> DataFrame:
+def _to_blocks(texts: DataFrame, key: Sequence[str], parts: Column, part_no: str) -> DataFrame:
     """Replace ``text`` by ``block_no`` and ``block``: the given parts of a large text, or else all of it.
 
-    A row that is a numbered part of a file stays where it is. So does a small text, if the scan is
-    wide enough to keep all cores busy. Only the rest is dealt over the tasks.
+    A row that is a numbered part of a file stays where it is, and only the rest is dealt over the tasks.
     """
-    if part_no not in texts.columns and not is_wide:
+    if part_no not in texts.columns:
         return _deal_blocks(texts, key, parts)
-    stays = f"{part_no} IS NOT NULL" if part_no in texts.columns else f"nvl(octet_length(text), 0) <= {BLOCK_BYTES}"
-    in_place = texts.filter(stays).selectExpr("*", "0 AS block_no", "text AS block").drop("text")
-    if part_no in texts.columns and not texts.schema[part_no].nullable:
+    in_place = texts.filter(F.isnotnull(part_no)).selectExpr("*", "0 AS block_no", "text AS block").drop("text")
+    if not texts.schema[part_no].nullable:
         return in_place
-    return in_place.unionByName(_deal_blocks(texts.filter(f"NOT ({stays})"), key, parts))
+    return in_place.unionByName(_deal_blocks(texts.filter(F.isnull(part_no)), key, parts))
 
 
 def _deal_blocks(texts: DataFrame, key: Sequence[str], parts: Column) -> DataFrame:

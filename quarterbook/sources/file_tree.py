@@ -8,6 +8,7 @@ read it through Arrow's file systems: local or mounted disks, HDFS, S3, GCS and
 from __future__ import annotations
 
 import gzip
+import io
 import re
 import sys
 from collections.abc import Iterator
@@ -63,19 +64,23 @@ def read_ranges(ranges: DataFrame) -> DataFrame:
     return ranges.mapInArrow(_read_ranges, ranges.selectExpr("*", "binary(NULL) AS file_bytes").schema)
 
 
-def inflate(files: DataFrame, slab_bytes: int) -> DataFrame:
-    """Each gzip file as rows of whole lines in ``file_bytes``, numbered by ``slab``."""
+def cut_slabs(files: DataFrame, slab_bytes: int) -> DataFrame:
+    """Each file as rows of whole lines in ``file_bytes``, numbered by ``slab``.
 
-    def inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The content is taken from ``file_bytes`` or, without that column, inflated from the gzip file at ``uri``.
+    """
+    carried = files.drop("file_bytes").columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = _Stores()
-        for batch in batches:
-            for row, uri in enumerate(batch["uri"].to_pylist()):
-                with stores.open(uri) as packed, gzip.open(packed) as stream:
-                    for slab, lines in enumerate(slabs_of(stream, slab_bytes)):
-                        yield batch.slice(row, 1).append_column("slab", [slab]).append_column("file_bytes", [lines])
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            is_stored = "file_bytes" in file.column_names
+            with io.BytesIO(file["file_bytes"][0].as_py()) if is_stored else stores.open(file["uri"][0].as_py()) as raw:
+                for slab, lines in enumerate(slabs_of(raw if is_stored else gzip.open(raw), slab_bytes)):
+                    yield file.select(carried).append_column("slab", [slab]).append_column("file_bytes", [lines])
 
     added = ["bigint(NULL) AS slab", "binary(NULL) AS file_bytes"]
-    return files.mapInArrow(inflate_batches, files.selectExpr("*", *added).schema)
+    return files.mapInArrow(cut, files.selectExpr(*carried, *added).schema)
 
 
 def slabs_of(stream: BinaryIO, size: int) -> Iterator[bytes]:

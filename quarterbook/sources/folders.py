@@ -21,6 +21,7 @@ from quarterbook.functions.text import base_name
 from quarterbook.operators.entities import ENTITY_VALUES, current_entities
 from quarterbook.operators.ordering import number_rows
 from quarterbook.operators.rows import union_all
+from quarterbook.operators.sizing import is_narrow
 from quarterbook.sources import delimited, file_tree, handoff, large_files, registry
 from quarterbook.sources.tables import SCHEMAS, table_path
 
@@ -60,11 +61,16 @@ def read_files(
     """Landed delimited files, from a table or, numbered by path, from a folder tree.
 
     ``layout`` declares the layout of all of them; in a folder it is by default the name of a file's
-    top sub-folder. There, ``names`` selects the files, and ``sep`` is the separator, if it is known,
-    by which large files are cut into pieces. Hand-off files may be compressed.
+    top sub-folder. There, ``names`` selects the files, and hand-off files may be compressed. ``sep``
+    is the separator, if it is known, by which large files are cut into pieces. A table too small to
+    keep all cores busy is left whole, for the delimited readers to deal out.
     """
     if is_table(spark, path):
         files = _read_parquet(spark, path, "handoff_files")
+        if not is_narrow(files):
+            small, *slabs = _cut_large(files)
+            pieces = (large_files.slabs_to_pieces(large, ["file_id"], sep) for large in slabs)
+            files = union_all([small.selectExpr("*", "1L AS piece_no"), *pieces])
         return files.withColumn("layout", F.lit(layout)) if layout else files
     tree = _Tree(spark, path, names)
     files = [tree.load(tree.small_files()).selectExpr("*", "1L AS piece_no")]
@@ -77,9 +83,10 @@ def read_files(
 
 
 def read_raw(spark: SparkSession, path: str, names: str = ANY_FILES) -> DataFrame:
-    """Landed files byte for byte. A large file of a folder comes as several rows, numbered by ``slab``."""
+    """Landed files byte for byte. A large file may come as several rows, numbered by ``slab``."""
     if is_table(spark, path):
-        return _read_parquet(spark, path, "statement_files").filter(F.col("file_path").rlike(names))
+        files = _read_parquet(spark, path, "statement_files").filter(F.col("file_path").rlike(names))
+        return files if is_narrow(files) else union_all(_cut_large(files))
     tree = _Tree(spark, path, names)
     return tree.load(union_all([tree.small_files(), tree.slabs()]) if tree.has_large else tree.small_files())
 
@@ -88,7 +95,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded archives. In a folder tree, the relative path stands in for the address."""
     if is_table(spark, path):
         return _read_parquet(spark, path, "statement_archives")
-    tree = _Tree(spark, path, ZIP_FILES)
+    tree = _Tree(spark, path, ZIP_FILES, among=ZIP_FILES)
     return tree.load(tree.whole_files()).selectExpr(
         "file_id AS archive_id", "file_path AS url", "file_bytes AS archive_bytes", "landed_at"
     )
@@ -102,22 +109,20 @@ def scan_files_recursive(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """A consolidated ledger: a typed table, or hand-off files, which are parsed once and stored."""
-    if not is_table(spark, path):
-        files = read_files(spark, path, HANDOFF_FILES, sep=handoff.SEPARATOR)
-        if handoff.usable_files(files).isEmpty():
-            raise ValueError(f"no file in {path} is a readable ledger")
-    elif "file_bytes" not in (files := _read_as_stored(spark, path)).columns:
-        return handoff.complete_ledger(_with_columns(files, ["entity_id", *PERIOD, "amount"], path))
+    is_stored = is_table(spark, path)
+    if is_stored and "file_bytes" not in (table := _read_as_stored(spark, path)).columns:
+        return handoff.complete_ledger(_with_columns(table, ["entity_id", *PERIOD, "amount"], path))
+    files = read_files(spark, path, HANDOFF_FILES, sep=handoff.SEPARATOR)
+    if not is_stored and handoff.usable_files(files).isEmpty():
+        raise ValueError(f"no file in {path} is a readable ledger")
     return storage.stash(handoff.read_by_header(files))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """A registry table or, if it has ``file_bytes``, the raw downloads from a table or a folder."""
-    if not is_table(spark, path):
-        return read_files(spark, path)
-    table = _read_as_stored(spark, path, check_all_files=True)
-    needed = ["file_id", "landed_at"] if "file_bytes" in table.columns else ["row_no", "entity_id", *ENTITY_VALUES]
-    return _with_columns(table, needed, path)
+    if is_table(spark, path) and "file_bytes" not in (table := _read_as_stored(spark, path, True)).columns:
+        return _with_columns(table, ["row_no", "entity_id", *ENTITY_VALUES], path)
+    return read_files(spark, path)
 
 
 def read_registry_if_usable(spark: SparkSession, path: str | None) -> DataFrame:
@@ -146,18 +151,22 @@ def entities_of(source: DataFrame, rules: registry.HeaderRules) -> DataFrame:
 
 
 class _Tree:
-    """The chosen files of a folder tree, numbered by path. Only this listing is ever shuffled, not the contents."""
+    """The files of a folder tree with the chosen ``names``. Only this listing is shuffled, never the contents.
 
-    def __init__(self, spark: SparkSession, path: str, names: str) -> None:
+    Ids count the files ``among`` which they are chosen, by path, so that all readers agree on them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, names: str, among: str = ANY_FILES) -> None:
         _require(spark, path)
         is_packed = F.lit(names == HANDOFF_FILES) & F.lower("file_path").endswith(".gz")
         kind = F.when(is_packed, "packed").when(F.col("length") > large_files.LARGE_FILE_BYTES, "large")
-        listing = file_tree.list_files(spark, path).filter(F.col("file_path").rlike(names)).withColumn("kind", kind)
-        n_bytes, kinds = listing.selectExpr("sum(length)", "collect_set(kind)").first()
+        listing = file_tree.list_files(spark, path).filter(F.col("file_path").rlike(among)).withColumn("kind", kind)
+        is_chosen = F.col("file_path").rlike(names)
+        n_bytes, kinds = listing.filter(is_chosen).selectExpr("sum(length)", "collect_set(kind)").first()
         if n_bytes is None:
             raise FileNotFoundError(f"no input files in {path}")
         self.has_large, self.has_packed = "large" in kinds, "packed" in kinds
-        self._files = number_rows(listing, "file_id", ["file_path"])
+        self._files = number_rows(listing, "file_id", ["file_path"]).filter(is_chosen)
         self._n_tasks = max(math.ceil(n_bytes / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
 
     def whole_files(self) -> DataFrame:
@@ -173,7 +182,7 @@ class _Tree:
 
     def inflated(self) -> DataFrame:
         packed = self._files.filter("kind = 'packed'").repartition(self._n_tasks, "file_id")
-        return storage.stash(file_tree.inflate(packed, large_files.SLAB_BYTES))
+        return storage.stash(file_tree.cut_slabs(packed, large_files.SLAB_BYTES))
 
     def load(self, ranges: DataFrame) -> DataFrame:
         """Deal byte ranges over the tasks in turn, and read them there."""
@@ -181,6 +190,13 @@ class _Tree:
         return file_tree.read_ranges(ranges.repartitionById(self._n_tasks, turn))
 
 
+def _cut_large(files: DataFrame) -> list[DataFrame]:
+    """A table's small files and, if it has large ones, their stored slabs, which many tasks can then read."""
+    is_large = F.length("file_bytes") > large_files.LARGE_FILE_BYTES
+    slabs = storage.stash(file_tree.cut_slabs(files.filter(is_large), large_files.SLAB_BYTES))
+    return [files] if slabs.isEmpty() else [files.filter(~is_large | F.isnull("file_bytes")), slabs]
+
+
 def _read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
     _require(spark, path)
     return spark.read.schema(SCHEMAS[like]).parquet(storage.escape_glob(path))

@@ -38,14 +38,14 @@ def slabs_to_pieces(
     of fitting records before it, and whether its whole file ``is_utf8`` and ``is_cut_off`` inside a
     quoted field. Of a file that is cut off, only the header is kept.
 
-    The slabs are read several times. They should be stored, or be mere references to which ``load``
+    The slabs are read several times. They should be stored, or be mere byte ranges to which ``load``
     adds the bytes. Without ``sep``, each file's separator is detected.
     """
 
     def texts(facts: DataFrame) -> DataFrame:
         return _with_text(load(lookup_join(slabs, facts, [*key, "slab"])))
 
-    states = stash(_quote_states(_survey(_with_text(load(slabs)), key, sep), key))
+    states = stash(_quote_states(_examine(_with_text(load(slabs)), key, sep), key))
     fragments = stash(_fragments(texts(states.filter("is_moved")), key))
     tails = fragments.withColumnRenamed("fragment", "tail")
     headers = fragments.filter("piece_no = 0").select(*key, F.col("fragment").alias("header"))
@@ -70,7 +70,7 @@ def _with_body(texts: DataFrame) -> DataFrame:
     return evaluate_once(texts, body=F.expr("if(is_cut_off, '', substring(text, carried + 1) || coalesce(tail, ''))"))
 
 
-def _survey(texts: DataFrame, key: Sequence[str], sep: str | None) -> DataFrame:
+def _examine(texts: DataFrame, key: Sequence[str], sep: str | None) -> DataFrame:
     """Per slab: what its quotes do under either assumption, and where its first record then ends.
 
     The file's separator is not known yet, so every one is tried and the others' rows are dropped.

@@ -6,7 +6,7 @@ import pytest
 
 from quarterbook.plans import analytics, ingestion, quality, serving
 from tests.expected import QUERIES
-from tests.support import plan_of, shuffled
+from tests.support import plan_of, settings, shuffled
 
 READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.startswith("quarterbook.plans.")]
 
@@ -49,5 +49,6 @@ def test_the_market_comparison_reads_the_ledger_once(spark, as_if_large, sample_
 
 
 def test_histories_shuffle_the_ordinary_rows_once_and_the_hot_rows_once(spark, as_if_large, sample_dir, stored):
-    result = serving.entity_history(spark, sample_dir)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        result = serving.entity_history(spark, sample_dir)
     assert [sum("amount#" in moved for moved in shuffled(table)) for table in [result, *stored]] == [1, 1]

@@ -14,6 +14,7 @@ from quarterbook.sources import archives, delimited, file_tree, folders, large_f
 from quarterbook.storage import stash
 from tests import by_hand
 from tests.awkward import zipped
+from tests.expected import QUERIES, assert_expected
 from tests.support import assert_same_rows, frame, money, shuffled, tuples
 
 HEADER = "REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n"
@@ -260,6 +261,9 @@ def test_a_file_that_cannot_be_opened_is_reported(spark, tmp_path):
     assert tuples(statements.screen_statements(files)) == [(1, "gone.csv", "unreadable", 0, 0)]
 
 
-def test_in_a_wide_scan_only_files_of_several_blocks_are_dealt_out(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "is_narrow", lambda scan: False)
-    assert_read_like_by_hand(spark, [*tangled_files(4), (HEADER + "2;41;evento;5\n" * 9000).encode()])
+@pytest.mark.parametrize("name", ["scan_csv_lenient", "scan_files_recursive", "find_duplicate_files"])
+def test_large_files_of_a_large_table_are_read_in_slabs_too(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(folders, "is_narrow", lambda scan: False)
+    monkeypatch.setattr(large_files, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(large_files, "SLAB_BYTES", 60)
+    assert_expected(name, QUERIES[name](spark, awkward_dir), awkward_dir)
