@@ -88,7 +88,7 @@ def train_language_identifier(
 
     Weights and temperature are fitted on at most ``max_examples`` whole documents, drawn by a
     hash, of which rare languages get more than their share. The model has room for the
-    ``max_languages`` commonest languages. Both bounds also bound what reaches the Spark driver.
+    ``max_languages`` commonest languages. Nothing else is gathered in one place.
     """
     labelled = docs.select("doc_id", "lang", "text").filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
