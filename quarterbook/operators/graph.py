@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import lookup_join
-from quarterbook.storage import materialize
+from quarterbook.storage import scratch, stash
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The root is the lowest node of a component and gets no row of its own.
     """
-    edges = materialize(edges.select("high", "low").distinct())
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.selectExpr("high AS node", "low AS root")
+    # Checkpoints would carry size estimates on, which multiply with every join; tables have a true size.
+    with scratch(edges.sparkSession) as work:
+        edges = work.stash(edges.select("high", "low").distinct())
+        while not _forms_stars(edges):
+            edges = work.stash(_small_star(work.stash(_large_star(edges))))
+        return stash(edges.selectExpr("high AS node", "low AS root"))
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
