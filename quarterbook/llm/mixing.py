@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook import storage
-from quarterbook.llm.corpus import keyed, uniform
+from quarterbook.llm.corpus import keyed, uniform, with_small_number
 from quarterbook.llm.tasks import map_batches, slabs
 from quarterbook.llm.words import CASED, split_words
 from quarterbook.operators.joins import lookup_join
@@ -45,8 +45,8 @@ def plan_mixture(
 def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mixture itself: each row, with all its columns unchanged, as often as ``plan_mixture`` says."""
     rows = keyed(docs)
-    taken = _plan(rows, weights, share, max_epochs, seed).filter("copies > 0").select("key", "copies")
-    return rows.join(taken, "key").select("doc", F.expr("explode(sequence(1, copies))")).select("doc.*")
+    planned = with_small_number(rows, _plan(rows, weights, share, max_epochs, seed), "copies", max_epochs)
+    return planned.filter("copies > 0").select("doc", F.expr("explode(sequence(1, copies))")).select("doc.*")
 
 
 def _plan(rows: DataFrame, weights: Weights, share: float, max_epochs: int, seed: int) -> DataFrame:
