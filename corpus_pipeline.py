@@ -45,8 +45,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of 2048 tokens, each with the sources in the proportions of the mixture."""
-    return assemble_sequences(pack_documents(docs))
+    """One row per sequence of 2048 16-bit token ids, each with the sources in the proportions of the mixture."""
+    return assemble_sequences(pack_documents(docs, id_bytes=2))
 
 
 STAGES = [

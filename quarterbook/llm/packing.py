@@ -26,7 +26,7 @@ from quarterbook import storage
 from quarterbook.llm import arrays
 from quarterbook.llm.corpus import uniform
 from quarterbook.llm.tasks import map_batches, slabs
-from quarterbook.llm.tokens import shared_encoder
+from quarterbook.llm.tokens import Encoder, shared_encoder
 from quarterbook.operators.joins import equi_join
 from quarterbook.operators.ordering import number_rows
 from quarterbook.operators.sizing import shuffle_partitions
@@ -81,6 +81,7 @@ def pack_documents(
     proportions: Mapping[str | None, float] | None = None,
     tokenizer_path: str | None = None,
     end_id: int = 1,
+    id_bytes: int = 4,
     windows_per_cycle: int = 1,
     max_queues: int = 256,
     seed: int = 0,
@@ -88,8 +89,8 @@ def pack_documents(
     """Tokenise every document, close it with ``end_id``, and place each id in exactly one piece.
 
     Per piece: ``doc_id``, ``copy_no``, ``source``, ``doc_tokens``, its ``start`` and ``length`` in the
-    document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit
-    numbers. Every sequence but the last has exactly ``window`` tokens.
+    document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned
+    numbers of ``id_bytes``. Every sequence but the last has exactly ``window`` tokens.
 
     ``proportions`` gives every source a positive weight. By default that is its share of all tokens,
     so that all queues last to the end; otherwise the others fill in for one that has run out. With
@@ -102,7 +103,9 @@ def pack_documents(
     columns are ignored, and an empty table gives no pieces. Queues are shuffled by a hash of the id.
     """
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    stored_as = "<u2" if max(shared_encoder(definition).n_ids - 1, end_id) < 1 << 16 else "<u4"
+    stored_as = np.min_scalar_type(max(Encoder(definition).n_ids - 1, end_id))
+    if stored_as.itemsize > id_bytes:
+        raise ValueError(f"the ids do not fit {id_bytes} bytes")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text")
     schema = "doc_id bigint, source string, doc_tokens bigint, ids binary"
     encoded = map_batches(texts, _tokenise, schema, definition=definition, end_id=end_id, stored_as=stored_as)
@@ -113,7 +116,8 @@ def pack_documents(
         queued, schedule, n_docs = _queues(work.stash(sizes), proportions, window * windows_per_cycle, max_queues)
         positions = storage.stash(_queue_positions(queued, n_docs, seed))
     placed = encoded.join(positions, "key").drop("key", "content")
-    return map_batches(placed, _cut_pieces, _PIECES, schedule=schedule, window=window, stored_as=stored_as)
+    formats = {"stored_as": stored_as, "given_as": np.dtype(f"<u{id_bytes}")}
+    return map_batches(placed, _cut_pieces, _PIECES, schedule=schedule, window=window, **formats)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -126,13 +130,14 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
         F.expr("sort_array(collect_list(struct(offset, doc_id, copy_no, start, length))) AS pieces"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
     )
-    padded = f"rpad(ids, {4 * window}, X'{pad_id.to_bytes(4, 'little').hex()}')"
+    id_bytes = "int(octet_length(ids) div n_tokens)"
+    padded = f"rpad(ids, {window} * {id_bytes}, substring(X'{pad_id.to_bytes(8, 'little').hex()}', 1, {id_bytes}))"
     ids = f"if(bit_count(n_tokens) = 1, ids, {padded}) AS ids"
     return sequences.selectExpr("sequence_id", "n_tokens", "pieces.doc_id AS doc_ids", "pieces", ids)
 
 
 def _tokenise(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, stored_as: str
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, stored_as: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, TEXT_SLAB_BYTES):
         ids, offsets = shared_encoder(definition).encode(slab["text"])
@@ -173,7 +178,7 @@ def _queue_positions(queued: DataFrame, n_docs: int, seed: int) -> DataFrame:
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], schedule: RoundRobin, window: int, stored_as: str
+    batches: Iterator[pa.RecordBatch], schedule: RoundRobin, window: int, stored_as: np.dtype, given_as: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, TEXT_SLAB_BYTES, "ids"):
         queue, first, n_tokens = (slab[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
@@ -186,7 +191,7 @@ def _cut_pieces(
         turn, sequence = arrays.owners(n_windows), arrays.ranges(in_stream // window, n_windows)
         begin = np.maximum(in_stream[turn], sequence * window)
         lengths = np.minimum((in_stream + length)[turn], (sequence + 1) * window) - begin
-        ids = arrays.from_binary(slab["ids"], stored_as)[0].astype("<u4")
+        ids = arrays.from_binary(slab["ids"], stored_as)[0].astype(given_as)
         yield pa.record_batch(
             {
                 **{name: slab[name].take(doc[turn]) for name in ("doc_id", "copy_no", "source", "doc_tokens")},

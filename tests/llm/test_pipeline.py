@@ -37,6 +37,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     packed = {(piece.doc_id, piece.copy_no) for row in sequences.collect() for piece in row.pieces}
     assert Counter(doc_id for doc_id, _ in packed) == {row[0]: n for row, n in copies.items()}
     assert sequences.filter("n_tokens < 2048").count() <= 1
+    assert sequences.filter("octet_length(ids) != 2 * if(bit_count(n_tokens) = 1, n_tokens, 2048)").isEmpty()
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
