@@ -32,6 +32,7 @@ N_FEATURES = 1 << FEATURE_BITS
 # The sample is passed over until about this many updates are made; every fifth example calibrates.
 UPDATES = 10_000
 CALIBRATION_STRIDE = 5
+EXAMPLES_PER_TASK = 250
 
 
 class Ftrl(NamedTuple):
@@ -101,7 +102,7 @@ def train_language_identifier(
     sample = _sample(labelled, counts, max_examples, idf)
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
     examples = list(zip(sample["features"].to_numpy(), sample["values"].to_numpy()))
-    by_label = np.argsort(labels, kind="stable")
+    by_label = np.lexsort((sample["draw"].to_numpy(), labels))
     is_aside = arrays.ranges(1, arrays.runs(labels[by_label])[1]) % CALIBRATION_STRIDE == 0
     fitting, aside = by_label[~is_aside], by_label[is_aside]
 
@@ -181,7 +182,8 @@ def _sample(labelled: DataFrame, counts: dict[str, int], size: int, idf: np.ndar
     draw = uniform("doc_id", "text") / F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("lang")]
     drawn = labelled.select(draw.alias("draw"), "lang", "text").filter("draw < 1")
     schema = "draw double, lang string, features array<int>, values array<float>"
-    return map_batches(drawn, _vectorise, schema, idf=idf).orderBy("draw", "lang").limit(size).toArrow()
+    spread = drawn.orderBy("draw", "lang").limit(size).repartition(math.ceil(size / EXAMPLES_PER_TASK))
+    return map_batches(spread, _vectorise, schema, idf=idf).toArrow()
 
 
 def _vectorise(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
