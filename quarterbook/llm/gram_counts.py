@@ -31,6 +31,7 @@ UNCOUNTED, COUNTED, TUNING = range(3)
 
 # Stand-ins for the hashes of the tokens that open and close a document.
 _START, _END = 1, 2
+_LARGE = 255
 
 
 @dataclass(frozen=True)
@@ -96,34 +97,29 @@ def to_blocks(texts: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def exchange_counts(blocks: DataFrame, order: int, max_grams: int, count_type: np.dtype) -> DataFrame:
+def exchange_counts(blocks: DataFrame, order: int, max_grams: int) -> DataFrame:
     """The owners' answers on the n-grams of one order, of which the blocks send at most ``max_grams``.
 
     ``n_distinct`` adds up to the number of different n-grams in the counted documents.
     """
     n_owners = max(math.ceil(max_grams / OWNER_GRAMS), blocks.sparkSession.sparkContext.defaultParallelism)
-    schema = "block bigint, owner int, grams binary, counts binary"
+    schema = "block bigint, owner int, grams binary, counts binary, large binary"
     questions = map_batches(blocks, _ask, schema, order=order, n_owners=n_owners)
-    schema = "block bigint, owner int, counts binary, n_distinct bigint"
-    answers = map_batches(questions.repartitionById(n_owners, "owner"), _answer, schema, count_type=count_type)
-    return answers.withColumn("order", F.lit(order))
+    schema = "block bigint, owner int, counts binary, large binary, n_distinct bigint"
+    return map_batches(questions.repartitionById(n_owners, "owner"), _answer, schema).withColumn("order", F.lit(order))
 
 
 def with_counts(
-    blocks: DataFrame,
-    answers: DataFrame,
-    count_type: np.dtype,
-    step: Callable[[Block, list[np.ndarray]], pa.Table],
-    schema: str,
+    blocks: DataFrame, answers: DataFrame, step: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``step`` to every block, with the corpus count at each of its tokens for each order answered."""
 
     def look_up(stored: pa.Table, answered: pa.Table) -> pa.Table:
         block, counts = Block.read(stored), []
         for order in range(1, pc.max(answered["order"]).as_py() + 1):
-            by_hash = answered.filter(pc.field("order") == order).sort_by("owner")["counts"]
+            by_hash = _unpack_counts(answered.filter(pc.equal(answered["order"], order)).sort_by("owner"))
             _, place = np.unique(block.grams(order), return_inverse=True)
-            counts.append(arrays.from_binary(by_hash, count_type)[0][place].astype(np.int64))
+            counts.append(by_hash[place])
         return step(block, counts)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(look_up, schema)
@@ -152,7 +148,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, n_owners: int) -> Iterat
             block = Block.read(batch, row)
             grams = np.sort(block.grams(order))
             starts, counts = arrays.runs(grams)
-            grams, counts = grams[starts], counts.astype(np.uint32) * (block.role != UNCOUNTED)
+            grams, counts = grams[starts], counts * (block.role != UNCOUNTED)
             owner = ((grams >> np.uint64(32)) * np.uint64(n_owners) >> np.uint64(32)).astype(np.int32)
             firsts, sizes = arrays.runs(owner)
             yield pa.record_batch(
@@ -160,20 +156,35 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, n_owners: int) -> Iterat
                     "block": np.full(len(firsts), number),
                     "owner": owner[firsts],
                     "grams": arrays.to_binary(grams, arrays.offsets_of(sizes)),
-                    "counts": arrays.to_binary(counts, arrays.offsets_of(sizes)),
+                    **_pack_counts(counts, arrays.offsets_of(sizes)),
                 }
             )
 
 
-def _answer(batches: Iterator[pa.RecordBatch], count_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task is one owner, and the number of owners keeps what it holds within bounds."""
     if not (received := list(batches)):
         return
     questions = pa.Table.from_batches(received)
     grams, offsets = arrays.from_binary(questions["grams"], np.uint64)
     codes, _ = pd.factorize(grams)
-    totals = np.bincount(codes, arrays.from_binary(questions["counts"], np.uint32)[0]).astype(count_type)
+    totals = np.bincount(codes, _unpack_counts(questions)).astype(np.int64)
     n_distinct = np.zeros(len(questions), np.int64)
     n_distinct[0] = np.count_nonzero(totals)
     asked = {name: questions[name].combine_chunks() for name in ("block", "owner")}
-    yield pa.record_batch({**asked, "counts": arrays.to_binary(totals[codes], offsets), "n_distinct": n_distinct})
+    yield pa.record_batch({**asked, **_pack_counts(totals[codes], offsets), "n_distinct": n_distinct})
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Nearly all counts fit one byte. The few ``large`` ones follow in a column of their own."""
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "counts": arrays.to_binary(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large": arrays.to_binary(counts[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _unpack_counts(packed: pa.Table) -> np.ndarray:
+    counts = arrays.from_binary(packed["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = arrays.from_binary(packed["large"], np.int64)[0]
+    return counts

@@ -99,9 +99,8 @@ def score_documents(
         blocks = work.stash(gram_counts.to_blocks(texts, block_tokens))
         totals = [f"if(role = {UNCOUNTED}, 0, n_docs)", f"if(role = {UNCOUNTED}, 0, n_tokens)", "n_words", "n_tokens"]
         n_docs, n_tokens, max_words, max_grams = blocks.selectExpr(*(f"coalesce(sum({x}), 0)" for x in totals)).first()
-        count_type = np.min_scalar_type(n_tokens)
         answers = [
-            work.stash(gram_counts.exchange_counts(blocks, n, max_words if n == 1 else max_grams, count_type))
+            work.stash(gram_counts.exchange_counts(blocks, n, max_words if n == 1 else max_grams))
             for n in range(1, order + 1)
         ]
         model = Interpolation(n_docs, n_tokens, answers[0].agg(F.sum("n_distinct")).first()[0] or 0)
@@ -110,12 +109,12 @@ def score_documents(
         tuning_answers = work.stash(union_all(answers).join(work.stash(tuning.select("block")), "block"))
         for n in range(1, order + 1):
             known, schema = tuning_answers.filter(F.col("order") <= n), "bucket bigint, step bigint, n bigint"
-            ratios = gram_counts.with_counts(tuning, known, count_type, model.held_out_ratios, schema)
+            ratios = gram_counts.with_counts(tuning, known, model.held_out_ratios, schema)
             table = ratios.groupBy("bucket", "step").agg(F.expr("sum(n) AS n")).toArrow()
             model = replace(model, weights=(*model.weights, _maximise_likelihood(table)))
 
         schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-        scores = gram_counts.with_counts(blocks, union_all(answers), count_type, model.score, schema)
+        scores = gram_counts.with_counts(blocks, union_all(answers), model.score, schema)
         return storage.stash(scores), model
 
 
