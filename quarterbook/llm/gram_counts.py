@@ -122,7 +122,13 @@ def with_counts(
             counts.append(by_hash[place])
         return step(block, counts)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(look_up, schema)
+    # A block's number holds its writer above bit 33 and its place below. Hashing so few, large rows
+    # would give some tasks several of them, so they are dealt out in turn instead.
+    n_blocks, n_writers = blocks.selectExpr("greatest(count(*), 1)", "nvl(max(shiftright(block, 33)), 0) + 1").first()
+    task = F.expr(f"int((shiftright(block, 33) + block % {2**33} * {n_writers}) % {n_blocks})")
+    dealt = (rows.withColumn("task", task).repartitionById(n_blocks, "task") for rows in (blocks, answers))
+    left, right = (rows.groupBy("task", "block") for rows in dealt)
+    return left.cogroup(right).applyInArrow(look_up, schema)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
