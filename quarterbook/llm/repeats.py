@@ -1,12 +1,12 @@
 """Removing repeated passages by a depth-limited radix sort of the corpus's suffixes.
 
-Suffixes are ordered only through the first ``window`` bytes, by most-significant-digit passes, and
-the groups that are still equal then are exactly the repeated windows.
+Suffixes are ordered only through the first ``window`` tokens, by most-significant-digit passes, and
+the groups that are still equal then are exactly the repeated windows. A token is a byte or a word.
 
 Shuffling every suffix with its window would multiply the corpus by ``window``. Instead the first
 bucket of a suffix is its anchor, a hash that equal windows share and that changes rarely from one
-suffix to the next. Neighbouring suffixes thus travel as one run of bytes, and a run that is alone
-in its bucket does not travel at all. Hashes only route: every repeat is found on the bytes.
+suffix to the next. Neighbouring suffixes thus travel as one run of tokens, and a run that is alone
+in its bucket does not travel at all. Anchors only route: every repeat is found on the tokens.
 
 A crowded bucket is dealt over several tasks. Each marks the repeats that it sees and hands on one
 copy of every distinct window, to be sorted again under longer anchors, which split it further.
@@ -15,6 +15,8 @@ copy of every distinct window, to be sorted again under longer anchors, which sp
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from quarterbook.llm import arrays
 from quarterbook.llm.corpus import keyed, split_by_keys
 from quarterbook.llm.suffix_sort import equal_windows, window_anchors
 from quarterbook.llm.tasks import map_batches, slabs, whole_groups
+from quarterbook.llm.words import CASED, split_words
 from quarterbook.operators.joins import salted_join
 from quarterbook.operators.rows import union_all
 
@@ -36,29 +39,54 @@ RUN_WINDOWS = 512
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
+Unit = Literal["bytes", "words"]
 
-def find_repeats(docs: DataFrame, window: int = 400, bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Tokens:
+    """How to read a ``text`` column as numbers of ``dtype``: as they lie there, or one for each of its words."""
+
+    dtype: np.dtype
+    from_words: bool = False
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self.from_words:
+            return arrays.from_binary(texts, self.dtype)
+        words = split_words(texts, CASED)
+        return words.hashes().astype(self.dtype), words.offsets
+
+
+_UNITS = {"bytes": _Tokens(np.dtype("u1")), "words": _Tokens(np.dtype("<u4"), from_words=True)}
+
+
+def find_repeats(docs: DataFrame, window: int = 400, unit: Unit = "bytes", bucket_runs: int = BUCKET_RUNS) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the repeated ``spans`` of its UTF-8 bytes, and the bytes ``kept``.
 
     A byte is repeated if a string of ``window`` bytes covers it that also starts anywhere else, in
     the same document or another, overlapping or not. No occurrence is spared. Spans are maximal,
-    in order, and run from ``start`` up to ``end``. The result is exact for any ``bucket_runs``.
+    in order, and run from ``start`` up to ``end``. The result is the same for any ``bucket_runs``.
+
+    With ``unit="words"`` the window counts words, whatever ASCII white space parts them, and a span
+    runs from the first byte of a repeated stretch of words to its last. Words are compared by 32-bit
+    hashes, so windows that differ in just one word are taken for equal once in four billion times.
 
     Each input row gives one row and is a document of its own, so repeated rows repeat each other,
     and a null id changes nothing. A null text is empty, texts of any length are read whole, other
     columns are ignored, and an empty table gives an empty result.
     """
-    cut = _cut(keyed(docs.select("doc_id", "text")), window, bucket_runs, whole_characters=False)
+    cut = _cut(keyed(docs.select("doc_id", "text")), window, unit, bucket_runs, whole_characters=False)
     return cut.select("doc.doc_id", "n_bytes", "spans", "kept")
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 400, unit: Unit = "bytes", bucket_runs: int = BUCKET_RUNS
+) -> DataFrame:
     """The documents, with all their columns, without the spans of ``find_repeats``.
 
     A character that a span cuts in two goes with it, and ``n_chars``, if there is such a column, is
     counted anew. A document that the cuts leave blank goes. All other rows stay as they are.
     """
-    cut = _cut(keyed(docs), window, bucket_runs, whole_characters=True)
+    cut = _cut(keyed(docs), window, unit, bucket_runs, whole_characters=True)
     text, is_untouched = F.when(~F.col("is_null"), F.col("kept").cast("string")), F.size("spans") == 0
     doc = F.col("doc").withField("text", text)
     if "n_chars" in docs.columns:
@@ -67,7 +95,9 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_runs: int = BUCKET
     return cut.filter(is_untouched | text.rlike(r"\S")).select(doc.alias("doc")).select("doc.*")
 
 
-def _cut(rows: DataFrame, window: int, bucket_runs: int, whole_characters: bool) -> DataFrame:
+def _cut(rows: DataFrame, window: int, unit: Unit, bucket_runs: int, whole_characters: bool) -> DataFrame:
+    if unit not in _UNITS:
+        raise ValueError(f"unit must be one of {sorted(_UNITS)}")
     if window < 1 or bucket_runs < 4:
         raise ValueError("window must be positive, and a bucket must hold at least 4 runs")
     texts = rows.select(
@@ -76,35 +106,37 @@ def _cut(rows: DataFrame, window: int, bucket_runs: int, whole_characters: bool)
         F.expr("doc.text IS NULL AS is_null"),
         F.expr("binary(coalesce(doc.text, '')) AS text"),
     )
-    spans = _repeated_spans(texts, window, bucket_runs)
+    spans = _repeated_spans(texts, _UNITS[unit], window, bucket_runs)
     doubtful, clean = split_by_keys(texts, spans)
     marked = union_all([doubtful.join(spans, "key", "left"), clean]).drop("key")
     added = ["0L AS n_bytes", f"cast(NULL AS {_SPANS}) AS spans", "text AS kept"]
     schema = marked.selectExpr("doc", "is_null", *added).schema
-    return map_batches(marked, _cut_spans, schema, whole_characters=whole_characters)
+    return map_batches(marked, _cut_spans, schema, unit=unit, whole_characters=whole_characters)
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_runs: int) -> DataFrame:
-    """Per ``key`` with repeats: the ``spans`` that repeated windows cover, unordered and overlapping."""
+def _repeated_spans(texts: DataFrame, tokens: _Tokens, window: int, bucket_runs: int) -> DataFrame:
+    """Per ``key`` with repeats: the ``spans`` of tokens that repeated windows cover, unordered and overlapping."""
     pending, slack, found = texts.selectExpr("key", "0L AS start", "text"), window * 2 // 3, []
     with storage.scratch(texts.sparkSession) as work:
         while not found or pending.count():
             with storage.scratch(texts.sparkSession) as step:
-                buckets = _bucketed_runs(pending, window, slack, bucket_runs, step)
+                buckets = _bucketed_runs(pending, tokens, window, slack, bucket_runs, step)
                 schema = "key bigint, start bigint, end bigint, text binary"
-                outcome = work.stash(map_batches(buckets, _sort_buckets, schema, window=window))
+                outcome = work.stash(map_batches(buckets, _sort_buckets, schema, dtype=tokens.dtype, window=window))
             found.append(outcome.filter("text IS NULL"))
-            pending, slack = outcome.filter("text IS NOT NULL").drop("end"), slack // 20
+            pending, tokens, slack = outcome.filter("text IS NOT NULL").drop("end"), _Tokens(tokens.dtype), slack // 20
         return storage.stash(union_all(found).groupBy("key").agg(F.expr("collect_list(struct(start, end)) AS spans")))
 
 
-def _bucketed_runs(texts: DataFrame, window: int, slack: int, bucket_runs: int, work: storage.Scratch) -> DataFrame:
-    """The runs that share their anchor, with their bytes, sorted by ``bucket``.
+def _bucketed_runs(
+    texts: DataFrame, tokens: _Tokens, window: int, slack: int, bucket_runs: int, work: storage.Scratch
+) -> DataFrame:
+    """The runs that share their anchor, with their tokens packed as ``text``, sorted by ``bucket``.
 
-    Each of the ``texts`` is the part of document ``key`` that begins at byte ``start``.
+    Each of the ``texts`` is the part of document ``key`` that begins at token ``start``.
     """
     schema = "key bigint, start bigint, at int, n_windows int, anchor bigint, may_recur boolean"
-    runs = work.stash(map_batches(texts, _cut_runs, schema, window=window, slack=slack))
+    runs = work.stash(map_batches(texts, _cut_runs, schema, tokens=tokens, window=window, slack=slack))
     shared = (
         runs.groupBy("anchor")
         .agg(F.expr("count(*) AS n_runs"), F.expr("any(may_recur) AS may_recur"))
@@ -117,8 +149,11 @@ def _bucketed_runs(texts: DataFrame, window: int, slack: int, bucket_runs: int,
         .groupBy("key", "start")
         .agg(F.expr(f"collect_list(struct(at, n_windows, {bucket}, n_buckets > 1 AS is_dealt)) AS runs"))
     )
-    run_bytes = f"substring(text, at + 1, n_windows + {window - 1}) AS text"
+    width = tokens.dtype.itemsize
+    run_bytes = f"substring(text, at * {width} + 1, (n_windows + {window - 1}) * {width}) AS text"
     candidates, _ = split_by_keys(texts, wanted)
+    if tokens.from_words:
+        candidates = map_batches(candidates, _pack_tokens, "key bigint, start bigint, text binary", tokens=tokens)
     return (
         candidates.join(wanted, ["key", "start"])
         .select("key", "start", "text", F.inline("runs"))
@@ -128,10 +163,15 @@ def _bucketed_runs(texts: DataFrame, window: int, slack: int, bucket_runs: int,
     )
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch], window: int, slack: int) -> Iterator[pa.RecordBatch]:
+def _pack_tokens(batches: Iterator[pa.RecordBatch], tokens: _Tokens) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(batches):
+        yield slab.drop_columns("text").append_column("text", arrays.to_binary(*tokens.read(slab["text"])))
+
+
+def _cut_runs(batches: Iterator[pa.RecordBatch], tokens: _Tokens, window: int, slack: int) -> Iterator[pa.RecordBatch]:
     """One row per run of neighbouring windows with one anchor. ``may_recur`` covers repeats within a run."""
     for slab in slabs(batches):
-        data, offsets = arrays.from_binary(slab["text"], np.uint8)
+        data, offsets = tokens.read(slab["text"])
         if len(data) < window:
             continue
         anchors, recurring = window_anchors(data, window, slack)
@@ -153,12 +193,12 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], window: int, slack: int) -> Ite
         )
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(batches: Iterator[pa.RecordBatch], dtype: np.dtype, window: int) -> Iterator[pa.RecordBatch]:
     """Rows without ``text`` are repeated spans. Those with it are handed on from a dealt bucket."""
     for slab in whole_groups(slabs(batches), "bucket"):
         bucket = np.cumsum(arrays.opens_run(slab["bucket"].to_numpy()))
-        data, offsets = arrays.from_binary(slab["text"], np.uint8)
-        # Runs with the same bytes are sorted once, and need no sorting if no other run could match them.
+        data, offsets = arrays.from_binary(slab["text"], dtype)
+        # Runs with the same tokens are sorted once, and need no sorting if no other run could match them.
         spelling = slab["text"].dictionary_encode().indices.to_numpy()
         _, example, kind, copies = np.unique(bucket << 32 | spelling, True, True, True)
         n_windows = np.diff(offsets)[example] - window + 1
@@ -176,9 +216,9 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         is_dealt = slab["is_dealt"].to_numpy(zero_copy_only=False)[example]
         if is_dealt.any():
             unsorted = np.flatnonzero(is_dealt & (n_sorted == 0))
-            yield _stretches(slab, example[unsorted], 0, n_windows[unsorted] + window - 1, with_text=True)
+            yield _stretches(slab, example[unsorted], 0, n_windows[unsorted] + window - 1, text_as=dtype)
             kinds, skip, count = _marked_stretches(is_first & is_dealt[owner], owner, at)
-            yield _stretches(slab, example[kinds], skip, count + window - 1, with_text=True)
+            yield _stretches(slab, example[kinds], skip, count + window - 1, text_as=dtype)
 
 
 def _marked_stretches(marks: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -189,19 +229,21 @@ def _marked_stretches(marks: np.ndarray, owner: np.ndarray, at: np.ndarray) -> t
 
 
 def _stretches(
-    slab: pa.RecordBatch, rows: np.ndarray, skip: np.ndarray | int, n_bytes: np.ndarray, with_text: bool = False
+    slab: pa.RecordBatch, rows: np.ndarray, skip: np.ndarray | int, length: np.ndarray, text_as: np.dtype | None = None
 ) -> pa.RecordBatch:
     start, text = slab["start"].to_numpy()[rows] + skip, pa.nulls(len(rows), pa.binary())
-    if with_text:
-        data, offsets = arrays.from_binary(slab["text"], np.uint8)
-        text = arrays.to_binary(data[arrays.ranges(offsets[rows] + skip, n_bytes)], arrays.offsets_of(n_bytes))
-    return pa.record_batch({"key": slab["key"].take(rows), "start": start, "end": start + n_bytes, "text": text})
+    if text_as is not None:
+        data, offsets = arrays.from_binary(slab["text"], text_as)
+        text = arrays.to_binary(data[arrays.ranges(offsets[rows] + skip, length)], arrays.offsets_of(length))
+    return pa.record_batch({"key": slab["key"].take(rows), "start": start, "end": start + length, "text": text})
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
+def _cut_spans(batches: Iterator[pa.RecordBatch], unit: Unit, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         n_bytes = pc.binary_length(slab["text"]).to_numpy().astype(np.int64)
         starts, ends, offsets = _merge_spans(slab["spans"], n_bytes)
+        if unit == "words":
+            starts, ends = _word_spans_in_bytes(slab["text"], starts, ends, np.diff(offsets))
         kept = slab["text"].to_pylist()
         for row in np.flatnonzero(np.diff(offsets)):
             own = slice(offsets[row], offsets[row + 1])
@@ -212,6 +254,15 @@ def _cut_spans(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Ite
         yield pa.record_batch({"doc": slab["doc"], "is_null": slab["is_null"], **added})
 
 
+def _word_spans_in_bytes(
+    texts: pa.Array, starts: np.ndarray, ends: np.ndarray, n_spans: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts.filter(n_spans > 0), CASED)
+    row = arrays.owners(n_spans[n_spans > 0])
+    first, origin = words.offsets[row], words.origins[row]
+    return words.starts[first + starts] - origin, words.ends[first + ends - 1] - origin
+
+
 def _merge_spans(spans: pa.ListArray, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the maximal spans, and each row's offsets among them."""
     row, flat = arrays.owners(pc.list_value_length(spans).fill_null(0).to_numpy()), spans.flatten()

@@ -8,21 +8,21 @@ import numpy as np
 
 from quarterbook.llm import arrays
 
-CHUNK_BYTES = 32 * 1024
+CHUNK_TOKENS = 32 * 1024
 DIGIT_BYTES = 64
 
 
 def window_anchors(data: np.ndarray, window: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of the window at every position, and the anchors that may occur twice in ``data``.
 
-    A window's anchor is the least hash among its substrings of ``window - slack`` bytes. Equal
+    A window's anchor is the least hash among its substrings of ``window - slack`` tokens. Equal
     windows have equal anchors, and neighbouring windows mostly share one.
     """
     size = window - slack
-    powers, inverses = _powers(CHUNK_BYTES + window)
+    powers, inverses = _powers(CHUNK_TOKENS + window)
     anchors, hashes = np.empty(len(data) - window + 1, np.uint64), np.empty(len(data) - size + 1, np.uint64)
-    for start in range(0, len(anchors), CHUNK_BYTES):
-        chunk = data[start : start + CHUNK_BYTES + window - 1]
+    for start in range(0, len(anchors), CHUNK_TOKENS):
+        chunk = data[start : start + CHUNK_TOKENS + window - 1]
         sums = np.zeros(len(chunk) + 1, np.uint64)
         np.cumsum(chunk * powers[: len(chunk)], out=sums[1:])
         least = (sums[size:] - sums[:-size]) * inverses[: len(sums) - size]
@@ -39,12 +39,13 @@ def window_anchors(data: np.ndarray, window: int, slack: int) -> tuple[np.ndarra
 def equal_windows(
     data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes at ``starts`` within their ``buckets``, through ``depth`` bytes and no further.
+    """Sort the suffixes at ``starts`` within their ``buckets``, through ``depth`` tokens and no further.
 
     Each pass takes the next most significant digit and splits the buckets by it. A suffix that is
     alone in its bucket is in its final place and leaves the sort. Returns those that remain, as
     indices into ``starts`` in sorted order, and whether each opens a group of equal windows.
     """
+    data, starts, depth = data.view(np.uint8), starts * data.itemsize, depth * data.itemsize
     # The first digit is narrow enough to share a machine word with the bucket.
     done = 4 if depth >= 4 else 1
     keys = buckets.astype(np.uint64) << np.uint64(32) | arrays.sliding(data, f">u{done}")[starts]

@@ -25,12 +25,16 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is ``data[starts[i]:ends[i]]``, and text t has the words ``offsets[t]`` to ``offsets[t + 1]``."""
+    """Word i is ``data[starts[i]:ends[i]]``.
+
+    Text t begins at ``data[origins[t]]`` and has the words ``offsets[t]`` to ``offsets[t + 1]``.
+    """
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    origins: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -58,7 +62,8 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     in_word = np.frombuffer(data, np.uint8) != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2] + 1, edges[1::2] + 1
-    return Words(data, starts, ends, np.searchsorted(starts, arrays.offsets_of([len(text) + 1 for text in raw])))
+    origins = arrays.offsets_of([len(text) + 1 for text in raw]) + 1
+    return Words(data, starts, ends, np.searchsorted(starts, origins), origins)
 
 
 def gram_hashes(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -30,10 +31,26 @@ def brute_force(rows, window):
         yield row["doc_id"], len(text), [run.span() for run in re.finditer(b"x+", marks)], kept
 
 
-def assert_like_brute_force(spark, rows, window, **options):
-    found = find_repeats(documents(spark, rows), window, **options).collect()
+def brute_force_on_words(rows, window):
+    texts = [(row["text"] or "").encode() for row in rows]
+    windows = [list(zip(*(words[skip:] for skip in range(window)))) for words in map(bytes.split, texts)]
+    counts = Counter(chain.from_iterable(windows))
+    for row, text, own in zip(rows, texts, windows):
+        places = [word.span() for word in re.finditer(rb"\S+", text)]
+        marks, kept = bytearray(len(places)), bytearray(text)
+        for at, words in enumerate(own):
+            if counts[words] > 1:
+                marks[at : at + window] = b"x" * window
+        spans = [(places[run.start()][0], places[run.end() - 1][1]) for run in re.finditer(b"x+", marks)]
+        for start, end in reversed(spans):
+            del kept[start:end]
+        yield row["doc_id"], len(text), spans, bytes(kept)
+
+
+def assert_like_brute_force(spark, rows, window, unit="bytes", **options):
+    found = find_repeats(documents(spark, rows), window, unit, **options).collect()
     found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
-    assert_same_rows(found, list(brute_force(rows, window)))
+    assert_same_rows(found, list((brute_force if unit == "bytes" else brute_force_on_words)(rows, window)))
 
 
 def test_report_on_the_sample_table(spark, tiny_dir):
@@ -64,12 +81,26 @@ def test_thresholds_overlaps_document_ends_and_odd_rows(spark):
     assert_like_brute_force(spark, with_odd_ids(rows_of(texts)), 400)
 
 
-@pytest.mark.parametrize("window, bucket_runs", [(400, 16), (9, 8)])
-def test_crowded_buckets_are_dealt_out_without_changing_the_result(spark, as_if_large, window, bucket_runs):
+def test_word_windows_on_the_sample_table(spark, tiny_dir):
+    assert_like_brute_force(spark, table_rows(tiny_dir, "documents"), 50, "words")
+
+
+def test_word_windows_ignore_the_length_and_spacing_of_words(spark):
+    draw = random.Random(19)
+    short, just_too_few, spaced = " ".join(map(str, range(50))), prose(draw, 49, "cc"), prose(draw, 60, "bb")
+    first, second, twice = prose(draw, 30), prose(draw, 30), prose(draw, 55)
+    texts = [f"A {short} B", f"C {short}", prose(draw, 70), f"D {just_too_few} E", f"F {just_too_few} G"]
+    texts += [f" {spaced}\n", "H " + spaced.replace(" ", " \r\n"), first, second, f"{first} {second}"]
+    texts += [f"{twice} | {twice}", "q " * 50, "r " * 51, f"{prose(draw, 60_000, 'cc')} {spaced}", *ODD_TEXTS]
+    assert_like_brute_force(spark, with_odd_ids(rows_of(texts)), 50, "words")
+
+
+@pytest.mark.parametrize("window, unit, bucket_runs", [(400, "bytes", 16), (9, "bytes", 8), (50, "words", 16)])
+def test_crowded_buckets_are_dealt_out_without_changing_the_result(spark, as_if_large, window, unit, bucket_runs):
     draw = random.Random(18)
     passage, endings = prose(draw, 120, "bb"), [prose(draw, 40) for _ in range(100)]
     texts = [draw.choice(endings) + passage[draw.choice([0, 0, 400, 550]) :] + draw.choice(endings) for _ in range(150)]
-    assert_like_brute_force(spark, rows_of(texts + [prose(draw, 150)] * 80), window, bucket_runs=bucket_runs)
+    assert_like_brute_force(spark, rows_of(texts + [prose(draw, 150)] * 80), window, unit, bucket_runs=bucket_runs)
 
 
 def test_removal_keeps_whole_characters_other_columns_and_untouched_rows(spark):
@@ -79,5 +110,6 @@ def test_removal_keeps_whole_characters_other_columns_and_untouched_rows(spark):
     assert_same_rows(remove_repeats(documents(spark, rows), window=8), list(map(as_stored, expected)))
 
 
-def test_an_empty_table_has_no_repeats(spark):
-    assert find_repeats(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("unit", ["bytes", "words"])
+def test_an_empty_table_has_no_repeats(spark, unit):
+    assert find_repeats(documents(spark, []), unit=unit).collect() == []
