@@ -35,8 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice, and drop the documents left blank."""
-    return remove_repeats(docs)
+    """Cut every passage of 50 words or more that occurs twice, and drop the documents left blank."""
+    return remove_repeats(docs, window=50, unit="words")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
