@@ -17,8 +17,8 @@ def run(spark, rows, folder):
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     draw, langs = random.Random(21), ["aa", "bb"]
     texts = [prose(draw, 20_000 if n == 9 else 200, langs[n % 2]) for n in range(60)]
-    passage = prose(draw, 120)
-    texts += [texts[0], texts[1] + " öl", f"{prose(draw, 90)}1{passage}3", None, f"{prose(draw, 90)}2{passage}4"]
+    passage = prose(draw, 51)
+    texts += [texts[0], texts[1] + " öl", f"{prose(draw, 90)} 1 {passage} 3", None, f"{prose(draw, 90)} 2 {passage} 4"]
     texts += ["", "1"]
     rows = rows_of(texts, lang=langs, source=["a", "b", None])
     rows[7] |= {"doc_id": None, "lang": None, "n_chars": None}
