@@ -11,7 +11,6 @@ core, whose links follow from the triangle inequality, needs no tiles of its own
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,10 +158,15 @@ def _tiles(rows: DataFrame, candidates: DataFrame, work: storage.Scratch) -> Dat
 
 
 def _with_blocks(candidates: DataFrame, work: storage.Scratch) -> DataFrame:
-    """Add ``block``. A home's core is one block and the rest another, unless they are too full for that."""
+    """Add ``block``. A home's core is one block and the rest another, unless they are too full for that.
+
+    Every further block sends each text of its group to one more tile, so a group is spread only
+    over the share of the partitions that it has of the candidates.
+    """
     to_fit = f"ceil(sum(greatest(size, {BLOCK_SHINGLES // BLOCK_DOCUMENTS})) / {BLOCK_SHINGLES})"
-    enough_for_all = math.isqrt(4 * shuffle_partitions(candidates.sparkSession))
-    to_spread = f"least(ceil(count(*) / {SMALL_BLOCK_DOCUMENTS}), {enough_for_all})"
+    share = f"count(*) / {max(candidates.count(), 1)}"
+    enough_for_share = f"floor(sqrt({share} * {4 * shuffle_partitions(candidates.sparkSession)}))"
+    to_spread = f"least(ceil(count(*) / {SMALL_BLOCK_DOCUMENTS}), {enough_for_share})"
     groups = candidates.groupBy("home", "core").agg(F.expr(f"greatest({to_fit}, {to_spread}) AS n_blocks"))
     sized = lookup_join(candidates, work.stash(groups.filter("n_blocks > 1")), ["home", "core"], "left", True)
     return sized.selectExpr("*", "xxhash64(home, core IS NULL, pmod(xxhash64(key), nvl(n_blocks, 1))) AS block")

@@ -8,10 +8,8 @@ is fitted on examples set aside from that sample turns the logits into calibrate
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -123,42 +121,100 @@ class _Grams(NamedTuple):
 
     def tf_idf(self, idf: np.ndarray) -> np.ndarray:
         """Logarithmic counts times ``idf``, scaled to unit length per text."""
-        values = (1 + np.log(self.counts, dtype=np.float32)) * idf[self.features]
+        values = (1 + np.log(self.counts, dtype=np.float32)) * idf.take(self.features)
         norms = np.sqrt(np.add.reduceat(values * values, self.offsets[:-1]))
         return values / np.repeat(norms, np.diff(self.offsets))
 
 
-_ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or bytes([byte]).isalpha() else ord(" ") for byte in range(256))
+# Every alphabet begins with these code points. The first stands for the places beyond a text's end.
+_ASCII_ALPHABET = np.array([0, ord(" "), *range(ord("a"), ord("z") + 1)], np.uint32)
+_SPACE = 1
 
 
-@cache
-def _is_letter() -> np.ndarray:
-    return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as flat places in an alphabet, their offsets, and the code points of that alphabet.
+
+    The texts are lower-cased, with one space before, between and after their words. Only the
+    characters outside ASCII are decoded.
+    """
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    data, offsets = arrays.from_binary(pc.binary_join_element_wise(space, texts.fill_null(""), space, nothing), "u1")
+    wide = np.flatnonzero(data > 0x7F)
+    wide_bytes = data.take(wide)
+    try:
+        lowered = pc.utf8_lower(wide_bytes.tobytes().decode()).as_py()
+    except UnicodeDecodeError:
+        raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+        return _spell(pa.array([text.decode(errors="replace") for text in raw]))
+    others = pa.array(np.frombuffer(lowered.encode("utf-32-le"), "<u4")).dictionary_encode()
+    alphabet = np.append(_ASCII_ALPHABET, others.dictionary.to_numpy())
+
+    letter = (data | 0x20) - ord("a")
+    symbols = ((letter + 1) * (letter < 26).view("u1") + _SPACE).astype(np.min_scalar_type(len(alphabet)))
+    is_lead = wide_bytes >= 0xC0
+    symbols[wide[is_lead]] = others.indices.to_numpy() + len(_ASCII_ALPHABET)
+    in_word = symbols != _SPACE
+    is_kept = np.append(True, in_word[1:] | in_word[:-1] | (data[:-1] > 0x7F))
+    is_kept[wide], is_kept[offsets[:-1]] = is_lead, True
+    return symbols[is_kept], offsets - np.searchsorted(np.flatnonzero(~is_kept), offsets), alphabet
 
 
 def _count_grams(texts: pa.Array) -> _Grams:
-    """N-grams of the lower-cased texts, in which digits, punctuation and spaces of ASCII part words."""
-    lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).to_pylist()
-    joined = b"".join(b" %b \0" % text.translate(_ASCII_LETTERS_ONLY) for text in lowered)
-    points = np.frombuffer(joined.decode(errors="replace").encode("utf-32-le"), "<u4")
-    is_space = points == ord(" ")
-    points = points[np.append(True, ~(is_space[1:] & is_space[:-1]))]
-    ends = np.flatnonzero(points == 0)
-    lengths = np.diff(ends, prepend=-1)
-
-    # One sort of (text, feature) keys counts the n-grams of all texts of the slab together.
-    text_bits = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
-    owner, rolling, keys = np.repeat(text_bits[:-1], lengths), np.zeros(len(points), np.uint32), []
-    for shift in range(min(MAX_GRAM, len(points))):
-        rolling = (rolling[: len(points) - shift] + points[shift:]) * np.uint32(arrays.GOLDEN >> np.uint64(32))
+    """N-grams of the lower-cased texts, in which digits, punctuation and spaces of ASCII part words.
+
+    One sort, with a key per character, counts the longest n-grams of all texts together. The shorter
+    ones are their beginnings and are summed from those counts, and only distinct n-grams are hashed.
+    """
+    symbols, offsets, alphabet = _spell(texts)
+    bits = (len(alphabet) - 1).bit_length()
+    key_bits = (len(texts) - 1).bit_length() + MAX_GRAM * bits
+    if key_bits > 64:
+        features, counts, offsets, has_letter = zip(*(_count_grams(texts[at : at + 1]) for at in range(len(texts))))
+        offsets = arrays.offsets_of([own[-1] for own in offsets])
+        return _Grams(np.concatenate(features), np.concatenate(counts), offsets, np.concatenate(has_letter))
+
+    keys = np.repeat(np.arange(len(texts), dtype=np.uint32 if key_bits <= 32 else np.uint64), np.diff(offsets))
+    for shift in range(MAX_GRAM):
+        keys <<= bits
+        keys[: len(symbols[shift:])] |= symbols[shift:]
+    for size in range(1, MAX_GRAM):
+        last, beyond = np.maximum(offsets[1:] - size, 0), (MAX_GRAM - size) * bits
+        keys[last] = keys[last] >> beyond << beyond
+    keys = np.sort(keys)
+
+    starts, packed = None, []
+    for size in range(MAX_GRAM, 0, -1):
+        distinct = np.flatnonzero(arrays.opens_run(keys))
+        grams, starts = keys.take(distinct), distinct if starts is None else starts.take(distinct)
+        packed.append(_hash_grams(grams, np.diff(starts, append=len(symbols)), size, bits, alphabet))
+        keys = grams >> bits
+    has_letter = np.zeros(len(texts), bool)
+    has_letter[keys[np.char.isalpha(alphabet.view("U1"))[grams & (1 << bits) - 1]]] = True
+    return _Grams(*_sum_by_feature(np.concatenate(packed), len(texts)), has_letter)
+
+
+def _hash_grams(grams: np.ndarray, counts: np.ndarray, size: int, bits: int, alphabet: np.ndarray) -> np.ndarray:
+    """Text, feature and count, packed in this order into 64 bits, of the n-grams that end within their text."""
+    rolling = np.zeros(len(grams), np.uint32)
+    for place in reversed(range(size)):
+        symbols = (grams >> place * bits & (1 << bits) - 1).astype(np.intp)
+        rolling += alphabet.take(symbols)
+        rolling *= np.uint32(arrays.GOLDEN >> np.uint64(32))
         rolling ^= rolling >> 15
-        owner[np.maximum(ends - shift, 0)] = text_bits[-1]
-        keys.append(owner[: len(rolling)] | rolling >> (32 - FEATURE_BITS))
-    keys = np.sort(np.concatenate(keys))
-    starts, counts = arrays.runs(keys[: np.searchsorted(keys, text_bits[-1])])
-    keys = keys[starts]
-    has_letter = np.logical_or.reduceat(_is_letter().take(points), ends - lengths + 1)
-    return _Grams((keys % N_FEATURES).astype(np.intp), counts, np.searchsorted(keys, text_bits), has_letter)
+    halves = np.empty((len(grams), 2), "<u4")
+    halves[:, 0], halves[:, 1] = counts, grams >> size * bits << FEATURE_BITS | rolling >> (32 - FEATURE_BITS)
+    return halves.view("<u8").ravel()[symbols != 0]
+
+
+def _sum_by_feature(packed: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, counts and each text's offsets among them. N-grams of a text that hash alike count together."""
+    counts, keys = np.sort(packed).view("<u4").reshape(-1, 2).T.copy()
+    is_first = arrays.opens_run(keys)
+    later = np.flatnonzero(~is_first)
+    keys, totals = keys[is_first], counts[is_first]
+    np.add.at(totals, later - np.arange(len(later)) - 1, counts[later])
+    text_bits = np.arange(n_texts + 1, dtype=np.uint32) << FEATURE_BITS
+    return (keys & N_FEATURES - 1).astype(np.intp), totals, np.searchsorted(keys, text_bits)
 
 
 def _inverse_document_frequencies(docs: DataFrame, n_docs: int) -> np.ndarray:
@@ -237,7 +293,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageIdentifier, kept:
         if model.languages:
             grams = _count_grams(slab["text"])
             values, known = grams.tf_idf(model.idf), grams.has_letter
-            logits = [np.add.reduceat(row[grams.features] * values, grams.offsets[:-1]) for row in model.weights]
+            logits = [np.add.reduceat(row.take(grams.features) * values, grams.offsets[:-1]) for row in model.weights]
             chances = _softmax(np.array(logits, np.float64).T / model.temperature)[known]
             choices[known], scores[known] = chances.argmax(axis=1), chances.max(axis=1)
         yield slab.select(kept).append_column("lang_pred", names.take(choices)).append_column("score", pa.array(scores))

@@ -1,8 +1,10 @@
 """Language identification by held-out accuracy. The languages aa, bb and cc are made up."""
 
 import random
+import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +72,34 @@ def test_n_grams_are_counted_within_each_text():
         assert sorted(counts) == sorted(expected.values())
 
 
+def hashed_n_grams(text):
+    spaced, found = re.sub(r"[^a-z\x80-\U0010FFFF]+", " ", f" {(text or '').lower()} "), Counter()
+    for at in range(len(spaced)):
+        rolling = 0
+        for character in spaced[at : at + 3]:
+            rolling = (rolling + ord(character)) * 0x9E3779B9 % 2**32
+            rolling ^= rolling >> 15
+            found[rolling >> 14] += 1
+    return sorted(found.items())
+
+
+@pytest.mark.parametrize("n_characters, n_blank_texts", [(0, 0), (300, 0), (3_000, 0), (140_000, 1_100)])
+def test_features_are_those_of_each_text_alone_whatever_the_alphabet(n_characters, n_blank_texts):
+    varied = "".join(map(chr, range(0x20000, 0x20000 + n_characters)))
+    texts = [*ODD_TEXTS, varied, prose(random.Random(9), 300, "cc"), "@Az[`aZ{ é", "🩺", *[""] * n_blank_texts]
+    grams = language_id._count_grams(pa.array(texts))
+    found = list(zip(grams.features.tolist(), grams.counts.tolist()))
+    assert [found[start:stop] for start, stop in pairwise(grams.offsets)] == list(map(hashed_n_grams, texts))
+    assert grams.has_letter.tolist() == [any(map(str.isalpha, text or "")) for text in texts]
+
+
+def test_counting_sorts_about_one_key_for_each_character(monkeypatch):
+    text, sort, sizes = prose(random.Random(10), 5_000, "bb"), np.sort, []
+    monkeypatch.setattr(np, "sort", lambda keys: sizes.append(len(keys)) or sort(keys))
+    language_id._count_grams(pa.array([text]))
+    assert len(text) <= sum(sizes) < 1.1 * len(text)
+
+
 def test_a_stronger_penalty_leaves_fewer_weights_and_overconfidence_is_cooled():
     draw = np.random.default_rng(8)
     examples = [(np.array([n % 2, draw.integers(2, 500)]), np.float32([0.9, 0.4]), n % 2) for n in range(400)]
