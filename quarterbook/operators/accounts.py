@@ -1,12 +1,17 @@
 """Checks on typed statement lines: the account hierarchy, restatements and misread amounts.
 
 A filing is the lines of one operator in one delivery. An account code extends its parent's, so
-ancestors are found by equi-joins on prefixes, and no filing is ever gathered or paired with itself.
+in code order every account is followed by those under it. An ordinary filing is shuffled once and
+read in that order. A filing too large for one task stays spread, and its ancestors are found by
+equi-joins on prefixes. No filing is ever paired with itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import TOTAL, percent_change, rounded_ratio, total_of
@@ -14,9 +19,10 @@ from quarterbook.functions.parsing import is_grouped_amount, parse_amount, try_p
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import contains_keyword
 from quarterbook.operators.facts import keyed_rows
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.rows import keep_last
-from quarterbook.storage import materialize
+from quarterbook.operators.joins import hot_keys, key_hash, lookup_join
+from quarterbook.operators.rows import evaluate_once, keep_last
+from quarterbook.operators.sizing import shuffle_partitions
+from quarterbook.storage import materialize, stash
 
 FILING = ("delivery_id", "entity_id")
 BALANCE_KEY = ("entity_id", *PERIOD, "account")
@@ -24,6 +30,9 @@ BALANCE_KEY = ("entity_id", *PERIOD, "account")
 # In the chart of accounts, premium income stands under this code.
 PREMIUM_CODE = "31"
 
+# Ordinary filings get a partition for so many lines, so that what a task sorts does not grow with the table.
+LINES_PER_TASK = 250_000
+
 
 def is_postable() -> Column:
     """Whether a line names both an operator and an account; never null."""
@@ -58,20 +67,13 @@ def restatement_impact(lines: DataFrame) -> DataFrame:
 
 def check_account_sums(lines: DataFrame) -> DataFrame:
     """The subtotal accounts whose balance is not the sum of the accounts directly under them."""
-    distinct = lines.filter(is_postable()).select("line_id", *FILING, "account", "amount").distinct()
-    accounts = materialize(distinct.groupBy(*FILING, "account").agg(total_of().alias("balance")))
-    # Accounts with the same stem have the same parent, so they are summed before it is looked for.
-    by_stem = _with_stem(accounts).groupBy(*FILING, "stem")
-    siblings = by_stem.agg(F.expr("count(*) AS n"), total_of("balance").alias("sum"))
-    parents = accounts.selectExpr(*FILING, "account AS prefix", "balance")
-    adopted = (
-        lookup_join(_prefixes(siblings), parents, [*FILING, "prefix"])
-        .groupBy(*siblings.columns)
-        .agg(F.expr("max(length(prefix)) AS depth"), F.expr("max_by(balance, length(prefix)) AS balance"))
+    ordinary, large = (
+        part.distinct().groupBy(*FILING, "account").agg(total_of().alias("balance"))
+        for part in _split_by_size(lines.filter("account != ''").select("line_id", *FILING, "account", "amount"))
     )
     return (
-        adopted.groupBy(*FILING, F.expr("left(stem, depth) AS account"), "balance")
-        .agg(F.expr("sum(n) AS n_children"), total_of("sum").alias("children_total"))
+        _children_in_order(ordinary)
+        .unionByName(_children_by_prefix(stash(large)))
         .selectExpr("*", f"cast(balance - children_total AS {TOTAL}) AS difference")
         .filter("difference != 0")
     )
@@ -80,20 +82,18 @@ def check_account_sums(lines: DataFrame) -> DataFrame:
 def leaf_account_totals(lines: DataFrame) -> DataFrame:
     """Each filing's claims with and without the subtotal accounts, which count their children twice."""
     is_claims = contains_keyword("description").alias("is_claims")
-    distinct = keyed_rows(lines).select("line_id", *FILING, "account", "amount", is_claims).distinct()
-    accounts = materialize(
-        distinct.groupBy(*FILING, "account").agg(
-            F.expr("count_if(is_claims) AS n_claims"), total_of(where=F.col("is_claims")).alias("claims")
-        )
+    claims = [F.expr("count_if(is_claims) AS n_claims"), total_of(where=F.col("is_claims")).alias("claims")]
+    ordinary, large = (
+        part.distinct().groupBy(*FILING, "account").agg(*claims)
+        for part in _split_by_size(lines.select("line_id", *FILING, "account", "amount", is_claims))
     )
-    subtotals = _prefixes(_with_stem(accounts)).selectExpr(*FILING, "prefix AS account", "true AS is_subtotal")
     return (
-        accounts.filter("n_claims > 0")
-        .join(subtotals.distinct(), [*FILING, "account"], "left")
+        _mark_subtotals(ordinary, large)
+        .filter("n_claims > 0")
         .groupBy(*FILING)
         .agg(
             total_of("claims").alias("keyword_total"),
-            total_of("claims", F.isnull("is_subtotal")).alias("leaf_total"),
+            total_of("claims", ~F.col("is_subtotal")).alias("leaf_total"),
             F.expr("sum(if(is_subtotal, n_claims, 0)) AS n_subtotals"),
         )
     )
@@ -106,10 +106,13 @@ def claims_ratio(lines: DataFrame, premium_code: str = PREMIUM_CODE) -> DataFram
     positive premiums has no ratio and does not count for the market.
     """
     filing, is_claims = ["entity_id", *PERIOD], contains_keyword("description").alias("is_claims")
-    balances = materialize(latest_balances(lines.filter(is_postable())).select(*BALANCE_KEY, "amount", is_claims))
-    subtotals = _prefixes(_with_stem(balances)).selectExpr(*filing, "prefix AS account").distinct()
+    posted = lines.filter("account != ''").select(*BALANCE_KEY, "line_id", "amount", "description", "landed_at")
+    ordinary, large = (
+        latest_balances(part).select(*BALANCE_KEY, "amount", is_claims) for part in _split_by_size(posted, filing)
+    )
     totals = materialize(
-        balances.join(subtotals, list(BALANCE_KEY), "left_anti")
+        _mark_subtotals(ordinary, large, filing)
+        .filter("NOT is_subtotal")
         .groupBy(*filing)
         .agg(
             total_of(where=F.col("is_claims")).alias("claims_total"),
@@ -148,6 +151,63 @@ def daily_quality(lines: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_size(lines: DataFrame, filing: Sequence[str] = FILING) -> tuple[DataFrame, DataFrame]:
+    """The lines that name an operator: those of ordinary filings, partitioned by filing, and those of large ones."""
+    usual = shuffle_partitions(lines.sparkSession)
+    partitions = max(usual, math.ceil(lines.count() / LINES_PER_TASK))
+    keyed = keyed_rows(evaluate_once(lines, **{name: F.col(name) for name in filing}))
+    is_large = key_hash(keyed, filing).isin(hot_keys(keyed, filing, fill=0.5 * usual / partitions))
+    return keyed.filter(~is_large).repartition(partitions, *filing), keyed.filter(is_large)
+
+
+def _children_in_order(accounts: DataFrame) -> DataFrame:
+    """The accounts that have children, with ``n_children`` and ``children_total``, from sorted filings.
+
+    Like a bracket, an account opens at its code and closes after all that extend it: UTF-8 has no byte FF.
+    A child closes to the depth that its parent opened, and no other account opens that depth in between.
+    """
+    brackets = accounts.withColumn("step", F.expr("explode(array(1, -1))")).selectExpr(
+        *FILING, "concat(binary(account), if(step = 1, X'', X'FF')) AS place", "step", "balance"
+    )
+    so_far = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = F.last(F.expr("if(step = 1, struct(place, balance), NULL)"), ignorenulls=True)
+    return (
+        brackets.withColumn("depth", F.sum("step").over(so_far.partitionBy(*FILING)))
+        .filter("depth > 0")
+        .withColumn("parent", opened.over(so_far.partitionBy(*FILING, "depth")))
+        .filter("step = -1")
+        .selectExpr(*FILING, "string(parent.place) AS account", "parent.balance", "balance AS amount")
+        .groupBy(*FILING, "account", "balance")
+        .agg(F.expr("count(*) AS n_children"), total_of().alias("children_total"))
+    )
+
+
+def _children_by_prefix(accounts: DataFrame) -> DataFrame:
+    """The same as ``_children_in_order``, for stored accounts of filings of any size."""
+    # Accounts with the same stem have the same parent, so they are summed before it is looked for.
+    by_stem = _with_stem(accounts).groupBy(*FILING, "stem")
+    siblings = stash(by_stem.agg(F.expr("count(*) AS n"), total_of("balance").alias("sum")))
+    longest_stem = siblings.selectExpr("max(length(stem))").scalar()
+    parents = accounts.filter(F.length("account") <= longest_stem).selectExpr(*FILING, "account AS prefix", "balance")
+    adopted = (
+        lookup_join(_prefixes(siblings), parents, [*FILING, "prefix"])
+        .groupBy(*siblings.columns)
+        .agg(F.expr("max(length(prefix)) AS depth"), F.expr("max_by(balance, length(prefix)) AS balance"))
+    )
+    by_parent = adopted.groupBy(*FILING, F.expr("left(stem, depth) AS account"), "balance")
+    return by_parent.agg(F.expr("sum(n) AS n_children"), total_of("sum").alias("children_total"))
+
+
+def _mark_subtotals(ordinary: DataFrame, large: DataFrame, filing: Sequence[str] = FILING) -> DataFrame:
+    """The accounts of ordinary and of large filings, with ``is_subtotal`` if another code extends theirs."""
+    following = F.lead("account").over(Window.partitionBy(*filing).orderBy("account"))
+    marked = ordinary.withColumn("is_subtotal", following.startswith(F.nullif("account", F.lit(""))))
+    large = materialize(large)
+    subtotals = _prefixes(_with_stem(large)).selectExpr(*filing, "prefix AS account", "true AS is_subtotal")
+    joined = large.join(subtotals.distinct(), [*filing, "account"], "left")
+    return marked.unionByName(joined).fillna(False, "is_subtotal")
+
+
 def _with_stem(accounts: DataFrame) -> DataFrame:
     """Add the ``stem`` of each code: its longest proper prefix that is as long as some code."""
     lengths = accounts.selectExpr("collect_set(length(account))").scalar()
