@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm.corpus import in_fold, read_table
+from quarterbook.llm.corpus import in_fold, keyed, read_table
 from quarterbook.llm.jaccard_join import similarity_classes
 from quarterbook.llm.language_id import train_language_identifier
 from quarterbook.llm.language_model import score_documents
@@ -85,14 +85,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much lies in repeated strings of 400 bytes, and a digest of what is left."""
-    return find_repeats(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id",
+    """Per document: how much lies in repeated strings of 400 bytes, and a digest of what is left.
+
+    Fifty short words take fewer bytes than that, so ``n_removed_by_words`` gives the bytes that a cut
+    of repeated passages of 50 words would remove instead.
+    """
+    rows = keyed(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    texts, removed = rows.selectExpr("key AS doc_id", "doc.text"), "n_bytes - octet_length(kept)"
+    by_bytes = find_repeats(texts).selectExpr(
+        "doc_id AS key",
         "n_bytes",
-        "n_bytes - octet_length(kept) AS n_removed",
+        f"{removed} AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    by_words = find_repeats(texts, 50, "words").selectExpr("doc_id AS key", f"{removed} AS n_removed_by_words")
+    return rows.select("key", "doc.doc_id").join(by_bytes, "key").join(by_words, "key").drop("key")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

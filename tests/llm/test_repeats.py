@@ -58,9 +58,19 @@ def test_report_on_the_sample_table(spark, tiny_dir):
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, spans, kept in brute_force(table_rows(tiny_dir, "documents"), 400)
     ]
+    by_words = brute_force_on_words(table_rows(tiny_dir, "documents"), 50)
+    expected = [(*row, n_bytes - len(kept)) for row, (_, n_bytes, _, kept) in zip(expected, by_words, strict=True)]
     assert_same_rows(queries.repeated_passages(spark, tiny_dir), expected)
 
 
+def test_the_report_shows_a_repeated_passage_of_short_words(spark, tmp_path):
+    passage = " ".join(map(str, range(51)))
+    rows = rows_of([f"A {passage} B", f"C {passage} D", prose(random.Random(20), 90)], doc_id=[7, None, 7])
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_removed_by_words")
+    assert_same_rows(report, [(7, 0, len(passage)), (None, 0, len(passage)), (7, 0, 0)])
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"\0" * 70, b"ab" * 40]), min_size=1), st.integers(1, 200))
 def test_the_sort_leaves_exactly_the_repeated_windows_in_order(parts, depth):
