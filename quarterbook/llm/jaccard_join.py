@@ -105,13 +105,16 @@ def _candidates(distinct: DataFrame, forest: Forest, work: storage.Scratch) -> D
     """The representatives that meet another in the forest, each with those ``nodes`` and its ``home``.
 
     The home is the first document that it meets in any node, so similar documents mostly have the same.
+    Near copies meet in many trees. A node is named after its members, so that such meetings count once.
     """
     entries = work.stash(forest.nodes(distinct, forest.matched_depth(distinct)))
-    nodes = entries.groupBy("node").agg(F.expr("min(key) AS first"), F.expr("count(*) AS n")).filter("n > 1")
+    nodes = entries.groupBy("node").agg(
+        F.expr("min(key) AS first"), F.expr("count(*) AS n"), F.expr("bit_xor(xxhash64(key)) AS members")
+    )
     return work.stash(
-        salted_join(entries, nodes, ["node"])
+        salted_join(entries, nodes.filter("n > 1"), ["node"])
         .groupBy("key")
-        .agg(F.expr("min(first) AS home"), F.expr("collect_set(node) AS nodes"))
+        .agg(F.expr("min(first) AS home"), F.expr("collect_set(members) AS nodes"))
         .join(distinct.select("key", "size", "copies"), "key")
     )
 

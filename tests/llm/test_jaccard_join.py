@@ -8,7 +8,7 @@ import pytest
 
 from quarterbook.llm import jaccard_join
 from quarterbook.llm.lsh_forest import Forest
-from quarterbook.storage import stash
+from quarterbook.storage import scratch, stash
 from tests.llm.support import ODD_TEXTS, as_stored, documents, prose, rows_of, with_odd_ids, words_of
 from tests.support import assert_same_rows
 
@@ -78,6 +78,24 @@ def test_a_dense_crowd_is_counted_without_comparing_its_members(spark, monkeypat
     assert tiles[0].isEmpty()
 
 
+def test_documents_that_meet_in_many_trees_share_one_node(spark):
+    draw = random.Random(17)
+    originals = [prose(draw, 200) for _ in range(5)]
+    docs = documents(spark, rows_of(originals + [f"{text} end" for text in originals]))
+    distinct = jaccard_join._representatives(Forest().sign(docs.selectExpr("doc_id AS key", "text")))
+    with scratch(spark) as work:
+        candidates = jaccard_join._candidates(work.stash(distinct), Forest(), work)
+        assert_same_rows(candidates.selectExpr("key", "home", "size(nodes)"), [(n, n % 5, 1) for n in range(10)])
+
+
+def test_rows_with_null_or_repeated_ids_and_blank_texts_keep_their_links(spark):
+    text = prose(random.Random(18), 100)
+    rows = [(1, text), (1, text), (2, f"{text} end"), (3, None), (4, ""), (5, "alone"), (None, " ")]
+    classes = jaccard_join.similarity_classes(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    expected = [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 4, 2), (4, 4, 2), (5, 6, 0), (None, 4, 2)]
+    assert_same_rows(classes.drop("is_first"), expected)
+
+
 def test_pairs_of_representatives_have_their_exact_similarity(spark, texts):
     first = {shingles(text): n for n, text in reversed(list(enumerate(texts)))}
     expected = list(all_links({n: found for found, n in sorted(first.items(), key=lambda item: item[1])}))
