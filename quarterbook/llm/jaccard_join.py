@@ -104,19 +104,24 @@ def _representatives(signed: DataFrame) -> DataFrame:
 def _candidates(distinct: DataFrame, forest: Forest, work: storage.Scratch) -> DataFrame:
     """The representatives that meet another in the forest, each with those ``nodes`` and its ``home``.
 
-    The home is the first document that it meets in any node, so similar documents mostly have the same.
     Near copies meet in many trees. A node is named after its members, so that such meetings count once.
+
+    Each document points to the first that it meets in any node, and its home is where that one points.
+    The second step brings in those that miss the first document of their group. With a home of their
+    own they would form a further block, to whose tile the texts of the group would be copied.
     """
     entries = work.stash(forest.nodes(distinct, forest.matched_depth(distinct)))
     nodes = entries.groupBy("node").agg(
         F.expr("min(key) AS first"), F.expr("count(*) AS n"), F.expr("bit_xor(xxhash64(key)) AS members")
     )
-    return work.stash(
+    met = work.stash(
         salted_join(entries, nodes.filter("n > 1"), ["node"])
         .groupBy("key")
-        .agg(F.expr("min(first) AS home"), F.expr("collect_set(members) AS nodes"))
+        .agg(F.expr("min(first) AS first"), F.expr("collect_set(members) AS nodes"))
         .join(distinct.select("key", "size", "copies"), "key")
     )
+    homes = met.selectExpr("first AS home", "key AS first")
+    return work.stash(salted_join(met, homes, ["first"]).drop("first"))
 
 
 def _with_cores(rows: DataFrame, candidates: DataFrame, forest: Forest, work: storage.Scratch) -> DataFrame:

@@ -88,6 +88,16 @@ def test_documents_that_meet_in_many_trees_share_one_node(spark):
         assert_same_rows(candidates.selectExpr("key", "home", "size(nodes)"), [(n, n % 5, 1) for n in range(10)])
 
 
+def test_a_loose_group_that_fits_one_block_sends_each_text_to_one_tile(spark, monkeypatch):
+    draw, tiles, original = random.Random(19), [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: tiles.append(stash(original(*given))) or tiles[-1])
+    base = prose(draw, 200)
+    texts = [edited(draw, base, 8), base, *(edited(draw, base, draw.randint(2, 6)) for _ in range(40))]
+    classes = jaccard_join.similarity_classes(documents(spark, rows_of(texts)))
+    assert_same_rows(classes.drop("is_first"), brute_force(texts))
+    assert_same_rows(tiles[0].select("key"), [(n,) for n in range(len(texts))])
+
+
 def test_rows_with_null_or_repeated_ids_and_blank_texts_keep_their_links(spark):
     text = prose(random.Random(18), 100)
     rows = [(1, text), (1, text), (2, f"{text} end"), (3, None), (4, ""), (5, "alone"), (None, " ")]
