@@ -9,10 +9,6 @@ from quarterbook.operators.ordering import number_rows
 from quarterbook.sources.tables import table_path
 from quarterbook.storage import escape_glob
 
-# A Bloom filter has a 64-bit word for so many keys, up to a size that is safe to broadcast.
-KEYS_PER_FILTER_WORD = 5
-MAX_FILTER_WORDS = 2 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table_path(data_dir, table)))
@@ -51,43 +47,3 @@ def keyed(docs: DataFrame) -> DataFrame:
         return rows.withColumn("key", F.col("doc.doc_id").cast("bigint"))
     marked = rows.selectExpr("doc", "xxhash64(string(doc)) AS content", "spark_partition_id() AS origin")
     return number_rows(marked, "key", [F.asc_nulls_last("doc.doc_id"), "content", "origin"]).select("doc", "key")
-
-
-def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be in the stored table ``wanted``, and those whose key is surely not.
-
-    Only the first need to be shuffled for an exact join. The test is a broadcast Bloom filter of
-    bounded size; with more keys than it was made for, it merely lets more rows through.
-    """
-    tested = _with_filter_word(rows, wanted, "0")
-    is_possible = F.expr(_is_set("0"))
-    return tested.filter(is_possible).select(*rows.columns), tested.filter(~is_possible).select(*rows.columns)
-
-
-def with_small_number(rows: DataFrame, numbers: DataFrame, name: str, largest: int) -> DataFrame:
-    """Add the column ``name``, from 0 to ``largest``, of a stored table that has a row for every ``key``.
-
-    A Bloom filter of (key, number) pairs rules out all numbers but the true one for most rows. Only
-    the rows that it leaves in doubt are shuffled for an exact join.
-    """
-    possible = f"filter(sequence(0L, {largest}L), n -> {_is_set('n')}) AS _possible"
-    tested = _with_filter_word(rows, numbers, name).selectExpr(*rows.columns, possible)
-    settled = tested.filter("size(_possible) = 1").selectExpr(*rows.columns, f"_possible[0] AS {name}")
-    doubtful = tested.filter("size(_possible) > 1").drop("_possible")
-    return settled.unionByName(doubtful.join(numbers.select("key", name), "key"))
-
-
-def _with_filter_word(rows: DataFrame, members: DataFrame, number: str) -> DataFrame:
-    """Add as ``_bits`` the word of the members' Bloom filter in which a row's key would be marked."""
-    n_words = min(members.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.expr(f"pmod(xxhash64(key), {n_words})")
-    bloom = members.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({_marks(number)}) AS _bits"))
-    return rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-
-
-def _marks(number: str) -> str:
-    return " | ".join(f"shiftleft(1L, hash(key, bigint({number}), {turn}) & 63)" for turn in range(3))
-
-
-def _is_set(number: str) -> str:
-    return f"(({_marks(number)}) & ~nvl(_bits, 0L)) = 0"

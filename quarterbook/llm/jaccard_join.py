@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from quarterbook import storage
 from quarterbook.llm import arrays
-from quarterbook.llm.corpus import keyed, split_by_keys
+from quarterbook.llm.corpus import keyed
 from quarterbook.llm.dense_cores import find_cores
 from quarterbook.llm.lsh_forest import Forest, shingle_sets
 from quarterbook.llm.tasks import map_batches, slabs, whole_groups
+from quarterbook.operators.bloom import split_by_keys
 from quarterbook.operators.graph import connected_components
 from quarterbook.operators.joins import lookup_join, salted_join
 from quarterbook.operators.sizing import shuffle_partitions

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook import storage
-from quarterbook.llm.corpus import keyed, uniform, with_small_number
+from quarterbook.llm.corpus import keyed, uniform
 from quarterbook.llm.tasks import map_batches, slabs
 from quarterbook.llm.words import CASED, split_words
+from quarterbook.operators.bloom import with_small_number
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import number_rows
 

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from quarterbook import storage
 from quarterbook.llm import arrays
-from quarterbook.llm.corpus import keyed, split_by_keys
+from quarterbook.llm.corpus import keyed
 from quarterbook.llm.suffix_sort import equal_windows, window_anchors
 from quarterbook.llm.tasks import map_batches, slabs, whole_groups
 from quarterbook.llm.words import CASED, split_words
+from quarterbook.operators.bloom import split_by_keys
 from quarterbook.operators.joins import salted_join
 from quarterbook.operators.rows import union_all
 

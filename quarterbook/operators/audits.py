find_repeated_expenses: shuffle hashes instead of whole lines

Symptom: The query wrote and read 108 MB of shuffle for a ledger of 0.05 GB.
Evidence: Nearly every line is unique, so the partial aggregation removed almost nothing: 3,418,635 rows were shuffled with their descriptions to find 34,001 groups.
Fix: Count line hashes first, and send to the unchanged exact grouping only the rows that pass a Bloom filter of the repeated hashes. The library's filter, whose size is capped, moves as it is from llm.corpus to operators.bloom. Sessions with broadcasts off keep the single aggregation.
Effect: at 1 GB of input CPU 264 -> 196 s, shuffle 1.13 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.61 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 797 -> 728 s, shuffle 6.78 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 3.67 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 230 -> 247 s, shuffle 1.12 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.64 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import TOTAL, total_of
 from quarterbook.functions.periods import PERIOD
+from quarterbook.operators.bloom import split_by_keys
 from quarterbook.operators.facts import keyed_rows
 from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.sizing import broadcast_limit
 from quarterbook.operators.validation import validate_rows, validate_tax_ids
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, stash
 
 # Widths, in characters, of the text columns of the SQL database.
 ENTITY_WIDTHS = {"tax_id": 20, "legal_name": 255, "category": 100, "state_code": 2}
@@ -75,6 +77,7 @@ def find_repeated_expenses(ledger: DataFrame) -> DataFrame:
     return (
         keyed_rows(ledger)
         .filter("amount != 0")
+        .transform(_possible_repeats, line)
         .groupBy(*line)
         .agg(F.expr("min(row_id) AS first_row_id"), F.expr("count(*) AS n_rows"))
         .filter("n_rows > 1")
@@ -120,5 +123,19 @@ def reconcile_totals(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     return flag_registered(sums, registry).groupBy(*PERIOD).agg(*splits)
 
 
+def _possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that equals another in the columns, and some that do not. Only hashes are shuffled.
+
+    The hashes that repeat pick their rows from a second scan, through a Bloom filter of bounded
+    size. The filter is broadcast, so all rows stay in a session that has broadcasts turned off.
+    """
+    if broadcast_limit(rows.sparkSession) < 0:
+        return rows
+    hashed = rows.withColumn("key", F.xxhash64(*columns))
+    repeated = stash(hashed.groupBy("key").count().filter("count > 1").select("key"))
+    possible, _ = split_by_keys(hashed, repeated)
+    return possible.drop("key")
+
+
 def _registered_keys(registry: DataFrame) -> DataFrame:
     return keyed_rows(registry).select("entity_id").distinct()
