@@ -79,8 +79,10 @@ class Forest:
         """
         label = f"substring(labels, tree * {2 * (self.max_depth + 1)} + 1, {2 * (depth + 1)}) AS label"
         trees = F.expr(f"explode(sequence(0, {self.trees - 1}))")
-        entries = signed.withColumn("tree", trees).selectExpr(label, "key")
-        tries = entries.repartitionByRange("label", "key").sortWithinPartitions("label")
+        entries = signed.withColumn("tree", trees).selectExpr("tree", label, "key")
+        # Finding a row's range takes more comparisons the more ranges there are. Labels start with their
+        # tree, so its number gives the same order and settles most comparisons without copying a label.
+        tries = entries.repartitionByRange("tree", "label", "key").drop("tree").sortWithinPartitions("label")
         return map_batches(tries, _climb, "key bigint, node bigint", depth=depth)
 
 

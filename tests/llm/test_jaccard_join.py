@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ from quarterbook.llm import jaccard_join
 from quarterbook.llm.lsh_forest import Forest
 from quarterbook.storage import scratch, stash
 from tests.llm.support import ODD_TEXTS, as_stored, documents, prose, rows_of, with_odd_ids, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def shingles(text):
@@ -131,5 +132,11 @@ def test_prefixes_are_shortened_until_expected_and_measured_recall_suffice(spark
         Forest(trees=2).matched_depth(probes(8))
 
 
+def test_ranges_of_the_tries_are_told_apart_by_tree_before_label_and_key(spark):
+    signed = Forest().sign(spark.range(3).selectExpr("id AS key", "'a b c' AS text"))
+    ranges = re.search(r"rangepartitioning\((.*?)\)", plan_of(Forest().nodes(signed, 6)))[1]
+    assert re.findall(r"(\w+)#", ranges) == ["tree", "label", "key"]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join.similarity_classes(documents(spark, [])).collect() == []
